@@ -1,0 +1,84 @@
+"""Parquet tables that grow by numbered increments instead of being rewritten."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from riskloom.sources import files
+from riskloom.sources.tables import union_all
+
+INCREMENT = "increment"
+SNAPSHOT = "snapshot"
+
+
+@dataclass(frozen=True)
+class IncrementalTable:
+    """A folder of ``increment=N`` Parquet folders, each holding the rows that one run or micro-batch changed.
+
+    Readers see complete increments only, so a stopped writer leaves the table as it was, and writing a number again
+    replaces that increment instead of doubling it. With ``keys``, a later row replaces the earlier one of its key;
+    without, rows only accumulate. A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str] = ()
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{INCREMENT}={number}")
+
+    def last_number(self, before: int | None = None) -> int | None:
+        """The number of the latest complete increment, or ``None`` while the table is empty."""
+        return max(self._complete(INCREMENT, before) + self._complete(SNAPSHOT, before), default=None)
+
+    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` an increment was written.
+
+        ``only`` narrows the stored rows before their versions are compared, which spares a shuffle of the whole
+        table. It must keep all versions of a key or none. Raises ``FileNotFoundError`` while the table is empty.
+        """
+        rows = self._versions(before)
+        if only:
+            rows = only(rows)
+        if self.keys:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(INCREMENT))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("_age", INCREMENT)
+
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """``read`` for the keys that occur in ``wanted``. Their range lets Parquet skip the rest of the files."""
+        leading = self.keys[0]
+        in_range = F.col(leading).between(*map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first()))
+        keys = wanted.select(*self.keys)
+        return self.read(before, lambda rows: rows.where(in_range).join(keys, list(self.keys), "left_semi"))
+
+    def compact(self) -> None:
+        """Save all but the latest increment as one snapshot, from which readers then start.
+
+        The latest stays apart because a resumed stream may write it again. Nothing is deleted: older folders can be
+        removed once no reader uses them.
+        """
+        latest = self.last_number()
+        settled = self.last_number(before=latest)
+        if settled is not None and settled not in self._complete(SNAPSHOT):
+            self.read(before=latest).write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOT}={settled}")
+
+    def _versions(self, before: int | None) -> DataFrame:
+        start = max(self._complete(SNAPSHOT, before), default=-1)
+        later = [f"{self.path}/{INCREMENT}={number}" for number in self._complete(INCREMENT, before, after=start)]
+        parts = [self.spark.read.option("basePath", self.path).parquet(*later)] if later else []
+        if start >= 0:
+            parts.append(self.spark.read.parquet(f"{self.path}/{SNAPSHOT}={start}").withColumn(INCREMENT, F.lit(start)))
+        if not parts:
+            raise FileNotFoundError(f"no complete increment at {self.path}")
+        return union_all(parts)
+
+    def _complete(self, kind: str, before: int | None = None, after: int = -1) -> list[int]:
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        numbers = (int(number) for prefix, _, number in names if prefix == kind)
+        wanted = (number for number in numbers if number > after and (before is None or number < before))
+        return sorted(number for number in wanted if files.is_complete(self.spark, f"{self.path}/{kind}={number}"))
