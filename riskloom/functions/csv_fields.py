@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType
 
 from riskloom.functions.values import finite
 
@@ -21,6 +22,17 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def plain_field_pattern(data_type: DataType) -> str:
+    """Matches only fields that are empty or so plainly written that every CSV reader takes them the same way."""
+    if isinstance(data_type, IntegralType):
+        return "(?:-?[0-9]{1,18}+)?+" if isinstance(data_type, LongType) else "(?:-?[0-9]{1,2}+)?+"
+    if isinstance(data_type, DoubleType):
+        return r"(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)?+"
+    if isinstance(data_type, StringType):
+        return f"(?!{'|'.join(filter(None, MISSING_MARKERS))})[A-Za-z0-9._-]*+"
+    return ""
+
+
 def split_record(line: Column) -> Column:
     """The unquoted fields of a line; null if its quoting is broken."""
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"), 1)

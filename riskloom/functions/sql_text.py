@@ -6,6 +6,8 @@ Every ``Column`` operation is a call into the JVM, which adds up to seconds on a
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
@@ -26,7 +28,17 @@ def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (DoubleType, FloatType))
 
 
+def finite(number: str) -> str:
+    """The number, with NaN and the infinities as null."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
 def present(field: StructField) -> str:
-    """The column's value, with NaN and the infinities as null."""
-    name = quoted(field.name)
-    return f"if(abs({name}) < double('inf'), {name}, NULL)" if is_floating(field) else name
+    """The value of a column of any type, with NaN and the infinities as null."""
+    return finite(quoted(field.name)) if is_floating(field) else quoted(field.name)
+
+
+def array(elements: Iterable[str], element_type: str) -> str:
+    """An array of the given type, also if there are no elements."""
+    converted = ", ".join(f"CAST({element} AS {element_type})" for element in elements)
+    return f"array({converted})" if converted else f"CAST(array() AS array<{element_type}>)"

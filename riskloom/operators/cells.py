@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
 from riskloom.functions import sql_text
 from riskloom.sources.tables import small_table, union_all
@@ -16,46 +16,44 @@ from riskloom.sources.tables import small_table, union_all
 COLUMNS_PER_SLICE = 64
 
 
-def as_number(field: StructField) -> str:
-    """Reads a cell as a double, with NaN and the infinities as missing."""
-    return f"double({sql_text.present(field)})"
-
-
-def as_text(field: StructField) -> str:
-    return f"string({sql_text.present(field)})"
-
-
 def aggregate_cells(
     table: DataFrame,
     columns: Sequence[str],
     aggregates: Sequence[Column],
     by: Sequence[Column | str] = (),
-    read: Callable[[StructField], str] = as_number,
+    as_type: str = "double",
     carry: Sequence[str] = (),
+    per_column: Mapping[str, Mapping[str, float]] | None = None,
     keep_missing: bool = False,
 ) -> DataFrame:
     """Aggregate the cells of the columns per ``column_name`` and ``by``.
 
-    The expressions see each cell as ``value``, the index of its column among ``columns`` as ``position``, and the
-    row's ``carry`` columns. ``read`` gives the SQL for a cell; cells for which that is null count as missing.
+    The expressions see each cell as ``value``, cast to ``as_type``. They also see the ``carry`` columns of its row,
+    and under each name of ``per_column`` the number given there for its column. Null, NaN and infinite cells are left
+    out, or with ``keep_missing`` come as null.
     """
-    values = [read(table.schema[name]) for name in columns] or ["double(NULL)"]
-    cells = union_all(
-        table.selectExpr(
-            *carry, f"posexplode(array({', '.join(values[start:start + COLUMNS_PER_SLICE])})) AS (position, value)"
-        ).selectExpr(*carry, f"position + {start} AS position", "value")
-        for start in range(0, len(values), COLUMNS_PER_SLICE)
-    )
-    if not (keep_missing and columns):
-        cells = cells.where("value IS NOT NULL")
-    names = ", ".join(map(sql_text.literal, columns)) or "''"
-    grouped = cells.groupBy("position", *by).agg(*aggregates)
-    return grouped.selectExpr(f"array({names})[position] AS column_name", "* EXCEPT (position)")
-
-
-def value_counts(table: DataFrame, columns: Sequence[str], read: Callable[[StructField], str] = as_number) -> DataFrame:
+
+    def aggregate_slice(names: Sequence[str]) -> DataFrame:
+        if as_type == "double":
+            values, value = map(sql_text.quoted, names), sql_text.finite("value")
+        else:
+            values, value = (sql_text.present(table.schema[name]) for name in names), "value"
+        constants = [
+            f"{sql_text.array((sql_text.literal(numbers.get(name)) for name in names), 'double')}[position] AS {label}"
+            for label, numbers in (per_column or {}).items()
+        ]
+        cells = table.selectExpr(*carry, f"posexplode({sql_text.array(values, as_type)}) AS (position, value)")
+        cells = cells.selectExpr(*carry, *constants, "position", f"{value} AS value")
+        grouped = (cells if keep_missing else cells.where("value IS NOT NULL")).groupBy("position", *by).agg(*aggregates)
+        column_name = f"{sql_text.array(map(sql_text.literal, names), 'string')}[position] AS column_name"
+        return grouped.selectExpr(column_name, "* EXCEPT (position)")
+
+    return union_all(map(aggregate_slice, _slices(columns)))
+
+
+def value_counts(table: DataFrame, columns: Sequence[str], as_type: str = "double") -> DataFrame:
     """One row per ``column_name`` and distinct present ``value``, with its number of rows ``n``."""
-    return aggregate_cells(table, columns, [F.count("*").alias("n")], by=["value"], read=read)
+    return aggregate_cells(table, columns, [F.count("*").alias("n")], ["value"], as_type)
 
 
 def catalog(table: DataFrame) -> DataFrame:
@@ -72,13 +70,14 @@ def count_present(table: DataFrame, nulls_only: bool = False) -> DataFrame:
 
     NaN and the infinities count as missing unless ``nulls_only``. Empty text is a value.
     """
-    fields = table.schema.fields
     entries = [
         f"named_struct('column_name', {sql_text.literal(field.name)}, 'value_count', "
         f"count({sql_text.quoted(field.name) if nulls_only else sql_text.present(field)}))"
-        for field in fields
+        for field in table.schema
     ]
-    return union_all(
-        table.selectExpr("count(*) AS row_count", f"array({', '.join(entries[start:start + COLUMNS_PER_SLICE])}) AS counts")
-        for start in range(0, len(entries), COLUMNS_PER_SLICE)
-    ).selectExpr("inline(counts)", "row_count")
+    counts = (table.selectExpr("count(*) AS row_count", f"array({', '.join(part)}) AS counts") for part in _slices(entries))
+    return union_all(counts).selectExpr("inline(counts)", "row_count")
+
+
+def _slices(columns: Sequence[str]) -> list[Sequence[str]]:
+    return [columns[start : start + COLUMNS_PER_SLICE] for start in range(0, len(columns) or 1, COLUMNS_PER_SLICE)]

@@ -55,7 +55,7 @@ def clean_values(rows: DataFrame) -> DataFrame:
 
 
 def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Per column: rows and nulls before and after cleaning, and the cleaned rows in which its value was changed."""
+    """Per column: rows and nulls before and after cleaning, and the transactions whose value was changed."""
     before = cells.count_present(raw, nulls_only=True).selectExpr(
         "column_name", "row_count AS rows_before", "row_count - value_count AS nulls_before"
     )
@@ -63,7 +63,7 @@ def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         "column_name", "row_count AS rows_after", "row_count - value_count AS nulls_after"
     )
     return before.join(after, "column_name").join(_changes(raw), "column_name", "left").selectExpr(
-        "column_name", "rows_before", "rows_after", "nulls_before", "nulls_after", "zeroifnull(count) AS values_changed"
+        "column_name", "rows_before", "rows_after", "nulls_before", "nulls_after", "zeroifnull(changed) AS values_changed"
     )
 
 
@@ -80,7 +80,7 @@ def plan_imputation(
 
     Numbers are filled with their median, text with its most frequent value; of equally frequent ones the smallest.
     """
-    texts = cells.value_counts(rows, text_columns(rows, untouched), cells.as_text)
+    texts = cells.value_counts(rows, text_columns(rows, untouched), "string")
     modes = texts.groupBy("column_name").agg(F.min(F.struct(-F.col("n"), "value"))["value"].alias("mode"))
     facts = (
         cells.count_present(rows.drop(*untouched), nulls_only=True)
@@ -151,8 +151,6 @@ def _cleaned(field: StructField) -> str:
 
 
 def _changes(raw: DataFrame) -> DataFrame:
-    """Per column that cleaning changes, the ``count`` of distinct cleaned rows concerned. Only those are shuffled."""
-    names = ", ".join(f"if({_cleaned(f)} <=> {quoted(f.name)}, NULL, {literal(f.name)})" for f in raw.schema)
-    changed = raw.selectExpr("*", f"explode(array_compact(array({names}))) AS _changed")
-    cleaned = changed.selectExpr("_changed", *(f"{_cleaned(f)} AS {quoted(f.name)}" for f in raw.schema))
-    return cleaned.distinct().groupBy(F.col("_changed").alias("column_name")).count()
+    """Per column, the number of ids that cleaning has ``changed``. Only those are shuffled."""
+    ids = raw.selectExpr(*(f"if({_cleaned(f)} <=> {quoted(f.name)}, NULL, {ID}) AS {quoted(f.name)}" for f in raw.schema))
+    return cells.aggregate_cells(ids, raw.columns, [F.count_distinct("value").alias("changed")], as_type="bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import numeric_columns
 from riskloom.config import DEFAULTS
-from riskloom.functions.sql_text import literal, quoted
+from riskloom.functions.sql_text import array, literal, quoted
 from riskloom.functions.values import comparable
 
 PARTIAL_SCHEMA = (
@@ -51,8 +51,7 @@ def correlations(table: DataFrame, columns: Sequence[str] | None = None) -> Data
     which is null if either column is constant on the pair's rows. NaN and the infinities count as missing.
     """
     columns = numeric_columns(table) if columns is None else list(columns)
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    partials = table.selectExpr(f"CAST(array({values}) AS array<double>)").mapInArrow(_summarize_partition, PARTIAL_SCHEMA)
+    partials = table.selectExpr(array(map(quoted, columns), "double")).mapInArrow(_summarize_partition, PARTIAL_SCHEMA)
 
     largest_first = Window.partitionBy("position1", "position2").orderBy(F.desc("n"))
     distances = {
@@ -66,7 +65,7 @@ def correlations(table: DataFrame, columns: Sequence[str] | None = None) -> Data
             for name, a, b in (("squares1", 1, 1), ("squares2", 2, 2), ("products", 1, 2))
         ),
     )
-    names = f"CAST(array({', '.join(map(literal, columns))}) AS array<string>)"
+    names = array(map(literal, columns), "string")
     pairs = table.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "id AS position1", f"explode(sequence(id, {len(columns) - 1})) AS position2"
     )

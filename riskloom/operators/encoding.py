@@ -23,6 +23,9 @@ from riskloom.sources.tables import read_complete, write_parquet
 
 RARE = "__rare__"
 
+# Categories up to this total size are written into the plan as sets, which spares wide rows one join per column.
+INLINE_BYTES = 2**20
+
 
 def smoothed_rate(global_rate: float | None, smoothing: float) -> Column:
     """A category's fraud rate, drawn towards the overall one by ``smoothing`` imagined rows."""
@@ -32,8 +35,8 @@ def smoothed_rate(global_rate: float | None, smoothing: float) -> Column:
 def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``frequency`` and ``fraud_count`` per ``column_name`` and ``category``, null included. Also works on a stream."""
     totals = [F.count(LABEL).alias("frequency"), F.sum(LABEL).cast("bigint").alias("fraud_count")]
-    counts = cells.aggregate_cells(rows, columns, totals, ["value"], cells.as_text, carry=[LABEL], keep_missing=True)
-    return counts.selectExpr("column_name", "string(value) AS category", "frequency", "fraud_count")
+    counts = cells.aggregate_cells(rows, columns, totals, ["value"], "string", carry=[LABEL], keep_missing=True)
+    return counts.withColumnRenamed("value", "category")
 
 
 def overall_rate(counts: DataFrame) -> float | None:
@@ -113,12 +116,20 @@ class CategoryEncoder:
 
     def replace_rare(self, rows: DataFrame) -> DataFrame:
         """The rows with every value that is not one of the fitted categories replaced by ``__rare__``."""
-        grouped = self._look_up(rows).withColumns({name: _group(name) for name in self.columns})
-        return grouped.selectExpr(*map(sql_text.quoted, rows.columns))
+        if sum(encoding.size_bytes for encoding in self.columns.values()) > INLINE_BYTES:
+            grouped = self._look_up(rows).withColumns({name: _group(name) for name in self.columns})
+            return grouped.selectExpr(*map(sql_text.quoted, rows.columns))
+        fitted = self.categories.select("column_name", "category").collect()
+        replacements = {}
+        for name in self.columns:
+            known = [RARE, *(category for column_name, category in fitted if column_name == name)]
+            value = f"string({sql_text.present(rows.schema[name])})"
+            replacements[name] = F.expr(f"if({value} NOT IN ({', '.join(map(sql_text.literal, known))}), '{RARE}', {value})")
+        return rows.withColumns(replacements)
 
     def grouping_report(self, rows: DataFrame) -> DataFrame:
         """Per column and category after ``replace_rare``: its rows, and the distinct original values behind it."""
-        values = cells.value_counts(rows, list(self.columns), cells.as_text)
+        values = cells.value_counts(rows, list(self.columns), "string")
         fitted = self.categories.select("column_name", F.col("category").alias("value"), "category")
         grouped = values.join(fitted, ["column_name", "value"], "left").fillna(RARE, "category")
         return grouped.groupBy("column_name", "category").agg(F.sum("n").alias("row_count"), F.count("*").alias("source_values"))
@@ -153,7 +164,7 @@ class CategoryEncoder:
             table = self.categories.where(F.col("column_name") == name).select("category", "fraud_rate_smooth", "frequency")
             named = table.toDF(_key(name), f"{name}_fraud_rate_smooth", f"{name}_frequency")
             lookups.append(Lookup(named, [_key(name)], encoding.size_bytes))
-        keys = {_key(name): F.expr(cells.as_text(rows.schema[name])) for name in self.columns}
+        keys = {_key(name): F.expr(f"string({sql_text.present(rows.schema[name])})") for name in self.columns}
         return attach(rows.withColumns(keys), *lookups)
 
 

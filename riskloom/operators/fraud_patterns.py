@@ -93,7 +93,7 @@ def density_by_class(rows: DataFrame, value: Column, bins: int = DENSITY_BINS) -
         [(label, *edge, count * (high - low) / bins) for label, low, high, count in classes for edge in profiling.bin_edges(low, high, bins)],
         f"{LABEL} int, bin_no int, bin_low double, bin_high double, area double",
     )
-    bin_no = profiling.bin_number(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin_no")
+    bin_no = profiling.bin_number(bins).alias("bin_no")
     counts = values.join(F.broadcast(ranges), LABEL).groupBy(LABEL, bin_no).agg(F.count("*").alias("row_count"))
     histogram = edges.join(counts, [LABEL, "bin_no"], "left").fillna(0, "row_count")
     return histogram.withColumn("density", F.col("row_count") / F.col("area")).drop("area")

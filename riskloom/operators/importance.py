@@ -28,9 +28,9 @@ def count_by_value(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
         rows,
         numeric_columns(rows, [LABEL]) if columns is None else columns,
         [F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("frauds")],
-        by=["value"],
-        read=lambda field: f"coalesce({cells.as_number(field)}, 0)",
+        by=[F.coalesce("value", F.lit(0.0)).alias("value")],
         carry=[LABEL],
+        keep_missing=True,
     )
     return counts.withColumnRenamed("column_name", "feature_name")
 

@@ -37,7 +37,7 @@ FROM (SELECT transactionid, amt, count(known) OVER past AS past_count,
              if(min(known) OVER past = max(known) OVER past, min(known) OVER past, avg(known) OVER past) AS past_mean,
              stddev_samp(known) OVER past AS past_std
       FROM (SELECT *, CASE WHEN card1 IS NOT NULL AND t IS NOT NULL THEN amt END AS known FROM {payments(once('train_transaction'))})
-      WINDOW past AS (PARTITION BY card1 ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+      WINDOW past AS (PARTITION BY card1, t IS NULL ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 AMOUNT_RANK_WITHIN_CARD = f"SELECT transactionid, {AMOUNT_RANK} AS amt_rank_within_card FROM {payments()}"
 

@@ -15,7 +15,7 @@ from riskloom.operators.cleaning import one_per_id
 from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.isolation import IsolationForest
 from riskloom.queries import inputs
-from riskloom.sources.tables import write_parquet
+from riskloom.sources.tables import spread, write_parquet
 
 # Crossed keys and their members.
 CROSSINGS = {"card_product": (CARD, "productcd"), "addr": ("addr1", "addr2"), "email_domains": (EMAIL, "r_emaildomain")}
@@ -43,7 +43,7 @@ def rare_category_grouping(spark: SparkSession, data_dir: str, output_dir: str |
 
     def group(split: str) -> DataFrame:
         rows = inputs.transactions(spark, data_dir, split)
-        write_parquet(encoder.replace_rare(rows), f"{folder}/{split}")
+        write_parquet(encoder.replace_rare(spread(rows)), f"{folder}/{split}")
         return encoder.grouping_report(rows)
 
     return inputs.per_split(spark, group)

@@ -14,7 +14,7 @@ from riskloom.queries import inputs
 from riskloom.session import for_each
 from riskloom.sources import files
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import RAW_TABLES, SPLITS, read_table, stack, write_parquet
+from riskloom.sources.tables import RAW_TABLES, SPLITS, read_table, spread, stack, write_parquet
 
 # Rows drawn from each table for a look by hand.
 SAMPLE_SIZES = {"train_transaction": 10_000, "train_identity": 5_000}
@@ -42,7 +42,7 @@ def downcast_numeric_columns(spark: SparkSession, data_dir: str, output_dir: str
     def narrow(name: str) -> DataFrame:
         table = read_table(spark, data_dir, name)
         types = materialize(cleaning.narrowest_types(table))
-        write_parquet(cleaning.downcast(table, types), f"{folder}/{name}")
+        write_parquet(cleaning.downcast(spread(table), types), f"{folder}/{name}")
         return types
 
     return stack("table_name", for_each(spark, inputs.TRAIN_TABLES, narrow))
@@ -53,7 +53,8 @@ def merge_identity(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = inputs.output_folder(spark, output_dir, "merged")
 
     def merge(split: str) -> DataFrame:
-        merged = merging.merge_identity(*_raw_pair(spark, data_dir, split), marker="has_identity")
+        transactions, identity = _raw_pair(spark, data_dir, split)
+        merged = merging.merge_identity(spread(transactions), identity, marker="has_identity")
         saved = write_parquet(merged, f"{folder}/{split}")
         return saved.select(ID, CARD, "productcd", "has_identity", "id_31", "devicetype", "deviceinfo")
 

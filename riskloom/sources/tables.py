@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread(stored: DataFrame, *keys: str) -> DataFrame:
+    """Deal a stored table with few splits to all cores, ahead of costly work per row. A large one is left alone."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() * 2 < cores else stored
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Save the rows over any earlier output and return the saved table."""
     rows.write.mode("overwrite").parquet(path)
