@@ -13,6 +13,7 @@ from riskloom.functions.values import comparable
 from riskloom.operators import fraud_patterns, importance, profiling
 from riskloom.operators.alignment import align, require_same_columns
 from riskloom.operators.neighbor_information import neighbor_information
+from riskloom.operators.sampling import sample_exactly
 from riskloom.plans.features import FeatureBuilder
 from riskloom.session import concurrently, for_each
 from riskloom.sources import files
@@ -47,11 +48,16 @@ def load_or_engineer(
     return engineer_splits(*read_splits(), folder, config)
 
 
-def analyze(train: DataFrame, test: DataFrame, folder: str, seed: int = DEFAULTS.seed) -> DataFrame:
-    """Write the analysis of engineered tables as CSV reports under the folder, and return its findings as one row."""
+def analyze(
+    train: DataFrame, test: DataFrame, folder: str, sample_size: int | None = None, seed: int = DEFAULTS.seed
+) -> DataFrame:
+    """Write the analysis of engineered tables as CSV reports under the folder, and return its findings as one row.
+
+    Features are ranked on all train rows, or for a quicker look on a random ``sample_size`` of them.
+    """
     spark = train.sparkSession
     patterns, (ranking, groups) = concurrently(
-        spark, lambda: _pattern_reports(train, test, folder), lambda: _importance_reports(train, folder, seed)
+        spark, lambda: _pattern_reports(train, test, folder), lambda: _importance_reports(train, folder, sample_size, seed)
     )
     splits = {row.split_name: row for row in patterns["splits"].collect()}
     night, density = patterns["night_lift"].first(), splits["train"].density
@@ -86,8 +92,9 @@ def _pattern_reports(train: DataFrame, test: DataFrame, folder: str) -> dict[str
     })
 
 
-def _importance_reports(train: DataFrame, folder: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    scores = neighbor_information(train, seed=seed).withColumn("importance_score", comparable("importance_score"))
+def _importance_reports(train: DataFrame, folder: str, sample_size: int | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    rows = train if sample_size is None else sample_exactly(train, sample_size, seed)
+    scores = neighbor_information(rows, seed=seed).withColumn("importance_score", comparable("importance_score"))
     ranking = write_report(importance.rank_features(scores), f"{folder}/feature_importance.csv")
     best = importance.best_features(ranking, TOP_FEATURES)
     reports = write_reports(train.sparkSession, folder, {

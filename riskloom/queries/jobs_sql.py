@@ -1,6 +1,6 @@
 """The columns that the feature jobs return, in DuckDB SQL."""
 
-from riskloom.queries.encodings_sql import encoded
+from riskloom.queries.encodings_sql import encoded, risk, with_family
 from riskloom.queries.inputs_sql import (
     AMOUNT_RANK, GAP_BEFORE, SPLITS, ZSCORE, cells, merged, once, over_card, payments, schema, stacked, velocity,
 )
@@ -42,6 +42,23 @@ FROM {_cleaned(split)} r""")
 
 FITTED_FEATURE_JOB = stacked("split_name", SPLITS, _fitted)
 
+_CARD4_RATE, _CARD4_FREQUENCY = encoded("train", "card4", "test")
+
+# What scoring with saved state returns, apart from the anomaly flag.
+SAVED_STATE_RATES = f"""
+WITH train AS MATERIALIZED (SELECT isfraud, card4, p_emaildomain, card_family FROM {with_family(_cleaned('train'))})
+SELECT transactionid, {_CARD4_RATE} AS card4_fraud_rate_smooth, {_CARD4_FREQUENCY} AS card4_frequency,
+       {risk('train', 'p_emaildomain', 'test')[0]} AS email_fraud_rate,
+       {risk('train', 'card_family', 'test')[0]} AS card_family_fraud_rate
+FROM {with_family(_cleaned('test'))} r"""
+
+# The findings of the feature analysis that do not rest on estimates.
+ANALYSIS_RATES = f"""
+SELECT count(*) AS train_rows, (SELECT count(*) FROM {merged('test')}) AS test_rows, avg(isfraud) AS fraud_rate,
+       avg(isfraud) FILTER (hour >= 22 OR hour <= 6) AS night_fraud_rate,
+       avg(isfraud) FILTER (hour > 6 AND hour < 22) AS day_fraud_rate
+FROM {_cleaned('train')}"""
+
 BATCH_FEATURE_JOB = stacked("split_name", SPLITS, lambda split: f"""
 SELECT transactionid, label AS isfraud, deviceinfo, amt AS transactionamt, {over_card('count(*)')} AS card_amt_count,
        {over_card('quantile_cont(amt, 0.95)')} AS card_amt_p95, {AMOUNT_RANK} AS amt_rank_within_card,

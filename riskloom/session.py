@@ -20,14 +20,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("riskloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None) -> SparkSession:
+    """A session with the recommended settings.
+
+    ``master`` and ``memory`` are for a session on one machine. On a cluster, leave both to ``spark-submit``.
+    """
+    placement = {"spark.master": master, "spark.driver.memory": memory}
+    chosen = {**RECOMMENDED_SETTINGS, **{name: value for name, value in placement.items() if value}, **(settings or {})}
+    return SparkSession.builder.appName("riskloom").config(map=chosen).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

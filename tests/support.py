@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 TABLES = ("train_transaction", "train_identity", "test_transaction", "test_identity", "transaction_csv", "identity_csv")
 
+LINE_SCHEMA = "line_id bigint, file_name string, delivered_at timestamp_ntz, line_text string"
+
 NAN, INF = math.nan, math.inf
 
 
@@ -41,6 +43,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def within_rank_error(estimate: float, ordered: Sequence[float], share: float, error: float = 0.001) -> bool:
+    """Whether an estimated percentile lies among the sorted values whose ranks are within the error of the share."""
+    lowest = max(math.floor((share - error) * len(ordered)), 1)
+    highest = min(math.ceil((share + error) * len(ordered)) + 1, len(ordered))
+    return ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same column names and the same rows in any order, with floats equal within the tolerance."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
