@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +23,13 @@ from riskloom.sources.scratch import materialize_columns
 from riskloom.sources.tables import write_parquet
 
 
-def run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def run_batch(spark: SparkSession, arguments: Namespace) -> None:
     """Turn a folder of four raw CSV tables into feature tables, a fitted model and reports."""
-    batch.run_batch(spark, arguments.input, arguments.output, _settings(spark, arguments))
+    config = _settings(spark, arguments)
+    batch.run_batch(spark, arguments.input, arguments.output, config, line_breaks=not arguments.no_line_breaks)
 
 
-def transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def transform(spark: SparkSession, arguments: Namespace) -> None:
     """Build the selected features of a table of new transactions with a saved model."""
     model = FeatureModel.load(spark, arguments.model)
     identity = clean(_read(spark, arguments.identity)) if arguments.identity else None
@@ -36,7 +37,7 @@ def transform(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_parquet(model.transform(merged), arguments.output)
 
 
-def explore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def explore(spark: SparkSession, arguments: Namespace) -> None:
     """Profile one table."""
     table = _read(spark, arguments.input)
     if arguments.sample:
@@ -46,45 +47,61 @@ def explore(spark: SparkSession, arguments: argparse.Namespace) -> None:
     exploration.explore(table, arguments.output)
 
 
-def analyze(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def analyze(spark: SparkSession, arguments: Namespace) -> None:
     """Analyse the engineered tables in the output folder of a batch run."""
-    train, test, _ = batch.load_engineered(spark, arguments.input)
-    findings = analysis.analyze(materialize_columns(train), materialize_columns(test), arguments.output, arguments.sample)
+    *splits, _ = batch.load_engineered(spark, arguments.input)
+    findings = analysis.analyze(*map(materialize_columns, splits), arguments.output, arguments.sample)
     findings.show(truncate=False, vertical=True)
 
 
-def classify(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def classify(spark: SparkSession, arguments: Namespace) -> None:
     """Train a classifier on the cleaned tables in the output folder of a batch run, and score its test split."""
     train, test = batch.load_cleaned(spark, arguments.input)
-    result = classifier.train_and_score(train, test, arguments.holdout_day * DAY_SECONDS, arguments.output, _settings(spark, arguments))
+    holdout_from = arguments.holdout_day * DAY_SECONDS
+    result = classifier.train_and_score(train, test, holdout_from, arguments.output, _settings(spark, arguments))
     write_parquet(result.test, f"{arguments.output}/test_scores")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Tables whose path ends in .csv are CSV, all others Parquet.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for name, run in {"batch": run_batch, "transform": transform, "explore": explore, "analyze": analyze, "classify": classify}.items():
-        command = commands[name] = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
+    arguments.run(SparkSession.getActiveSession() or build_session(memory=arguments.memory), arguments)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="riskloom", description="Tables whose path ends in .csv are CSV, all others Parquet.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("input")
         command.add_argument("output")
         command.add_argument("--memory", default="4g", help="heap size when not started by spark-submit")
         command.set_defaults(run=run)
-    for name in ("batch", "classify"):
-        commands[name].add_argument("--settings", help="JSON file with fields of FeatureConfig")
-    commands["transform"].add_argument("--model", required=True, help="folder of the saved model")
-    commands["transform"].add_argument("--identity", help="table of device records")
-    commands["explore"].add_argument("--sample", type=int, help="profile this many random rows instead of all")
-    commands["analyze"].add_argument("--sample", type=int, help="rank features on this many random rows instead of all")
-    commands["classify"].add_argument("--holdout-day", type=int, required=True, help="first day that is held out for checking")
-    arguments = parser.parse_args(argv)
+        return command
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("riskloom").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(memory=arguments.memory), arguments)
+    command = add("batch", run_batch)
+    command.add_argument("--settings", help="JSON file with fields of FeatureConfig")
+    command.add_argument("--no-line-breaks", action="store_true", help="no value has one, so files can be split")
+
+    command = add("transform", transform)
+    command.add_argument("--model", required=True, help="folder of the saved model")
+    command.add_argument("--identity", help="table of device records")
+
+    command = add("explore", explore)
+    command.add_argument("--sample", type=int, help="profile this many random rows instead of all")
+
+    command = add("analyze", analyze)
+    command.add_argument("--sample", type=int, help="rank features on this many random rows instead of all")
+
+    command = add("classify", classify)
+    command.add_argument("--settings", help="JSON file with fields of FeatureConfig")
+    command.add_argument("--holdout-day", type=int, required=True, help="first day that is held out for checking")
+    return parser
 
 
-def _settings(spark: SparkSession, arguments: argparse.Namespace) -> FeatureConfig:
+def _settings(spark: SparkSession, arguments: Namespace) -> FeatureConfig:
     return FeatureConfig.from_dict(files.read_json(spark, arguments.settings)) if arguments.settings else DEFAULTS
 
 

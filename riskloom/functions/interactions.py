@@ -37,12 +37,12 @@ def is_free_email(domain: str = EMAIL, providers: Sequence[str] = FREE_EMAIL_DOM
     return flag(F.col(domain).cast("string").isin(*providers))
 
 
-def amount_time_interactions() -> dict[str, Column]:
-    """The amount combined with hour, time flags and card family, on rows that carry the time features."""
-    amount, hour = F.col(AMOUNT), F.col(HOUR)
+def amount_time_interactions(time_features: Mapping[str, Column]) -> dict[str, Column]:
+    """The amount combined with the hour and the flags among ``temporal.time_features``, and with the card family."""
+    amount, hour = F.col(AMOUNT), time_features[HOUR]
 
     def amount_if(time_flag: str) -> Column:
-        return F.when(F.col(time_flag) == 1, amount).otherwise(0.0)
+        return F.when(time_features[time_flag] == 1, amount).otherwise(0.0)
 
     return {
         "amt_per_hour": amount / (hour + 1),
@@ -55,10 +55,10 @@ def amount_time_interactions() -> dict[str, Column]:
     }
 
 
-def behavior_interactions(velocity: str = "velocity_1h") -> dict[str, Column]:
-    """Amount rank times hour, and velocity times log amount, on rows that carry those features."""
+def behavior_interactions(hour: Column, velocity: str = "velocity_1h") -> dict[str, Column]:
+    """Amount rank times hour, and velocity times log amount, on rows that carry the rank and the velocity."""
     return {
-        "amt_rank_hour_interaction": F.col("amt_rank_within_card") * F.col(HOUR),
+        "amt_rank_hour_interaction": F.col("amt_rank_within_card") * hour,
         "velocity_amt_interaction": F.col(velocity) * F.log1p(AMOUNT),
     }
 

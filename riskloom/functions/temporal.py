@@ -35,12 +35,14 @@ def seconds_into(period: int, time: str = TIME) -> Column:
     return F.pmod(F.coalesce(time, F.lit(0)), F.lit(period))
 
 
-def hour_of_day(time: str = TIME) -> Column:
-    return seconds_into(DAY_SECONDS, time) / HOUR_SECONDS
+def hour_of_day(time: str = TIME, whole_units: bool = False) -> Column:
+    hour = seconds_into(DAY_SECONDS, time) / HOUR_SECONDS
+    return hour.cast("int") if whole_units else hour
 
 
-def day_of_week(time: str = TIME) -> Column:
-    return seconds_into(WEEK_SECONDS, time) / DAY_SECONDS
+def day_of_week(time: str = TIME, whole_units: bool = False) -> Column:
+    day = seconds_into(WEEK_SECONDS, time) / DAY_SECONDS
+    return day.cast("int") if whole_units else day
 
 
 def is_night(hour: Column) -> Column:
@@ -66,10 +68,8 @@ def time_features(
     By default the parts keep their fractions, so the weekend and peak flags mark only the first second of their
     periods. ``whole_units`` rounds the parts down, and the flags then cover whole days and hours.
     """
-    hour, day, seconds = hour_of_day(time), day_of_week(time), F.coalesce(time, F.lit(0))
-    week = seconds / WEEK_SECONDS
-    if whole_units:
-        hour, day, week = hour.cast("int"), day.cast("int"), floor_div(seconds, WEEK_SECONDS)
+    hour, day, seconds = hour_of_day(time, whole_units), day_of_week(time, whole_units), F.coalesce(time, F.lit(0))
+    week = floor_div(seconds, WEEK_SECONDS) if whole_units else seconds / WEEK_SECONDS
     features = {
         f"{time}_hour": hour,
         f"{time}_day": day,

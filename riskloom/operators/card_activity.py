@@ -1,13 +1,9 @@
-"""How often and how recently a card pays.
-
-One card may hold a large share of all rows, so nothing here is a window over a whole card. Rows are counted per card
-and second, and each window covers one card in one block of time, which bounds it by the seconds in a block.
-A row without a card or a time is nobody's neighbour.
-"""
+"""How often and how recently a card pays. A row without a card or a time is nobody's neighbour."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,11 +13,12 @@ from riskloom.config import DEFAULTS
 from riskloom.functions.temporal import HOUR_SECONDS, WEEK_SECONDS
 from riskloom.functions.values import floor_div
 from riskloom.operators.cleaning import one_per_id
-from riskloom.operators.lookups import Lookup, attach
+from riskloom.operators.lookups import Lookup
+from riskloom.operators.per_card import ROW_TAG, CardFeatures, add_card_features
 from riskloom.sources.scratch import materialize
 
-# Helper columns of a lookup with gaps: the first and the last turn within a second.
-TURN_COLUMNS = ("_first", "_last")
+GAP_BEFORE = "time_since_last_txn"
+GAP_AFTER = "time_to_next_txn"
 
 
 def velocity_name(hours: int) -> str:
@@ -33,7 +30,7 @@ def add_velocity(rows: DataFrame, hours: Sequence[int] = DEFAULTS.velocity_hours
 
     A row exactly ``h`` hours earlier does not count. Without a card or a time the velocity is 1.
     """
-    return attach(rows, activity_lookup(rows, hours)).withColumns(velocity_features(hours))
+    return add_card_features(rows, Activity(hours))
 
 
 def add_time_gaps(rows: DataFrame) -> DataFrame:
@@ -41,9 +38,7 @@ def add_time_gaps(rows: DataFrame) -> DataFrame:
 
     Copies of a row follow one another. The second gap looks ahead, so it is not known at the time of payment.
     """
-    tagged = materialize(rows.withColumn("_turn", F.struct(ID, F.monotonically_increasing_id())))
-    with_gaps = attach(tagged, activity_lookup(tagged, turn="_turn")).withColumns(gap_features("_turn"))
-    return with_gaps.drop("_turn", *TURN_COLUMNS)
+    return add_card_features(rows, Activity(gaps=True))
 
 
 def activity_with_history(
@@ -53,60 +48,84 @@ def activity_with_history(
 
     Copies count once, and a new row replaces a stored one with its id.
     """
-    new = materialize(one_per_id(new.select(ID, CARD, TIME)))
-    known = one_per_id(history.select(ID, CARD, TIME)).join(new, ID, "left_anti").unionByName(new)
-    features = velocity_features(hours) | {"time_since_last_txn": gap_features()["time_since_last_txn"]}
-    return attach(new, activity_lookup(known, hours, turn=ID)).withColumns(features).select(ID, *features)
-
-
-def activity_lookup(rows: DataFrame, hours: Sequence[int] = (), turn: str | None = None) -> Lookup:
-    """Per card and second, what ``velocity_features`` and, if ``turn`` is given, ``gap_features`` need.
-
-    ``turn`` is a column that is unique and orders the rows of one second.
-    """
-    block_seconds = max(hours) * HOUR_SECONDS if hours else WEEK_SECONDS
-    turns = [end(turn).alias(name) for end, name in zip((F.min, F.max), TURN_COLUMNS)] if turn else []
-    seconds = (
-        rows.dropna(subset=[CARD, TIME])
-        .groupBy(CARD, TIME)
-        .agg(F.count("*").alias("_rows"), *turns)
-        .withColumn("_block", floor_div(F.col(TIME), block_seconds))
-    )
-    if turn:
-        seconds = _with_gaps(materialize(seconds))
-    if hours:
-        seconds = _with_velocities(seconds, hours, block_seconds)
-    return Lookup.of(seconds.drop("_rows", "_block"), CARD, TIME)
-
-
-def velocity_features(hours: Sequence[int]) -> dict[str, Column]:
-    return {name: F.coalesce(name, F.lit(1)) for name in map(velocity_name, hours)}
-
-
-def gap_features(turn: str = ID) -> dict[str, Column]:
-    """Of the rows in one second, only the first has a gap before it and only the last one after it."""
-    return {
-        name: F.zeroifnull(F.when(F.col(turn) == F.col(holder), F.col(name)))
-        for name, holder in zip(("time_since_last_txn", "time_to_next_txn"), TURN_COLUMNS)
-    }
-
-
-def _with_velocities(seconds: DataFrame, hours: Sequence[int], block_seconds: int) -> DataFrame:
-    """No window is longer than a block, so each second is also lent to the next block and no further.
-
-    A count is the difference of two running totals. Spark would sum a sliding frame anew for every row.
-    """
-    lent = seconds.withColumn("_lent", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns({
-        "_block": F.col("_block") + F.col("_lent"),
-        "_offset": F.pmod(TIME, F.lit(block_seconds)).cast("bigint") - F.col("_lent") * block_seconds,
-    })
-    block = Window.partitionBy(CARD, "_block").orderBy("_offset")
-
-    def rows_until(seconds_ago: int) -> Column:
-        return F.zeroifnull(F.sum("_rows").over(block.rangeBetween(Window.unboundedPreceding, -seconds_ago)))
-
-    counts = {velocity_name(length): rows_until(0) - rows_until(length * HOUR_SECONDS) for length in hours}
-    return lent.withColumns(counts).where("_lent = 0").drop("_lent", "_offset")
+    both = new.selectExpr(ID, CARD, TIME, "true AS is_new").union(history.selectExpr(ID, CARD, TIME, "false"))
+    known = materialize(one_per_id(both, prefer=[F.desc("is_new")]))
+    with_activity = add_card_features(known, Activity(hours, gaps=True))
+    return with_activity.where("is_new").select(ID, *map(velocity_name, hours), GAP_BEFORE)
+
+
+@dataclass(frozen=True)
+class Activity(CardFeatures):
+    """A velocity for each of the ``hours`` and, with ``gaps``, the seconds to the previous and to the next payment."""
+
+    hours: Sequence[int] = ()
+    gaps: bool = False
+
+    def by_window(self, rows: DataFrame) -> DataFrame:
+        if self.gaps:
+            in_turn = f"OVER (PARTITION BY {CARD} ORDER BY {TIME}, {ID})"
+            rows = rows.selectExpr(
+                "*",
+                f"bigint({TIME}) - lag({TIME}) {in_turn} AS {GAP_BEFORE}",
+                f"lead({TIME}) {in_turn} - bigint({TIME}) AS {GAP_AFTER}",
+            )
+        return rows.withColumns(self._velocities(f"count({TIME})", partition=CARD, time=f"bigint({TIME})"))
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        """Rows are counted per card and second. Each window then covers one block of time, whose seconds bound it."""
+        turns = [F.min(_turn()).alias("_first"), F.max(_turn()).alias("_last")] if self.gaps else []
+        seconds = (
+            rows.dropna(subset=TIME)
+            .groupBy(CARD, TIME)
+            .agg(F.count("*").alias("_rows"), *turns)
+            .withColumn("_block", floor_div(F.col(TIME), self._block_seconds))
+        )
+        if self.gaps:
+            seconds = _with_gaps(materialize(seconds))
+        if self.hours:
+            seconds = self._with_velocities(seconds)
+        return [Lookup.of(seconds.drop("_rows", "_block"), CARD, TIME)]
+
+    def from_lookups(self, rows: DataFrame) -> DataFrame:
+        """Of the rows in one second, only the first has a gap before it and only the last one after it."""
+        if not self.gaps:
+            return rows
+        holders = {GAP_BEFORE: "_first", GAP_AFTER: "_last"}
+        own_gaps = {gap: F.when(_turn() == F.col(holder), F.col(gap)) for gap, holder in holders.items()}
+        return rows.withColumns(own_gaps).drop(*holders.values())
+
+    def defaults(self) -> dict[str, int]:
+        velocities = dict.fromkeys(map(velocity_name, self.hours), 1)
+        return velocities | ({GAP_BEFORE: 0, GAP_AFTER: 0} if self.gaps else {})
+
+    @property
+    def _block_seconds(self) -> int:
+        return max(self.hours) * HOUR_SECONDS if self.hours else WEEK_SECONDS
+
+    def _with_velocities(self, seconds: DataFrame) -> DataFrame:
+        """No window is longer than a block, so each second is also lent to the next block and no further."""
+        length = self._block_seconds
+        lent = seconds.selectExpr("*", "explode(array(0L, 1L)) AS _lent").withColumns({
+            "_block": F.expr("_block + _lent"),
+            "_offset": F.expr(f"pmod({TIME}, {length}) - _lent * {length}"),
+        })
+        counted = lent.withColumns(self._velocities("sum(_rows)", partition=f"{CARD}, _block", time="_offset"))
+        return counted.where("_lent = 0").drop("_lent", "_offset")
+
+    def _velocities(self, total: str, partition: str, time: str) -> dict[str, Column]:
+        """Each is the difference of two running totals. Spark would sum a sliding frame anew for every row."""
+
+        def total_until(seconds_ago: int) -> str:
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds_ago} PRECEDING"
+            return f"coalesce({total} OVER (PARTITION BY {partition} ORDER BY {time} {frame}), 0)"
+
+        counts = {hours: f"{total_until(0)} - {total_until(hours * HOUR_SECONDS)}" for hours in self.hours}
+        return {velocity_name(hours): F.expr(f"if({time} IS NULL, NULL, {count})") for hours, count in counts.items()}
+
+
+def _turn() -> Column:
+    """Orders the rows of one second."""
+    return F.struct(ID, ROW_TAG)
 
 
 def _with_gaps(seconds: DataFrame) -> DataFrame:
@@ -115,9 +134,9 @@ def _with_gaps(seconds: DataFrame) -> DataFrame:
     edges = seconds.groupBy(CARD, "_block").agg(
         F.lag(F.max(TIME)).over(blocks).alias("_before"), F.lead(F.min(TIME)).over(blocks).alias("_after")
     )
-    block = Window.partitionBy(CARD, "_block").orderBy(TIME)
-    time = F.col(TIME).cast("bigint")
-    return seconds.join(edges.hint("merge"), [CARD, "_block"]).withColumns({
-        "time_since_last_txn": time - F.coalesce(F.lag(TIME).over(block), "_before"),
-        "time_to_next_txn": F.coalesce(F.lead(TIME).over(block), "_after") - time,
-    }).drop("_before", "_after")
+    in_block = f"OVER (PARTITION BY {CARD}, _block ORDER BY {TIME})"
+    return seconds.join(edges.hint("merge"), [CARD, "_block"]).selectExpr(
+        "* EXCEPT (_before, _after)",
+        f"bigint({TIME}) - coalesce(lag({TIME}) {in_block}, _before) AS {GAP_BEFORE}",
+        f"coalesce(lead({TIME}) {in_block}, _after) - bigint({TIME}) AS {GAP_AFTER}",
+    )

@@ -6,45 +6,55 @@ Amounts must have passed ``cleaning.coerce_inputs``. Rows without a card get nul
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.columns import AMOUNT, CARD, TIME
 from riskloom.config import DEFAULTS
-from riskloom.functions import moments, temporal
+from riskloom.functions import moments, sql_text, temporal
 from riskloom.functions.amounts import deviation, outlier_features
 from riskloom.functions.values import EPSILON, flag, floor_div
 from riskloom.operators import distributions
+from riskloom.operators.hot_groups import split_hot
 from riskloom.operators.lookups import Lookup, attach
+from riskloom.operators.per_card import CardFeatures, add_card_features
+from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
 
 PREFIX = "card_amt_"
 
+# The columns whose steadiness per card is measured.
+HABITS = (temporal.HOUR, "is_weekend", AMOUNT)
+
 # Estimated percentiles are off by at most one in this many ranks.
 PERCENTILE_ACCURACY = 10_000
 
+# Both windows have the same order, so that one sort serves them.
+_BY_AMOUNT = f"PARTITION BY {CARD} ORDER BY {AMOUNT}"
+_UP_TO_AMOUNT = f"OVER ({_BY_AMOUNT})"
+_WHOLE_CARD = f"OVER ({_BY_AMOUNT} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
 
 def percentile_name(share: float) -> str:
     return "median" if share == 0.5 else f"p{share * 100:g}".replace(".", "_")
 
 
-def rank_amounts(rows: DataFrame) -> DataFrame:
-    """Each card's distinct amounts with their counts and ranks, the input of ``spending_profiles`` and ``rank_lookup``."""
-    return distributions.rank_values(distributions.count_values(_with_card(rows), [CARD], AMOUNT), [CARD])
-
-
-def spending_profiles(ranked: DataFrame, percentiles: Sequence[float] = DEFAULTS.amount_percentiles) -> DataFrame:
+def spending_profiles(rows: DataFrame, percentiles: Sequence[float] = DEFAULTS.amount_percentiles) -> DataFrame:
     """Per card: count, mean, sample standard deviation, range and exact percentiles of its amounts."""
-    summary = distributions.summarize(ranked, [CARD], {percentile_name(share): share for share in percentiles})
-    return summary.toDF(CARD, *(PREFIX + name for name in summary.columns[1:]))
+    ordinary, hot = split_hot(rows.select(CARD, AMOUNT).dropna(subset=CARD), CARD)
+    aggregated = ordinary.groupBy(CARD).agg(*map(F.expr, _profile_aggregates(percentiles)))
+    profiles = _finish_profiles(aggregated, percentiles)
+    return profiles if hot is None else profiles.unionByName(_profiles_from_ranks(rank_amounts(hot), percentiles))
 
 
 def estimated_profiles(rows: DataFrame, percentiles: Sequence[float] = DEFAULTS.amount_percentiles) -> DataFrame:
     """Per card: exact count and range, and percentiles from a sketch of bounded size, in a single shuffle."""
     estimates = F.percentile_approx(AMOUNT, list(percentiles), PERCENTILE_ACCURACY)
-    return _with_card(rows).groupBy(CARD).agg(
+    return rows.dropna(subset=CARD).groupBy(CARD).agg(
         F.count("*").alias(f"{PREFIX}count"),
         F.min(AMOUNT).alias(f"{PREFIX}min"),
         *(estimates[index].alias(PREFIX + percentile_name(share)) for index, share in enumerate(percentiles)),
@@ -52,44 +62,50 @@ def estimated_profiles(rows: DataFrame, percentiles: Sequence[float] = DEFAULTS.
     )
 
 
-def rank_lookup(ranked: DataFrame) -> Lookup:
-    share = (F.col("n_before") + (F.col("n") + 1) / 2) / F.col("n_total")
-    return Lookup.of(ranked.select(CARD, F.col("value").alias(AMOUNT), share.alias("amt_rank_within_card")), CARD, AMOUNT)
-
-
-def add_amount_rank(rows: DataFrame) -> DataFrame:
-    """Add ``amt_rank_within_card``: the amount's rank among its card's, ties averaged, as a share in (0, 1]."""
-    return attach(rows, rank_lookup(rank_amounts(rows)))
-
-
 def usual_amounts(rows: DataFrame) -> DataFrame:
     """Per card: only the mean and sample standard deviation of its amounts, which need no ranking."""
     summary = moments.moments_of(AMOUNT)
-    return _with_card(rows).groupBy(CARD).agg(
+    return rows.dropna(subset=CARD).groupBy(CARD).agg(
         summary["mean"].alias(f"{PREFIX}mean"), moments.sample_std(summary).alias(f"{PREFIX}std")
     )
 
 
+def rank_amounts(rows: DataFrame) -> DataFrame:
+    """Each card's distinct amounts with their counts and ranks, however many there are."""
+    return distributions.rank_values(distributions.count_values(rows.dropna(subset=CARD), CARD, AMOUNT), CARD)
+
+
+def add_amount_rank(rows: DataFrame) -> DataFrame:
+    """Add ``amt_rank_within_card``: the amount's rank among its card's, ties averaged, as a share in (0, 1]."""
+    return add_card_features(rows, AmountRank())
+
+
 def add_card_outliers(rows: DataFrame, threshold: float = DEFAULTS.outlier_threshold) -> DataFrame:
     """Add the card's mean and spread, ``amt_deviation_from_mean`` and ``is_amt_outlier``."""
     return attach(rows, Lookup.of(usual_amounts(rows), CARD)).withColumns(outlier_features(threshold))
 
 
-def consistency(rows: DataFrame) -> DataFrame:
-    """Per card: the sample standard deviations of hour, weekend flag and amount, and their inverses.
+def add_consistency(rows: DataFrame) -> DataFrame:
+    """Add the card's standard deviations of hour, weekend flag and amount, and their inverses.
 
     The rows must carry the time features.
     """
-    habits = (temporal.HOUR, "is_weekend", AMOUNT)
-    spreads = {habit: moments.sample_std(moments.moments_of(habit)) for habit in habits}
-    return _with_card(rows).groupBy(CARD).agg(
-        *(spread.alias(f"{habit}_user_std") for habit, spread in spreads.items()),
-        *((1 / (spread + EPSILON)).alias(f"{habit}_consistency") for habit, spread in spreads.items()),
-    )
+    return attach(rows, *HabitSpreads().lookups(rows.dropna(subset=CARD))).withColumns(consistency_features())
 
 
-def add_consistency(rows: DataFrame) -> DataFrame:
-    return attach(rows, Lookup.of(consistency(rows), CARD))
+def add_past_outliers(rows: DataFrame, threshold: float = DEFAULTS.outlier_threshold) -> DataFrame:
+    """Judge each amount by what its card paid at strictly earlier times, as was known at the time of payment.
+
+    Adds ``past_count``, ``past_mean``, ``past_std``, ``amt_deviation_from_past`` and ``is_amt_outlier``.
+    """
+    distance = deviation("past_mean", "past_std")
+    judgement = {"amt_deviation_from_past": distance, "is_amt_outlier": flag(distance > threshold)}
+    return add_card_features(rows, PastAmounts()).withColumns(judgement)
+
+
+def consistency_features() -> dict[str, Column]:
+    """The inverses of the ``HabitSpreads``, on rows that carry those."""
+    return {f"{habit}_consistency": 1 / (F.col(f"{habit}_user_std") + EPSILON) for habit in HABITS}
 
 
 def zscore_features(rows: DataFrame, threshold: float = DEFAULTS.zscore_threshold) -> dict[str, Column]:
@@ -98,36 +114,112 @@ def zscore_features(rows: DataFrame, threshold: float = DEFAULTS.zscore_threshol
     Those two numbers are computed now. The score is null if all amounts are equal.
     """
     overall = rows.agg(moments.moments_of(AMOUNT)).first()[0]
-    spread = (overall.m2 / overall.n) ** 0.5 if overall.n else 0.0
+    spread = math.sqrt(overall.m2 / overall.n) if overall.n else 0.0
     score = F.try_divide(F.abs(F.col(AMOUNT) - (overall.mean or 0.0)), F.lit(spread))
     return {"amt_zscore": score, "is_amt_extreme": flag(score > threshold)}
 
 
-def add_past_outliers(rows: DataFrame, threshold: float = DEFAULTS.outlier_threshold) -> DataFrame:
-    """Judge each amount by what its card paid at strictly earlier times, as was known at the time of payment.
+class AmountRank(CardFeatures):
+    """``amt_rank_within_card``."""
+
+    def by_window(self, rows: DataFrame) -> DataFrame:
+        mean_rank = f"(rank() {_UP_TO_AMOUNT} + count(*) {_UP_TO_AMOUNT}) / 2"
+        return rows.selectExpr("*", f"{mean_rank} / count(*) {_WHOLE_CARD} AS amt_rank_within_card")
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        return [_rank_lookup(rank_amounts(rows))]
+
+
+@dataclass(frozen=True)
+class SpendingProfile(CardFeatures):
+    """The columns of ``spending_profiles``, and the ``AmountRank``, which comes from the same sort."""
+
+    percentiles: Sequence[float] = DEFAULTS.amount_percentiles
+
+    def by_window(self, rows: DataFrame) -> DataFrame:
+        aggregated = rows.selectExpr("*", *_profile_aggregates(self.percentiles, _WHOLE_CARD))
+        return _finish_profiles(AmountRank().by_window(aggregated), self.percentiles)
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        ranked = materialize(rank_amounts(rows))
+        return concurrently(
+            rows.sparkSession,
+            lambda: Lookup.of(_profiles_from_ranks(ranked, self.percentiles), CARD),
+            lambda: _rank_lookup(ranked),
+        )
+
+
+class HabitSpreads(CardFeatures):
+    """``<habit>_user_std``: the card's sample standard deviation of each of the ``HABITS``."""
+
+    def by_window(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"stddev_samp({habit}) {_WHOLE_CARD} AS {habit}_user_std" for habit in HABITS))
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        spreads = [moments.sample_std(moments.moments_of(habit)).alias(f"{habit}_user_std") for habit in HABITS]
+        return [Lookup.of(rows.groupBy(CARD).agg(*spreads), CARD)]
 
-    Adds ``past_count``, ``past_mean``, ``past_std``, ``amt_deviation_from_past`` and ``is_amt_outlier``.
-    """
-    distance = deviation("past_mean", "past_std")
-    return attach(rows, Lookup.of(_past_per_second(rows), CARD, TIME)).withColumns({
-        "past_count": F.zeroifnull("past_count"),
-        "amt_deviation_from_past": distance,
-        "is_amt_outlier": flag(distance > threshold),
-    })
-
-
-def _past_per_second(rows: DataFrame) -> DataFrame:
-    """A second's past is the card's earlier weeks plus the earlier seconds of its week, so no window spans a card's rows."""
-    seconds = rows.dropna(subset=[CARD, TIME]).groupBy(CARD, TIME).agg(moments.moments_of(AMOUNT).alias("own"))
-    seconds = seconds.withColumn("week", floor_div(F.col(TIME), temporal.WEEK_SECONDS))
-    seconds = materialize(_accumulate(seconds, Window.partitionBy(CARD, "week").orderBy(TIME)))
-    weeks = seconds.where("is_last").selectExpr(CARD, "week", "so_far AS own")
-    weeks = _accumulate(weeks, Window.partitionBy(CARD).orderBy("week")).selectExpr(CARD, "week", "before AS earlier")
-    joined = seconds.join(weeks.hint("merge"), [CARD, "week"])
-    past = F.col("past")
-    return joined.withColumn("past", moments.merged(F.col("earlier"), F.col("before"))).select(
-        CARD, TIME, past["n"].alias("past_count"), past["mean"].alias("past_mean"), moments.sample_std(past).alias("past_std")
-    )
+
+class PastAmounts(CardFeatures):
+    """``past_count``, ``past_mean`` and ``past_std`` of what the card paid at strictly earlier times."""
+
+    def by_window(self, rows: DataFrame) -> DataFrame:
+        past = f"OVER (PARTITION BY {CARD} ORDER BY bigint({TIME}) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return rows.selectExpr("*", f"if({TIME} IS NULL, NULL, {AMOUNT}) AS _paid").selectExpr(
+            "* EXCEPT (_paid)",
+            f"count(_paid) {past} AS past_count",
+            f"least(greatest(avg(_paid) {past}, min(_paid) {past}), max(_paid) {past}) AS past_mean",
+            f"stddev_samp(_paid) {past} AS past_std",
+        )
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        """A second's past is the card's earlier weeks plus the earlier seconds of its own week."""
+        seconds = rows.dropna(subset=TIME).groupBy(CARD, TIME).agg(moments.moments_of(AMOUNT).alias("own"))
+        seconds = seconds.withColumn("week", floor_div(F.col(TIME), temporal.WEEK_SECONDS))
+        seconds = materialize(_accumulate(seconds, Window.partitionBy(CARD, "week").orderBy(TIME)))
+        weeks = seconds.where("is_last").selectExpr(CARD, "week", "so_far AS own")
+        weeks = _accumulate(weeks, Window.partitionBy(CARD).orderBy("week"))
+        joined = seconds.join(weeks.selectExpr(CARD, "week", "before AS earlier").hint("merge"), [CARD, "week"])
+        past = F.col("past")
+        per_second = joined.withColumn("past", moments.merged(F.col("earlier"), F.col("before"))).select(
+            CARD,
+            TIME,
+            past["n"].alias("past_count"),
+            past["mean"].alias("past_mean"),
+            moments.sample_std(past).alias("past_std"),
+        )
+        return [Lookup.of(per_second, CARD, TIME)]
+
+    def defaults(self) -> dict[str, int]:
+        return {"past_count": 0}
+
+
+def _profile_aggregates(percentiles: Sequence[float], over: str = "") -> list[str]:
+    """Spark's ``percentile`` holds a group's values in memory, so these are for ordinary cards only."""
+    functions = {"count": "count", "mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
+    plain = [f"{function}({AMOUNT}) {over} AS {PREFIX}{name}" for name, function in functions.items()]
+    shares = sql_text.array(map(sql_text.literal, percentiles), "double")
+    return [*plain, f"percentile({AMOUNT}, {shares}) {over} AS _percentiles"]
+
+
+def _finish_profiles(aggregated: DataFrame, percentiles: Sequence[float]) -> DataFrame:
+    """Name the percentiles, and keep rounding from giving equal amounts another mean or any spread."""
+    mean, std, equal = f"{PREFIX}mean", f"{PREFIX}std", f"{PREFIX}min = {PREFIX}max"
+    return aggregated.withColumns({
+        mean: F.expr(f"if({equal}, {PREFIX}min, {mean})"),
+        std: F.expr(f"if({equal} AND {PREFIX}count > 1, 0, {std})"),
+        **{PREFIX + percentile_name(share): F.expr(f"_percentiles[{i}]") for i, share in enumerate(percentiles)},
+    }).drop("_percentiles")
+
+
+def _profiles_from_ranks(ranked: DataFrame, percentiles: Sequence[float]) -> DataFrame:
+    summary = distributions.summarize(ranked, CARD, {percentile_name(share): share for share in percentiles})
+    return summary.toDF(CARD, *(PREFIX + name for name in summary.columns[1:]))
+
+
+def _rank_lookup(ranked: DataFrame) -> Lookup:
+    shares = ranked.selectExpr(CARD, f"value AS {AMOUNT}", "(n_before + (n + 1) / 2) / n_total AS amt_rank_within_card")
+    return Lookup.of(shares, CARD, AMOUNT)
 
 
 def _accumulate(parts: DataFrame, window: WindowSpec) -> DataFrame:
@@ -138,7 +230,3 @@ def _accumulate(parts: DataFrame, window: WindowSpec) -> DataFrame:
         .withColumns({"before": F.lag("so_far").over(window), "is_last": F.lead("anchor").over(window).isNull()})
         .drop("own", "anchor")
     )
-
-
-def _with_card(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(CARD).isNotNull())

@@ -23,9 +23,9 @@ EDGES_IN_MEMORY = 2_000_000
 
 
 def linked_groups(rows: DataFrame) -> DataFrame:
-    """Per card of the merged transactions: its group, named by the smallest card, with its cards, rows and fraud rate."""
+    """Per card of the merged transactions: its group, named by its smallest card, with cards, rows and fraud rate."""
     rows = materialize(rows.select(CARD, LABEL, DEVICE_MODEL, *NETWORK_CODES).dropna(subset=CARD))
-    smallest = Lookup.of_stored(connected_components(_device_links(rows)).toDF(CARD, "group_id"), CARD)
+    smallest = Lookup.of(connected_components(_device_links(rows)).toDF(CARD, "group_id"), CARD)
     cards = rows.groupBy(CARD).agg(F.count("*").alias("n"), F.sum(LABEL).alias("frauds"))
     cards = materialize(attach(cards, smallest).withColumn("group_id", F.coalesce("group_id", CARD)))
     groups = cards.groupBy("group_id").agg(
@@ -61,7 +61,7 @@ def _device_links(rows: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to the smallest node around it. Edges lead from ``node`` to a smaller ``other``."""
+    """Link every node's larger neighbours to the smallest node around it. An edge leads to its smaller end."""
     smallest = Lookup.of(edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest")), "other")
     return attach(edges, smallest).select("node", F.coalesce("smallest", "other").alias("other"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +39,16 @@ def aggregate_cells(
         else:
             values, value = (sql_text.present(table.schema[name]) for name in names), "value"
         constants = [
-            f"{sql_text.array((sql_text.literal(numbers.get(name)) for name in names), 'double')}[position] AS {label}"
+            f"{_at_position(map(numbers.get, names), 'double')} AS {label}"
             for label, numbers in (per_column or {}).items()
         ]
         cells = table.selectExpr(*carry, f"posexplode({sql_text.array(values, as_type)}) AS (position, value)")
         cells = cells.selectExpr(*carry, *constants, "position", f"{value} AS value")
-        grouped = (cells if keep_missing else cells.where("value IS NOT NULL")).groupBy("position", *by).agg(*aggregates)
-        column_name = f"{sql_text.array(map(sql_text.literal, names), 'string')}[position] AS column_name"
-        return grouped.selectExpr(column_name, "* EXCEPT (position)")
+        if not keep_missing:
+            cells = cells.where("value IS NOT NULL")
+        return _named(cells.groupBy("position", *by).agg(*aggregates), names)
 
-    return union_all(map(aggregate_slice, _slices(columns)))
+    return union_all(map(aggregate_slice, _slices(table, columns)))
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], as_type: str = "double") -> DataFrame:
@@ -56,28 +56,53 @@ def value_counts(table: DataFrame, columns: Sequence[str], as_type: str = "doubl
     return aggregate_cells(table, columns, [F.count("*").alias("n")], ["value"], as_type)
 
 
+def count_present(
+    table: DataFrame, nulls_only: bool = False, columnar: bool = True, weight: str | None = None
+) -> DataFrame:
+    """Per ``column_name``: the table's ``row_count`` and the column's ``value_count``.
+
+    NaN and the infinities count as missing unless ``nulls_only``. Empty text is a value. A source that is not
+    ``columnar``, such as CSV, is counted in one piece, since every slice would have to read all of it. ``weight`` names
+    a column that tells how many rows each row stands for.
+    """
+    columns = [name for name in table.columns if name != weight]
+
+    def count(value: str) -> str:
+        return f"zeroifnull(sum({weight}) FILTER (WHERE {value} IS NOT NULL))" if weight else f"count({value})"
+
+    def count_slice(names: Sequence[str]) -> DataFrame:
+        values = (sql_text.quoted(name) if nulls_only else sql_text.present(table.schema[name]) for name in names)
+        counts = sql_text.array(map(count, values), "bigint")
+        counted = table.selectExpr(f"{count('1')} AS row_count", f"{counts} AS counts")
+        return _named(counted.selectExpr("row_count", "posexplode(counts) AS (position, value_count)"), names)
+
+    return union_all(map(count_slice, _slices(table, columns) if columnar else [columns]))
+
+
 def catalog(table: DataFrame) -> DataFrame:
     """The schema as a table of ``position``, ``column_name``, ``data_type`` and ``is_numeric``."""
     fields = [
         (position, field.name, field.dataType.simpleString(), isinstance(field.dataType, NumericType))
         for position, field in enumerate(table.schema)
     ]
-    return small_table(table.sparkSession, fields, "position int, column_name string, data_type string, is_numeric boolean")
+    schema = "position int, column_name string, data_type string, is_numeric boolean"
+    return small_table(table.sparkSession, fields, schema)
 
 
-def count_present(table: DataFrame, nulls_only: bool = False) -> DataFrame:
-    """Per ``column_name``, in table order: the table's ``row_count`` and the column's ``value_count``.
+def for_numeric_columns(table: DataFrame, statistics: DataFrame) -> DataFrame:
+    """The ``catalog`` of the numeric columns with their statistics, which are null for a column without values."""
+    return catalog(table).where("is_numeric").join(statistics, "column_name", "left")
 
-    NaN and the infinities count as missing unless ``nulls_only``. Empty text is a value.
-    """
-    entries = [
-        f"named_struct('column_name', {sql_text.literal(field.name)}, 'value_count', "
-        f"count({sql_text.quoted(field.name) if nulls_only else sql_text.present(field)}))"
-        for field in table.schema
-    ]
-    counts = (table.selectExpr("count(*) AS row_count", f"array({', '.join(part)}) AS counts") for part in _slices(entries))
-    return union_all(counts).selectExpr("inline(counts)", "row_count")
+
+def _slices(table: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
+    """Columns of one type go together, so that most slices run the same generated code."""
+    by_type = sorted(columns, key=dict(table.dtypes).get)
+    return [by_type[start : start + COLUMNS_PER_SLICE] for start in range(0, len(by_type) or 1, COLUMNS_PER_SLICE)]
+
+
+def _at_position(values: Iterable[str | float | None], data_type: str) -> str:
+    return f"{sql_text.array(map(sql_text.literal, values), data_type)}[position]"
 
 
-def _slices(columns: Sequence[str]) -> list[Sequence[str]]:
-    return [columns[start : start + COLUMNS_PER_SLICE] for start in range(0, len(columns) or 1, COLUMNS_PER_SLICE)]
+def _named(per_position: DataFrame, names: Sequence[str]) -> DataFrame:
+    return per_position.selectExpr(f"{_at_position(names, 'string')} AS column_name", "* EXCEPT (position)")

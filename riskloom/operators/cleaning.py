@@ -4,31 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from riskloom.columns import AMOUNT, CARD, ID, LABEL, TIME, available, numeric_columns, text_columns
 from riskloom.functions import sql_text
 from riskloom.functions.sql_text import literal, quoted
-from riskloom.functions.values import finite, finite_or_zero
+from riskloom.functions.values import finite_or_zero
 from riskloom.operators import cells, distributions
 
-# Signed integer types with their bits, narrowest first.
-INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
-# A double column becomes float if that moves none of its values by more than this.
-FLOAT_TOLERANCE = 5e-4
+def one_per_id(rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
+    """Keep one row per id: the first in the order ``prefer``, which is not needed where such rows are copies.
 
-
-def one_per_id(rows: DataFrame, key: str = ID) -> DataFrame:
-    """Keep one row per key, for tables whose rows with one key are copies.
-
-    Copies are already dropped before the shuffle, so a heavily repeated row is no hot spot. Unlike ``distinct``,
-    this still lets Spark skip the columns that the caller does not use.
+    Each task drops its own surplus rows before the shuffle, so a heavily repeated row is no hot spot. Unlike
+    ``distinct``, this still lets Spark skip the columns that the caller does not use.
     """
-    copy_number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return rows.withColumn("_copy", copy_number).where("_copy = 1").drop("_copy")
+    place = F.row_number().over(Window.partitionBy(ID).orderBy(*(prefer or [ID])))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def coerce_inputs(rows: DataFrame) -> DataFrame:
@@ -59,17 +53,16 @@ def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     before = cells.count_present(raw, nulls_only=True).selectExpr(
         "column_name", "row_count AS rows_before", "row_count - value_count AS nulls_before"
     )
-    after = cells.count_present(cleaned, nulls_only=True).selectExpr(
+    after = cells.count_present(cleaned, nulls_only=True, columnar=False).selectExpr(
         "column_name", "row_count AS rows_after", "row_count - value_count AS nulls_after"
     )
-    return before.join(after, "column_name").join(_changes(raw), "column_name", "left").selectExpr(
-        "column_name", "rows_before", "rows_after", "nulls_before", "nulls_after", "zeroifnull(changed) AS values_changed"
-    )
+    counts = before.join(after, "column_name").join(_changes(raw), "column_name", "left").fillna(0, "values_changed")
+    return counts.select("column_name", "rows_before", "rows_after", "nulls_before", "nulls_after", "values_changed")
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact ``median`` per ``column_name`` that has a value."""
-    ranked = distributions.rank_values(cells.value_counts(rows, columns), ["column_name"])
+    ranked = distributions.rank_values(cells.value_counts(rows, columns), "column_name")
     return ranked.groupBy("column_name").agg(distributions.percentile(0.5).alias("median"))
 
 
@@ -115,28 +108,8 @@ def impute(rows: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.selectExpr(*projection)
 
 
-def narrowest_types(rows: DataFrame) -> DataFrame:
-    """Per numeric column: its type, the narrowest type that holds its values, and its finite range."""
-    rounding_error = F.abs(F.col("value").cast("float").cast("double") - F.col("value"))
-    ranges = cells.aggregate_cells(
-        rows,
-        numeric_columns(rows),
-        [F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.max(rounding_error).alias("error")],
-    )
-    source, low, high = F.col("data_type"), F.zeroifnull("min_value"), F.zeroifnull("max_value")
-    choices = [
-        F.when(source.isin(*INTEGER_BITS) & (low >= -(2.0 ** (bits - 1))) & (high < 2.0 ** (bits - 1)), name)
-        for name, bits in INTEGER_BITS.items()
-    ]
-    choices.append(F.when((source == "double") & (F.zeroifnull("error") <= FLOAT_TOLERANCE), "float"))
-    return cells.catalog(rows).where("is_numeric").join(ranges, "column_name", "left").select(
-        "column_name", source.alias("source_type"), F.coalesce(*choices, source).alias("narrow_type"),
-        "min_value", "max_value",
-    )
-
-
 def downcast(rows: DataFrame, types: DataFrame) -> DataFrame:
-    """Cast the columns to the types that ``narrowest_types`` found."""
+    """Cast the columns to the types that ``NumericSummary.narrowest_types`` found."""
     narrow = dict(types.select("column_name", "narrow_type").collect())
     return rows.selectExpr(*(
         f"CAST({quoted(name)} AS {narrow[name]}) AS {quoted(name)}" if name in narrow else quoted(name)
@@ -151,6 +124,11 @@ def _cleaned(field: StructField) -> str:
 
 
 def _changes(raw: DataFrame) -> DataFrame:
-    """Per column, the number of ids that cleaning has ``changed``. Only those are shuffled."""
-    ids = raw.selectExpr(*(f"if({_cleaned(f)} <=> {quoted(f.name)}, NULL, {ID}) AS {quoted(f.name)}" for f in raw.schema))
-    return cells.aggregate_cells(ids, raw.columns, [F.count_distinct("value").alias("changed")], as_type="bigint")
+    """Per column, the ``values_changed`` by cleaning, with copies counted once. Only their ids are shuffled."""
+
+    def id_if_changed(field: StructField) -> str:
+        return f"if({_cleaned(field)} <=> {quoted(field.name)}, NULL, {ID}) AS {quoted(field.name)}"
+
+    ids = raw.selectExpr(*map(id_if_changed, raw.schema))
+    distinct_ids = F.count_distinct("value").alias("values_changed")
+    return cells.aggregate_cells(ids, raw.columns, [distinct_ids], as_type="bigint")

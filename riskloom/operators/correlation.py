@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.columns import numeric_columns
@@ -51,20 +51,8 @@ def correlations(table: DataFrame, columns: Sequence[str] | None = None) -> Data
     which is null if either column is constant on the pair's rows. NaN and the infinities count as missing.
     """
     columns = numeric_columns(table) if columns is None else list(columns)
-    partials = table.selectExpr(array(map(quoted, columns), "double")).mapInArrow(_summarize_partition, PARTIAL_SCHEMA)
-
-    largest_first = Window.partitionBy("position1", "position2").orderBy(F.desc("n"))
-    distances = {
-        f"distance{side}": sum(F.col(part) - F.first(part).over(largest_first) for part in (f"anchor{side}", f"offset{side}"))
-        for side in (1, 2)
-    }
-    merged = partials.withColumns(distances).groupBy("position1", "position2").agg(
-        F.expr("bigint(sum(n)) AS pair_count"),
-        *(
-            F.expr(f"sum({name} + n * distance{a} * distance{b}) - sum(n * distance{a}) * sum(n * distance{b}) / sum(n) AS {name}")
-            for name, a, b in (("squares1", 1, 1), ("squares2", 2, 2), ("products", 1, 2))
-        ),
-    )
+    vectors = table.selectExpr(f"{array(map(quoted, columns), 'double')} AS vector")
+    merged = _merge_partitions(vectors.mapInArrow(_summarize_partition, PARTIAL_SCHEMA))
     names = array(map(literal, columns), "string")
     pairs = table.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "id AS position1", f"explode(sequence(id, {len(columns) - 1})) AS position2"
@@ -85,7 +73,10 @@ def mirrored(pairs: DataFrame) -> DataFrame:
     """The full square matrix: each pair of ``correlations`` in both orders."""
     swaps = pairs.withColumn("swap", F.expr("explode(if(position1 = position2, array(false), array(false, true)))"))
     return swaps.selectExpr(
-        *(f"if(swap, {name}{other}, {name}{own}) AS {name}{own}" for name in ("position", "feature") for own, other in ("12", "21")),
+        "if(swap, position2, position1) AS position1",
+        "if(swap, position1, position2) AS position2",
+        "if(swap, feature2, feature1) AS feature1",
+        "if(swap, feature1, feature2) AS feature2",
         "pair_count",
         "correlation",
     )
@@ -112,6 +103,26 @@ def most_varied(pairs: DataFrame, keep: int = 50) -> DataFrame:
     )
 
 
+def _merge_partitions(partials: DataFrame) -> DataFrame:
+    """Add up each pair's moments, with the partitions' means taken as distances from that of the largest one."""
+    largest = "OVER (PARTITION BY position1, position2 ORDER BY n DESC)"
+    placed = partials.selectExpr(
+        "*",
+        f"(anchor1 - first(anchor1) {largest}) + (offset1 - first(offset1) {largest}) AS distance1",
+        f"(anchor2 - first(anchor2) {largest}) + (offset2 - first(offset2) {largest}) AS distance2",
+    )
+
+    def total(moment: str, x: str, y: str) -> Column:
+        return F.expr(f"sum({moment} + n * {x} * {y}) - sum(n * {x}) * sum(n * {y}) / sum(n) AS {moment}")
+
+    return placed.groupBy("position1", "position2").agg(
+        F.expr("bigint(sum(n)) AS pair_count"),
+        total("squares1", "distance1", "distance1"),
+        total("squares2", "distance2", "distance2"),
+        total("products", "distance1", "distance2"),
+    )
+
+
 def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (
         _block_moments(batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1))
@@ -131,14 +142,16 @@ def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _block_moments(values: np.ndarray) -> PairMoments:
     """The moments of one block of rows, with NaN for gaps."""
     present = np.isfinite(values)
-    mask = present.astype(float)
     width = values.shape[1]
     anchors = np.where(present.any(axis=0), values[present.argmax(axis=0), np.arange(width)], 0.0)
-    centred = np.where(present, values - anchors, 0.0)
-    n, sums, raw_squares = mask.T @ mask, centred.T @ mask, (centred * centred).T @ mask
+    centred = np.subtract(values, anchors, out=np.zeros_like(values), where=present)
+    masks, mask_of = _distinct_masks(present)
+    n = (masks.T @ masks)[np.ix_(mask_of, mask_of)]
+    sums, raw_products = (centred.T @ masks)[:, mask_of], centred.T @ centred
+    raw_squares = (np.square(centred, out=centred).T @ masks)[:, mask_of]
     offset = sums / np.maximum(n, 1)
     anchor = np.repeat(anchors[:, None], width, axis=1)
-    squares, products = raw_squares - sums * offset, centred.T @ centred - sums * offset.T
+    squares, products = raw_squares - sums * offset, raw_products - sums * offset.T
 
     doubtful = squares < CANCELLATION_LIMIT * raw_squares
     for i, j in zip(*np.nonzero(np.triu(doubtful | doubtful.T))):
@@ -151,6 +164,14 @@ def _block_moments(values: np.ndarray) -> PairMoments:
     return PairMoments(n, anchor, offset, squares, products)
 
 
+def _distinct_masks(present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``present`` as numbers, and which one each column is. Gaps mostly come in blocks."""
+    packed = np.ascontiguousarray(np.packbits(present, axis=0).T)
+    patterns = packed.view(f"V{packed.shape[1]}").ravel()
+    _, examples, mask_of = np.unique(patterns, return_index=True, return_inverse=True)
+    return present[:, examples].astype(float), mask_of
+
+
 def _merge(first: PairMoments, second: PairMoments) -> PairMoments:
     n = first.n + second.n
     anchor = np.where(first.n > 0, first.anchor, second.anchor)

@@ -1,79 +1,72 @@
 """Ranks and exact percentiles of groups that may be too large for one task.
 
 A window over a group, like Spark's ``percentile``, handles the whole group in one place. Here rows are first counted
-per distinct value. The counts are cut into sorted ranges of even size, each range is summed on its own, and only one
-subtotal per group and range crosses between them.
+per distinct value. A group that is still too large is cut into sorted ranges of even size; each range is summed on its
+own, and only one subtotal per group and range crosses between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import literal
+from riskloom.operators.hot_groups import split_hot
 from riskloom.sources.scratch import materialize
 
+# Each pass of ``values_at_ranks`` cuts a range of values into this many buckets.
+BUCKETS_PER_PASS = 2_048
 
-def running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+
+def running_totals(rows: DataFrame, group: str | None, order: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``, the group's sum.
 
-    Group keys must not be null. Rows that tie in ``order`` follow one another in no particular order.
+    Without a ``group`` all rows form one; its key must not be null. Rows that tie in ``order`` follow one another in
+    no particular order.
     """
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    piece = [*groups, "_range"]
-    pieces = Window.partitionBy(*groups).orderBy("_range")
-    earlier_pieces = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    all_pieces = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = ranged.groupBy(*piece).agg(*(F.sum(weight).alias(weight) for weight in weights))
-    carried = subtotals.select(
-        *piece,
-        *(F.zeroifnull(F.sum(weight).over(earlier_pieces)).alias(f"{weight}_before") for weight in weights),
-        *(F.sum(weight).over(all_pieces).alias(f"{weight}_total") for weight in weights),
-    )
-    return ranged.join(carried.hint("merge"), piece).withColumns({
-        f"{weight}_before": F.col(f"{weight}_before") + F.zeroifnull(F.sum(weight).over(earlier_rows))
-        for weight in weights
-    })
+    stored = materialize(rows)
+    if group is None:
+        return _totals_across_ranges(stored, [], order, weights)
+    ordinary, hot = split_hot(stored, group)
+    totals = ordinary.selectExpr("*", *_window_totals([group], order, weights))
+    return totals if hot is None else totals.unionByName(_totals_across_ranges(hot, [group], order, weights))
 
 
-def count_values(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def count_values(rows: DataFrame, group: str, value: str) -> DataFrame:
     """One row per group and distinct ``value``, with its number of rows ``n``."""
-    return rows.groupBy(*groups, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    return rows.groupBy(group, F.col(value).alias("value")).agg(F.count("*").alias("n"))
 
 
-def rank_values(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+def rank_values(counts: DataFrame, group: str) -> DataFrame:
     """Place non-null value counts in their group: ``n_before`` rows are smaller, out of ``n_total``."""
-    weighted = counts.withColumn("mass", F.col("n") * F.col("value"))
-    return running_totals(weighted, groups, ["value"], ["n", "mass"])
+    return running_totals(counts.selectExpr(group, "value", "n", "n * value AS mass"), group, ["value"], ["n", "mass"])
 
 
 def percentile(share: float) -> Column:
     """Aggregate over ``rank_values``: the value at position ``share * (rows - 1)``, linearly interpolated."""
-    position = (F.col("n_total") - 1) * float(share)
-    low = F.max(F.when(F.col("n_before") <= F.floor(position), F.col("value")))
-    high = F.max(F.when(F.col("n_before") <= F.ceil(position), F.col("value")))
-    return low + (high - low) * F.max(position % 1)
+    position = f"(n_total - 1) * {literal(share)}"
+    low, high = (f"max(if(n_before <= {rounded}({position}), value, NULL))" for rounded in ("floor", "ceil"))
+    return F.expr(f"{low} + ({high} - {low}) * max({position} % 1)")
 
 
-def summarize(ranked: DataFrame, groups: Sequence[str], percentiles: Mapping[str, float]) -> DataFrame:
+def summarize(ranked: DataFrame, group: str, percentiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``rank_values``: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and the named percentiles.
 
     A group of equal values has exactly that mean and a deviation of exactly 0.
     """
-    offset = F.col("value") - F.col("mass_total") / F.col("n_total")
-    sums = ranked.groupBy(*groups).agg(
-        F.sum("n").alias("count"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.max("mass_total").alias("mass"),
-        F.sum(F.col("n") * offset).alias("offsets"),
-        F.sum(F.col("n") * offset * offset).alias("squares"),
+    sums = ranked.selectExpr("*", "value - mass_total / n_total AS offset").groupBy(group).agg(
+        F.expr("sum(n) AS count"),
+        F.expr("min(value) AS min"),
+        F.expr("max(value) AS max"),
+        F.expr("max(mass_total) AS mass"),
+        F.expr("sum(n * offset) AS offsets"),
+        F.expr("sum(n * offset * offset) AS squares"),
         *(percentile(share).alias(name) for name, share in percentiles.items()),
     )
     return sums.selectExpr(
-        *groups,
+        group,
         "count",
         "if(min = max, min, (mass + offsets) / count) AS mean",
         "sqrt(try_divide(if(min = max, 0, greatest(squares - offsets * offsets / count, 0)), count - 1)) AS std",
@@ -81,3 +74,50 @@ def summarize(ranked: DataFrame, groups: Sequence[str], percentiles: Mapping[str
         "max",
         *percentiles,
     )
+
+
+def values_at_ranks(counts: DataFrame, ranks: Sequence[int], low: float, high: float) -> list[float]:
+    """The values at some ascending ranks, from 0, among the stored counts' values between ``low`` and ``high``.
+
+    Nothing is sorted: each pass counts the rows per bucket, and the next looks only into a bucket that holds a rank.
+    """
+    # Integers too close together to differ as doubles have no bucket, and each becomes its own.
+    bucket = F.coalesce(F.width_bucket("value", F.lit(low), F.lit(high), BUCKETS_PER_PASS), "value")
+    buckets = counts.where(F.col("value").between(low, high)).groupBy(bucket.alias("bucket"))
+    found, start = [], 0
+    for _, smallest, largest, rows in sorted(buckets.agg(F.min("value"), F.max("value"), F.sum("n")).collect()):
+        inside = [rank - start for rank in ranks if start <= rank < start + rows]
+        if smallest == largest or set(inside) <= {0, rows - 1}:
+            found += [largest if rank else smallest for rank in inside]
+        else:
+            found += values_at_ranks(counts, inside, smallest, largest)
+        start += rows
+    return found
+
+
+def _sum_before(weight: str, partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"coalesce(sum({weight}) {_over(partition, order, until='1 PRECEDING')}, 0)"
+
+
+def _window_totals(partition: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> list[str]:
+    whole = _over(partition, order, until="UNBOUNDED FOLLOWING")
+    return [
+        *(f"{_sum_before(weight, partition, order)} AS {weight}_before" for weight in weights),
+        *(f"sum({weight}) {whole} AS {weight}_total" for weight in weights),
+    ]
+
+
+def _over(partition: Sequence[str], order: Sequence[str], until: str) -> str:
+    groups = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"OVER ({groups} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"
+
+
+def _totals_across_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    piece = [*groups, "_range"]
+    subtotals = ranged.groupBy(*piece).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    carried = subtotals.selectExpr(*piece, *_window_totals(groups, ["_range"], weights))
+    continued = {f"{name}_before": F.expr(f"{name}_before + {_sum_before(name, piece, order)}") for name in weights}
+    return ranged.join(carried.hint("merge"), piece).withColumns(continued).drop("_range")

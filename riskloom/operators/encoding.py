@@ -16,9 +16,9 @@ from riskloom.config import DEFAULTS
 from riskloom.functions import sql_text
 from riskloom.functions.interactions import FAMILY, card_family
 from riskloom.operators import cells
-from riskloom.operators.lookups import Lookup, attach, row_bytes
+from riskloom.operators.lookups import Lookup, attach, total_bytes
 from riskloom.sources import files
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize_measured
 from riskloom.sources.tables import read_complete, write_parquet
 
 RARE = "__rare__"
@@ -39,9 +39,9 @@ def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumnRenamed("value", "category")
 
 
-def overall_rate(counts: DataFrame) -> float | None:
-    """The fraud rate of all rows behind ``count_categories``, in which every column counts each row once."""
-    return counts.agg(F.try_divide(F.sum("fraud_count"), F.sum("frequency"))).first()[0]
+def overall_rate() -> Column:
+    """Aggregate: the fraud rate of all rows behind ``count_categories``, in which every column counts each row once."""
+    return F.try_divide(F.sum("fraud_count"), F.sum("frequency"))
 
 
 @dataclass(frozen=True)
@@ -81,11 +81,10 @@ class CategoryEncoder:
             counts = counts.groupBy("column_name", group.alias("category")).agg(
                 F.sum("frequency").alias("frequency"), F.sum("fraud_count").alias("fraud_count")
             )
-        counts = materialize(counts)
-        global_rate = overall_rate(counts)
+        counts, (global_rate,) = materialize_measured(counts, global_rate=overall_rate())
         rate = F.when(category.isNull(), _number(global_rate)).otherwise(smoothed_rate(global_rate, smoothing))
         summaries = counts.groupBy("column_name").agg(
-            F.sum(row_bytes(counts)),
+            total_bytes(counts),
             F.sum(rate * F.col("frequency")) / F.sum("frequency"),
             F.max(F.when(category == RARE, rate)),
             F.max(F.when(category == RARE, F.col("frequency"))),
@@ -123,8 +122,8 @@ class CategoryEncoder:
         replacements = {}
         for name in self.columns:
             known = [RARE, *(category for column_name, category in fitted if column_name == name)]
-            value = f"string({sql_text.present(rows.schema[name])})"
-            replacements[name] = F.expr(f"if({value} NOT IN ({', '.join(map(sql_text.literal, known))}), '{RARE}', {value})")
+            value, kept = _category(rows, name), ", ".join(map(sql_text.literal, known))
+            replacements[name] = F.expr(f"if({value} NOT IN ({kept}), '{RARE}', {value})")
         return rows.withColumns(replacements)
 
     def grouping_report(self, rows: DataFrame) -> DataFrame:
@@ -132,7 +131,9 @@ class CategoryEncoder:
         values = cells.value_counts(rows, list(self.columns), "string")
         fitted = self.categories.select("column_name", F.col("category").alias("value"), "category")
         grouped = values.join(fitted, ["column_name", "value"], "left").fillna(RARE, "category")
-        return grouped.groupBy("column_name", "category").agg(F.sum("n").alias("row_count"), F.count("*").alias("source_values"))
+        return grouped.groupBy("column_name", "category").agg(
+            F.sum("n").alias("row_count"), F.count("*").alias("source_values")
+        )
 
     def describe(self) -> DataFrame:
         """The fitted categories, each with the overall rate and its column's fallback."""
@@ -161,10 +162,13 @@ class CategoryEncoder:
         require(rows, *self.columns)
         lookups = []
         for name, encoding in self.columns.items():
-            table = self.categories.where(F.col("column_name") == name).select("category", "fraud_rate_smooth", "frequency")
-            named = table.toDF(_key(name), f"{name}_fraud_rate_smooth", f"{name}_frequency")
-            lookups.append(Lookup(named, [_key(name)], encoding.size_bytes))
-        keys = {_key(name): F.expr(f"string({sql_text.present(rows.schema[name])})") for name in self.columns}
+            own = self.categories.where(F.col("column_name") == name).select(
+                F.col("category").alias(_key(name)),
+                F.col("fraud_rate_smooth").alias(f"{name}_fraud_rate_smooth"),
+                F.col("frequency").alias(f"{name}_frequency"),
+            )
+            lookups.append(Lookup(own, [_key(name)], encoding.size_bytes))
+        keys = {_key(name): F.expr(_category(rows, name)) for name in self.columns}
         return attach(rows.withColumns(keys), *lookups)
 
 
@@ -179,8 +183,9 @@ class RiskTable:
     def fit(cls, train: DataFrame, key: str, rate_name: str, count_name: str) -> RiskTable:
         require(train, key, LABEL)
         groups = train.dropna(subset=[key, LABEL]).groupBy(key)
-        lookup = Lookup.of(groups.agg(F.avg(LABEL).alias(rate_name), F.count("*").alias(count_name)), key)
-        return cls(lookup, lookup.table.agg(F.avg(rate_name)).first()[0])
+        rates = groups.agg(F.avg(LABEL).alias(rate_name), F.count("*").alias(count_name))
+        rates, measured = materialize_measured(rates, size_bytes=total_bytes(rates), mean_rate=F.avg(rate_name))
+        return cls(Lookup(rates, [key], measured.size_bytes), measured.mean_rate)
 
     def transform(self, rows: DataFrame, training: bool = False) -> DataFrame:
         """Add the rate and the count.
@@ -192,7 +197,8 @@ class RiskTable:
         joined = attach(rows, self.lookup)
         if training:
             return joined
-        return joined.withColumns({rate: F.coalesce(rate, _number(self.fallback_rate)), count: F.coalesce(count, F.lit(1))})
+        fallbacks = {rate: _number(self.fallback_rate), count: F.lit(1)}
+        return joined.withColumns({name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()})
 
     def save(self, folder: str) -> None:
         write_parquet(self.lookup.table, f"{folder}/rates")
@@ -215,6 +221,11 @@ def fit_family_risk(train: DataFrame) -> RiskTable:
     return RiskTable.fit(train.withColumn(FAMILY, card_family()), FAMILY, "card_family_fraud_rate", "card_family_count")
 
 
+def _category(rows: DataFrame, name: str) -> str:
+    """SQL for a column's value in the form in which ``count_categories`` saw it."""
+    return f"string({sql_text.present(rows.schema[name])})"
+
+
 def _key(name: str) -> str:
     return f"_{name}_key"
 

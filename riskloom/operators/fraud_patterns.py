@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import AMOUNT, CARD, LABEL
 from riskloom.functions import devices, temporal
-from riskloom.operators import cells, correlation, profiling
+from riskloom.operators import cells, correlation
 from riskloom.sources.tables import small_table
 
 # The velocity report ends here; beyond it, each velocity has too few rows for a rate.
 HIGHEST_VELOCITY = 20
-DENSITY_BINS = 50
 
 # Night stands out if its fraud rate exceeds this multiple of the day's.
 NOTABLE_LIFT = 1.2
@@ -40,7 +39,8 @@ def rate_by_hour(rows: DataFrame) -> DataFrame:
     """The fraud rate per second of the day (grain ``fractional``) and per hour (grain ``whole``), in one pass."""
     seconds = fraud_rates(rows, temporal.seconds_into(temporal.DAY_SECONDS).cast("int").alias("second"))
     hour = temporal.HOUR_SECONDS
-    grains = seconds.selectExpr("*", f"stack(2, 'fractional', second, 'whole', second - second % {hour}) AS (grain, start_second)")
+    starts = f"stack(2, 'fractional', second, 'whole', second - second % {hour}) AS (grain, start_second)"
+    grains = seconds.selectExpr("*", starts)
     return grains.groupBy("grain", "start_second").agg(
         (F.col("start_second") / hour).alias("hour_of_day"),
         F.sum("row_count").alias("row_count"),
@@ -54,8 +54,8 @@ def rate_by_velocity(rows: DataFrame, velocity: str = "velocity_1h", highest: in
 
 def rate_by_device(rows: DataFrame, has_record: str) -> DataFrame:
     """Fraud rate, distinct cards and amount lost per kind of device and family of operating system."""
-    groups = rows.groupBy(devices.device_kind(F.col(has_record)).alias("device_kind"), devices.os_family().alias("os_family"))
-    return groups.agg(
+    device_kind = devices.device_kind(F.col(has_record)).alias("device_kind")
+    return rows.groupBy(device_kind, devices.os_family().alias("os_family")).agg(
         *_fraud_totals(),
         F.count_distinct(CARD).alias("card_count"),
         F.sum(F.when(F.col(LABEL) == 1, F.col(AMOUNT)).otherwise(0.0)).alias("fraud_amount"),
@@ -82,32 +82,17 @@ def night_lift(rows: DataFrame, notable: float = NOTABLE_LIFT) -> DataFrame:
     )
 
 
-def density_by_class(rows: DataFrame, value: Column, bins: int = DENSITY_BINS) -> DataFrame:
-    """A histogram of the non-null values for each class, over the class's own range and scaled to an area of 1."""
-    values = rows.select(LABEL, value.alias("value")).dropna()
-    found = values.groupBy(LABEL).agg(F.min("value"), F.max("value"), F.count("*")).collect()
-    classes = [(label, *profiling.widened(low, high), count) for label, low, high, count in found]
-    ranges = small_table(rows.sparkSession, classes, f"{LABEL} int, low double, high double, class_rows bigint")
-    edges = small_table(
-        rows.sparkSession,
-        [(label, *edge, count * (high - low) / bins) for label, low, high, count in classes for edge in profiling.bin_edges(low, high, bins)],
-        f"{LABEL} int, bin_no int, bin_low double, bin_high double, area double",
-    )
-    bin_no = profiling.bin_number(bins).alias("bin_no")
-    counts = values.join(F.broadcast(ranges), LABEL).groupBy(LABEL, bin_no).agg(F.count("*").alias("row_count"))
-    histogram = edges.join(counts, [LABEL, "bin_no"], "left").fillna(0, "row_count")
-    return histogram.withColumn("density", F.col("row_count") / F.col("area")).drop("area")
-
-
 def class_contrast(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, ranked as given: its mean among frauds and among the rest, and its correlation with the label."""
+    both_vary = f"min(value) < max(value) AND min({LABEL}) < max({LABEL})"
+    pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
     found = cells.aggregate_cells(
         rows,
         features,
         [
             F.expr(f"avg(value) FILTER (WHERE {LABEL} = 1) AS fraud_mean"),
             F.expr(f"avg(value) FILTER (WHERE {LABEL} = 0) AS normal_mean"),
-            F.expr(f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL})) AS label_correlation"),
+            F.expr(f"if({both_vary}, {pearson}, NULL) AS label_correlation"),
         ],
         carry=[LABEL],
     )

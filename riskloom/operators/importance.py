@@ -22,7 +22,7 @@ BINS = 10
 
 
 def count_by_value(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows ``n`` and ``frauds`` per ``feature_name`` and ``value``; by default for all numeric columns but the label."""
+    """Rows ``n`` and ``frauds`` per ``feature_name`` and ``value``; by default for all numeric features."""
     require(rows, LABEL)
     counts = cells.aggregate_cells(
         rows,
@@ -37,7 +37,7 @@ def count_by_value(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 def binned_information(rows: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS) -> DataFrame:
     """The ``importance_score`` per ``feature_name``, from bins of about equally many rows. Equal values share a bin."""
-    ranked = running_totals(count_by_value(rows, columns), ["feature_name"], ["value"], ["n"])
+    ranked = running_totals(count_by_value(rows, columns), "feature_name", ["value"], ["n"])
     per_bin = ranked.groupBy("feature_name", F.expr(f"{bins} * n_before div n_total")).agg(
         F.sum("n").alias("n"), F.sum("frauds").alias("frauds")
     )
@@ -58,7 +58,7 @@ def best_features(ranking: DataFrame, count: float = math.inf) -> list[str]:
 
 
 def group_importance(scores: DataFrame) -> DataFrame:
-    """Per ``feature_group`` that the features' names fall into: their number, mean score, and whether it is the best."""
+    """Per ``feature_group`` that the features' names fall into: their number, mean score and whether it is best."""
     members = scores.withColumn("feature_group", F.explode(feature_groups(F.col("feature_name"))))
     groups = members.groupBy("feature_group").agg(
         F.count("*").cast("int").alias("feature_count"), F.avg("importance_score").alias("mean_score")

@@ -19,14 +19,17 @@ from riskloom.columns import AMOUNT, require
 from riskloom.config import DEFAULTS
 from riskloom.functions.temporal import DAY, HOUR
 from riskloom.functions.values import finite_or_zero, flag
-from riskloom.operators import distributions
+from riskloom.operators.distributions import values_at_ranks
 from riskloom.sources import files
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, materialize_measured
 
 INPUTS = (AMOUNT, HOUR, DAY)
 TREES = 100
 ROWS_PER_TREE = 256
 
+# A tree picks its rows from about this many. The chance that it is offered too few is below 1e-30.
+CANDIDATES_PER_TREE = 2 * ROWS_PER_TREE
+
 # A tree is stored level by level: node i has the children 2i + 1 and 2i + 2, and all leaves lie on the last level.
 TREE_SCHEMA = "tree bigint, features array<bigint>, cuts array<double>, path_lengths array<double>"
 
@@ -56,25 +59,22 @@ class IsolationForest:
         Missing inputs count as 0. The forest depends on the rows and the seed, not on their order or layout.
         """
         require(train, *inputs)
-        points = train.groupBy(*(finite_or_zero(name).alias(name) for name in inputs)).agg(F.count("*").alias("n"))
-        placed = materialize(distributions.running_totals(points, [], inputs, ["n"]))
-        row_count = placed.agg(F.sum("n")).first()[0]
-        if not row_count:
+        counted = train.groupBy(*(finite_or_zero(name).alias(name) for name in inputs)).agg(F.count("*").alias("n"))
+        points, measured = materialize_measured(counted, rows=F.sum("n"))
+        if not measured.rows:
             return cls(inputs, np.zeros((1, 0), int), np.zeros((1, 0)), np.zeros((1, 1)), rows_per_tree=0)
-        rows_per_tree = min(ROWS_PER_TREE, row_count)
+        rows_per_tree = min(ROWS_PER_TREE, measured.rows)
 
-        def grow(sample: pa.Table) -> pa.Table:
-            tree = sample["tree"][0].as_py()
+        def grow(candidates: pa.Table) -> pa.Table:
+            tree, sample = candidates["tree"][0].as_py(), candidates.sort_by("ticket").slice(0, rows_per_tree)
             values = np.column_stack([sample[name].to_numpy() for name in inputs])
             return pa.Table.from_pylist([{"tree": tree, **_grow_tree(values, np.random.default_rng([seed, tree, 1]))}])
 
-        samples = _draw_samples(placed, row_count, trees, rows_per_tree, seed).select("tree", *inputs)
-        grown = sorted(samples.groupBy("tree").applyInArrow(grow, TREE_SCHEMA).collect())
+        candidates = _deal_candidates(points, inputs, measured.rows, trees, seed)
+        grown = sorted(candidates.groupBy("tree").applyInArrow(grow, TREE_SCHEMA).collect())
         _, features, cuts, path_lengths = map(np.array, zip(*grown))
         forest = cls(inputs, features, cuts, path_lengths, rows_per_tree)
-        scores = placed.select(forest.score().alias("value"), "n").groupBy("value").agg(F.sum("n").alias("n"))
-        threshold = distributions.rank_values(scores, []).agg(distributions.percentile(1 - contamination)).first()[0]
-        return replace(forest, threshold=threshold)
+        return replace(forest, threshold=forest._score_percentile(points, measured.rows, 1 - contamination))
 
     def score(self) -> Column:
         """The isolation score in (0, 1]: the fewer cuts it takes to set a row apart, the higher."""
@@ -103,19 +103,32 @@ class IsolationForest:
         state = files.read_json(spark, path)
         return cls(**state | {name: np.array(state[name]) for name in ("features", "cuts", "path_lengths")})
 
+    def _score_percentile(self, points: DataFrame, row_count: int, share: float) -> float:
+        """The exact, linearly interpolated percentile of the scores of the rows behind the counted points."""
+        scores = materialize(points.select(self.score().alias("value"), "n"))
+        position = share * (row_count - 1)
+        low, high = values_at_ranks(scores, [math.floor(position), math.ceil(position)], 0.0, 1.0)
+        return low + (high - low) * (position % 1)
+
 
-def _draw_samples(placed: DataFrame, row_count: int, trees: int, rows_per_tree: int, seed: int) -> DataFrame:
-    """Draw row numbers for each tree and fetch the points that hold them, so a repeated point is as likely as its rows.
+def _deal_candidates(points: DataFrame, inputs: Sequence[str], row_count: int, trees: int, seed: int) -> DataFrame:
+    """Offer each ``tree`` about ``CANDIDATES_PER_TREE`` random rows, with a ``ticket`` that orders them at random.
 
-    The numbers are cut into as many slots as there are draws, which turns the range match into an equi-join.
+    A point is offered in proportion to its ``n`` rows, to one tree after another from a random start, so no tree gets
+    more copies of it than there are. Every choice is a hash of the point, which makes it independent of the layout.
     """
-    random = np.random.default_rng(seed)
-    numbers = np.concatenate([random.choice(row_count, rows_per_tree, replace=False) for _ in range(trees)])
-    slot_size = math.ceil(row_count / len(numbers))
-    draws = pa.table({"tree": np.repeat(np.arange(trees), rows_per_tree), "number": numbers, "slot": numbers // slot_size})
-    slots = F.expr(f"explode(sequence(n_before div {slot_size}, (n_before + n - 1) div {slot_size}))")
-    candidates = placed.withColumn("slot", slots).join(F.broadcast(placed.sparkSession.createDataFrame(draws)), "slot")
-    return candidates.where("number >= n_before AND number < n_before + n")
+
+    def draw(*purpose: Column) -> Column:
+        return F.xxhash64(F.lit(seed), *inputs, *purpose)
+
+    offers_per_row = trees * min(CANDIDATES_PER_TREE / row_count, 1.0)
+    rounding = F.shiftrightunsigned(draw(F.lit("rounding")), 12) / 2.0**52
+    offered = points.withColumn("offers", F.floor(F.col("n") * offers_per_row + rounding)).where("offers > 0")
+    return offered.selectExpr(*inputs, "explode(sequence(1, offers)) AS offer").select(
+        ((F.pmod(draw(F.lit("start")), F.lit(trees)) + F.col("offer")) % trees).alias("tree"),
+        draw(F.col("offer")).alias("ticket"),
+        *inputs,
+    )
 
 
 def _grow_tree(values: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
@@ -140,7 +153,9 @@ def _grow_tree(values: np.ndarray, random: np.random.Generator) -> dict[str, np.
     return {"features": features, "cuts": cuts, "path_lengths": path_lengths}
 
 
-def _mean_path_lengths(values: np.ndarray, features: np.ndarray, cuts: np.ndarray, path_lengths: np.ndarray) -> np.ndarray:
+def _mean_path_lengths(
+    values: np.ndarray, features: np.ndarray, cuts: np.ndarray, path_lengths: np.ndarray
+) -> np.ndarray:
     """Walk all rows down one tree at a time, a level per step."""
     inner = cuts.shape[1]
     flat, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import ID, available, numeric_columns
 from riskloom.functions.sql_text import quoted
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize_measured
 
 # Session setting for the largest lookup, in bytes of memory, that is sent to every executor.
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot if it holds at least this share of the rows, so there are never more than 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
+# A join salts the keys that hold at least this share of the rows, so never more than 1 / SALTED_SHARE of them.
+SALTED_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -31,18 +31,20 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
         """Compute the table now and measure it. Spark's own estimate for an aggregate says little about its size."""
-        return cls.of_stored(materialize(table), *keys)
+        stored, measured = materialize_measured(table, size_bytes=total_bytes(table))
+        return cls(stored, keys, measured.size_bytes)
 
-    @classmethod
-    def of_stored(cls, table: DataFrame, *keys: str) -> Lookup:
-        return cls(table, keys, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """About the memory that a row takes in a hash table. Anything but a number is measured by its text."""
-    others = [name for name in table.columns if name not in numeric_columns(table)]
-    lengths = "".join(f" + 8 + zeroifnull(octet_length(string({quoted(name)})))" for name in others)
-    return F.expr(f"{32 + 8 * len(table.columns)}{lengths}")
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about the memory that the rows take in a hash table. Anything but a number is measured by its text."""
+    numeric = set(numeric_columns(table))
+    lengths = [f"8 + zeroifnull(octet_length(string({quoted(name)})))" for name in table.columns if name not in numeric]
+    fixed = str(32 + 8 * len(table.columns))
+    return F.expr(f"zeroifnull(sum({' + '.join([fixed, *lengths])}))")
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -73,16 +75,18 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     if not lookups:
         return []
     fingerprints = rows.select(*(_fingerprint(lookup).alias(f"key{i}") for i, lookup in enumerate(lookups)))
-    return list(fingerprints.freqItems(fingerprints.columns, HOT_SHARE).first())
+    return list(fingerprints.freqItems(fingerprints.columns, SALTED_SHARE).first())
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[int]) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.expr(f"_key IN ({', '.join(f'{key}L' for key in hot_keys) or 'NULL'})")
-    # The source partition separates even identical rows and, unlike a random number, is the same when a task is retried.
+    # The source partition separates even identical rows and, unlike a random number, stays when a task is retried.
     spread = F.pmod(F.hash(F.spark_partition_id(), *available(rows, [ID])), F.lit(salts))
-    salted = rows.withColumn("_key", _fingerprint(lookup)).withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    copies = lookup.table.withColumn("_key", _fingerprint(lookup)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return salted.drop("_key").join(copies.drop("_key").hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        return table.withColumn("_key", _fingerprint(lookup)).withColumn("_salt", salt).drop("_key")
+
+    salted, copies = with_salt(rows, F.when(is_hot, spread).otherwise(0)), with_salt(lookup.table, every_salt)
+    return salted.join(copies.hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import ID, require
 from riskloom.operators.cleaning import one_per_id
+from riskloom.operators.lookups import Lookup, attach
 
 
 def merge_identity(transactions: DataFrame, identity: DataFrame | None, marker: str | None = None) -> DataFrame:
@@ -18,10 +19,7 @@ def merge_identity(transactions: DataFrame, identity: DataFrame | None, marker:
     require(transactions, ID)
     if identity is None:
         return transactions.withColumn(marker, F.lit(False)) if marker else transactions
-    require(identity, ID)
-    shared = sorted(set(transactions.columns) & set(identity.columns) - {ID})
-    left = transactions.withColumnsRenamed({name: f"{name}_x" for name in shared})
-    right = identity.withColumnsRenamed({name: f"{name}_y" for name in shared})
+    left, right = _with_own_names(transactions, identity)
     if marker is None:
         return left.join(right, ID, "left")
     merged = left.join(right.withColumn(marker, F.lit(True)), ID, "left")
@@ -33,18 +31,44 @@ def merge_once(transactions: DataFrame, identity: DataFrame | None, marker: str
     return merge_identity(one_per_id(transactions), None if identity is None else one_per_id(identity), marker)
 
 
+def weigh_by_merge(transactions: DataFrame, identity: DataFrame, weight: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``merge_identity``, each row with the number of merged rows that it would be part of.
+
+    Counts over the merge can be taken from these without forming it. Only repeated and orphaned ids are looked up.
+    """
+    left, right = _with_own_names(transactions, identity)
+    unusual = Lookup.of(_count_per_id(left, right).where("_records > 1 OR (_records = 1 AND _payments != 1)"), ID)
+
+    def weigh(side: DataFrame, partners: str) -> DataFrame:
+        return attach(side, unusual).selectExpr("* EXCEPT (_payments, _records)", f"nvl({partners}, 1) AS {weight}")
+
+    return weigh(left, "_records"), weigh(right, "_payments").drop(ID)
+
+
 def audit_merge(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """One row on what ``merge_identity`` would do, worked out from counts per id without forming the joined rows."""
+    return _count_per_id(transactions, identity).selectExpr(
+        "zeroifnull(sum(_payments)) AS transaction_rows",
+        "zeroifnull(sum(_records)) AS identity_rows",
+        "zeroifnull(sum(_payments * greatest(_records, 1))) AS merged_rows",
+        "zeroifnull(sum(_payments) FILTER (WHERE _records > 0)) AS matched_rows",
+        "zeroifnull(sum(_records) FILTER (WHERE _payments = 0)) AS orphan_rows",
+        "count_if(_payments > 1) AS repeated_transaction_ids",
+        "count_if(_records > 1) AS repeated_identity_ids",
+    ).withColumn("coverage", F.try_divide("matched_rows", "transaction_rows"))
+
+
+def _with_own_names(transactions: DataFrame, identity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    require(identity, ID)
+    shared = sorted(set(transactions.columns) & set(identity.columns) - {ID})
+    return (
+        transactions.withColumnsRenamed({name: f"{name}_x" for name in shared}),
+        identity.withColumnsRenamed({name: f"{name}_y" for name in shared}),
+    )
+
+
+def _count_per_id(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     sides = transactions.selectExpr(ID, "true AS is_payment").union(identity.selectExpr(ID, "false"))
-    per_id = sides.groupBy(ID).agg(
-        F.count_if("is_payment").alias("payments"), F.count_if(~F.col("is_payment")).alias("records")
+    return sides.groupBy(ID).agg(
+        F.count_if("is_payment").alias("_payments"), F.count_if(~F.col("is_payment")).alias("_records")
     )
-    return per_id.selectExpr(
-        "zeroifnull(sum(payments)) AS transaction_rows",
-        "zeroifnull(sum(records)) AS identity_rows",
-        "zeroifnull(sum(payments * greatest(records, 1))) AS merged_rows",
-        "zeroifnull(sum(payments) FILTER (WHERE records > 0)) AS matched_rows",
-        "zeroifnull(sum(records) FILTER (WHERE payments = 0)) AS orphan_rows",
-        "count_if(payments > 1) AS repeated_transaction_ids",
-        "count_if(records > 1) AS repeated_identity_ids",
-    ).withColumn("coverage", F.try_divide("matched_rows", "transaction_rows"))

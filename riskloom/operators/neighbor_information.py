@@ -78,17 +78,16 @@ def _place_values(counts: DataFrame, neighbors: int) -> DataFrame:
         "fraud_points": F.least("frauds", F.lit(neighbors)),
         "normal_points": F.least(F.col("n") - F.col("frauds"), F.lit(neighbors)),
     })
-    return materialize(running_totals(points, ["feature_name"], ["value"], ["n", "frauds", "fraud_points", "normal_points"]))
+    weights = ["n", "frauds", "fraud_points", "normal_points"]
+    return materialize(running_totals(points, "feature_name", ["value"], weights))
 
 
 def _reach(classes: DataFrame, neighbors: int, block_points: int) -> DataFrame:
     """Per searching point: the value at the ``end`` of its reach, and how many neighbours it still ``needs`` there."""
-    points = classes.withColumn(
-        "point", F.expr(f"explode(sequence(points_before, points_before + least(own, {neighbors}) - 1))")
-    ).withColumn(
-        "block",
-        F.expr(f"explode(sequence((point - {neighbors}) div {block_points}, (point + {neighbors}) div {block_points}))"),
-    )
+    own_points = f"sequence(points_before, points_before + least(own, {neighbors}) - 1)"
+    blocks_in_reach = f"sequence((point - {neighbors}) div {block_points}, (point + {neighbors}) div {block_points})"
+    points = classes.selectExpr("*", f"explode({own_points}) AS point")
+    points = points.selectExpr("*", f"explode({blocks_in_reach}) AS block")
     along = Window.partitionBy("feature_name", "is_fraud", "block").orderBy("point")
     steps = [step for step in range(-neighbors, neighbors + 1) if step]
     nearby = F.array(*(F.lead(F.struct("value", "n", "n_before", "own"), step).over(along) for step in steps))
@@ -124,7 +123,7 @@ def _look_behind(reached: DataFrame, values: DataFrame) -> DataFrame:
     probes = reached.withColumns({"upwards": upwards, "value": mirror + 0.0, "is_probe": F.lit(True)}).drop("twin")
     known = values.select("feature_name", "value", "n", "frauds")
     mixed = probes.unionByName(known.drop("frauds").withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
-    ranked = running_totals(mixed.withColumnRenamed("n", "rows"), ["feature_name"], ["value", "is_probe"], ["rows"])
+    ranked = running_totals(mixed.withColumnRenamed("n", "rows"), "feature_name", ["value", "is_probe"], ["rows"])
     located = ranked.where("is_probe").join(known, ["feature_name", "value"], "left").fillna(0, ["n", "frauds"])
     return located.selectExpr(
         "feature_name", "is_fraud", "point", "n_total", "own_total", "needs",

@@ -26,6 +26,7 @@ def number_in_order(rows: DataFrame, order: Sequence[str] = (CARD, TIME, ID), na
     placed = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, whatever the number of rows.
-    starts = placed.groupBy("_range").count().select("_range", F.zeroifnull(F.sum("count").over(earlier)).alias("_start"))
+    sizes = placed.groupBy("_range").count()
+    starts = sizes.select("_range", F.zeroifnull(F.sum("count").over(earlier)).alias("_start"))
     number = F.col("_start") + F.col("_place").bitwiseAND(2**PLACE_BITS - 1)
     return placed.join(F.broadcast(starts), "_range").select(number.alias(name), "*").drop("_range", "_place", "_start")

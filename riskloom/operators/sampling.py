@@ -1,6 +1,7 @@
 """Random samples of an exact size that do not depend on the order or layout of the input.
 
-A sample is the ids with the smallest seeded hashes. On 64-bit integers the hash is one-to-one, so no two ids tie.
+Every id has a ticket, its seeded hash, and a sample is the ids with the smallest tickets. On 64-bit integers the hash
+is one-to-one, so no two ids tie. Unlike with ``orderBy`` and ``limit``, the sample never gathers in one task.
 """
 
 from __future__ import annotations
@@ -11,48 +12,43 @@ from pyspark.sql import functions as F
 from riskloom.columns import ID, LABEL
 from riskloom.config import DEFAULTS
 from riskloom.operators.cleaning import one_per_id
-from riskloom.sources.scratch import materialize
+from riskloom.operators.distributions import values_at_ranks
+from riskloom.sources.scratch import materialize_measured
 
-# Each counting pass fixes this many more leading bits of the wanted hash, and collects at most 2 ** BITS_PER_PASS rows.
-BITS_PER_PASS = 10
+LOWEST_TICKET, HIGHEST_TICKET = -(2**63), 2**63 - 1
+
+# The search for the last winning ticket starts among about this many times more tickets than are wanted.
+OVERDRAW = 2
 
 
 def sample_exactly(rows: DataFrame, size: int, seed: int = DEFAULTS.seed) -> DataFrame:
     """``size`` transactions, drawn uniformly without replacement, or all if there are no more. Copies count once."""
-    tickets = materialize(rows.select(_ticket(seed).alias("ticket")).distinct())
-    return one_per_id(rows.where(_among_smallest(tickets, size, seed)))
+    return one_per_id(rows.where(_is_drawn(rows, size, seed)))
 
 
 def balanced_sample(rows: DataFrame, seed: int = DEFAULTS.seed) -> DataFrame:
     """Every fraud, and as many normal transactions drawn uniformly. Copies count once."""
     is_fraud = F.col(LABEL) == 1
-    tickets = materialize(rows.select(_ticket(seed).alias("ticket"), LABEL).distinct())
-    drawn = _among_smallest(tickets.where(~is_fraud), tickets.where(is_fraud).count(), seed)
-    return one_per_id(rows.where(is_fraud | (~is_fraud & drawn)))
-
-
-def _ticket(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(ID).cast("bigint"))
+    frauds = rows.where(is_fraud).select(ID).distinct().count()
+    return one_per_id(rows.where(is_fraud | (~is_fraud & _is_drawn(rows.where(~is_fraud), frauds, seed))))
 
 
-def _among_smallest(tickets: DataFrame, size: int, seed: int) -> Column:
-    """The condition that a row has one of the ``size`` smallest tickets.
+def _is_drawn(rows: DataFrame, size: int, seed: int) -> Column:
+    """The condition that a row has one of the ``size`` smallest tickets among the rows.
 
-    The last of them is found by counting tickets per leading bits and narrowing in on the bucket that holds it. Nothing
-    is sorted, and unlike with ``limit`` the sample never gathers in one task.
+    Only tickets under a limit are shuffled. If copies or chance leave too few of those, the limit is raised.
     """
     if size <= 0:
         return F.lit(False)
-    shift = 64
+    ticket = F.xxhash64(F.lit(seed), F.col(ID).cast("bigint"))
+    share = OVERDRAW * size / max(rows.count(), 1)
     while True:
-        shift = max(shift - BITS_PER_PASS, 0)
-        prefix = F.shiftright("ticket", shift)
-        for bucket, count in sorted(tickets.groupBy(prefix).count().collect()):
-            if size <= count:
-                break
-            size -= count
-        else:
+        limit = min(LOWEST_TICKET + int(share * 2**64), HIGHEST_TICKET)
+        candidates = rows.select(ticket.alias("value")).where(F.col("value") <= limit).distinct()
+        tickets, measured = materialize_measured(candidates.withColumn("n", F.lit(1)), found=F.count("*"))
+        if measured.found >= size:
+            (last_winner,) = values_at_ranks(tickets, [size - 1], LOWEST_TICKET, limit)
+            return ticket <= last_winner
+        if limit == HIGHEST_TICKET:
             return F.lit(True)
-        if size == count:
-            return F.shiftright(_ticket(seed), shift) <= bucket
-        tickets = tickets.where(prefix == bucket)
+        share *= OVERDRAW * size / max(measured.found, 1)

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import ChainMap
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import AMOUNT, CARD, TIME
-from riskloom.config import DEFAULTS, PLAIN, FeatureConfig
+from riskloom.config import DEFAULTS
 from riskloom.functions.values import comparable
-from riskloom.operators import fraud_patterns, importance, profiling
-from riskloom.operators.alignment import align, require_same_columns
+from riskloom.operators import fraud_patterns, importance
+from riskloom.operators.completeness import Completeness, compare_splits
+from riskloom.operators.histograms import density_by_class
 from riskloom.operators.neighbor_information import neighbor_information
 from riskloom.operators.sampling import sample_exactly
-from riskloom.plans.features import FeatureBuilder
-from riskloom.session import concurrently, for_each
-from riskloom.sources import files
+from riskloom.session import concurrently
 from riskloom.sources.reports import write_report, write_reports
-from riskloom.sources.tables import SPLITS, small_table, write_parquet
+from riskloom.sources.tables import small_table
 
 TOP_FEATURES = 10
 
@@ -26,28 +26,6 @@ TOP_FEATURES = 10
 RAW_FEATURES = (AMOUNT, TIME, CARD, "card2", "card3")
 
 
-def engineer_splits(train: DataFrame, test: DataFrame, folder: str, config: FeatureConfig = PLAIN) -> dict[str, DataFrame]:
-    """Fit on the cleaned, merged train split and save the full feature table of each split as ``<folder>/<split>``."""
-    splits = dict(zip(SPLITS, align(train, test)))
-    builder = FeatureBuilder.fit(splits["train"], config)
-    saved = for_each(
-        train.sparkSession,
-        splits,
-        lambda split: write_parquet(builder.transform(splits[split], training=split == "train"), f"{folder}/{split}"),
-    )
-    require_same_columns(saved["train"], saved["test"])
-    return saved
-
-
-def load_or_engineer(
-    spark: SparkSession, folder: str, read_splits: Callable[[], tuple[DataFrame, DataFrame]], config: FeatureConfig = PLAIN
-) -> dict[str, DataFrame]:
-    """The tables of ``engineer_splits``, built from ``read_splits()`` unless both are saved complete."""
-    if all(files.is_complete(spark, f"{folder}/{split}") for split in SPLITS):
-        return {split: spark.read.parquet(f"{folder}/{split}") for split in SPLITS}
-    return engineer_splits(*read_splits(), folder, config)
-
-
 def analyze(
     train: DataFrame, test: DataFrame, folder: str, sample_size: int | None = None, seed: int = DEFAULTS.seed
 ) -> DataFrame:
@@ -55,51 +33,62 @@ def analyze(
 
     Features are ranked on all train rows, or for a quicker look on a random ``sample_size`` of them.
     """
-    spark = train.sparkSession
-    patterns, (ranking, groups) = concurrently(
-        spark, lambda: _pattern_reports(train, test, folder), lambda: _importance_reports(train, folder, sample_size, seed)
+    reports = concurrently(
+        train.sparkSession,
+        lambda: _importance_reports(train, folder, sample_size, seed),
+        lambda: _completeness_reports(train, test, folder),
+        lambda: _pattern_reports(train, folder),
     )
-    splits = {row.split_name: row for row in patterns["splits"].collect()}
-    night, density = patterns["night_lift"].first(), splits["train"].density
-    top = sorted(ranking.where(F.col("importance_rank") <= TOP_FEATURES).collect(), key=lambda row: row.importance_rank)
-    best_group = groups.where("is_best").first()
-    findings = {
-        "train_rows bigint": splits["train"].row_count,
-        "test_rows bigint": splits["test"].row_count,
-        "fraud_rate double": patterns["class_balance"].first().fraud_rate,
-        "night_fraud_rate double": night.night_fraud_rate,
-        "day_fraud_rate double": night.day_fraud_rate,
-        "top_features array<string>": [row.feature_name for row in top],
-        "top_scores array<double>": [row.importance_score for row in top],
-        f"engineered_in_top_{TOP_FEATURES} int": sum(row.feature_name not in RAW_FEATURES for row in top),
-        "best_group string": best_group.feature_group if best_group else None,
-        "missing_rate double": None if density is None else 1 - density,
-    }
-    return write_report(small_table(spark, [findings.values()], ", ".join(findings)), f"{folder}/findings.csv")
+    return write_report(_findings(train.sparkSession, ChainMap(*reports)), f"{folder}/findings.csv")
 
 
-def _pattern_reports(train: DataFrame, test: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _importance_reports(train: DataFrame, folder: str, sample_size: int | None, seed: int) -> dict[str, DataFrame]:
+    rows = train if sample_size is None else sample_exactly(train, sample_size, seed)
+    scores = neighbor_information(rows, seed=seed).withColumn("importance_score", comparable("importance_score"))
+    ranking = write_report(importance.rank_features(scores), f"{folder}/feature_importance.csv")
+    best = importance.best_features(ranking, TOP_FEATURES)
+    return {"feature_importance": ranking} | write_reports(train.sparkSession, folder, {
+        "group_importance": lambda: importance.group_importance(ranking),
+        "class_contrast": lambda: fraud_patterns.class_contrast(train, best),
+        "top_feature_correlations": lambda: fraud_patterns.mutual_correlations(train, best),
+    })
+
+
+def _completeness_reports(train: DataFrame, test: DataFrame, folder: str) -> dict[str, DataFrame]:
+    completeness = Completeness.of(train).stored()
+    return write_reports(train.sparkSession, folder, {
+        "splits": lambda: compare_splits(completeness, Completeness.of(test)),
+        "column_families": completeness.column_families,
+        "missing_values": completeness.missing_values,
+    })
+
+
+def _pattern_reports(train: DataFrame, folder: str) -> dict[str, DataFrame]:
     velocity = next(name for name in train.columns if name.startswith("velocity_"))
     return write_reports(train.sparkSession, folder, {
-        "splits": lambda: profiling.compare_splits(train, test),
-        "column_families": lambda: profiling.column_families(train),
-        "missing_values": lambda: profiling.missing_values(train),
         "class_balance": lambda: fraud_patterns.class_balance(train),
         "night_lift": lambda: fraud_patterns.night_lift(train),
         "fraud_rate_by_hour": lambda: fraud_patterns.rate_by_hour(train),
         "fraud_rate_by_velocity": lambda: fraud_patterns.rate_by_velocity(train, velocity),
-        "amount_density": lambda: fraud_patterns.density_by_class(train, F.log1p(AMOUNT)),
+        "amount_density": lambda: density_by_class(train, F.log1p(AMOUNT)),
     })
 
 
-def _importance_reports(train: DataFrame, folder: str, sample_size: int | None, seed: int) -> tuple[DataFrame, DataFrame]:
-    rows = train if sample_size is None else sample_exactly(train, sample_size, seed)
-    scores = neighbor_information(rows, seed=seed).withColumn("importance_score", comparable("importance_score"))
-    ranking = write_report(importance.rank_features(scores), f"{folder}/feature_importance.csv")
-    best = importance.best_features(ranking, TOP_FEATURES)
-    reports = write_reports(train.sparkSession, folder, {
-        "group_importance": lambda: importance.group_importance(ranking),
-        "class_contrast": lambda: fraud_patterns.class_contrast(train, best),
-        "top_feature_correlations": lambda: fraud_patterns.mutual_correlations(train, best),
-    })
-    return ranking, reports["group_importance"]
+def _findings(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
+    splits = {row.split_name: row for row in reports["splits"].collect()}
+    night, density = reports["night_lift"].first(), splits["train"].density
+    top = reports["feature_importance"].orderBy("importance_rank").take(TOP_FEATURES)
+    best_group = reports["group_importance"].where("is_best").first()
+    findings = {
+        "train_rows bigint": splits["train"].row_count,
+        "test_rows bigint": splits["test"].row_count,
+        "fraud_rate double": reports["class_balance"].first().fraud_rate,
+        "night_fraud_rate double": night.night_fraud_rate,
+        "day_fraud_rate double": night.day_fraud_rate,
+        "top_features array<string>": [row.feature_name for row in top],
+        "top_scores array<double>": [row.importance_score for row in top],
+        f"engineered_in_top_{TOP_FEATURES} int": sum(row.feature_name not in RAW_FEATURES for row in top),
+        "best_group string": best_group.feature_group if best_group else None,
+        "missing_rate double": None if density is None else 1 - density,
+    }
+    return small_table(spark, [findings.values()], ", ".join(findings))

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULTS
-from riskloom.operators import cells, cleaning, correlation, profiling
+from riskloom.operators import cells, correlation, profiling
+from riskloom.operators.completeness import Completeness
+from riskloom.operators.histograms import histograms
+from riskloom.operators.numeric_summary import NumericSummary
+from riskloom.session import concurrently
 from riskloom.sources.reports import write_report, write_reports
 
 
@@ -15,28 +22,56 @@ def explore(table: DataFrame, folder: str, threshold: float = DEFAULTS.correlati
 
     All rows are used. For a quicker look, pass a sample from ``sampling.sample_exactly``.
     """
-    spark = table.sparkSession
-    reports = write_reports(spark, folder, {
-        "overview": lambda: profiling.overview(table),
-        "narrowest_types": lambda: cleaning.narrowest_types(table),
-        "missing_values": lambda: profiling.missing_values(table),
-        "statistics": lambda: profiling.describe(table),
-        "shapes": lambda: profiling.shapes(table),
-        "histograms": lambda: profiling.histograms(table),
-        "correlations": lambda: correlation.correlations(table),
+    reports = concurrently(
+        table.sparkSession,
+        lambda: {"statistics": write_report(profiling.describe(table), f"{folder}/statistics.csv")},
+        lambda: _correlation_reports(table, folder, threshold),
+        lambda: _numeric_reports(table, folder),
+        lambda: _completeness_reports(table, folder),
+    )
+    return write_report(_digest(table, ChainMap(*reports)), f"{folder}/digest.csv")
+
+
+def _completeness_reports(table: DataFrame, folder: str) -> dict[str, DataFrame]:
+    completeness = Completeness.of(table).stored()
+    return write_reports(table.sparkSession, folder, {
+        "overview": completeness.overview,
+        "missing_values": completeness.missing_values,
     })
-    strong = correlation.strong_pairs(reports["correlations"], threshold)
-    write_reports(spark, folder, {
-        "strong_pairs": lambda: strong,
-        "most_varied_correlations": lambda: correlation.most_varied(reports["correlations"]),
+
+
+def _numeric_reports(table: DataFrame, folder: str) -> dict[str, DataFrame]:
+    summary = NumericSummary.of(table).stored()
+    return write_reports(table.sparkSession, folder, {
+        "narrowest_types": summary.narrowest_types,
+        "shapes": summary.shapes,
+        "histograms": lambda: histograms(table, summary=summary),
     })
-    partners = correlation.mirrored(strong).groupBy(F.col("feature1").alias("column_name")).count()
+
+
+def _correlation_reports(table: DataFrame, folder: str, threshold: float) -> dict[str, DataFrame]:
+    pairs = write_report(correlation.correlations(table), f"{folder}/correlations.csv")
+    return write_reports(table.sparkSession, folder, {
+        "strong_pairs": lambda: correlation.strong_pairs(pairs, threshold),
+        "most_varied_correlations": lambda: correlation.most_varied(pairs),
+    })
+
+
+def _digest(table: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+    partners = correlation.mirrored(reports["strong_pairs"]).groupBy(F.col("feature1").alias("column_name")).count()
     digest = cells.catalog(table)
     for report in (reports["missing_values"], reports["statistics"], reports["shapes"], partners):
         digest = digest.join(report, "column_name", "left")
-    digest = digest.orderBy("position").selectExpr(
-        "column_name", "is_numeric", "zeroifnull(missing_pct) AS missing_pct", "mean_value", "std_value", "min_value",
-        "p50 AS median_value", "max_value", "is_constant", "is_skewed",
+    return digest.orderBy("position").selectExpr(
+        "column_name",
+        "is_numeric",
+        "zeroifnull(missing_pct) AS missing_pct",
+        "mean_value",
+        "std_value",
+        "min_value",
+        "p50 AS median_value",
+        "max_value",
+        "is_constant",
+        "is_skewed",
         "if(is_numeric, int(zeroifnull(count)), NULL) AS correlated_columns",
     )
-    return write_report(digest, f"{folder}/digest.csv")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskloom.columns import CARD, EMAIL, ID, LABEL, MANDATORY, available, require
+from riskloom.columns import EMAIL, ID, LABEL, MANDATORY, available, require
 from riskloom.config import PLAIN, FeatureConfig
 from riskloom.functions import amounts, devices, interactions, temporal
 from riskloom.operators import card_activity, card_amounts
+from riskloom.operators.alignment import align, require_same_columns
 from riskloom.operators.cleaning import coerce_inputs
 from riskloom.operators.encoding import CategoryEncoder, RiskTable, fit_email_risk, fit_family_risk
 from riskloom.operators.isolation import IsolationForest
-from riskloom.operators.lookups import Lookup, attach
+from riskloom.operators.per_card import add_card_features
 from riskloom.session import concurrently
 from riskloom.sources import files
 from riskloom.sources.scratch import materialize
+from riskloom.sources.tables import SPLITS, read_complete, write_parquet
 
 
 @dataclass(frozen=True)
@@ -54,9 +59,8 @@ class FeatureBuilder:
         """
         require(rows, *MANDATORY)
         rows = coerce_inputs(rows)
-        from_others = self._features_from_other_rows(_core_columns(rows, self.config), training)
-        joined = rows.join(from_others.hint("merge"), ID, "left")
-        return joined.withColumns(self._own_features(rows)).withColumns(self._combined_features())
+        from_others = materialize(self._features_from_other_rows(_core_columns(rows, self.config), training))
+        return rows.join(from_others.hint("merge"), ID, "left").withColumns(self._derived_features(rows.schema))
 
     def save(self, folder: str) -> None:
         spark = self.family_risk.lookup.table.sparkSession
@@ -82,58 +86,80 @@ class FeatureBuilder:
         )
 
     def _features_from_other_rows(self, core: DataFrame, training: bool) -> DataFrame:
+        """Per id: what the row's card, its table and the fitted state say about it."""
         config = self.config
-        activity, amount_lookups, zscores = concurrently(
+        activity = card_activity.Activity(config.velocity_hours, gaps=True)
+        spending = card_amounts.SpendingProfile(config.amount_percentiles)
+        rows, zscores = concurrently(
             core.sparkSession,
-            lambda: card_activity.activity_lookup(core, config.velocity_hours, turn=ID),
-            lambda: self._amount_lookups(core),
+            lambda: add_card_features(core, activity, card_amounts.HabitSpreads(), spending),
             lambda: card_amounts.zscore_features(core, config.zscore_threshold),
         )
-        rows = attach(core, activity, *amount_lookups).withColumns({
-            **card_activity.velocity_features(config.velocity_hours),
-            **card_activity.gap_features(),
-            **amounts.outlier_features(config.outlier_threshold),
-            **zscores,
-            interactions.FAMILY: interactions.card_family(),
-        })
-        for fitted in (self.encoder, self.email_risk, self.family_risk):
-            if fitted:
-                rows = fitted.transform(rows, training)
-        inputs = [name for name in core.columns if name != ID]
-        return self.forest.transform(rows).drop(*inputs, *card_activity.TURN_COLUMNS, "anomaly_score")
-
-    def _amount_lookups(self, core: DataFrame) -> list[Lookup]:
-        ranked = materialize(card_amounts.rank_amounts(core))
-        profiles = card_amounts.spending_profiles(ranked, self.config.amount_percentiles)
-        return concurrently(
-            core.sparkSession,
-            lambda: Lookup.of(profiles.join(card_amounts.consistency(core).hint("merge"), CARD), CARD),
-            lambda: card_amounts.rank_lookup(ranked),
-        )
-
-    def _own_features(self, rows: DataFrame) -> dict[str, Column]:
+        rows = rows.withColumns({**zscores, interactions.FAMILY: interactions.card_family()})
+        rows = self.forest.transform(rows).drop("anomaly_score")
+        for fitted in filter(None, (self.encoder, self.email_risk, self.family_risk)):
+            rows = fitted.transform(rows, training)
+        return rows.drop(*(name for name in core.columns if name != ID))
+
+    def _derived_features(self, inputs: StructType) -> dict[str, Column]:
+        """The features that follow from a row's inputs and from its features of other rows."""
         config = self.config
+        times = temporal.time_features(whole_units=config.whole_time_units, cyclical_parts=config.cyclical_features)
+        shortest_velocity = card_activity.velocity_name(min(config.velocity_hours))
         return {
-            **_time_features(config),
+            **times,
             **(temporal.calendar_features(config.calendar_origin) if config.calendar_origin else {}),
             **amounts.amount_features(endings=config.price_endings),
-            **devices.device_features(rows.schema, config.parse_device_text),
-            **interactions.categorical_combos(rows.schema),
-            **interactions.match_and_distance_features(rows.schema),
-            **({"is_free_email": interactions.is_free_email()} if EMAIL in rows.columns else {}),
+            **amounts.outlier_features(config.outlier_threshold),
+            **card_amounts.consistency_features(),
+            **devices.device_features(inputs, config.parse_device_text),
+            **interactions.amount_time_interactions(times),
+            **interactions.categorical_combos(inputs),
+            **interactions.match_and_distance_features(inputs),
+            **interactions.behavior_interactions(times[temporal.HOUR], shortest_velocity),
+            **({"is_free_email": interactions.is_free_email()} if EMAIL in inputs.names else {}),
         }
 
-    def _combined_features(self) -> dict[str, Column]:
-        shortest_velocity = card_activity.velocity_name(min(self.config.velocity_hours))
-        return interactions.amount_time_interactions() | interactions.behavior_interactions(shortest_velocity)
 
+class EngineeredSplits(NamedTuple):
+    """The saved feature tables of both splits, and the builder that made them."""
 
-def _time_features(config: FeatureConfig) -> dict[str, Column]:
-    return temporal.time_features(whole_units=config.whole_time_units, cyclical_parts=config.cyclical_features)
+    train: DataFrame
+    test: DataFrame
+    builder: FeatureBuilder
+
+
+def engineer_splits(train: DataFrame, test: DataFrame, folder: str, config: FeatureConfig = PLAIN) -> EngineeredSplits:
+    """Align the cleaned, merged splits, fit on train, and save each one's features as Parquet in ``<folder>/<split>``.
+
+    Raises ``ColumnMismatchError`` if the two then differ in any column but the label.
+    """
+    train, test = align(train, test)
+    builder = FeatureBuilder.fit(train, config)
+    saved = concurrently(
+        train.sparkSession,
+        lambda: write_parquet(builder.transform(train, training=True), f"{folder}/train"),
+        lambda: write_parquet(builder.transform(test), f"{folder}/test"),
+    )
+    require_same_columns(*saved)
+    return EngineeredSplits(*saved, builder)
+
+
+def load_or_engineer(
+    spark: SparkSession,
+    folder: str,
+    read_splits: Callable[[], tuple[DataFrame, DataFrame]],
+    config: FeatureConfig = PLAIN,
+) -> tuple[DataFrame, DataFrame]:
+    """The tables of ``engineer_splits``, built from ``read_splits()`` unless both are saved complete."""
+    if not all(files.is_complete(spark, f"{folder}/{split}") for split in SPLITS):
+        engineer_splits(*read_splits(), folder, config)
+    return read_complete(spark, f"{folder}/train"), read_complete(spark, f"{folder}/test")
 
 
 def _core_columns(rows: DataFrame, config: FeatureConfig, *extra: str) -> DataFrame:
     """The few columns that fitting and the card features read, stored once for their several passes."""
-    time_parts = _time_features(config)
-    needed = {name: time_parts[name] for name in (temporal.HOUR, temporal.DAY, "is_weekend")}
-    return materialize(rows.select(*available(rows, [*MANDATORY, EMAIL, *config.encoded_columns, *extra])).withColumns(needed))
+    stored = materialize(rows.select(*available(rows, [*MANDATORY, EMAIL, *config.encoded_columns, *extra])))
+    hour = temporal.hour_of_day(whole_units=config.whole_time_units)
+    day = temporal.day_of_week(whole_units=config.whole_time_units)
+    return stored.withColumns({temporal.HOUR: hour, temporal.DAY: day, "is_weekend": temporal.is_weekend(day)})

@@ -8,9 +8,8 @@ from riskloom.columns import AMOUNT, CARD, ID, LABEL, TIME
 from riskloom.functions import interactions, temporal
 from riskloom.operators import card_activity, card_amounts, card_links
 from riskloom.operators.cleaning import one_per_id
-from riskloom.operators.lookups import attach
+from riskloom.operators.per_card import add_card_features
 from riskloom.queries import inputs
-from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize
 
 INPUT_COLUMNS = (LABEL, TIME, AMOUNT, CARD)
@@ -28,12 +27,13 @@ def card_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_with_train_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocities and gap of each test transaction with train as its history, so that no card starts from zero."""
-    return card_activity.activity_with_history(inputs.payments(spark, data_dir, "test"), inputs.payments(spark, data_dir))
+    new, history = inputs.payments(spark, data_dir, "test"), inputs.payments(spark, data_dir, "train")
+    return card_activity.activity_with_history(new, history)
 
 
 def card_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train card's spending profile, with exact percentiles."""
-    return card_amounts.spending_profiles(card_amounts.rank_amounts(inputs.payments(spark, data_dir)))
+    return card_amounts.spending_profiles(inputs.payments(spark, data_dir))
 
 
 def approx_card_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +76,12 @@ def behavior_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every train row, its amount rank times the hour, and its hourly velocity times the log amount."""
-    payments, hours = inputs.payments(spark, data_dir), [1]
-    lookups = concurrently(
-        spark,
-        lambda: card_activity.activity_lookup(payments, hours),
-        lambda: card_amounts.rank_lookup(card_amounts.rank_amounts(payments)),
-    )
-    known = attach(payments, *lookups).withColumns({**card_activity.velocity_features(hours), temporal.HOUR: temporal.hour_of_day()})
-    features = interactions.behavior_interactions()
+    payments = inputs.payments(spark, data_dir)
+    known = add_card_features(payments, card_activity.Activity(hours=[1]), card_amounts.AmountRank())
+    features = interactions.behavior_interactions(temporal.hour_of_day())
     return known.withColumns(features).select(ID, *features)
 
 
 def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each train card's group of cards linked through shared devices, with its size and fraud rate. Copies count once."""
+    """Each train card's group of cards linked through devices, with its size and fraud rate. Copies count once."""
     return card_links.linked_groups(inputs.merged(spark, data_dir))

@@ -8,7 +8,8 @@ _FIELD = '"(?:[^"]|"")*"|[^",]*'
 def _fields(line: str) -> str:
     """The unquoted fields of a line, or null if its quoting is broken."""
     return f"""CASE WHEN regexp_full_match({line} || ',', '((?:{_FIELD}),)+') THEN
-        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all({line} || ',', '({_FIELD}),', 1)] END"""
+        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+         FOR f IN regexp_extract_all({line} || ',', '({_FIELD}),', 1)] END"""
 
 
 def _integer(text: str) -> str:
@@ -28,11 +29,13 @@ _VALUES = f"[if(trim(v, ' ') IN ('', 'NA', 'NaN', 'NULL'), NULL, trim(v, ' ')) F
 
 # Every payment line that should hold a record, with its status and main values.
 PAYMENT_LINES = f"""(
-    SELECT *, {_integer('fields[1]')} AS transactionid, {_integer('fields[2]')} AS isfraud, {_integer('fields[3]')} AS transactiondt,
+    SELECT *, {_integer('fields[1]')} AS transactionid, {_integer('fields[2]')} AS isfraud,
+           {_integer('fields[3]')} AS transactiondt,
            {_decimal('fields[4]')} AS transactionamt, {_integer('fields[6]')} AS card1,
            CASE WHEN len(fields) IS DISTINCT FROM 248 THEN 'bad_shape'
                 WHEN transactionid IS NOT NULL AND isfraud IN (0, 1) THEN 'ok' ELSE 'bad_key' END AS status
-    FROM (SELECT *, {_VALUES} AS fields FROM transaction_csv WHERE line_text != '' AND line_text NOT LIKE 'TransactionID,%'))"""
+    FROM (SELECT *, {_VALUES} AS fields
+          FROM transaction_csv WHERE line_text != '' AND line_text NOT LIKE 'TransactionID,%'))"""
 
 _PAYMENT_FIELDS = f"""(
     SELECT *, {_integer('text')} IS NOT NULL AS is_integer, {_decimal('text')} IS NOT NULL AS is_decimal
@@ -44,7 +47,8 @@ INGEST_TRANSACTION_CSV = f"""
 SELECT line_id, status, transactionid, isfraud, transactiondt, coalesce(transactionamt, 0) AS transactionamt, card1,
        fields[11] AS card6, {_decimal('fields[14]')} AS dist1, fields[16] AS p_emaildomain, coerced_fields
 FROM {PAYMENT_LINES}
-JOIN (SELECT line_id, count(text) FILTER (data_type != 'string' AND NOT if(data_type = 'double', is_decimal, is_integer)) AS coerced_fields
+JOIN (SELECT line_id, count(text) FILTER (data_type != 'string' AND NOT if(data_type = 'double', is_decimal,
+             is_integer)) AS coerced_fields
       FROM {_PAYMENT_FIELDS} GROUP BY line_id) USING (line_id)
 WHERE status = 'ok'
 UNION ALL BY NAME SELECT line_id, status FROM {PAYMENT_LINES} WHERE status != 'ok'"""
@@ -57,16 +61,20 @@ WITH headers AS (
 records AS (
     SELECT *, {_integer(_named('transactionid'))} AS transactionid,
            if(len(fields) = len(names), if(transactionid IS NULL, 'bad_key', 'ok'), 'bad_shape') AS status
-    FROM (SELECT *, {_VALUES} AS fields FROM identity_csv JOIN headers USING (file_name) WHERE line_id != header_id AND line_text != ''))
-SELECT line_id, file_name, status, transactionid, {_decimal(_named('id_02'))} AS id_02, {_decimal(_named('id_18'))} AS id_18,
+    FROM (SELECT *, {_VALUES} AS fields
+          FROM identity_csv JOIN headers USING (file_name) WHERE line_id != header_id AND line_text != ''))
+SELECT line_id, file_name, status, transactionid, {_decimal(_named('id_02'))} AS id_02,
+       {_decimal(_named('id_18'))} AS id_18,
        {', '.join(f'{_named(name)} AS {name}' for name in ('id_31', 'id_33', 'devicetype', 'deviceinfo'))}
 FROM records WHERE status = 'ok'
 UNION ALL BY NAME SELECT line_id, file_name, status FROM records WHERE status != 'ok'"""
 
 INFER_CSV_SCHEMA = f"""
 SELECT place AS field_no, column_name, count(*) - count(text) AS missing_count, count_if(is_integer) AS integer_count,
-       count_if(is_decimal AND NOT is_integer) AS decimal_count, count(text) - integer_count - decimal_count AS text_count,
-       CASE WHEN text_count > 0 THEN 'string' WHEN integer_count = count(*) THEN 'bigint' ELSE 'double' END AS inferred_type
+       count_if(is_decimal AND NOT is_integer) AS decimal_count,
+       count(text) - integer_count - decimal_count AS text_count,
+       CASE WHEN text_count > 0 THEN 'string' WHEN integer_count = count(*) THEN 'bigint'
+            ELSE 'double' END AS inferred_type
 FROM {_PAYMENT_FIELDS} GROUP BY place, column_name"""
 
 UPSERT_DELIVERED_TRANSACTIONS = f"""
@@ -74,7 +82,8 @@ WITH winners AS (
     SELECT * FROM {PAYMENT_LINES} WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY transactionid ORDER BY delivered_at DESC, line_id DESC) = 1)
 SELECT transactionid, isfraud, transactiondt, transactionamt, card1,
-       if(transactionid IN (SELECT transactionid FROM train_transaction), 'updated', 'inserted') AS outcome, line_id AS source_line_id
+       if(transactionid IN (SELECT transactionid FROM train_transaction), 'updated', 'inserted') AS outcome,
+       line_id AS source_line_id
 FROM winners
 UNION ALL
 SELECT transactionid, isfraud, transactiondt, {finite('transactionamt')}, card1, 'kept', NULL

@@ -1,4 +1,4 @@
-"""Category encodings, risk rates and anomaly flags, fitted on train. Repeated rows count, unless a query says otherwise."""
+"""Encodings, risk rates and anomaly flags, fitted on train. Repeated rows count, unless a query says otherwise."""
 
 from __future__ import annotations
 
@@ -31,13 +31,15 @@ def fit_category_encodings(spark: SparkSession, data_dir: str, output_dir: str |
 def apply_category_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both splits with the train fraud rates and frequencies of its categories."""
     encoder = CategoryEncoder.fit(inputs.transactions(spark, data_dir))
-    return _both_splits(
-        spark, data_dir, lambda rows, training: encoder.transform(rows.select(ID, *encoder.columns), training).drop(*encoder.columns)
-    )
+
+    def encode(rows: DataFrame, training: bool) -> DataFrame:
+        return encoder.transform(rows.select(ID, *encoder.columns), training).drop(*encoder.columns)
+
+    return _both_splits(spark, data_dir, encode)
 
 
 def rare_category_grouping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save both splits with the categories that are rare in train put in one bucket; returns the resulting categories."""
+    """Save both splits with the categories that are rare in train in one bucket; returns the resulting categories."""
     folder = inputs.output_folder(spark, output_dir, "grouped")
     encoder = CategoryEncoder.fit(inputs.transactions(spark, data_dir), min_frequency=DEFAULTS.min_category_frequency)
 
@@ -50,11 +52,15 @@ def rare_category_grouping(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def email_domain_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every row with the train fraud rate and frequency of its purchaser's mail domain, and whether that is a free one."""
+    """Every row with the train fraud rate and frequency of its purchaser's mail domain, and whether that is free."""
     risk = encoding.fit_email_risk(inputs.transactions(spark, data_dir))
     risk.save(inputs.output_folder(spark, output_dir, "email-risk"))
-    columns = [ID, "email_frequency", "email_fraud_rate", interactions.is_free_email().alias("is_free_email")]
-    return _both_splits(spark, data_dir, lambda rows, training: risk.transform(rows.select(ID, EMAIL), training).select(*columns))
+
+    def rate(rows: DataFrame, training: bool) -> DataFrame:
+        rated = risk.transform(rows.select(ID, EMAIL, interactions.is_free_email().alias("is_free_email")), training)
+        return rated.select(ID, "email_frequency", "email_fraud_rate", "is_free_email")
+
+    return _both_splits(spark, data_dir, rate)
 
 
 def card_family_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,14 +69,14 @@ def card_family_risk(spark: SparkSession, data_dir: str, output_dir: str | None
     risk.save(inputs.output_folder(spark, output_dir, "family-risk"))
 
     def rate(rows: DataFrame, training: bool) -> DataFrame:
-        families = rows.select(ID, interactions.card_family().alias(interactions.FAMILY))
-        return risk.transform(families, training).select(*families.columns, "card_family_count", "card_family_fraud_rate")
+        rated = risk.transform(rows.select(ID, interactions.card_family().alias(interactions.FAMILY)), training)
+        return rated.select(ID, interactions.FAMILY, "card_family_count", "card_family_fraud_rate")
 
     return _both_splits(spark, data_dir, rate)
 
 
 def combo_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test transaction with the train frequencies and smoothed fraud rates of its crossed keys. Copies count once."""
+    """Each test transaction with the train frequencies and fraud rates of its crossed keys. Copies count once."""
 
     def crossed(split: str) -> DataFrame:
         rows = inputs.transactions(spark, data_dir, split)
@@ -78,9 +84,8 @@ def combo_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
         return one_per_id(rows.select(*available(rows, [ID, LABEL]), *keys))
 
     encoded = CategoryEncoder.fit(crossed("train"), list(CROSSINGS)).transform(crossed("test"))
-    return encoded.selectExpr(
-        ID, *(column for name in CROSSINGS for column in (f"{name}_frequency", f"{name}_fraud_rate_smooth AS {name}_rate"))
-    )
+    renamed = encoded.withColumnsRenamed({f"{name}_fraud_rate_smooth": f"{name}_rate" for name in CROSSINGS})
+    return renamed.select(ID, *(f"{name}_{measure}" for name in CROSSINGS for measure in ("frequency", "rate")))
 
 
 def isolation_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +100,8 @@ def isolation_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row's anomaly score and flag, by the forest and the threshold fitted on train."""
     forest = IsolationForest.fit(_forest_inputs(spark, data_dir, "train"))
     scored = forest.transform(_forest_inputs(spark, data_dir, "test"))
-    return scored.select(ID, "anomaly_score", F.lit(forest.threshold).cast("double").alias("threshold"), "isolation_anomaly")
+    threshold = F.lit(forest.threshold).cast("double").alias("threshold")
+    return scored.select(ID, "anomaly_score", threshold, "isolation_anomaly")
 
 
 def _both_splits(spark: SparkSession, data_dir: str, encode: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:

@@ -27,7 +27,8 @@ def encoded(train: str, key: str, split: str) -> tuple[str, str]:
 
 def risk(train: str, key: str, split: str) -> tuple[str, str]:
     """The unsmoothed rate and the count of the key for the row ``r``."""
-    lookup = f"(SELECT {key} AS category, avg(isfraud) AS rate, count(*) AS n FROM {train} WHERE {key} IS NOT NULL GROUP BY ALL)"
+    lookup = f"""(SELECT {key} AS category, avg(isfraud) AS rate, count(*) AS n
+                  FROM {train} WHERE {key} IS NOT NULL GROUP BY ALL)"""
     rate, count = (f"(SELECT {name} FROM {lookup} WHERE category = r.{key})" for name in ("rate", "n"))
     if split == "train":
         return rate, count
@@ -78,9 +79,11 @@ FROM {smoothed('train_transaction', name)} WHERE category IS NOT NULL""")
 APPLY_CATEGORY_ENCODINGS = stacked("split_name", SPLITS, _applied)
 
 RARE_CATEGORY_GROUPING = stacked("split_name", SPLITS, lambda split: f"""
-SELECT column_name, if(in_train >= 5, original, '__rare__') AS category, count(*) AS row_count, count(DISTINCT original) AS source_values
+SELECT column_name, if(in_train >= 5, original, '__rare__') AS category, count(*) AS row_count,
+       count(DISTINCT original) AS source_values
 FROM (SELECT column_name, category AS original FROM {categories(f'{split}_transaction')} WHERE category IS NOT NULL)
-LEFT JOIN (SELECT column_name, category AS original, count(*) AS in_train FROM {categories('train_transaction')} GROUP BY ALL)
+LEFT JOIN (SELECT column_name, category AS original, count(*) AS in_train
+           FROM {categories('train_transaction')} GROUP BY ALL)
 USING (column_name, original)
 GROUP BY ALL""")
 
@@ -90,4 +93,5 @@ CARD_FAMILY_RISK = stacked("split_name", SPLITS, _family_risk)
 
 COMBO_TARGET_ENCODING = f"""
 WITH train AS MATERIALIZED ({_crossed('train')})
-SELECT transactionid, {', '.join(map(_crossed_columns, ('card_product', 'addr', 'email_domains')))} FROM ({_crossed('test')}) r"""
+SELECT transactionid, {', '.join(map(_crossed_columns, ('card_product', 'addr', 'email_domains')))}
+FROM ({_crossed('test')}) r"""

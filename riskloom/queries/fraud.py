@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import AMOUNT
 from riskloom.functions import temporal
-from riskloom.operators import card_activity, card_amounts, fraud_patterns
+from riskloom.operators import card_activity, card_amounts, fraud_patterns, histograms
 from riskloom.operators.cleaning import coerce_inputs
 from riskloom.queries import inputs
 
@@ -35,7 +35,7 @@ def night_fraud_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of the log amount among frauds and among normal transactions."""
-    return fraud_patterns.density_by_class(inputs.payments(spark, data_dir), F.log1p(AMOUNT))
+    return histograms.density_by_class(inputs.payments(spark, data_dir), F.log1p(AMOUNT))
 
 
 def fraud_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,15 +22,18 @@ WHERE velocity_1h <= 20 GROUP BY velocity_1h"""
 NIGHT_FRAUD_LIFT = f"""
 SELECT count(*) FILTER (night) AS night_rows, count(*) FILTER (NOT night) AS day_rows,
        avg(isfraud) FILTER (night) AS night_fraud_rate, avg(isfraud) FILTER (NOT night) AS day_fraud_rate,
-       night_fraud_rate / nullif(day_fraud_rate, 0) AS lift, coalesce(night_fraud_rate > 1.2 * day_fraud_rate, false) AS is_notable
+       night_fraud_rate / nullif(day_fraud_rate, 0) AS lift,
+       coalesce(night_fraud_rate > 1.2 * day_fraud_rate, false) AS is_notable
 FROM (SELECT isfraud, hour >= 22 OR hour <= 6 AS night FROM {payments()})"""
 
 AMOUNT_DENSITY_BY_CLASS = f"""
 WITH logs AS MATERIALIZED (SELECT isfraud, ln(1 + amt) AS x FROM {payments()} WHERE amt > -1),
 ranges AS (
-    SELECT isfraud, count(*) AS n, if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS lo, (max(x) + pad - lo) / 50 AS width
+    SELECT isfraud, count(*) AS n, if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS lo,
+           (max(x) + pad - lo) / 50 AS width
     FROM logs GROUP BY isfraud),
-bins AS (SELECT *, lo + bin_no * width AS bin_low, lo + (bin_no + 1) * width AS bin_high FROM ranges, range(50) steps(bin_no))
+bins AS (SELECT *, lo + bin_no * width AS bin_low, lo + (bin_no + 1) * width AS bin_high
+         FROM ranges, range(50) steps(bin_no))
 SELECT bins.isfraud, bin_no, bin_low, bin_high, count(x) AS row_count, row_count / max(n) / max(width) AS density
 FROM bins LEFT JOIN logs ON logs.isfraud = bins.isfraud AND x >= bin_low AND (x < bin_high OR bin_no = 49)
 GROUP BY bins.isfraud, bin_no, bin_low, bin_high"""
@@ -45,5 +48,6 @@ FROM {payments(merged('train'))} GROUP BY 1, 2"""
 
 ANOMALY_FLAG_FRAUD_RATES = f"""
 SELECT is_amt_outlier, is_amt_extreme, {_TOTALS}, fraud_count / nullif(sum(fraud_count) OVER (), 0) AS fraud_share
-FROM (SELECT isfraud, if({CARD_DEVIATION} > 2, 1, 0) AS is_amt_outlier, if({ZSCORE} > 3, 1, 0) AS is_amt_extreme FROM {payments()})
+FROM (SELECT isfraud, if({CARD_DEVIATION} > 2, 1, 0) AS is_amt_outlier, if({ZSCORE} > 3, 1, 0) AS is_amt_extreme
+      FROM {payments()})
 GROUP BY is_amt_outlier, is_amt_extreme"""

@@ -11,7 +11,7 @@ from riskloom.operators.cleaning import clean_values, coerce_inputs
 from riskloom.operators.merging import merge_once
 from riskloom.session import for_each
 from riskloom.sources.scratch import fresh_folder
-from riskloom.sources.tables import SPLITS, read_table, stack
+from riskloom.sources.tables import SPLITS, has_table, read_table, stack
 
 TRAIN_TABLES = ("train_transaction", "train_identity")
 
@@ -26,6 +26,12 @@ def identity(spark: SparkSession, data_dir: str, split: str = "train") -> DataFr
     return read_table(spark, data_dir, f"{split}_identity")
 
 
+def raw_pair(spark: SparkSession, data_dir: str, split: str = "train") -> tuple[DataFrame, DataFrame | None]:
+    """A split's transactions and, if it has any, its device records, as stored."""
+    records = identity(spark, data_dir, split) if has_table(spark, data_dir, f"{split}_identity") else None
+    return transactions(spark, data_dir, split), records
+
+
 def payments(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """Id, time, amount, card and label of every stored row, a missing amount as 0."""
     table = transactions(spark, data_dir, split)
@@ -34,14 +40,16 @@ def payments(spark: SparkSession, data_dir: str, split: str = "train") -> DataFr
 
 def merged(spark: SparkSession, data_dir: str, split: str = "train", marker: str | None = None) -> DataFrame:
     """A split's transactions with their device records, one row per id, uncleaned."""
-    return merge_once(transactions(spark, data_dir, split), identity(spark, data_dir, split), marker)
+    return merge_once(*raw_pair(spark, data_dir, split), marker)
 
 
 def merged_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tuple(merged(spark, data_dir, split) for split in SPLITS)
+    """``merged`` for train and test."""
+    return tuple(for_each(spark, SPLITS, lambda split: merged(spark, data_dir, split)).values())
 
 
 def cleaned_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``merged_splits`` with cleaned values, which is what the feature jobs start from."""
     return tuple(map(clean_values, merged_splits(spark, data_dir)))
 
 
@@ -50,10 +58,13 @@ def per_split(spark: SparkSession, build: Callable[[str], DataFrame]) -> DataFra
     return stack("split_name", for_each(spark, SPLITS, build))
 
 
-def per_table(spark: SparkSession, data_dir: str, names: Iterable[str], build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_table(
+    spark: SparkSession, data_dir: str, names: Iterable[str], build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """``build(table)`` for each named table, one below the other under ``table_name``."""
     return stack("table_name", for_each(spark, names, lambda name: build(read_table(spark, data_dir, name))))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """Where a query saves its output: the folder that its caller named, or else a new one."""
     return output_dir or fresh_folder(spark, purpose)

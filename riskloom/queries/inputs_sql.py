@@ -58,7 +58,8 @@ def schema(source: str) -> str:
     """The source's columns with their ``place`` from 1 and their ``data_type``."""
     return f"""(
         SELECT column_name, row_number() OVER () AS place,
-               CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type
+               CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                    ELSE lower(column_type) END AS data_type
         FROM (DESCRIBE SELECT * FROM {source}))"""
 
 
@@ -80,8 +81,10 @@ def correlations(source: str, columns: str = "true") -> str:
     """The full square correlation matrix of the numeric columns that meet the condition."""
     return f"""(
         WITH lists AS MATERIALIZED (
-            SELECT column_name, place, list(x ORDER BY row_no) AS xs FROM {numbers(source)} WHERE {columns} GROUP BY ALL)
-        SELECT feature1, feature2, place1, place2, regr_count(x1, x2) AS pair_count, {finite('corr(x1, x2)')} AS correlation
+            SELECT column_name, place, list(x ORDER BY row_no) AS xs
+            FROM {numbers(source)} WHERE {columns} GROUP BY ALL)
+        SELECT feature1, feature2, place1, place2, regr_count(x1, x2) AS pair_count,
+               {finite('corr(x1, x2)')} AS correlation
         FROM (SELECT a.column_name AS feature1, b.column_name AS feature2, a.place AS place1, b.place AS place2,
                      unnest(a.xs) AS x1, unnest(b.xs) AS x2
               FROM lists a, lists b)
@@ -98,7 +101,8 @@ def importance(source: str, columns: str = "true") -> str:
             FROM {numbers(source, 'isfraud')} WHERE column_name != 'isfraud' AND {columns}),
         joint AS (
             SELECT column_name, count(*) AS n, sum(n) OVER (PARTITION BY column_name) AS total,
-                   sum(n) OVER (PARTITION BY column_name, bin) AS in_bin, sum(n) OVER (PARTITION BY column_name, y) AS in_class
+                   sum(n) OVER (PARTITION BY column_name, bin) AS in_bin,
+                   sum(n) OVER (PARTITION BY column_name, y) AS in_class
             FROM binned GROUP BY column_name, bin, y)
         SELECT column_name AS feature_name, sum(n / total * ln(n * total / (in_bin * in_class))) AS importance_score,
                row_number() OVER (ORDER BY round(importance_score, 9) DESC, column_name) AS importance_rank

@@ -11,12 +11,14 @@ def _cleaned(split: str) -> str:
     """The merged split with the text columns used here cleaned, and a ``label`` that is null in test."""
     texts = ("productcd", "card4", "p_emaildomain", "devicetype", "deviceinfo")
     replaced = ", ".join(f"nullif(trim({name}, ' '), '') AS {name}" for name in texts)
-    return f"(SELECT * REPLACE ({replaced}), {'isfraud' if split == 'train' else 'NULL::int'} AS label FROM {payments(merged(split))})"
+    label = "isfraud" if split == "train" else "NULL::int"
+    return f"(SELECT * REPLACE ({replaced}), {label} AS label FROM {payments(merged(split))})"
 
 
 def _grouped(split: str) -> str:
     frequent = f"SELECT p_emaildomain FROM {_cleaned('train')} GROUP BY ALL HAVING count(p_emaildomain) >= 5"
-    return f"(SELECT *, if(p_emaildomain IS NULL OR p_emaildomain IN ({frequent}), p_emaildomain, '__rare__') AS mail FROM {_cleaned(split)})"
+    mail = f"if(p_emaildomain IS NULL OR p_emaildomain IN ({frequent}), p_emaildomain, '__rare__')"
+    return f"(SELECT *, {mail} AS mail FROM {_cleaned(split)})"
 
 
 def _fitted(split: str) -> str:
@@ -24,7 +26,8 @@ def _fitted(split: str) -> str:
     return f"""
         WITH train AS MATERIALIZED (SELECT mail, isfraud FROM {_grouped('train')})
         SELECT transactionid, label AS isfraud, mail AS p_emaildomain_group, {rate} AS p_emaildomain_fraud_rate_smooth,
-               {frequency} AS p_emaildomain_frequency, CASE WHEN t IS NOT NULL THEN floor(day)::int END AS transactiondt_dayofweek,
+               {frequency} AS p_emaildomain_frequency,
+               CASE WHEN t IS NOT NULL THEN floor(day)::int END AS transactiondt_dayofweek,
                floor(card1 / 1000) * amt AS card_family_amt_interaction
         FROM {_grouped(split)} r"""
 
@@ -35,8 +38,10 @@ def _filled(split: str) -> str:
 
 
 FEATURE_ENGINEERING_JOB = stacked("split_name", SPLITS, lambda split: f"""
-SELECT transactionid, {velocity(1)} AS velocity_1h, {GAP_BEFORE} AS time_since_last_txn, {over_card('avg(amt)')} AS card_amt_mean,
-       {velocity(1)} * CASE WHEN amt > -1 THEN ln(1 + amt) END AS velocity_amt_interaction, if(devicetype = 'mobile', 1, 0) AS is_mobile,
+SELECT transactionid, {velocity(1)} AS velocity_1h, {GAP_BEFORE} AS time_since_last_txn,
+       {over_card('avg(amt)')} AS card_amt_mean,
+       {velocity(1)} * CASE WHEN amt > -1 THEN ln(1 + amt) END AS velocity_amt_interaction,
+       if(devicetype = 'mobile', 1, 0) AS is_mobile,
        {encoded(_cleaned('train'), 'p_emaildomain', split)[1]} AS p_emaildomain_frequency, {ZSCORE} AS amt_zscore
 FROM {_cleaned(split)} r""")
 
@@ -66,6 +71,8 @@ SELECT transactionid, label AS isfraud, deviceinfo, amt AS transactionamt, {over
 FROM {_cleaned(split)}""")
 
 BATCH_JOB_WITHOUT_IDENTITY = f"""
-SELECT column_name, column_name = 'isfraud' OR test_values IS NOT NULL AS kept, if(kept, train_values, NULL) AS train_non_null,
+SELECT column_name, column_name = 'isfraud' OR test_values IS NOT NULL AS kept,
+       if(kept, train_values, NULL) AS train_non_null,
        test_values AS test_non_null
-FROM {schema(merged('train'))} LEFT JOIN {_filled('train')} USING (column_name) LEFT JOIN {_filled('test')} USING (column_name)"""
+FROM {schema(merged('train'))} LEFT JOIN {_filled('train')} USING (column_name)
+LEFT JOIN {_filled('test')} USING (column_name)"""

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CARD, ID, LABEL, TIME
+from riskloom.columns import CARD, ID, LABEL, TIME, available
 from riskloom.operators import alignment, cells, cleaning, merging, ordering, sampling
-from riskloom.plans import batch
+from riskloom.operators.numeric_summary import NumericSummary
+from riskloom.plans.table_cleaning import clean_tables
 from riskloom.queries import inputs
 from riskloom.session import for_each
 from riskloom.sources import files
@@ -23,7 +24,7 @@ SAMPLE_SIZES = {"train_transaction": 10_000, "train_identity": 5_000}
 def clean_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the four raw tables cleaned, as CSV; returns what changed in each column."""
     readers = {name: partial(read_table, spark, data_dir, name) for name in RAW_TABLES}
-    return batch.clean_tables(spark, readers, inputs.output_folder(spark, output_dir, "cleaned"))
+    return clean_tables(spark, readers, inputs.output_folder(spark, output_dir, "cleaned"))
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,8 @@ def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str |
     cleaned = cleaning.clean_values(cleaning.one_per_id(inputs.transactions(spark, data_dir)))
     plan = materialize(cleaning.plan_imputation(cleaned))
     saved = write_parquet(cleaning.impute(cleaned, plan), f"{inputs.output_folder(spark, output_dir, 'imputed')}/train")
-    gaps = cells.count_present(saved, nulls_only=True).selectExpr("column_name", "row_count - value_count AS missing_after")
+    counts = cells.count_present(saved, nulls_only=True)
+    gaps = counts.selectExpr("column_name", "row_count - value_count AS missing_after")
     return plan.join(gaps, "column_name", "left")
 
 
@@ -41,7 +43,7 @@ def downcast_numeric_columns(spark: SparkSession, data_dir: str, output_dir: str
 
     def narrow(name: str) -> DataFrame:
         table = read_table(spark, data_dir, name)
-        types = materialize(cleaning.narrowest_types(table))
+        types = materialize(NumericSummary.of(table).narrowest_types())
         write_parquet(cleaning.downcast(spread(table), types), f"{folder}/{name}")
         return types
 
@@ -49,21 +51,26 @@ def downcast_numeric_columns(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def merge_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save each split's raw transactions joined to their device records, repeats multiplying; returns the key columns."""
+    """Save each split's raw transactions joined to their device records, repeats multiplying; returns key columns."""
     folder = inputs.output_folder(spark, output_dir, "merged")
 
     def merge(split: str) -> DataFrame:
-        transactions, identity = _raw_pair(spark, data_dir, split)
+        transactions, identity = inputs.raw_pair(spark, data_dir, split)
         merged = merging.merge_identity(spread(transactions), identity, marker="has_identity")
         saved = write_parquet(merged, f"{folder}/{split}")
-        return saved.select(ID, CARD, "productcd", "has_identity", "id_31", "devicetype", "deviceinfo")
+        device_columns = available(saved, ["id_31", "devicetype", "deviceinfo"])
+        return saved.select(ID, CARD, "productcd", "has_identity", *device_columns)
 
     return inputs.per_split(spark, merge)
 
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, what the identity merge does: coverage, orphaned records and rows multiplied by repeated ids."""
-    return inputs.per_split(spark, lambda split: merging.audit_merge(*_raw_pair(spark, data_dir, split)))
+
+    def audit(split: str) -> DataFrame:
+        return merging.audit_merge(inputs.transactions(spark, data_dir, split), inputs.identity(spark, data_dir, split))
+
+    return inputs.per_split(spark, audit)
 
 
 def align_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,8 +116,5 @@ def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sorted_by_card_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save all train rows ordered by card, time and id with a running number; returns that order."""
     ordered = ordering.number_in_order(inputs.transactions(spark, data_dir))
-    return write_parquet(ordered, f"{inputs.output_folder(spark, output_dir, 'sorted')}/train").select("row_no", CARD, TIME, ID)
-
-
-def _raw_pair(spark: SparkSession, data_dir: str, split: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.transactions(spark, data_dir, split), inputs.identity(spark, data_dir, split)
+    saved = write_parquet(ordered, f"{inputs.output_folder(spark, output_dir, 'sorted')}/train")
+    return saved.select("row_no", CARD, TIME, ID)

@@ -1,13 +1,16 @@
 """The preparation queries in DuckDB SQL."""
 
-from riskloom.queries.inputs_sql import RAW_TABLES, SPLITS, TRAIN_TABLES, cells, finite, merged, numbers, once, schema, stacked
+from riskloom.queries.inputs_sql import (
+    RAW_TABLES, SPLITS, TRAIN_TABLES, cells, finite, merged, numbers, once, schema, stacked,
+)
 
 # A cell's text after cleaning.
 CLEANED = "CASE WHEN present THEN nullif(trim(text, ' '), '') END"
 
 CLEAN_RAW_TABLES = stacked("table_name", RAW_TABLES, lambda table: f"""
 SELECT column_name, rows_before, rows_after, nulls_before, nulls_after, values_changed
-FROM (SELECT column_name, count(*) AS rows_before, count(*) - count(text) AS nulls_before FROM {cells(table)} GROUP BY ALL)
+FROM (SELECT column_name, count(*) AS rows_before, count(*) - count(text) AS nulls_before
+      FROM {cells(table)} GROUP BY ALL)
 JOIN (SELECT column_name, count(*) AS rows_after, count(*) - count({CLEANED}) AS nulls_after,
              count_if({CLEANED} IS DISTINCT FROM text) AS values_changed
       FROM {cells(once(table))} GROUP BY ALL) USING (column_name)""")
@@ -18,17 +21,21 @@ WITH cleaned AS MATERIALIZED (
     WHERE column_name NOT IN ('transactionid', 'isfraud', 'transactiondt', 'card1')),
 modes AS (
     SELECT column_name, first(text ORDER BY n DESC, text) AS commonest
-    FROM (SELECT column_name, text, count(*) AS n FROM cleaned WHERE data_type = 'string' AND text IS NOT NULL GROUP BY ALL)
+    FROM (SELECT column_name, text, count(*) AS n
+          FROM cleaned WHERE data_type = 'string' AND text IS NOT NULL GROUP BY ALL)
     GROUP BY ALL)
-SELECT column_name, missing_count, CASE WHEN NOT kept THEN 'dropped' WHEN missing_count > 0 THEN 'filled' ELSE 'complete' END AS outcome,
+SELECT column_name, missing_count,
+       CASE WHEN NOT kept THEN 'dropped' WHEN missing_count > 0 THEN 'filled' ELSE 'complete' END AS outcome,
        if(kept, middle, NULL) AS fill_number, if(kept, commonest, NULL) AS fill_text, if(kept, 0, NULL) AS missing_after
-FROM (SELECT column_name, count(*) - count(text) AS missing_count, missing_count * 10 <= count(*) * 9 AS kept, median(x) AS middle
+FROM (SELECT column_name, count(*) - count(text) AS missing_count, missing_count * 10 <= count(*) * 9 AS kept,
+             median(x) AS middle
       FROM cleaned GROUP BY column_name)
 LEFT JOIN modes USING (column_name)"""
 
 DOWNCAST_NUMERIC_COLUMNS = stacked("table_name", TRAIN_TABLES, lambda table: f"""
 SELECT column_name, data_type AS source_type,
-       CASE WHEN data_type = 'double' THEN if(max(abs(coalesce(try_cast(x AS float), 0)::double - x)) > 0.0005, 'double', 'float')
+       CASE WHEN data_type = 'double' THEN if(max(abs(coalesce(try_cast(x AS float), 0)::double - x)) > 0.0005,
+       'double', 'float')
             WHEN count(x) = 0 OR min(x) >= -128 AND max(x) <= 127 THEN 'tinyint'
             WHEN min(x) >= -32768 AND max(x) <= 32767 THEN 'smallint'
             WHEN min(x) >= -2147483648 AND max(x) <= 2147483647 THEN 'int'
@@ -54,12 +61,15 @@ ALIGN_SPLITS = f"""
 WITH sides AS (
     SELECT *, CASE WHEN column_name = 'isfraud' THEN 'label' WHEN test_type IS NULL THEN 'train_only'
                    WHEN train_type IS NULL THEN 'test_only' ELSE 'common' END AS status
-    FROM (SELECT column_name, place, data_type AS train_type, count(text) AS in_train FROM {cells(merged('train'))} GROUP BY ALL)
-    FULL JOIN (SELECT column_name, data_type AS test_type, count(text) AS in_test FROM {cells(merged('test'))} GROUP BY ALL)
+    FROM (SELECT column_name, place, data_type AS train_type, count(text) AS in_train
+          FROM {cells(merged('train'))} GROUP BY ALL)
+    FULL JOIN (SELECT column_name, data_type AS test_type, count(text) AS in_test
+               FROM {cells(merged('test'))} GROUP BY ALL)
     USING (column_name))
 SELECT column_name, status, train_type, test_type, aligned.* EXCLUDE (column_name, widths)
 FROM sides
-LEFT JOIN (SELECT column_name, row_number() OVER (ORDER BY place) AS aligned_position, ['int', 'bigint', 'double', 'string'] AS widths,
+LEFT JOIN (SELECT column_name, row_number() OVER (ORDER BY place) AS aligned_position,
+                  ['int', 'bigint', 'double', 'string'] AS widths,
                   widths[greatest(list_position(widths, train_type), list_position(widths, test_type))] AS aligned_type,
                   in_train AS train_non_null, in_test AS test_non_null
            FROM sides WHERE status = 'common') aligned USING (column_name)"""

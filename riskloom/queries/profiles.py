@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import correlation, merging, profiling
+from riskloom.operators import completeness, correlation, histograms, profiling
+from riskloom.operators.completeness import Completeness
+from riskloom.operators.numeric_summary import NumericSummary
 from riskloom.plans import exploration
 from riskloom.queries import inputs
 from riskloom.session import for_each
@@ -15,7 +17,7 @@ from riskloom.sources.tables import RAW_TABLES, SPLITS, read_table, stack
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each raw table that lack values, ranked by how many."""
-    return inputs.per_table(spark, data_dir, RAW_TABLES, profiling.missing_values)
+    return inputs.per_table(spark, data_dir, RAW_TABLES, lambda table: Completeness.of(table).missing_values())
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +27,13 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins for every numeric column of the train tables."""
-    return inputs.per_table(spark, data_dir, inputs.TRAIN_TABLES, profiling.histograms)
+    return inputs.per_table(spark, data_dir, inputs.TRAIN_TABLES, histograms.histograms)
 
 
 def constant_and_skewed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of the train tables that are constant or strongly skewed."""
-    shapes = inputs.per_table(spark, data_dir, inputs.TRAIN_TABLES, profiling.shapes).where("is_constant OR is_skewed")
-    return shapes.selectExpr(
+    shapes = inputs.per_table(spark, data_dir, inputs.TRAIN_TABLES, lambda table: NumericSummary.of(table).shapes())
+    return shapes.where("is_constant OR is_skewed").selectExpr(
         "table_name", "column_name", "if(is_constant, 'constant', 'skewed') AS issue", "value_count", "skewness"
     )
 
@@ -43,26 +45,25 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric transaction column has moved from train to test."""
-    return profiling.distribution_shift(*(inputs.transactions(spark, data_dir, split) for split in SPLITS))
+    return histograms.distribution_shift(*(inputs.transactions(spark, data_dir, split) for split in SPLITS))
 
 
 def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, completeness and columns of the merged splits, with the columns that only one of them has."""
-    return profiling.compare_splits(*(
-        merging.merge_identity(inputs.transactions(spark, data_dir, split), inputs.identity(spark, data_dir, split))
-        for split in SPLITS
-    ))
+    splits = for_each(spark, SPLITS, lambda split: Completeness.of_merge(*inputs.raw_pair(spark, data_dir, split)))
+    return completeness.compare_splits(splits["train"], splits["test"])
 
 
 def column_family_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and gaps of each raw table per data type and per family of column names."""
-    return inputs.per_table(spark, data_dir, RAW_TABLES, profiling.column_families)
+    return inputs.per_table(spark, data_dir, RAW_TABLES, lambda table: Completeness.of(table).column_families())
 
 
 def feature_metadata_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return type, category, gaps, distinct values and range of every merged train column. Copies count once."""
+    """Write and return type, category, gaps, distinct values and range per merged train column. Copies count once."""
     folder = inputs.output_folder(spark, output_dir, "reports")
-    return write_report(profiling.feature_metadata(*inputs.merged_splits(spark, data_dir)), f"{folder}/feature_metadata.csv")
+    metadata = profiling.feature_metadata(*inputs.merged_splits(spark, data_dir))
+    return write_report(metadata, f"{folder}/feature_metadata.csv")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def correlation_variance_top(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_exploration_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the full profile of both train tables; returns a digest with one row per column."""
     folder = inputs.output_folder(spark, output_dir, "exploration")
-    digests = for_each(
-        spark, inputs.TRAIN_TABLES, lambda name: exploration.explore(read_table(spark, data_dir, name), f"{folder}/{name}")
-    )
-    return stack("table_name", digests)
+
+    def explore(name: str) -> DataFrame:
+        return exploration.explore(read_table(spark, data_dir, name), f"{folder}/{name}")
+
+    return stack("table_name", for_each(spark, inputs.TRAIN_TABLES, explore))

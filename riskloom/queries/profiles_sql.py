@@ -16,7 +16,8 @@ def _centred(source: str) -> str:
 def _families(name: str, words_by_family: Mapping[str, str]) -> str:
     """A comma-separated list with each family's name where it matches, else null."""
     return ", ".join(
-        f"if(regexp_matches({name}, '{words.replace(' ', '|')}'), '{family}', NULL)" for family, words in words_by_family.items()
+        f"if(regexp_matches({name}, '{words.replace(' ', '|')}'), '{family}', NULL)"
+        for family, words in words_by_family.items()
     )
 
 
@@ -39,7 +40,8 @@ FROM {numbers(table)} GROUP BY column_name""")
 
 NUMERIC_HISTOGRAMS = stacked("table_name", TRAIN_TABLES, lambda table: f"""
 WITH seen AS MATERIALIZED (SELECT column_name, x FROM {numbers(table)} WHERE present),
-ranges AS (SELECT column_name, if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS lo, max(x) + pad AS hi FROM seen GROUP BY column_name),
+ranges AS (SELECT column_name, if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS lo, max(x) + pad AS hi
+           FROM seen GROUP BY column_name),
 counts AS (
     SELECT column_name, least(floor(10 * (x - lo) / (hi - lo)), 9)::int AS bin_no, count(*) AS n
     FROM seen JOIN ranges USING (column_name) GROUP BY ALL)
@@ -48,53 +50,63 @@ SELECT column_name, bin_no, lo + bin_no * (hi - lo) / 10 AS bin_low, lo + (bin_n
 FROM (SELECT *, unnest(range(10)) AS bin_no FROM ranges) LEFT JOIN counts USING (column_name, bin_no)""")
 
 CONSTANT_AND_SKEWED_COLUMNS = stacked("table_name", TRAIN_TABLES, lambda table: f"""
-SELECT column_name, CASE WHEN count(DISTINCT x) <= 1 THEN 'constant' WHEN abs({_SKEWNESS}) > 3 THEN 'skewed' END AS issue,
+SELECT column_name, CASE WHEN count(DISTINCT x) <= 1 THEN 'constant'
+                         WHEN abs({_SKEWNESS}) > 3 THEN 'skewed' END AS issue,
        count(x) AS value_count, {_SKEWNESS} AS skewness
 FROM {_centred(numbers(table))} GROUP BY column_name HAVING issue IS NOT NULL""")
 
 SPLIT_DISTRIBUTION_SHIFT = f"""
-WITH seen AS MATERIALIZED ({stacked('split', SPLITS, lambda split: f"SELECT column_name, x FROM {numbers(f'{split}_transaction')}")}),
+WITH seen AS MATERIALIZED (
+    SELECT 'train' AS split, column_name, x FROM {numbers('train_transaction')}
+    UNION ALL SELECT 'test', column_name, x FROM {numbers('test_transaction')}),
 ranges AS (
     SELECT column_name, min(x) FILTER (split = 'train') AS lo, max(x) FILTER (split = 'train') AS hi,
            count_if(split = 'train') AS train_rows, count_if(split = 'test') AS test_rows
     FROM seen GROUP BY column_name HAVING train_rows > 0 AND test_rows > 0),
 shares AS (
     SELECT column_name,
-           CASE WHEN x IS NULL THEN 'missing' WHEN x < lo THEN 'below' WHEN x > hi OR hi IS NULL THEN 'above' WHEN x = hi THEN '9'
+           CASE WHEN x IS NULL THEN 'missing' WHEN x < lo THEN 'below' WHEN x > hi OR hi IS NULL THEN 'above'
+                WHEN x = hi THEN '9'
                 ELSE least(floor(10 * (x - lo) / (hi - lo)), 9)::int::varchar END AS cell,
            count_if(split = 'train') / max(train_rows) AS train, count_if(split = 'test') / max(test_rows) AS test
     FROM seen JOIN ranges USING (column_name) GROUP BY ALL)
-SELECT column_name, sum(if(cell = 'missing', train, 0)) AS missing_rate_train, sum(if(cell = 'missing', test, 0)) AS missing_rate_test,
+SELECT column_name, sum(if(cell = 'missing', train, 0)) AS missing_rate_train,
+       sum(if(cell = 'missing', test, 0)) AS missing_rate_test,
        sum(if(cell IN ('below', 'above'), test, 0)) AS out_of_range_rate, sum(abs(train - test)) / 2 AS shift
 FROM shares GROUP BY column_name"""
 
 COMPARE_SPLITS = f"""
 WITH counted AS (
-    SELECT split_name, column_name, data_type, count(*) AS n, count_if(present) AS filled, column_name != 'isfraud' AS is_feature,
+    SELECT split_name, column_name, data_type, count(*) AS n, count_if(present) AS filled,
+           column_name != 'isfraud' AS is_feature,
            count(*) OVER (PARTITION BY column_name) = 2 AS shared
     FROM ({stacked('split_name', SPLITS, lambda split: f'FROM {cells(_raw_merged(split))}')})
     GROUP BY split_name, column_name, data_type)
 SELECT split_name, max(n) AS row_count, count(*) AS column_count, sum(n) AS cell_count, sum(filled) / sum(n) AS density,
        count_if(filled < n) AS columns_with_missing, count_if(is_feature) AS feature_count,
-       count_if(is_feature AND data_type != 'string') AS numeric_features, count_if(data_type = 'string') AS text_features,
+       count_if(is_feature AND data_type != 'string') AS numeric_features,
+       count_if(data_type = 'string') AS text_features,
        count_if(is_feature AND shared) AS common_features,
        coalesce(list(column_name ORDER BY column_name) FILTER (is_feature AND NOT shared), []) AS own_features,
        max(feature_count) OVER () - min(feature_count) OVER () AS feature_difference
 FROM counted GROUP BY split_name"""
 
 COLUMN_FAMILY_OVERVIEW = stacked("table_name", RAW_TABLES, lambda table: f"""
-WITH counted AS MATERIALIZED (SELECT column_name, data_type, avg((NOT present)::int) AS gaps FROM {cells(table)} GROUP BY ALL)
+WITH counted AS MATERIALIZED (SELECT column_name, data_type, avg((NOT present)::int) AS gaps
+                              FROM {cells(table)} GROUP BY ALL)
 SELECT scheme, family, count(*) AS column_count, count_if(gaps > 0) AS columns_with_missing, avg(gaps) AS missing_rate
 FROM (SELECT gaps, 'type' AS scheme, data_type AS family FROM counted
       UNION ALL SELECT gaps, 'category', {_CATEGORY} FROM counted
       UNION ALL SELECT gaps, 'group', unnest([{_families('lower(column_name)', GROUP_WORDS)}]) FROM counted
       UNION ALL SELECT gaps, 'kind', unnest([{_families('column_name', KIND_WORDS)}]) FROM counted
-      UNION ALL SELECT gaps, 'kind', 'Original' FROM counted WHERE NOT regexp_matches(column_name, '{DERIVED_WORDS.replace(' ', '|')}'))
+      UNION ALL SELECT gaps, 'kind', 'Original'
+                FROM counted WHERE NOT regexp_matches(column_name, '{DERIVED_WORDS.replace(' ', '|')}'))
 WHERE family IS NOT NULL GROUP BY scheme, family""")
 
 FEATURE_METADATA_REPORT = f"""
 SELECT column_name AS feature_name, train.data_type, {_CATEGORY} AS category, train.gaps AS missing_rate_train,
-       coalesce(test.gaps, 1) AS missing_rate_test, train.seen AS unique_values_train, coalesce(test.seen, 0) AS unique_values_test,
+       coalesce(test.gaps, 1) AS missing_rate_test, train.seen AS unique_values_train,
+       coalesce(test.seen, 0) AS unique_values_test,
        min_value, max_value, mean_value
 FROM (SELECT column_name, data_type, avg((NOT present)::int) AS gaps, {_DISTINCT} AS seen,
              min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
@@ -106,7 +118,8 @@ CORRELATION_MATRIX = stacked("table_name", TRAIN_TABLES, lambda table: f"""
 SELECT feature1, feature2, pair_count, correlation FROM {correlations(table)} WHERE place1 < place2""")
 
 HIGH_CORRELATION_PAIRS = f"""
-SELECT feature1, feature2, correlation, pair_count FROM {correlations(merged('train'))} WHERE place1 < place2 AND {_STRONG}"""
+SELECT feature1, feature2, correlation, pair_count
+FROM {correlations(merged('train'))} WHERE place1 < place2 AND {_STRONG}"""
 
 CORRELATION_VARIANCE_TOP = f"""
 WITH matrix AS MATERIALIZED {correlations('train_transaction')},
@@ -119,7 +132,8 @@ FROM matrix JOIN kept a ON a.feature = feature1 JOIN kept b ON b.feature = featu
 
 RAW_EXPLORATION_JOB = stacked("table_name", TRAIN_TABLES, lambda table: f"""
 SELECT *
-FROM (SELECT column_name, data_type != 'string' AS is_numeric, 100 * avg((NOT present)::int) AS missing_pct, avg(x) AS mean_value,
+FROM (SELECT column_name, data_type != 'string' AS is_numeric, 100 * avg((NOT present)::int) AS missing_pct,
+             avg(x) AS mean_value,
              stddev_samp(x) AS std_value, min(x) AS min_value, median(x) AS median_value, max(x) AS max_value,
              if(is_numeric, count(DISTINCT x) <= 1, NULL) AS is_constant,
              if(is_numeric, coalesce(abs({_SKEWNESS}) > 3, false), NULL) AS is_skewed

@@ -16,7 +16,7 @@ from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.neighbor_information import neighbor_information
 from riskloom.plans import feature_reports
 from riskloom.queries import inputs
-from riskloom.session import for_each
+from riskloom.session import concurrently, for_each
 from riskloom.sources import files
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import SPLITS, write_parquet
@@ -32,13 +32,15 @@ TYPICAL_FEATURES = (
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the merged train table's numeric columns, ranked by binned mutual information with the label."""
-    ranking = feature_reports.write_importance(inputs.merged(spark, data_dir), inputs.output_folder(spark, output_dir, "reports"))
+    folder = inputs.output_folder(spark, output_dir, "reports")
+    ranking = feature_reports.write_importance(inputs.merged(spark, data_dir), folder)
     return ranking.drop("category").withColumn(f"in_top_{SHORTLIST}", F.col("importance_rank") <= SHORTLIST)
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric train column's mutual information with the label, from nearest neighbours among all rows."""
-    return neighbor_information(inputs.transactions(spark, data_dir)).withColumnRenamed("importance_score", "mutual_info")
+    scores = neighbor_information(inputs.transactions(spark, data_dir))
+    return scores.withColumnRenamed("importance_score", "mutual_info")
 
 
 def top_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +57,17 @@ def class_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which family of features tells most about fraud, judged by typical members built on the merged train table."""
-    rows = materialize(coerce_inputs(inputs.merged(spark, data_dir).select(*MANDATORY, LABEL, "productcd", DEVICE_TYPE)))
-    encoder = CategoryEncoder.fit(rows, ["productcd"])
-    features = (
-        encoder.transform(card_activity.add_velocity(rows, hours=[1]), training=True)
-        .withColumns(temporal.time_features() | devices.device_features(rows.schema) | card_amounts.zscore_features(rows))
-        .withColumns(interactions.amount_time_interactions())
+    merged = inputs.merged(spark, data_dir).select(*MANDATORY, LABEL, "productcd", DEVICE_TYPE)
+    rows = materialize(coerce_inputs(merged))
+    encoder, with_velocity, zscores = concurrently(
+        spark,
+        lambda: CategoryEncoder.fit(rows, ["productcd"]),
+        lambda: card_activity.add_velocity(rows, hours=[1]),
+        lambda: card_amounts.zscore_features(rows),
     )
+    times = temporal.time_features()
+    own = times | interactions.amount_time_interactions(times) | devices.device_features(rows.schema) | zscores
+    features = encoder.transform(with_velocity, training=True).withColumns(own)
     return importance.group_importance(importance.binned_information(features, TYPICAL_FEATURES))
 
 

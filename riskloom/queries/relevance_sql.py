@@ -1,6 +1,8 @@
 """The importance and selection queries in DuckDB SQL."""
 
-from riskloom.queries.inputs_sql import ZSCORE, correlations, finite, importance, merged, numbers, payments, schema, velocity
+from riskloom.queries.inputs_sql import (
+    ZSCORE, correlations, finite, importance, merged, numbers, payments, schema, velocity,
+)
 
 _TOP_TEN = f"(SELECT * FROM {importance('train_transaction')} WHERE importance_rank <= 10)"
 _IN_TOP_TEN = "column_name IN (SELECT feature_name FROM top_ten)"
@@ -12,12 +14,14 @@ def _decisions(train: str, test: str) -> str:
     in_test = f"column_name IN (SELECT column_name FROM {schema(test)})"
     return f"""(
         SELECT column_name, place,
-               CASE WHEN NOT ({_NOT_ID_OR_LABEL}) THEN 'kept' WHEN NOT {in_test} THEN 'not_in_test' WHEN seen <= 1 THEN 'constant'
+               CASE WHEN NOT ({_NOT_ID_OR_LABEL}) THEN 'kept' WHEN NOT {in_test} THEN 'not_in_test'
+                    WHEN seen <= 1 THEN 'constant'
                     WHEN partner IS NOT NULL THEN 'correlated' ELSE 'kept' END AS decision,
                partner, correlation
         FROM {schema(train)}
         LEFT JOIN (SELECT column_name, count(DISTINCT x) AS seen FROM {numbers(train)} GROUP BY ALL) USING (column_name)
-        LEFT JOIN (SELECT feature2 AS column_name, arg_min(feature1, place1) AS partner, arg_min(correlation, place1) AS correlation
+        LEFT JOIN (SELECT feature2 AS column_name, arg_min(feature1, place1) AS partner,
+                          arg_min(correlation, place1) AS correlation
                    FROM {correlations(train, f'{_NOT_ID_OR_LABEL} AND {in_test}')}
                    WHERE place1 < place2 AND abs(round(correlation, 9)) > 0.7 GROUP BY feature2) USING (column_name))"""
 
@@ -57,7 +61,8 @@ GREEDY_FEATURE_PRUNING = f"""
 WITH RECURSIVE ranked AS MATERIALIZED (
     SELECT feature_name, importance_rank, seen <= 1 AS is_constant, coalesce(related, []) AS related
     FROM {importance('train_transaction', _NOT_ID_OR_LABEL)}
-    JOIN (SELECT column_name AS feature_name, count(DISTINCT x) AS seen FROM {numbers('train_transaction')} GROUP BY ALL)
+    JOIN (SELECT column_name AS feature_name, count(DISTINCT x) AS seen
+          FROM {numbers('train_transaction')} GROUP BY ALL)
     USING (feature_name)
     LEFT JOIN (SELECT feature1 AS feature_name, list(feature2) AS related FROM {correlations('train_transaction')}
                WHERE abs(round(correlation, 9)) > 0.7 GROUP BY ALL) USING (feature_name)),
@@ -65,16 +70,21 @@ walk(feature_name, importance_rank, decision, blocked_by, kept) AS (
     SELECT '', 0::bigint, '', '', []::varchar[]
     UNION ALL
     SELECT ranked.feature_name, ranked.importance_rank,
-           CASE WHEN is_constant THEN 'constant' WHEN list_has_any(kept, related) THEN 'redundant' ELSE 'kept' END AS verdict,
-           [name FOR name IN kept IF list_contains(related, name)][1], if(verdict = 'kept', kept || [ranked.feature_name], kept)
+           CASE WHEN is_constant THEN 'constant' WHEN list_has_any(kept, related) THEN 'redundant'
+                ELSE 'kept' END AS verdict,
+           [name FOR name IN kept IF list_contains(related, name)][1],
+           if(verdict = 'kept', kept || [ranked.feature_name], kept)
     FROM walk JOIN ranked ON ranked.importance_rank = walk.importance_rank + 1)
 SELECT * EXCLUDE (kept) FROM walk WHERE importance_rank > 0"""
 
 SELECTION_SUMMARY_REPORT = f"""
 SELECT count(*) AS total_features_after_engineering, count_if(decision = 'kept') AS final_selected_features,
        1 - final_selected_features / count(*) AS reduction_ratio,
-       (SELECT count(*) FROM train_transaction) AS train_samples, (SELECT count(*) FROM test_transaction) AS test_samples,
-       (SELECT sum(isfraud) FROM train_transaction) AS fraud_rows, (SELECT sum(1 - isfraud) FROM train_transaction) AS normal_rows,
+       (SELECT count(*) FROM train_transaction) AS train_samples,
+       (SELECT count(*) FROM test_transaction) AS test_samples,
+       (SELECT sum(isfraud) FROM train_transaction) AS fraud_rows,
+       (SELECT sum(1 - isfraud) FROM train_transaction) AS normal_rows,
        list(column_name ORDER BY place) FILTER (decision = 'kept') AS selected_features,
        list(column_name ORDER BY place) FILTER (decision != 'kept') AS dropped_features
-FROM {_decisions('train_transaction', 'test_transaction')} WHERE decision != 'not_in_test' AND column_name != 'isfraud'"""
+FROM {_decisions('train_transaction', 'test_transaction')}
+WHERE decision != 'not_in_test' AND column_name != 'isfraud'"""

@@ -34,8 +34,7 @@ def amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_time_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train row's amount combined with its time of day, time flags and card family."""
-    timed = inputs.payments(spark, data_dir).withColumns(temporal.time_features())
-    return _by_id(timed, interactions.amount_time_interactions())
+    return _by_id(inputs.payments(spark, data_dir), interactions.amount_time_interactions(temporal.time_features()))
 
 
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from riskloom.queries.inputs_sql import finite, merged, payments
 
 _TIME_FLAGS = """(day IN (5, 6))::int AS is_weekend, (hour >= 22 OR hour <= 6)::int AS is_night,
     (hour BETWEEN 9 AND 17)::int AS is_business_hours, (hour IN (12, 13, 18, 19, 20))::int AS is_peak_hours"""
-_CYCLES = """day * 24 + hour AS hour_of_week, sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+_CYCLES = """day * 24 + hour AS hour_of_week, sin(2 * pi() * hour / 24) AS hour_sin,
+       cos(2 * pi() * hour / 24) AS hour_cos,
     sin(2 * pi() * day / 7) AS day_sin, cos(2 * pi() * day / 7) AS day_cos"""
 
 
@@ -15,7 +16,8 @@ def _plain_text(number: str) -> str:
 
 
 TIME_FEATURES = f"""
-SELECT transactionid, hour AS transactiondt_hour, day AS transactiondt_day, coalesce(t, 0) / 604800 AS transactiondt_week,
+SELECT transactionid, hour AS transactiondt_hour, day AS transactiondt_day,
+       coalesce(t, 0) / 604800 AS transactiondt_week,
        {_TIME_FLAGS}, t / 86400 AS days_since_start, {_CYCLES}
 FROM {payments()}"""
 
@@ -25,9 +27,11 @@ SELECT transactionid, hour AS transactiondt_hour, day AS transactiondt_day,
 FROM (SELECT * REPLACE (floor(hour)::int AS hour, floor(day)::int AS day) FROM {payments()})"""
 
 CALENDAR_FEATURES = """
-SELECT transactionid, isodow(moment) - 1 AS transactiondt_dayofweek, (isodow(moment) > 5)::int AS transactiondt_is_weekend,
+SELECT transactionid, isodow(moment) - 1 AS transactiondt_dayofweek,
+       (isodow(moment) > 5)::int AS transactiondt_is_weekend,
        hour(moment) // 6 AS transactiondt_time_of_day,
-       sin(2 * pi() * hour(moment) / 24) AS transactiondt_hour_sin, cos(2 * pi() * hour(moment) / 24) AS transactiondt_hour_cos,
+       sin(2 * pi() * hour(moment) / 24) AS transactiondt_hour_sin,
+       cos(2 * pi() * hour(moment) / 24) AS transactiondt_hour_cos,
        sin(2 * pi() * transactiondt_dayofweek / 7) AS transactiondt_dow_sin,
        cos(2 * pi() * transactiondt_dayofweek / 7) AS transactiondt_dow_cos,
        sin(2 * pi() * month(moment) / 12) AS transactiondt_month_sin
@@ -41,20 +45,23 @@ AMOUNT_FEATURES = f"""
 SELECT transactionid, CASE WHEN amt > -1 THEN ln(1 + amt) END AS transactionamt_log,
        CASE WHEN amt >= 0 THEN sqrt(amt) END AS transactionamt_sqrt, amt - trunc(amt) AS transactionamt_decimal,
        length(text) AS amount_digits, (amt = trunc(amt))::int AS is_round_amount, (amt % 2 = 0)::int AS is_even_amount,
-       (amt % 100 = 0)::int AS ends_with_00, (text LIKE '%99')::int AS ends_with_99, (text LIKE '%95')::int AS ends_with_95
+       (amt % 100 = 0)::int AS ends_with_00, (text LIKE '%99')::int AS ends_with_99,
+       (text LIKE '%95')::int AS ends_with_95
 FROM (SELECT *, {_plain_text('amt')} AS text FROM {payments()})"""
 
 AMOUNT_TIME_INTERACTIONS = f"""
 SELECT transactionid, amt / (hour + 1) AS amt_per_hour, amt * hour AS amt_hour_interaction,
        if(day IN (5, 6), amt, 0) AS amt_weekend_ratio, if(day IN (5, 6), amt, 0) AS amt_weekend_interaction,
-       if(hour >= 22 OR hour <= 6, amt, 0) AS amt_night_interaction, if(hour BETWEEN 9 AND 17, amt, 0) AS amt_business_interaction,
+       if(hour >= 22 OR hour <= 6, amt, 0) AS amt_night_interaction,
+       if(hour BETWEEN 9 AND 17, amt, 0) AS amt_business_interaction,
        floor(card1 / 1000) * amt AS card_family_amt_interaction
 FROM {payments()}"""
 
 DEVICE_FEATURES = f"""
 SELECT transactionid, id_31 AS browser_type, id_33 AS screen_width, id_30 AS os_type,
        if(devicetype = 'mobile', 1, 0) AS is_mobile, if(devicetype = 'desktop', 1, 0) AS is_desktop,
-       if(lower(id_31) IN ('chrome', 'safari', 'firefox', 'edge'), 1, 0) AS is_common_browser, 0 AS is_common_resolution,
+       if(lower(id_31) IN ('chrome', 'safari', 'firefox', 'edge'), 1, 0) AS is_common_browser,
+       0 AS is_common_resolution,
        if(id_30 LIKE '%Windows%', 1, 0) AS is_windows, if(id_30 LIKE '%iOS%', 1, 0) AS is_ios,
        if(id_30 LIKE '%Android%', 1, 0) AS is_android
 FROM {merged('train')}"""

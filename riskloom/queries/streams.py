@@ -17,7 +17,8 @@ from riskloom.streaming.scoring import PaymentScoring, RiskProfile
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in the delivered payment lines exactly once; returns what became of each file's lines."""
-    job = PaymentIntake(spark, inputs.output_folder(spark, output_dir, "intake"), inputs.transactions(spark, data_dir).schema)
+    schema = inputs.transactions(spark, data_dir).schema
+    job = PaymentIntake(spark, inputs.output_folder(spark, output_dir, "intake"), schema)
     replay(job.start, read_table(spark, data_dir, "transaction_csv"))
     return job.file_report()
 
@@ -35,7 +36,8 @@ def stream_score_transactions(spark: SparkSession, data_dir: str, output_dir: st
     RiskProfile.fit(inputs.transactions(spark, data_dir)).save(f"{folder}/profile")
     job = PaymentScoring(spark, folder, f"{folder}/profile")
     replay(job.start, inputs.transactions(spark, data_dir, "test").select(ID, AMOUNT, CARD, EMAIL))
-    return job.scored.read().select(ID, "email_fraud_rate", "card_family_fraud_rate", "amt_deviation_from_mean", "is_amt_outlier")
+    scores = ("email_fraud_rate", "card_family_fraud_rate", "amt_deviation_from_mean", "is_amt_outlier")
+    return job.scored.read().select(ID, *scores)
 
 
 def stream_card_velocity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,21 +18,38 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.checkpoint.compress": "true",
+    # Spark removes a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Code generated for hundreds of columns is slow to compile and to warm up, so equal stages share it.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.methodSplitThreshold": "4096",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and hash table of every task takes a whole page at once, which by default is up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # The streams remember every id they have seen, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None) -> SparkSession:
-    """A session with the recommended settings.
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
+) -> SparkSession:
+    """A session with the recommended settings, which ``settings`` add to or override.
 
     ``master`` and ``memory`` are for a session on one machine. On a cluster, leave both to ``spark-submit``.
     """
-    placement = {"spark.master": master, "spark.driver.memory": memory}
-    chosen = {**RECOMMENDED_SETTINGS, **{name: value for name, value in placement.items() if value}, **(settings or {})}
-    return SparkSession.builder.appName("riskloom").config(map=chosen).getOrCreate()
+    builder = SparkSession.builder.appName("riskloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
+    return builder.getOrCreate()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

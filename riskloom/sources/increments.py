@@ -53,7 +53,7 @@ class IncrementalTable:
         """``read`` for the keys that occur in ``wanted``. Their range lets Parquet skip the rest of the files."""
         leading = self.keys[0]
         in_range = F.col(leading).between(*map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first()))
-        keys = wanted.select(*self.keys)
+        keys = wanted.select(*self.keys).distinct()
         return self.read(before, lambda rows: rows.where(in_range).join(keys, list(self.keys), "left_semi"))
 
     def compact(self) -> None:

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from riskloom.sources.tables import write_parquet
 
@@ -37,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``materialize``, with the named numeric aggregates over all the rows, which are taken as those are written."""
+    observed = rows.observe("measures", *(value.alias(name) for name, value in aggregates.items()))
+    stored = materialize(observed)
+    # In Spark 4.1 an Observation object leaves the session unserializable, after which MLlib models cannot predict.
+    measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, Row(**{name: measures.getAs(name) for name in aggregates})
+
+
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for wide results whose readers each want only some of the columns."""
     return write_parquet(rows, fresh_folder(rows.sparkSession, "table"))

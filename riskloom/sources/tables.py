@@ -29,6 +29,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return files.exists(spark, f"{folder}/{name}.parquet")
+
+
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
     """Deal a stored table with few splits to all cores, ahead of costly work per row. A large one is left alone."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
@@ -63,9 +67,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+    """The tables one below the other, matched by column name. A column that one lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Tables with equal columns, one below the other, with each one's name in the first column ``label``."""
+    """``union_all`` with each table's name in the first column, ``label``."""
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())

@@ -46,19 +46,21 @@ class CardVelocities:
         stored = self._neighbours(new, number).select(ID, CARD, TIME, F.struct(*names).alias("stored"))
         counted = add_velocity(materialize(stored.unionByName(new, allowMissingColumns=True)), self.hours)
         risen = counted.where(" OR ".join(f"{name} > zeroifnull(stored.{name})" for name in names))
-        self.velocities.write(number, risen.select(ID, CARD, TIME, *(F.greatest(name, f"stored.{name}").alias(name) for name in names)))
+        revised = [F.greatest(name, f"stored.{name}").alias(name) for name in names]
+        self.velocities.write(number, risen.select(ID, CARD, TIME, *revised))
 
     def _neighbours(self, new: DataFrame, number: int) -> DataFrame:
         """The stored rows of the same card in a new row's block of time or in the blocks beside it."""
         reach = max(self.hours) * HOUR_SECONDS
         block = floor_div(F.col(TIME), reach)
         timed = new.dropna(subset=[CARD, TIME])
-        near = timed.select(CARD, F.explode(F.sequence(block - 1, block + 1)).alias("_block"), F.lit(True).alias("_near"))
-        blocks = Lookup.of(near.distinct(), CARD, "_block")
+        near = timed.select(CARD, F.explode(F.sequence(block - 1, block + 1)).alias("_block")).distinct()
+        blocks = Lookup.of(near.withColumn("_near", F.lit(True)), CARD, "_block")
         earliest, latest = map(F.lit, timed.agg(F.min(TIME) - reach, F.max(TIME) + reach).first())
 
         def only_near(rows: DataFrame) -> DataFrame:
-            return attach(rows.where(F.col(TIME).between(earliest, latest)).withColumn("_block", block), blocks).where("_near")
+            in_span = rows.where(F.col(TIME).between(earliest, latest))
+            return attach(in_span.withColumn("_block", block), blocks).where("_near")
 
         return self.velocities.read(before=number, only=only_near)
 

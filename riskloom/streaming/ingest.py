@@ -45,9 +45,10 @@ class PaymentIntake:
 
     def _take_in(self, lines: DataFrame, number: int) -> None:
         parsed = materialize(ingestion.parse_payments(lines, self.schema))
+        skipped = lines.where(~ingestion.is_payment_record()).groupBy("file_name").count()
         concurrently(
             lines.sparkSession,
             lambda: self.accepted.write(number, ingestion.accepted(parsed)),
             lambda: self.quarantine.write(number, ingestion.rejected(parsed)),
-            lambda: self.skipped.write(number, lines.where(~ingestion.is_payment_record()).groupBy("file_name").count()),
+            lambda: self.skipped.write(number, skipped),
         )

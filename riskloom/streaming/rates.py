@@ -30,12 +30,12 @@ class CategoryEncodings:
     def start(self, payments: DataFrame, interval: str | None = None) -> StreamingQuery:
         arrivals = runner.first_arrivals(payments.select(ID, LABEL, *self.columns))
         counts = encoding.count_categories(arrivals, self.columns)
-        return runner.start(counts, self.folder, lambda rows, number: self.counts.write(number, rows), interval, "update")
+        return runner.start_totals(counts, self.folder, self.counts, interval)
 
     def read(self, smoothing: float = DEFAULTS.smoothing) -> DataFrame:
         """The lookup table. Every batch moves the overall rate, so rates are derived here rather than all rewritten."""
         counts = self.counts.read()
-        rate = encoding.smoothed_rate(encoding.overall_rate(counts), smoothing)
+        rate = encoding.smoothed_rate(counts.agg(encoding.overall_rate()).first()[0], smoothing)
         return counts.dropna(subset="category").withColumn("fraud_rate_smooth", rate)
 
 
@@ -48,11 +48,12 @@ class HourlyFraudRates:
 
     def start(self, payments: DataFrame, interval: str | None = None) -> StreamingQuery:
         timed = coerce_inputs(payments.select(ID, LABEL, TIME, AMOUNT)).dropna(subset=TIME)
-        totals = runner.first_arrivals(timed).groupBy((F.col(TIME) - seconds_into(HOUR_SECONDS)).alias("hour_start")).agg(
+        hour_start = (F.col(TIME) - seconds_into(HOUR_SECONDS)).alias("hour_start")
+        totals = runner.first_arrivals(timed).groupBy(hour_start).agg(
             F.count("*").alias("row_count"),
             F.sum(LABEL).alias("fraud_count"),
             F.avg(LABEL).alias("fraud_rate"),
             F.sum(AMOUNT).alias("amount_sum"),
             F.sum(F.when(F.col(LABEL) == 1, F.col(AMOUNT)).otherwise(0.0)).alias("fraud_amount"),
         )
-        return runner.start(totals, self.folder, lambda rows, number: self.hours.write(number, rows), interval, "update")
+        return runner.start_totals(totals, self.folder, self.hours, interval)

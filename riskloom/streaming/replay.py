@@ -16,7 +16,9 @@ from riskloom.sources.scratch import fresh_folder
 DELIVERIES = 3
 
 
-def replay(job: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = DELIVERIES, seed: int = DEFAULTS.seed) -> None:
+def replay(
+    job: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = DELIVERIES, seed: int = DEFAULTS.seed
+) -> None:
     """Call ``job`` with one stream per table until it has seen every row.
 
     Rows are dealt at random to the deliveries, so they arrive late, out of order and apart from their copies. The job

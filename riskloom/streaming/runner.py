@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.columns import ID
+from riskloom.sources.increments import IncrementalTable
 
 
 def start(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], interval: str | None = None, mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(rows, number)`` for each micro-batch, keeping the stream's progress in ``<folder>/checkpoint``.
 
@@ -24,6 +31,20 @@ def start(
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
+def start_totals(totals: DataFrame, folder: str, table: IncrementalTable, interval: str | None) -> StreamingQuery:
+    """``start`` for an aggregated stream: each batch stores the groups that it changed."""
+    return start(totals, folder, lambda rows, number: table.write(number, rows), interval, "update")
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each transaction once. No watermark is set, since a copy may come at any delay; the state holds only ids."""
-    return stream.dropDuplicates([ID])
+    """Each transaction once. No watermark is set, since a copy may come at any delay; the state holds only ids.
+
+    On a stream Spark would send all copies of an id to one task, so each task first drops most of its own.
+    """
+    return stream.mapInArrow(_drop_nearby_copies, stream.schema).dropDuplicates([ID])
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch[ID].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(firsts)

@@ -56,7 +56,7 @@ class RiskProfile:
         return cls(
             RiskTable.load(spark, f"{folder}/email_risk"),
             RiskTable.load(spark, f"{folder}/family_risk"),
-            Lookup.of_stored(read_complete(spark, f"{folder}/cards"), CARD),
+            Lookup.of(read_complete(spark, f"{folder}/cards"), CARD),
         )
 
 

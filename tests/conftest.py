@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.hot_groups import GROUP_ROWS_SETTING
 from riskloom.operators.lookups import BROADCAST_SETTING
 from riskloom.session import build_session
 from riskloom.sources.tables import small_table
@@ -13,7 +14,13 @@ from riskloom.sources.tables import small_table
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"}, memory="6g")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "ERROR",
+        # The test tables are too small for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    return build_session("local[*]", settings, memory="4g")
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +48,8 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(setting: Callable[[str, object], None]) -> None:
-    """Makes small tables take the paths of large ones: nothing is broadcast, and groups span several partitions."""
+    """Makes small tables take the paths of large ones: nothing is broadcast, and a group of over five rows is hot."""
+    setting(GROUP_ROWS_SETTING, 5)
     setting(BROADCAST_SETTING, -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -60,5 +68,6 @@ def six_payments(table: Callable[..., DataFrame]) -> DataFrame:
             (5, 0, 432000, 19.99, 2500, "b"),
             (6, 1, 475200, 199.0, None, None),
         ],
-        "transactionid bigint, isfraud int, transactiondt bigint, transactionamt double, card1 bigint, p_emaildomain string",
+        "transactionid bigint, isfraud int, transactiondt bigint, transactionamt double, card1 bigint, "
+        "p_emaildomain string",
     )

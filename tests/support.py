@@ -62,14 +62,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted_rows(table: pa.Table, order: Sequence[int]) -> list[tuple]:
-    def key(row: tuple) -> list[tuple]:
-        values = (row[index] for index in order)
-        return [(0,) if v is None else (1,) if v != v else (2, float(f"{v + 1e-7:.7g}") if isinstance(v, float) else v) for v in values]
+    rows = zip(*(values.to_pylist() for values in table.columns))
+    return sorted(rows, key=lambda row: [_sort_key(row[index]) for index in order])
 
-    return sorted(zip(*(values.to_pylist() for values in table.columns)), key=key)
+
+def _sort_key(value: Any) -> tuple:
+    """Nulls come first, then NaN. Floats are rounded, so that their last digits do not change the order."""
+    if value is None:
+        return (0,)
+    if not isinstance(value, float):
+        return (2, value)
+    return (1,) if math.isnan(value) else (2, float(f"{value + 1e-7:.7g}"))
 
 
 def _close(left: Any, right: Any, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float, Decimal)):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

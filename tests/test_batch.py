@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from riskloom import cli
 from riskloom.plans import batch
+from riskloom.plans.table_cleaning import clean_tables
 from riskloom.sources.csv_tables import read_csv
+from riskloom.sources.tables import read_table
 from tests.support import assert_same_rows, column
 
 
@@ -24,7 +27,11 @@ def write_inputs(folder: Path) -> None:
     contents = {
         "train_transaction": [f"TransactionID,isFraud,{header}", *train, train[0]],
         "test_transaction": [f"TransactionID,{header}", *test],
-        "train_identity": ["TransactionID,id_01,DeviceType,DeviceInfo", '1,-5,mobile,"Slate 10"", two\nlines"', "2,0,desktop,"],
+        "train_identity": [
+            "TransactionID,id_01,DeviceType,DeviceInfo",
+            '1,-5,mobile,"Slate 10"", two\nlines"',
+            "2,0,desktop,",
+        ],
         "test_identity": ["TransactionID,DeviceType,DeviceInfo,id-01", "41,mobile,Handset,2.5"],
     }
     for name, lines in contents.items():
@@ -56,7 +63,8 @@ def test_the_reports_describe_the_selection(spark, result, folder):
     summary = json.loads((reports / "selection_summary.json").read_text())
     assert summary["total_features_after_engineering"] == len(result.engineered["test"].columns) > len(selected)
     assert sum(summary["feature_categories"].values()) == summary["final_selected_features"] == len(selected)
-    assert (summary["target_distribution"], summary["selection_timestamp"]) == ({"0": 32, "1": 8}, "2025-01-02T00:00:00")
+    assert summary["target_distribution"] == {"0": 32, "1": 8}
+    assert summary["selection_timestamp"] == "2025-01-02T00:00:00"
     assert (reports / "selected_features.txt").read_text().split() == selected
     mapping = json.loads((reports / "column_mapping.json").read_text())
     assert sorted(mapping["engineered_features"] + mapping["original_features"]) == sorted(selected)
@@ -77,7 +85,8 @@ def test_saved_results_load_without_the_inputs(spark, result, folder):
 def test_a_restart_needs_only_the_inputs_of_unfinished_stages(spark, result, folder, tmp_path):
     shutil.copytree(folder / "in", tmp_path / "in", ignore=shutil.ignore_patterns("*_transaction.csv"))
     shutil.copytree(folder / "out/cleaned", tmp_path / "out/cleaned", ignore=shutil.ignore_patterns("*_identity"))
-    shutil.copytree(folder / "out/cleaned/train_identity", tmp_path / "out/cleaned/train_identity", ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    half_written = "out/cleaned/train_identity"
+    shutil.copytree(folder / half_written, tmp_path / half_written, ignore=shutil.ignore_patterns("*_SUCCESS*"))
     data = batch.load_for_modeling(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert not data.reused
     assert_same_rows(batch.load_engineered(spark, f"{tmp_path}/out")[0], result.engineered["train"])
@@ -92,8 +101,8 @@ def test_an_absent_transaction_table_stops_the_run(spark, folder, tmp_path):
 
 def test_cleaning_skips_what_it_cannot_read(spark, six_payments, tmp_path):
     (tmp_path / "damaged.parquet").write_text("not Parquet")
-    readers = {name: lambda name=name: spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("absent", "damaged")}
-    report = batch.clean_tables(spark, readers | {"good": lambda: six_payments}, f"{tmp_path}/out")
+    readers = {name: partial(read_table, spark, str(tmp_path), name) for name in ("absent", "damaged")}
+    report = clean_tables(spark, readers | {"good": lambda: six_payments}, f"{tmp_path}/out")
     assert {row.table_name for row in report.collect()} == {"good"}
     assert set(json.loads((tmp_path / "out/skipped_inputs.json").read_text())) == {"absent", "damaged"}
 

@@ -4,25 +4,55 @@ import statistics
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.functions import temporal
 from riskloom.operators import card_activity, card_amounts
+from riskloom.operators.hot_groups import GROUP_ROWS_SETTING
+from riskloom.operators.per_card import add_card_features
 from riskloom.queries import cards
-from tests.support import by_key, column, data_dir, run_sql, within_rank_error
+from tests.support import assert_same_rows, by_key, column, data_dir, physical_plan, run_sql, within_rank_error
 
 SCHEMA = "transactionid bigint, card1 bigint, transactiondt bigint, transactionamt double"
 
+ALL_FEATURES = (
+    card_activity.Activity([1, 24, 168], gaps=True),
+    card_amounts.PastAmounts(),
+    card_amounts.HabitSpreads(),
+    card_amounts.SpendingProfile(),
+)
+
 # Times at and next to the edges of windows and blocks.
-edge_times = st.builds(lambda weeks, edge, nudge: weeks * 604_800 + edge + nudge, st.integers(-2, 3), st.sampled_from([0, 3_600, 86_400]), st.integers(-1, 1))
+edge_times = st.builds(
+    lambda weeks, edge, nudge: weeks * 604_800 + edge + nudge,
+    st.integers(-2, 3),
+    st.sampled_from([0, 3_600, 86_400]),
+    st.integers(-1, 1),
+)
+some_amounts = st.sampled_from([0.0, 0.1, 0.1, 19.99, -5.0, 1e9])
 payment_lists = st.lists(
-    st.tuples(st.sampled_from([1, 1, 1, 2, None]), edge_times | st.none(), st.sampled_from([0.0, 0.1, 0.1, 19.99, -5.0, 1e9])),
+    st.tuples(st.sampled_from([1, 1, 1, 2, None]), edge_times | st.none(), some_amounts),
     min_size=20,
     max_size=80,
 ).map(lambda rows: [(number, *row) for number, row in enumerate(rows)])
-few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=4,
+    phases=[Phase.generate],
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
+
+
+@pytest.fixture(params=["ordinary", "hot"])
+def either_size(request, setting):
+    """Runs a test once as usual, and once with every card treated as hot."""
+    if request.param == "hot":
+        request.getfixturevalue("as_if_large")
+        setting(GROUP_ROWS_SETTING, 0)
 
 
 def test_velocity_window_is_open_on_the_left_and_takes_the_whole_second(six_payments):
@@ -37,7 +67,7 @@ def test_velocity_copes_with_the_ends_of_the_time_range(table):
     assert column(card_activity.add_velocity(rows), "velocity_168h") == [1, 2, 1, 2]
 
 
-def test_of_two_copies_one_has_the_gap_before_and_one_the_gap_after(table):
+def test_of_two_copies_one_has_the_gap_before_and_one_the_gap_after(table, either_size):
     rows = table([(1, 1, 0, 0.0), (2, 1, 10, 0.0), (2, 1, 10, 0.0), (3, 1, 5_000_000, 0.0)], SCHEMA)
     gaps = card_activity.add_time_gaps(rows).select("transactionid", "time_since_last_txn", "time_to_next_txn")
     assert sorted(gaps.collect()) == [(1, 0, 10), (2, 0, 4_999_990), (2, 10, 0), (3, 4_999_990, 0)]
@@ -50,27 +80,31 @@ def test_a_new_row_replaces_the_stored_one_with_its_id(table):
 
 
 def test_amount_statistics_by_hand(six_payments):
-    profile = by_key(card_amounts.spending_profiles(card_amounts.rank_amounts(six_payments)), "card1")
+    profile = by_key(card_amounts.spending_profiles(six_payments), "card1")
     assert profile[1000][1:] == pytest.approx((4, 37.5, 41.932485, 10, 100, 17.5, 20, 40, 88))
     assert profile[2500].card_amt_std is None
-    rows = card_amounts.add_card_outliers(card_amounts.add_amount_rank(six_payments)).withColumns(card_amounts.zscore_features(six_payments))
+    rows = card_amounts.add_card_outliers(card_amounts.add_amount_rank(six_payments))
+    rows = rows.withColumns(card_amounts.zscore_features(six_payments))
     assert column(rows, "amt_rank_within_card") == [0.25, 0.625, 0.625, 1, 1, None]
-    assert column(rows, "amt_deviation_from_mean") == pytest.approx([0.655816, 0.417338, 0.417338, 1.490491, None, None], abs=1e-6)
-    assert column(rows, "amt_zscore") == pytest.approx([0.751069, 0.605226, 0.605226, 0.561522, 0.605372, 2.005372], abs=1e-6)
+    deviations = [0.655816, 0.417338, 0.417338, 1.490491, None, None]
+    assert column(rows, "amt_deviation_from_mean") == pytest.approx(deviations, abs=1e-6)
+    zscores = [0.751069, 0.605226, 0.605226, 0.561522, 0.605372, 2.005372]
+    assert column(rows, "amt_zscore") == pytest.approx(zscores, abs=1e-6)
 
 
-def test_equal_amounts_have_exactly_no_spread(table, as_if_large):
+def test_equal_amounts_have_exactly_no_spread(table, either_size):
     rows = table([(day, 1, day * 86_400 + 777, 1234567.89) for day in range(60)], SCHEMA).repartition(5)
     assert set(column(card_amounts.add_card_outliers(rows), "amt_deviation_from_mean")) == {0}
     assert set(column(card_amounts.add_past_outliers(rows), "amt_deviation_from_past")) == {None, 0}
     assert set(column(rows.withColumns(card_amounts.zscore_features(rows)), "amt_zscore")) == {None}
-    assert card_amounts.spending_profiles(card_amounts.rank_amounts(rows)).first()[2:4] == (1234567.89, 0)
-    assert card_amounts.consistency(rows.withColumns(temporal.time_features())).first()[1:] == (0, 0, 0, 1e6, 1e6, 1e6)
+    assert card_amounts.spending_profiles(rows).first()[2:4] == (1234567.89, 0)
+    steady = card_amounts.add_consistency(rows.withColumns(temporal.time_features()))
+    assert steady.first()[-6:] == (0, 0, 0, 1e6, 1e6, 1e6)
 
 
 @few_examples
 @given(payment_lists)
-def test_velocities_match_counting_by_hand(table, as_if_large, payments):
+def test_velocities_match_counting_by_hand(table, either_size, payments):
     found = by_key(card_activity.add_velocity(table(payments, SCHEMA)), "transactionid")
     for number, card, time, _ in payments:
         times = [other[2] for other in payments if other[1] == card and other[2] is not None]
@@ -81,13 +115,42 @@ def test_velocities_match_counting_by_hand(table, as_if_large, payments):
 
 @few_examples
 @given(payment_lists)
-def test_the_past_is_everything_strictly_earlier(table, payments):
+def test_the_past_is_everything_strictly_earlier(table, either_size, payments):
     found = by_key(card_amounts.add_past_outliers(table(payments, SCHEMA)), "transactionid")
     for number, card, time, _ in payments:
         past = [o[3] for o in payments if None not in (card, time, o[2]) and o[1] == card and o[2] < time]
-        expected = (len(past), statistics.mean(past) if past else None, statistics.stdev(past) if len(past) > 1 else None)
+        mean, std = statistics.mean(past) if past else None, statistics.stdev(past) if len(past) > 1 else None
         row = found[number]
-        assert (row.past_count, row.past_mean, row.past_std) == pytest.approx(expected, rel=1e-9, abs=1e-9)
+        assert row.past_count == len(past)
+        for value, expected in ((row.past_mean, mean), (row.past_std, std)):
+            assert value == (None if expected is None else pytest.approx(expected, rel=1e-9, abs=1e-9))
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Every third row on one card, every tenth without a card, and some without a time."""
+    return spark.range(6_000, numPartitions=6).selectExpr(
+        "id AS transactionid",
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 > 0 THEN id % 500 + 100 END AS card1",
+        "if(id % 47 = 0, NULL, pmod(xxhash64(id), 3000) * 1200 - 700000) AS transactiondt",
+        "double(pmod(xxhash64(-id), 900)) / 7 AS transactionamt",
+    ).withColumns(temporal.time_features())
+
+
+def test_hot_and_ordinary_cards_get_the_same_features(skewed, setting):
+    by_window = add_card_features(skewed, *ALL_FEATURES).toArrow()
+    setting(GROUP_ROWS_SETTING, 0)
+    assert_same_rows(add_card_features(skewed, *ALL_FEATURES), by_window)
+
+
+def test_one_shuffle_serves_all_features_of_ordinary_cards(skewed):
+    assert physical_plan(add_card_features(skewed, *ALL_FEATURES)).count("Exchange") == 1
+
+
+def test_the_rows_of_a_hot_card_never_meet_in_one_task(skewed, as_if_large, setting):
+    setting(GROUP_ROWS_SETTING, 100)
+    placed = add_card_features(skewed, *ALL_FEATURES).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert placed[placed.card1 == 7].task.value_counts(normalize=True).max() < 0.25
 
 
 def test_percentiles_of_a_card_that_spans_partitions(table, as_if_large):
@@ -95,7 +158,7 @@ def test_percentiles_of_a_card_that_spans_partitions(table, as_if_large):
     rows = table([(number, 1, 0, amount) for number, amount in enumerate(amounts)], SCHEMA)
     ranked = card_amounts.rank_amounts(rows)
     assert ranked.select(F.spark_partition_id()).distinct().count() > 3
-    profile = card_amounts.spending_profiles(ranked, [0, 0.125, 0.5, 1]).first()
+    profile = card_amounts.spending_profiles(rows, [0, 0.125, 0.5, 1]).first()
     assert profile[-4:] == pytest.approx(np.quantile(amounts, [0, 0.125, 0.5, 1]))
     assert profile.card_amt_std == pytest.approx(amounts.std(ddof=1))
 
@@ -118,5 +181,5 @@ def test_estimated_percentiles_stay_within_a_thousandth_of_their_rank(spark):
 
 def test_tables_without_rows_give_no_rows(table):
     empty = table([], SCHEMA)
-    for add in (card_activity.add_velocity, card_activity.add_time_gaps, card_amounts.add_amount_rank, card_amounts.add_past_outliers):
-        assert add(empty).count() == 0
+    assert card_activity.add_velocity(empty).count() == card_activity.add_time_gaps(empty).count() == 0
+    assert card_amounts.add_amount_rank(empty).count() == card_amounts.add_past_outliers(empty).count() == 0

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom.operators import encoding
-from riskloom.operators.encoding import RARE, CategoryEncoder, RiskTable, fit_email_risk, fit_family_risk
+from riskloom.operators.encoding import RARE, CategoryEncoder, fit_email_risk, fit_family_risk
 from tests.support import assert_same_rows, column
 
 RATE, FREQUENCY = "p_emaildomain_fraud_rate_smooth", "p_emaildomain_frequency"
@@ -25,7 +25,8 @@ def test_smoothed_rates_fall_back_differently_in_train_and_later(six_payments, l
 
 def test_risk_rates_fall_back_differently_in_train_and_later(six_payments, later):
     risk = fit_email_risk(six_payments)
-    assert column(risk.transform(six_payments, training=True), "email_fraud_rate") == pytest.approx([2 / 3] * 3 + [0, 0, None])
+    train = risk.transform(six_payments, training=True)
+    assert column(train, "email_fraud_rate") == pytest.approx([2 / 3] * 3 + [0, 0, None])
     assert column(risk.transform(later), "email_fraud_rate") == pytest.approx([2 / 3, 0, 1 / 3, 1 / 3])
     assert column(risk.transform(later), "email_frequency") == [3, 2, 1, 1]
     assert sorted(fit_family_risk(six_payments).lookup.table.collect()) == [(1, 0.5, 4), (2, 0.0, 1)]
@@ -52,9 +53,9 @@ def test_rare_values_are_replaced_with_or_without_a_join(six_payments, later, mo
 
 
 def test_saved_state_encodes_the_same(spark, six_payments, later, tmp_path):
-    for kind, fitted in ((CategoryEncoder, CategoryEncoder.fit(six_payments, min_frequency=3)), (RiskTable, fit_email_risk(six_payments))):
+    for fitted in (CategoryEncoder.fit(six_payments, min_frequency=3), fit_email_risk(six_payments)):
         fitted.save(str(tmp_path))
-        assert_same_rows(kind.load(spark, str(tmp_path)).transform(later), fitted.transform(later), tolerance=0)
+        assert_same_rows(type(fitted).load(spark, str(tmp_path)).transform(later), fitted.transform(later), tolerance=0)
 
 
 def test_an_empty_train_table_gives_no_rates(six_payments, later):

@@ -31,7 +31,8 @@ def test_night_includes_its_ends_and_missing_times(table):
 
 def test_calendar_ignores_the_session_time_zone(table, setting):
     setting("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    rows = table(enumerate([0, -1, 5 * 86_400 + 23 * 3_600, None, 2**63 - 1, -(2**63)]), "transactionid int, transactiondt bigint")
+    times = [0, -1, 5 * 86_400 + 23 * 3_600, None, 2**63 - 1, -(2**63)]
+    rows = table(enumerate(times), "transactionid int, transactiondt bigint")
     rows = rows.withColumns(temporal.calendar_features("2024-01-01"))
     assert column(rows, "transactiondt_dayofweek") == [0, 6, 5, None, None, None]
     assert column(rows, "transactiondt_time_of_day") == [0, 3, 3, None, None, None]
@@ -47,9 +48,11 @@ def test_price_patterns_follow_the_text_of_the_amount(six_payments):
 
 def test_decimal_text_is_the_shortest_without_exponent(table):
     random = np.random.default_rng(1)
-    numbers = [0.0, -1.0, 0.0005, 0.001, 1e7, 12_345_678.99, 2e23, 1e23, 2.82879384806159e17, 5e-324, 1.7976931348623157e308]
+    extremes = [2e23, 1e23, 2.82879384806159e17, 5e-324, 1.7976931348623157e308]
+    numbers = [0.0, -1.0, 0.0005, 0.001, 1e7, 12_345_678.99, *extremes]
     numbers += (random.normal(size=2000) * 10.0 ** random.integers(-12, 15, 2000)).tolist()
-    rows = table(enumerate([*numbers, NAN, INF, None]), "transactionid int, x double").withColumn("text", values.decimal_text("x"))
+    rows = table(enumerate([*numbers, NAN, INF, None]), "transactionid int, x double")
+    rows = rows.withColumn("text", values.decimal_text("x"))
     assert column(rows, "text") == [np.format_float_positional(number, trim="0") for number in numbers] + [None] * 3
 
 
@@ -66,7 +69,9 @@ def test_digamma_matches_harmonic_numbers(table):
     assert column(rows, "psi") == pytest.approx(expected, abs=1e-10)
 
 
-@pytest.mark.parametrize(("parse", "browsers", "screens"), [(False, [1, 0, 0, 0], [0, 0, 0, 0]), (True, [1, 1, 0, 0], [1, 1, 0, 0])])
+@pytest.mark.parametrize(
+    ("parse", "browsers", "screens"), [(False, [1, 0, 0, 0], [0, 0, 0, 0]), (True, [1, 1, 0, 0], [1, 1, 0, 0])]
+)
 def test_device_text_is_parsed_only_on_request(table, parse, browsers, screens):
     rows = table(
         [(1, "Safari", "1920x1080"), (2, " chrome 63.0", " 1366"), (3, "Firefox/118", "1920000000x1"), (4, None, None)],
@@ -89,7 +94,8 @@ def test_features_without_their_inputs_are_skipped(six_payments):
 
 def test_missing_values_match_nothing_but_still_form_combos(table):
     rows = table([(1, None, None), (2, NAN, NAN), (3, 315.0, 315.0)], "transactionid int, addr1 double, addr2 double")
-    rows = rows.withColumns(interactions.match_and_distance_features(rows.schema) | interactions.categorical_combos(rows.schema))
+    rows = rows.withColumns(interactions.match_and_distance_features(rows.schema))
+    rows = rows.withColumns(interactions.categorical_combos(rows.schema))
     assert column(rows, "addr_mismatch") == [1, 1, 0]
     assert column(rows, "addr_combo") == ["nan_nan", "nan_nan", "315.0_315.0"]
 
@@ -123,6 +129,11 @@ def test_sql_literals_survive_any_text(spark):
 def test_settings_survive_json_and_reject_nonsense():
     config = FeatureConfig(velocity_hours=(2, 48), min_category_frequency=None)
     assert FeatureConfig.from_dict(config.to_dict() | {"velocity_hours": [2, 48]}) == config
-    for nonsense in ({"velocity_hours": ()}, {"amount_percentiles": (25,)}, {"smoothing": -1}, {"cyclical_features": ("year",)}):
+    for nonsense in (
+        {"velocity_hours": ()},
+        {"amount_percentiles": (25,)},
+        {"smoothing": -1},
+        {"cyclical_features": ("year",)},
+    ):
         with pytest.raises(ValueError):
             FeatureConfig(**nonsense)

@@ -16,7 +16,8 @@ def plain_neighbor_estimate(values: np.ndarray, labels: np.ndarray, noise_seed:
     """The estimator row by row from all distances, with real noise if a seed is given."""
     values = np.where(np.isfinite(values), values, 0)
     if noise_seed is not None:
-        values = (values - values.min()) / (values.std() or 1) + 1e-10 * np.random.default_rng(noise_seed).normal(size=len(values))
+        noise = 1e-10 * np.random.default_rng(noise_seed).normal(size=len(values))
+        values = (values - values.min()) / (values.std() or 1) + noise
     psi = np.concatenate([[NAN, 0], np.cumsum(1 / np.arange(1, len(values)))]) - np.euler_gamma
     distances, same_class = np.abs(values[:, None] - values), labels[:, None] == labels
     reach = np.partition(np.where(same_class, distances, np.inf), 3, axis=1)[:, 3]
@@ -47,7 +48,8 @@ def rows(table, planted):
 
 def test_without_ties_the_neighbor_estimate_is_exact_across_blocks(rows, planted, as_if_large):
     scores = dict(neighbor_information(rows, ["noise", "weak_copy", "signal"], block_points=7).collect())
-    assert scores == pytest.approx({name: plain_neighbor_estimate(planted[name], planted["isfraud"]) for name in scores}, abs=1e-9)
+    expected = {name: plain_neighbor_estimate(planted[name], planted["isfraud"]) for name in scores}
+    assert scores == pytest.approx(expected, abs=1e-9)
 
 
 def test_with_ties_the_neighbor_estimate_is_that_of_typical_noise(rows, planted):

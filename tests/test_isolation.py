@@ -68,7 +68,8 @@ def test_order_and_layout_do_not_matter(cluster, forest, as_if_large):
 
 def test_a_saved_forest_scores_the_same(spark, cluster, forest, tmp_path):
     forest.save(spark, f"{tmp_path}/forest.json")
-    assert_same_rows(IsolationForest.load(spark, f"{tmp_path}/forest.json").transform(cluster), forest.transform(cluster), tolerance=0)
+    loaded = IsolationForest.load(spark, f"{tmp_path}/forest.json")
+    assert_same_rows(loaded.transform(cluster), forest.transform(cluster), tolerance=0)
 
 
 def test_copies_weigh_as_many_rows(table, cluster):
@@ -83,7 +84,9 @@ def test_nothing_is_isolated_among_equal_points(table, cluster, points):
     assert scored.select("anomaly_score", "isolation_anomaly").distinct().collect() == [(pytest.approx(0.5), 0)]
 
 
-@pytest.mark.parametrize(("query", "split"), [(encodings.isolation_forest_fit, "train"), (encodings.isolation_forest_score, "test")])
+@pytest.mark.parametrize(
+    ("query", "split"), [(encodings.isolation_forest_fit, "train"), (encodings.isolation_forest_score, "test")]
+)
 def test_scores_agree_with_an_independent_forest(spark, query, split):
     folder = data_dir("sf0.01")
     scores = pd.Series(column(query(spark, folder), "anomaly_score"))

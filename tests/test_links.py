@@ -12,19 +12,22 @@ def test_long_chains_and_hubs_are_connected_across_partitions(table, setting):
     chain, star, pair = nodes[:2_000], nodes[2_000:-2], nodes[-2:]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), pair, pair[::-1]]
     found = card_links.connected_components(table(edges, "a bigint, b bigint")).collect()
-    assert sorted(found) == sorted((node, min(group)) for group in (chain, star, pair) for node in group if node != min(group))
+    expected = [(node, min(group)) for group in (chain, star, pair) for node in group if node != min(group)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_only_complete_devices_link_cards(table):
     rows = table(
         [
-            (5, 1, "phone", 1.0, 2.0), (6, 0, "phone", 1.0, 2.0), (6, 0, "tablet", 1.0, 2.0), (4, 0, "tablet", 1.0, 2.0),
+            (5, 1, "phone", 1.0, 2.0), (6, 0, "phone", 1.0, 2.0),
+            (6, 0, "tablet", 1.0, 2.0), (4, 0, "tablet", 1.0, 2.0),
             (7, 1, " ", 1.0, 2.0), (8, 0, " ", 1.0, 2.0), (7, 0, "kiosk", NAN, 2.0), (8, 0, "kiosk", NAN, 2.0),
             (None, 1, "phone", 1.0, 2.0), (9, 0, "Phone", 1.0, 2.0),
         ],
         "card1 bigint, isfraud int, deviceinfo string, id_19 double, id_20 double",
     )
     assert sorted(card_links.linked_groups(rows).collect()) == [
-        (4, 4, 3, 4, 0.25), (5, 4, 3, 4, 0.25), (6, 4, 3, 4, 0.25), (7, 7, 1, 2, 0.5), (8, 8, 1, 2, 0.0), (9, 9, 1, 1, 0.0),
+        (4, 4, 3, 4, 0.25), (5, 4, 3, 4, 0.25), (6, 4, 3, 4, 0.25),
+        (7, 7, 1, 2, 0.5), (8, 8, 1, 2, 0.0), (9, 9, 1, 1, 0.0),
     ]
     assert card_links.linked_groups(rows.where("card1 = 9")).collect() == [(9, 9, 1, 1, 0.0)]

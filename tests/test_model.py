@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import FeatureConfig
 from riskloom.plans import analysis, classifier
-from riskloom.plans.features import FeatureBuilder
+from riskloom.plans.features import FeatureBuilder, load_or_engineer
 from riskloom.plans.model import FeatureModel, fit_splits
 from riskloom.queries import jobs, jobs_sql
 from tests.support import assert_same_rows, column, data_dir, run_sql
@@ -23,8 +23,16 @@ def train(table):
     random, size = np.random.default_rng(8), 400
     amounts = np.round(random.lognormal(3, 1, size), 2)
     labels = (amounts * random.lognormal(0, 0.5, size) > 60).astype(int)
-    values = zip(range(size), labels, random.integers(0, 10**6, size), amounts, random.integers(1, 30, size) * 300, random.choice(["a", "b"], size), amounts * 2)
-    return table(values, "transactionid bigint, isfraud int, transactiondt bigint, transactionamt double, card1 bigint, productcd string, v1 double")
+    columns = {
+        "transactionid bigint": range(size),
+        "isfraud int": labels,
+        "transactiondt bigint": random.integers(0, 10**6, size),
+        "transactionamt double": amounts,
+        "card1 bigint": random.integers(1, 30, size) * 300,
+        "productcd string": random.choice(["a", "b"], size),
+        "v1 double": amounts * 2,
+    }
+    return table(zip(*columns.values()), ", ".join(columns))
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +70,8 @@ def test_large_lookups_give_the_same_features(fitted, later, as_if_large):
 
 
 def test_drifted_input_still_gives_the_fitted_columns(fitted, later):
-    engineered = fitted.model.engineer(later.drop("v1", "productcd").withColumnRenamed("card1", "Card1").withColumn("new", F.lit(0)))
+    drifted = later.drop("v1", "productcd").withColumnRenamed("card1", "Card1").withColumn("new", F.lit(0))
+    engineered = fitted.model.engineer(drifted)
     assert engineered.dtypes == fitted.test.dtypes
     assert set(column(engineered, "v1")) == {fitted.model.expected.defaults["v1"]}
 
@@ -110,8 +119,8 @@ def test_the_analysis_reports_its_findings_and_reuses_its_tables(spark, tmp_path
     row = findings.first()
     assert len(set(row.top_features)) == 10 and row.top_scores == sorted(row.top_scores, reverse=True)
     assert row.engineered_in_top_10 == len(set(row.top_features) - set(analysis.RAW_FEATURES))
-    saved = analysis.load_or_engineer(spark, f"{tmp_path}/engineered", lambda: pytest.fail("saved tables were built again"))
-    assert row.missing_rate == pytest.approx(saved["train"].toArrow().to_pandas().isna().mean(axis=None))
+    saved, _ = load_or_engineer(spark, f"{tmp_path}/engineered", lambda: pytest.fail("saved tables were built again"))
+    assert row.missing_rate == pytest.approx(saved.toArrow().to_pandas().isna().mean(axis=None))
     assert len(list(tmp_path.glob("reports/*.csv/_SUCCESS"))) == 13
 
 
@@ -125,7 +134,8 @@ def test_holdout_labels_never_reach_the_classifier(spark, train, later, tmp_path
 
 
 def test_one_class_gives_its_label_as_probability(train, later):
-    assert set(column(classifier.FraudClassifier.fit(train.where("isfraud = 1")).predict(later), "fraud_probability")) == {1.0}
+    only_frauds = classifier.FraudClassifier.fit(train.where("isfraud = 1"))
+    assert set(column(only_frauds.predict(later), "fraud_probability")) == {1.0}
 
 
 def test_the_classifier_finds_fraud_in_the_latest_weeks(spark, tmp_path):

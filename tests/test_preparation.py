@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import numeric_columns, standardize_names, text_columns
 from riskloom.operators import alignment, cleaning, merging, ordering, sampling
+from riskloom.operators.completeness import Completeness
+from riskloom.operators.numeric_summary import NumericSummary
 from riskloom.queries import preparation
 from tests.support import INF, NAN, assert_same_rows, by_key, column, data_dir, physical_plan
 
@@ -35,11 +38,13 @@ def test_unreadable_inputs_are_coerced(table):
         [(1, "12.5", "-0.5", "1000.0"), (2, "twelve", "soon", ""), (3, "inf", "NaN", None)],
         "transactionid int, transactionamt string, transactiondt string, card1 string",
     )
-    assert sorted(cleaning.coerce_inputs(rows).collect()) == [(1, 12.5, -1, 1000), (2, 0, None, None), (3, 0, None, None)]
+    coerced = sorted(cleaning.coerce_inputs(rows).collect())
+    assert coerced == [(1, 12.5, -1, 1000), (2, 0, None, None), (3, 0, None, None)]
 
 
 def test_columns_by_type(six_payments):
-    assert numeric_columns(six_payments, exclude=["isfraud"]) == ["transactionid", "transactiondt", "transactionamt", "card1"]
+    numeric = numeric_columns(six_payments, exclude=["isfraud"])
+    assert numeric == ["transactionid", "transactiondt", "transactionamt", "card1"]
     assert text_columns(six_payments) == ["p_emaildomain"]
 
 
@@ -52,11 +57,16 @@ def test_imputation_fills_with_medians_and_smallest_modes(table):
 
 def test_types_narrow_only_as_far_as_values_survive(table):
     rows = table(
-        [(-128, 128, 2**31, 0.1, 123456.789, 1e300, None), (127, 0, 0, INF, NAN, 0.0, None)],
+        [
+            (-128, 128, 2**31, 0.1, 123456.785, 1e300, None),
+            (127, 0, 0, INF, NAN, 0.0, None),
+            (0, 0, 0, 123456.789, 0.0, 0.0, None),
+        ],
         "a int, b int, c bigint, d double, e double, f double, g bigint",
     )
-    narrowed = cleaning.downcast(rows, cleaning.narrowest_types(rows))
-    assert [data_type for _, data_type in narrowed.dtypes] == ["tinyint", "smallint", "bigint", "float", "double", "double", "tinyint"]
+    narrowed = cleaning.downcast(rows, NumericSummary.of(rows).narrowest_types())
+    types = [data_type for _, data_type in narrowed.dtypes]
+    assert types == ["tinyint", "smallint", "bigint", "float", "double", "double", "tinyint"]
     assert_same_rows(narrowed, rows, tolerance=1e-7)
 
 
@@ -71,6 +81,26 @@ def test_merge_multiplies_repeats_as_the_audit_foresees(table):
     assert merging.merge_identity(payments, None) is payments
 
 
+def test_a_merge_is_counted_without_forming_it(spark, table):
+    payments = table([(1, "p"), (1, "p"), (2, None), (3, "q"), (4, "r"), (4, "r")], "transactionid bigint, note string")
+    records = table(
+        [(1, None, 1.0), (1, None, 1.0), (2, "s", NAN), (4, "t", 2.0), (9, "orphan", 3.0)],
+        "transactionid bigint, note string, score double",
+    )
+    formed = Completeness.of(merging.merge_identity(payments, records))
+    assert_same_rows(Completeness.of_merge(payments, records).counts, formed.counts)
+    copies = spark.range(1_000_000).selectExpr("7L AS transactionid")
+    assert Completeness.of_merge(copies, copies.withColumn("score", F.lit(1))).overview().first()[:2] == (10**12, 2)
+
+
+def test_a_split_without_device_records_passes_through(spark, tmp_path):
+    for name in ("train_transaction", "train_identity", "test_transaction"):
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
+    test = preparation.merge_identity(spark, str(tmp_path)).where("split_name = 'test'")
+    rows = pq.read_metadata(tmp_path / "test_transaction.parquet").num_rows
+    assert test.groupBy("has_identity", "devicetype").count().collect() == [(False, None, rows)]
+
+
 def test_alignment_matches_spellings_and_widens_types(table):
     train = table([(1, 0, 1, 1.5, 3)], "TransactionID int, isFraud int, id_01 int, id_02 double, only_train int")
     test = table([("x", 2.5, 2, 4)], "`ID 02` string, `id-01` double, transactionid bigint, only_test int")
@@ -88,7 +118,10 @@ def test_clashing_spellings_are_refused(table):
 
 
 def test_conforming_fills_absent_columns_but_not_gaps(table):
-    train = table([(1, 0, 1.0, NAN, "a", 5.0), (2, 1, 4.0, None, "b", 6.0)], "transactionid bigint, isfraud int, a double, b double, c string, d double")
+    train = table(
+        [(1, 0, 1.0, NAN, "a", 5.0), (2, 1, 4.0, None, "b", 6.0)],
+        "transactionid bigint, isfraud int, a double, b double, c string, d double",
+    )
     expected = alignment.ExpectedSchema.from_dict(json.loads(json.dumps(alignment.ExpectedSchema.fit(train).to_dict())))
     drifted = table([(None, 7, "extra")], "D bigint, TransactionID int, e string")
     assert expected.check(drifted) == alignment.Drift(["a", "b", "c"], ["e"], ["transactionid", "d"])
@@ -105,7 +138,13 @@ def population(spark):
 
 @pytest.mark.parametrize(("size", "expected"), [(0, 0), (1, 1), (19_999, 19_999), (20_000, 20_000), (50_000, 20_000)])
 def test_samples_have_the_exact_size(population, size, expected):
-    assert sampling.sample_exactly(population, size).agg(F.count("*"), F.count_distinct("transactionid")).first() == (expected, expected)
+    sample = sampling.sample_exactly(population, size)
+    assert sample.agg(F.count("*"), F.count_distinct("transactionid")).first() == (expected, expected)
+
+
+def test_a_flood_of_copies_does_not_shrink_the_sample(spark, population):
+    flooded = population.union(spark.range(300_000).selectExpr("4000000000L", "1"))
+    assert_same_rows(sampling.sample_exactly(flooded, 500), sampling.sample_exactly(population, 500))
 
 
 def test_samples_are_uniform_and_depend_only_on_the_seed(population):

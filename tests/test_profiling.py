@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import cells, fraud_patterns, profiling
+from riskloom.operators.completeness import Completeness
+from riskloom.operators.histograms import density_by_class, distribution_shift, histograms
+from riskloom.operators.numeric_summary import NumericSummary
 from riskloom.queries import profiles
 from riskloom.sources.tables import read_table
 from tests.support import INF, NAN, by_key, column, data_dir, physical_plan, within_rank_error
@@ -14,7 +17,12 @@ from tests.support import INF, NAN, by_key, column, data_dir, physical_plan, wit
 @pytest.fixture(scope="module")
 def rows(table):
     return table(
-        [(1.0, 5, None, "", 2**60), (2.0, 5, NAN, None, 2**60 + 1), (3.0, 5, INF, " ", 2**60 + 1), (10.0, None, -INF, "", None)],
+        [
+            (1.0, 5, None, "", 2**60),
+            (2.0, 5, NAN, None, 2**60 + 1),
+            (3.0, 5, INF, " ", 2**60 + 1),
+            (10.0, None, -INF, "", None),
+        ],
         "skewed double, flat int, empty double, `odd.name` string, huge bigint",
     )
 
@@ -27,19 +35,19 @@ def test_statistics_leave_out_missing_values(rows):
 
 
 def test_skewness_is_bias_adjusted(rows):
-    shapes = by_key(profiling.shapes(rows, skew_limit=1.5))
+    shapes = by_key(NumericSummary.of(rows).shapes(skew_limit=1.5))
     assert shapes["skewed"][1:] == (4, False, pytest.approx(1.763633), True)
     assert shapes["flat"][1:] == (3, True, 0, False)
     assert shapes["empty"][1:] == (0, True, None, False)
 
 
 def test_empty_text_is_not_missing(rows):
-    ranked = profiling.missing_values(rows).select("missing_rank", "column_name", "missing_pct")
+    ranked = Completeness.of(rows).missing_values().select("missing_rank", "column_name", "missing_pct")
     assert sorted(ranked.collect()) == [(1, "empty", 100), (2, "flat", 25), (3, "huge", 25), (4, "odd.name", 25)]
 
 
 def test_histograms_close_the_last_bin_and_widen_a_single_value(rows):
-    bins = profiling.histograms(rows)
+    bins = histograms(rows)
     assert column(bins.where("column_name = 'skewed'"), "value_count", "bin_no") == [1, 1, 1, 0, 0, 0, 0, 0, 0, 1]
     assert bins.where("column_name = 'flat' AND value_count > 0").first()[1:] == pytest.approx((5, 5.0, 5.1, 3))
     assert bins.where("column_name = 'empty'").isEmpty()
@@ -53,26 +61,40 @@ def test_metadata_tells_large_integers_apart(rows):
 
 def test_shift_is_0_for_equal_and_1_for_disjoint_splits(table):
     schema = "same double, moved double, new double"
-    train, test = table([(1.0, 1.0, None), (2.0, 2.0, None)], schema), table([(1.0, 0.0, 4.0), (2.0, 3.0, None)], schema)
-    shifts = {name: row[3:] for name, row in by_key(profiling.distribution_shift(train, test)).items()}
+    train = table([(1.0, 1.0, None), (2.0, 2.0, None)], schema)
+    test = table([(1.0, 0.0, 4.0), (2.0, 3.0, None)], schema)
+    shifts = {name: row[3:] for name, row in by_key(distribution_shift(train, test)).items()}
     assert shifts == {"same": (0, 0), "moved": (1, 1), "new": (0.5, 0.5)}
 
 
 def test_tables_without_rows_can_be_profiled(rows, six_payments):
     empty = rows.limit(0)
-    assert profiling.overview(empty).first() == (0, 5, 0, None, 0)
+    assert Completeness.of(empty).overview().first() == (0, 5, 0, None, 0)
     assert column(profiling.describe(empty), "value_count", "column_name") == [0] * 4
     assert column(profiling.estimated_profile(empty), "approx_distinct", "column_name") == [0] * 5
-    assert profiling.histograms(empty).isEmpty() and profiling.missing_values(empty).isEmpty()
+    assert histograms(empty).isEmpty() and Completeness.of(empty).missing_values().isEmpty()
     assert fraud_patterns.class_balance(six_payments.limit(0)).first() == (0, 0, 0, None, None)
 
 
 def test_densities_cover_an_area_of_one(six_payments):
-    density = fraud_patterns.density_by_class(six_payments.where("transactionid < 6"), F.col("transactionamt"))
+    density = density_by_class(six_payments.where("transactionid < 6"), F.col("transactionamt"))
     areas = density.groupBy("isfraud").agg(F.expr("sum(density * (bin_high - bin_low))"))
     assert dict(areas.collect()) == pytest.approx({0: 1, 1: 1})
 
 
+def test_a_constant_feature_has_no_correlation_with_the_label(spark):
+    rows = spark.range(1_000, numPartitions=7).selectExpr("int(id % 3 = 0) AS isfraud", "0.1D AS flat")
+    assert fraud_patterns.class_contrast(rows, ["flat"]).first().label_correlation is None
+
+
+def test_sketches_of_many_partitions_merge_within_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "SKETCHES_PER_MERGE", 3)
+    size = 400_000
+    row = profiling.estimated_profile(spark.range(size, numPartitions=12)).first()
+    assert row.value_count == size and row.approx_distinct == pytest.approx(size, rel=0.03)
+    assert all(within_rank_error(row[label], range(size), share) for label, share in profiling.QUARTILES.items())
+
+
 def test_each_slice_reads_only_its_own_columns(spark, setting):
     setting("spark.sql.maxMetadataStringLength", 10_000)
     setting("spark.sql.debug.maxToStringFields", 1_000)

@@ -28,7 +28,8 @@ AWKWARD_VALUES = {
 
 
 def cases(*areas: str) -> list:
-    areas = areas or [module.name for module in pkgutil.iter_modules(riskloom.queries.__path__) if "_sql" not in module.name]
+    modules = [module.name for module in pkgutil.iter_modules(riskloom.queries.__path__)]
+    areas = areas or [name for name in modules if not name.endswith("_sql")]
     found = []
     for area in areas:
         queries, statements = (importlib.import_module(f"riskloom.queries.{name}") for name in (area, f"{area}_sql"))
@@ -52,7 +53,9 @@ def awkward_dir(tmp_path_factory) -> str:
         for row in rows:
             if random.random() < 1 / 3:
                 row["card1"] = 7777
-            row.update({name: values[random.integers(len(values))] for name, values in AWKWARD_VALUES.items() if random.random() < 0.2})
+            for name, values in AWKWARD_VALUES.items():
+                if random.random() < 0.2:
+                    row[name] = values[random.integers(len(values))]
         rows += [rows[3]] * (len(rows) // 2) + rows[:40]
         pq.write_table(pa.Table.from_pylist(rows, source.schema).take(random.permutation(len(rows))), path)
     return str(folder)

@@ -4,22 +4,27 @@ import csv
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.sources import csv_tables, files, scratch
 from riskloom.sources.increments import IncrementalTable
 from riskloom.sources.reports import write_report
 from riskloom.sources.tables import load_or_build
-from tests.support import INF, NAN, column
+from tests.support import INF, NAN, assert_same_rows, column
 
 # Made up for the test: text that CSV writers and readers tend to damage.
 DIFFICULT_TEXTS = [
-    " padded ", " ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\nend\r", "\n", "\ttab",
+    " padded ", " ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"',
+    "two\nlines", "cr\rlf\r\nend\r", "\n", "\ttab",
     "#hash", "null", "NaN", "星舟 😀", "﻿mark", "nul\0byte", "x" * 50_000,
 ]
 
 
 def test_text_survives_csv(table, tmp_path):
-    rows = table([(text, number, text) for number, text in enumerate([*DIFFICULT_TEXTS, "", None])], "a string, transactionid int, b string")
+    texts = enumerate([*DIFFICULT_TEXTS, "", None])
+    rows = table([(text, number, text) for number, text in texts], "a string, transactionid int, b string")
     saved = csv_tables.write_csv(rows.coalesce(1), f"{tmp_path}/t.csv")
     assert column(saved, "a") == column(saved, "b") == [*DIFFICULT_TEXTS, None, None]
     (part,) = tmp_path.glob("t.csv/part-*")
@@ -29,7 +34,8 @@ def test_text_survives_csv(table, tmp_path):
 
 def test_numbers_survive_csv_to_the_last_bit(table, tmp_path):
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, 2e23, INF, -INF]
-    saved = csv_tables.write_csv(table(enumerate([*numbers, NAN]), "transactionid bigint, x double"), f"{tmp_path}/t.csv")
+    rows = table(enumerate([*numbers, NAN]), "transactionid bigint, x double")
+    saved = csv_tables.write_csv(rows, f"{tmp_path}/t.csv")
     assert repr(column(saved, "x")) == repr([*numbers, None])
 
 
@@ -49,10 +55,28 @@ def test_foreign_csv_files_get_inferred_types(spark, tmp_path):
         csv_tables.read_csv(spark, f"{tmp_path}/absent.csv")
 
 
+def test_a_header_in_another_order_than_the_schema_is_refused(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("Amount,TransactionID\n2,1\n")
+    path = f"{tmp_path}/t.csv"
+    assert csv_tables.read_csv(spark, path, StructType.fromDDL("amount int, transactionid int")).collect() == [(2, 1)]
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        csv_tables.read_csv(spark, path, StructType.fromDDL("transactionid int, amount int")).collect()
+
+
+def test_a_file_without_line_breaks_in_values_is_shared_by_tasks(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 1_000)
+    (tmp_path / "t.csv").write_text("id,note\n" + "".join(f'{number},"a, b"\n' for number in range(500)))
+    split = csv_tables.read_csv(spark, f"{tmp_path}/t.csv", line_breaks=False)
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert_same_rows(split, csv_tables.read_csv(spark, f"{tmp_path}/t.csv"))
+
+
 def test_a_report_is_one_ordered_file(spark, as_if_large, tmp_path):
-    write_report(spark.range(50).selectExpr("49 - id AS place", "array('a') AS names").orderBy("place"), f"{tmp_path}/r.csv")
+    report = spark.range(50).selectExpr("49 - id AS place", "array('a') AS names").orderBy("place")
+    write_report(report, f"{tmp_path}/r.csv")
     (part,) = tmp_path.glob("r.csv/part-*")
-    assert list(csv.reader(part.read_text().splitlines())) == [["place", "names"], *([str(n), '["a"]'] for n in range(50))]
+    records = list(csv.reader(part.read_text().splitlines()))
+    assert records == [["place", "names"], *([str(n), '["a"]'] for n in range(50))]
 
 
 def test_only_complete_stages_are_reused(spark, tmp_path):
@@ -85,6 +109,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_stored_rows_need_neither_their_source_nor_any_executor(spark, six_payments, tmp_path):
+    six_payments.write.parquet(f"{tmp_path}/source")
+    cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    stored, measured = scratch.materialize_measured(spark.read.parquet(f"{tmp_path}/source"), frauds=F.sum("isfraud"))
+    six_payments.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/source")
+    assert measured.frauds == 3
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
+    assert_same_rows(stored, six_payments)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

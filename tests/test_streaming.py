@@ -102,7 +102,8 @@ def test_each_payment_is_scored_once(spark, six_payments, feed, tmp_path):
 
 def test_device_records_may_come_earlier_later_or_never(spark, table, six_payments, tmp_path, run_and_crash):
     schema = "transactionid bigint, devicetype string"
-    payments, records = Inbox(spark, tmp_path / "payments", six_payments.schema), Inbox(spark, tmp_path / "records", schema)
+    payments = Inbox(spark, tmp_path / "payments", six_payments.schema)
+    records = Inbox(spark, tmp_path / "records", schema)
     job = IdentityMerge(spark, f"{tmp_path}/job")
     records.deliver(table([(3, "early"), (9, "orphan")], schema))
     payments.deliver(six_payments.where("transactionid < 3"))
@@ -121,7 +122,8 @@ def test_lines_are_taken_in_once(spark, table, tmp_path, run_and_crash):
     texts = ["TransactionID,isFraud,Amount", "1,1,2.5", "1,1,2.5", "cut", "x,0,1"]
     lines = table([(number, "a.csv", datetime(2024, 7, 1), text) for number, text in enumerate(texts)], LINE_SCHEMA)
     inbox = Inbox(spark, tmp_path / "inbox", LINE_SCHEMA)
-    job = PaymentIntake(spark, f"{tmp_path}/job", StructType.fromDDL("transactionid bigint, isfraud int, transactionamt double"))
+    schema = StructType.fromDDL("transactionid bigint, isfraud int, transactionamt double")
+    job = PaymentIntake(spark, f"{tmp_path}/job", schema)
     inbox.deliver(lines.where("line_id != 2"))
     run_and_crash(job, inbox.stream)
     inbox.deliver(lines.where("line_id = 2"))
@@ -129,6 +131,17 @@ def test_lines_are_taken_in_once(spark, table, tmp_path, run_and_crash):
     assert job.file_report().collect() == [("a.csv", 1, 1, 1, 2, 2, 5.0)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("if(id % 1000 = 0, id, 7) AS transactionid")
+    inbox, seen = Inbox(spark, tmp_path / "inbox", rows.schema), []
+    inbox.deliver(rows)
+    arrivals = runner.first_arrivals(inbox.stream)
+    query = runner.start(arrivals, f"{tmp_path}/job", lambda batch, _: seen.append(batch.count()))
+    query.awaitTermination()
+    assert seen == [61]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_an_empty_table_can_be_replayed(spark, six_payments, tmp_path):
     job = CardVelocities(spark, f"{tmp_path}/job")
     replay(job.start, six_payments.limit(0), deliveries=2)
