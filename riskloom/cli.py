@@ -49,9 +49,8 @@ def explore(spark: SparkSession, arguments: Namespace) -> None:
 
 def analyze(spark: SparkSession, arguments: Namespace) -> None:
     """Analyse the engineered tables in the output folder of a batch run."""
-    *splits, _ = batch.load_engineered(spark, arguments.input)
-    findings = analysis.analyze(*map(materialize_columns, splits), arguments.output, arguments.sample)
-    findings.show(truncate=False, vertical=True)
+    train, test, _ = batch.load_engineered(spark, arguments.input)
+    analysis.analyze(train, test, arguments.output, arguments.sample).show(truncate=False, vertical=True)
 
 
 def classify(spark: SparkSession, arguments: Namespace) -> None:

@@ -13,6 +13,8 @@ from riskloom.functions import sql_text
 from riskloom.functions.sql_text import literal, quoted
 from riskloom.functions.values import finite_or_zero
 from riskloom.operators import cells, distributions
+from riskloom.session import concurrently
+from riskloom.sources.tables import union_all
 
 
 def one_per_id(rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
@@ -25,6 +27,13 @@ def one_per_id(rows: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def require_unique_ids(rows: DataFrame) -> None:
+    """Raise ``ValueError`` if an id has more than one row."""
+    repeated = rows.groupBy(ID).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"{ID} {repeated[ID]} has {repeated['count']} rows; keep one row per id first")
+
+
 def coerce_inputs(rows: DataFrame) -> DataFrame:
     """Give amount, time and card, where present, the types that the features expect.
 
@@ -61,9 +70,18 @@ def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact ``median`` per ``column_name`` that has a value."""
+    """The exact ``median`` and the ``value_count`` per ``column_name`` that has a value."""
     ranked = distributions.rank_values(cells.value_counts(rows, columns), "column_name")
-    return ranked.groupBy("column_name").agg(distributions.percentile(0.5).alias("median"))
+    return ranked.groupBy("column_name").agg(
+        distributions.percentile(0.5).alias("median"), F.sum("n").alias("value_count")
+    )
+
+
+def modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``medians``, with the ``mode`` of text columns; of equally frequent values the smallest."""
+    return cells.value_counts(rows, columns, "string").groupBy("column_name").agg(
+        F.min(F.struct(-F.col("n"), "value"))["value"].alias("mode"), F.sum("n").alias("value_count")
+    )
 
 
 def plan_imputation(
@@ -71,23 +89,20 @@ def plan_imputation(
 ) -> DataFrame:
     """Decide per column of a cleaned table whether it is ``dropped``, ``filled`` or already ``complete``.
 
-    Numbers are filled with their median, text with its most frequent value; of equally frequent ones the smallest.
+    Numbers are filled with their median and text with its most frequent value. Columns of other types are left alone.
     """
-    texts = cells.value_counts(rows, text_columns(rows, untouched), "string")
-    modes = texts.groupBy("column_name").agg(F.min(F.struct(-F.col("n"), "value"))["value"].alias("mode"))
-    facts = (
-        cells.count_present(rows.drop(*untouched), nulls_only=True)
-        .join(medians(rows, numeric_columns(rows, untouched)), "column_name", "left")
-        .join(modes, "column_name", "left")
-    )
-    missing = F.col("row_count") - F.col("value_count")
-    kept = F.zeroifnull(F.try_divide(missing, "row_count")) <= max_missing_share
+    numbers, texts = numeric_columns(rows, untouched), text_columns(rows, untouched)
+    row_count, middles = concurrently(rows.sparkSession, rows.count, lambda: medians(rows, numbers))
+    columns = cells.catalog(rows.selectExpr(*map(quoted, numbers + texts)))
+    facts = columns.join(union_all([middles, modes(rows, texts)]), "column_name", "left")
+    missing = row_count - F.zeroifnull("value_count")
+    kept = missing / max(row_count, 1) <= max_missing_share
     return facts.select(
         "column_name",
         missing.alias("missing_count"),
         F.when(~kept, "dropped").when(missing > 0, "filled").otherwise("complete").alias("outcome"),
         F.when(kept, F.col("median")).alias("fill_number"),
-        F.when(kept, F.col("mode").cast("string")).alias("fill_text"),
+        F.when(kept, F.col("mode")).alias("fill_text"),
     )
 
 

@@ -130,7 +130,7 @@ class CategoryEncoder:
         """Per column and category after ``replace_rare``: its rows, and the distinct original values behind it."""
         values = cells.value_counts(rows, list(self.columns), "string")
         fitted = self.categories.select("column_name", F.col("category").alias("value"), "category")
-        grouped = values.join(fitted, ["column_name", "value"], "left").fillna(RARE, "category")
+        grouped = values.join(fitted.hint("merge"), ["column_name", "value"], "left").fillna(RARE, "category")
         return grouped.groupBy("column_name", "category").agg(
             F.sum("n").alias("row_count"), F.count("*").alias("source_values")
         )

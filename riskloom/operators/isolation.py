@@ -70,7 +70,8 @@ class IsolationForest:
             values = np.column_stack([sample[name].to_numpy() for name in inputs])
             return pa.Table.from_pylist([{"tree": tree, **_grow_tree(values, np.random.default_rng([seed, tree, 1]))}])
 
-        candidates = _deal_candidates(points, inputs, measured.rows, trees, seed)
+        tasks = min(trees, train.sparkSession.sparkContext.defaultParallelism)
+        candidates = _deal_candidates(points, inputs, measured.rows, trees, seed).repartition(tasks, "tree")
         grown = sorted(candidates.groupBy("tree").applyInArrow(grow, TREE_SCHEMA).collect())
         _, features, cuts, path_lengths = map(np.array, zip(*grown))
         forest = cls(inputs, features, cuts, path_lengths, rows_per_tree)

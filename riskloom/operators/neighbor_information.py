@@ -11,8 +11,12 @@ out row by row:
 
 * Where a value has more than k rows of a class, their reach ends inside the value, and the mean of psi(m) over all
   orders is exactly psi(k) + psi(rows with the value) - psi(those of the class).
-* The other rows, at most k per value and class, search for their neighbours. Only the order of the rows exactly at
-  the end of their reach matters, and that is drawn with the seed.
+* The other rows search for their neighbours. Only the order of the rows exactly at the ends of their reach matters,
+  and that is drawn with the seed.
+
+For the search, Spark sorts each feature's distinct values and cuts them into blocks of bounded size. A block borrows
+the nearest points of each class on either side, and counts its own rows within the reach of its own and the borrowed
+points. Adding up those counts makes the result exact, however many blocks a reach crosses.
 
 A class of k rows or fewer has no k-th neighbour; if there is one, every score is 0.
 """
@@ -21,24 +25,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULTS
-from riskloom.functions.values import digamma, flag
-from riskloom.operators.distributions import running_totals
+from riskloom.functions.values import digamma
 from riskloom.operators.importance import count_by_value
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import union_all
 
 NEIGHBORS = 3
+CLASSES = ("frauds", "normals")
 
-# Neighbours are searched in sorted blocks of this many points, each with a margin from the blocks beside it.
-BLOCK_POINTS = 50_000
+# The most distinct values that are searched in one piece.
+BLOCK_POINTS = 200_000
 
 # Up to this many tied rows of the other class each draw their own place. Of more, the expected share is taken.
 SEPARATE_DRAWS = 64
 
+# Rows of a point's own class and of the other: strictly within its reach, and exactly at the two ends of it.
+TALLIES = ("kin", "strangers", "allies", "rivals")
+
+_BLOCK = ("block", "feature_name")
+_ENDS_SCHEMA = "block bigint, feature_name string, class string, head array<double>, tail array<double>"
+_FOUND_SCHEMA = "feature_name string, class string, value double, m bigint, n bigint, " + ", ".join(
+    f"{name} bigint" for name in TALLIES
+)
+
 
 def neighbor_information(
     rows: DataFrame,
@@ -48,107 +64,116 @@ def neighbor_information(
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """The ``importance_score`` per ``feature_name``; by default for all numeric columns but the label."""
-    values = _place_values(count_by_value(rows, columns), neighbors)
-    classes = values.selectExpr(
-        "feature_name", "value", "n", "n_before", "n_total",
-        """inline(array(
-             struct(true AS is_fraud, frauds AS own, frauds_total AS own_total, fraud_points_before AS points_before),
-             struct(false AS is_fraud, n - frauds AS own, n_total - frauds_total AS own_total,
-                    normal_points_before AS points_before)))""",
-    ).where(f"own > 0 AND least(own_total, n_total - own_total) > {neighbors}")
-    class_term = digamma(F.col("n_total")) - digamma(F.col("own_total"))
-
-    crowded = classes.where(F.col("own") > neighbors).withColumn(
-        "term", F.col("own") * (class_term + digamma(F.col("own")) - digamma(F.col("n")))
-    )
-    searched = _look_behind(_reach(classes, neighbors, block_points), values)
-    searched = searched.withColumn("m", _within_reach(neighbors, seed)).withColumn(
-        "term", class_term + digamma(F.lit(neighbors)) - digamma(F.col("m"))
-    )
-    every_feature = values.where("n_before = 0").withColumn("term", F.lit(0.0))
-    terms = union_all(part.select("feature_name", "n_total", "term") for part in (crowded, searched, every_feature))
+    counts = count_by_value(rows, columns).selectExpr("feature_name", "value", "frauds", "n - frauds AS normals")
+    in_order = counts.repartitionByRange("feature_name", "value").sortWithinPartitions("feature_name", "value")
+    values = materialize(in_order.selectExpr("*", f"monotonically_increasing_id() div {block_points} AS block"))
+
+    # The first three terms of the estimate are what mean(psi(m)) would be if all rows had one value.
+    totals = values.groupBy("feature_name").agg(*(F.sum(name).alias(name) for name in CLASSES))
+    crowded = _as_crowded(values, neighbors).where(F.col("n") > neighbors)
+    from_tallies = neighbors + F.col("strangers") + _rivals_ahead(neighbors, seed)
+    searched = _search(values.groupBy(*_BLOCK), neighbors).withColumn("m", F.coalesce("m", from_tallies))
+    terms = union_all([
+        _as_crowded(totals, neighbors).withColumn("class_rows", F.col("n")),
+        crowded.withColumn("psi", -F.col("psi")),
+        searched.select("feature_name", "n", (-digamma(F.col("m"))).alias("psi")),
+    ])
     # Decimal sums do not depend on their order, so reruns agree to the last digit.
-    mean = F.sum(F.col("term").cast("decimal(28, 12)")).cast("double") / F.max("n_total")
-    return terms.groupBy("feature_name").agg(F.greatest(mean, F.lit(0.0)).alias("importance_score"))
-
-
-def _place_values(counts: DataFrame, neighbors: int) -> DataFrame:
-    """Running totals along each feature. For the search, a value stands for at most ``neighbors`` points per class."""
-    points = counts.withColumns({
-        "fraud_points": F.least("frauds", F.lit(neighbors)),
-        "normal_points": F.least(F.col("n") - F.col("frauds"), F.lit(neighbors)),
-    })
-    weights = ["n", "frauds", "fraud_points", "normal_points"]
-    return materialize(running_totals(points, "feature_name", ["value"], weights))
-
-
-def _reach(classes: DataFrame, neighbors: int, block_points: int) -> DataFrame:
-    """Per searching point: the value at the ``end`` of its reach, and how many neighbours it still ``needs`` there."""
-    own_points = f"sequence(points_before, points_before + least(own, {neighbors}) - 1)"
-    blocks_in_reach = f"sequence((point - {neighbors}) div {block_points}, (point + {neighbors}) div {block_points})"
-    points = classes.selectExpr("*", f"explode({own_points}) AS point")
-    points = points.selectExpr("*", f"explode({blocks_in_reach}) AS block")
-    along = Window.partitionBy("feature_name", "is_fraud", "block").orderBy("point")
-    steps = [step for step in range(-neighbors, neighbors + 1) if step]
-    nearby = F.array(*(F.lead(F.struct("value", "n", "n_before", "own"), step).over(along) for step in steps))
-    searching = points.withColumn("nearby", nearby).where(f"own <= {neighbors} AND point div {block_points} = block")
-
-    distances = [F.abs(F.col("nearby")[index]["value"] - F.col("value")) for index in range(len(steps))]
-    candidates = [
-        F.struct(F.coalesce(distance, F.lit(float("inf"))).alias("distance"), F.lit(index).alias("index"))
-        for index, distance in enumerate(distances)
-    ]
-    reached = searching.withColumn("last", F.sort_array(F.array(*candidates))[neighbors - 1])
-    return reached.select(
-        "feature_name", "is_fraud", "point", "value", "n_total", "own_total",
-        F.col("nearby")[F.col("last.index")].alias("end"),
-        (neighbors - sum(flag(distance < F.col("last.distance")) for distance in distances)).alias("needs"),
-        F.coalesce(*(
-            F.when(
-                (distance == F.col("last.distance")) & ((F.col("last.index") < neighbors) != (index < neighbors)),
-                F.col("nearby")[index]["value"],
-            )
-            for index, distance in enumerate(distances)
-        )).alias("twin"),
+    estimate = "double(sum(n * CAST(psi AS decimal(15, 12)))) / sum(class_rows)"
+    return terms.groupBy("feature_name").agg(
+        F.expr(f"if(min(class_rows) > {neighbors}, greatest({estimate}, 0), 0) AS importance_score")
     )
 
 
-def _look_behind(reached: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the rows strictly ``inside`` a point's reach, and the ``allies`` and ``rivals`` exactly at its two ends.
-
-    One end is a known value. The other is its mirror image, which is sorted in among the values to learn its rank.
-    """
-    upwards = F.col("end.value") > F.col("value")
-    mirror = F.coalesce("twin", F.col("value") + (F.col("value") - F.col("end.value")))
-    probes = reached.withColumns({"upwards": upwards, "value": mirror + 0.0, "is_probe": F.lit(True)}).drop("twin")
-    known = values.select("feature_name", "value", "n", "frauds")
-    mixed = probes.unionByName(known.drop("frauds").withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
-    ranked = running_totals(mixed.withColumnRenamed("n", "rows"), "feature_name", ["value", "is_probe"], ["rows"])
-    located = ranked.where("is_probe").join(known, ["feature_name", "value"], "left").fillna(0, ["n", "frauds"])
-    return located.selectExpr(
-        "feature_name", "is_fraud", "point", "n_total", "own_total", "needs",
-        "if(upwards, end.n_before - rows_before, rows_before - n - end.n_before - end.n) AS inside",
-        "end.own + if(is_fraud, frauds, n - frauds) AS allies",
-        "end.n - end.own + if(is_fraud, n - frauds, frauds) AS rivals",
+def _as_crowded(counts: DataFrame, neighbors: int) -> DataFrame:
+    """Per class of some rows with one value: their number ``n``, and their mean ``psi`` if they outnumber k."""
+    classes = counts.selectExpr("feature_name", "frauds + normals AS tied", "explode(array(frauds, normals)) AS n")
+    psi = digamma(F.lit(neighbors)) + digamma(F.col("tied")) - digamma(F.col("n"))
+    return classes.select("feature_name", "n", F.when(F.col("n") > neighbors, psi).alias("psi"))
+
+
+def _search(blocks: GroupedData, neighbors: int) -> DataFrame:
+    """Groups of ``n`` searching rows, with their ``m`` if one block could settle it and else with their tallies."""
+
+    def search_block(block: pd.DataFrame, borrowed: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("value")
+        found = [_tally(block, name, points, neighbors) for name, points in zip(borrowed["class"], borrowed.points)]
+        return pd.concat(found).assign(feature_name=block.feature_name.iloc[0])
+
+    found = blocks.cogroup(_borrow(blocks, neighbors).groupBy(*_BLOCK)).applyInPandas(search_block, _FOUND_SCHEMA)
+    sums = [F.sum(name).alias(name) for name in ("n", *TALLIES)]
+    return found.groupBy("feature_name", "class", "value", "m").agg(*sums).where("n > 0")
+
+
+def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
+    """Per block and class, the nearest ``points`` outside: k on a side may reach in, and k more fix their reach."""
+    count = 2 * neighbors
+
+    def ends_of_block(block: pd.DataFrame) -> pd.DataFrame:
+        block, key = block.sort_values("value"), [block[name].iloc[0] for name in _BLOCK]
+        points = {name: _points(block, name, neighbors) for name in CLASSES}
+        return pd.DataFrame([(*key, name, own[:count], own[-count:]) for name, own in points.items()])
+
+    along = "IGNORE NULLS OVER (PARTITION BY feature_name, class ORDER BY block)"
+    before = [f"lag(nullif(tail, array()), {step}) {along}" for step in range(1, count + 1)]
+    after = [f"lead(nullif(head, array()), {step}) {along}" for step in range(1, count + 1)]
+    ends = blocks.applyInPandas(ends_of_block, _ENDS_SCHEMA).selectExpr(
+        *_BLOCK,
+        "class",
+        f"sort_array(flatten(array_compact(array({', '.join(before)}))), false) AS before",
+        f"sort_array(flatten(array_compact(array({', '.join(after)}))), true) AS after",
     )
+    return ends.selectExpr(*_BLOCK, "class", f"slice(before, 1, {count}) || slice(after, 1, {count}) AS points")
+
+
+def _points(block: pd.DataFrame, own_class: str, neighbors: int) -> np.ndarray:
+    """The values of a class's rows. More than k + 1 rows with one value make no difference to any reach."""
+    return np.repeat(block.value.to_numpy(), np.minimum(block[own_class].to_numpy(), neighbors + 1))
+
+
+def _reaches(points: np.ndarray, neighbors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lower and upper end of each sorted point's reach, which is set by the tightest run of k + 1 around it."""
+    around = sliding_window_view(np.pad(points, neighbors, constant_values=(-np.inf, np.inf)), len(points))
+    firsts, lasts = around[: neighbors + 1], around[neighbors:]
+    tightest = np.maximum(points - firsts, lasts - points).argmin(axis=0), np.arange(len(points))
+    first, last = firsts[tightest], lasts[tightest]
+    below, above = points - first, last - points
+    return np.where(below >= above, first, points - above), np.where(above >= below, last, points + below)
 
 
-def _within_reach(neighbors: int, seed: int) -> Column:
-    """``m``: the rows inside, and those at the ends that the noise puts before the last neighbour needed."""
+def _tally(block: pd.DataFrame, own_class: str, borrowed: np.ndarray, neighbors: int) -> pd.DataFrame:
+    """Count a sorted block's rows within the reach of every searching value of one class, own or borrowed."""
+    values, (other_class,) = block.value.to_numpy(), set(CLASSES) - {own_class}
+    points = np.sort(np.concatenate([_points(block, own_class, neighbors), borrowed]))
+    value, first_copy, copies = np.unique(points, return_index=True, return_counts=True)
+    low, high = (end[first_copy] for end in _reaches(points, neighbors))
+    places = [values.searchsorted(end, side) for end in (low, high) for side in ("left", "right")]
 
-    def uniform(draw: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "feature_name", "is_fraud", "point", draw), 12)
-        return (bits + 0.5) / 2.0**52
+    def inside_and_at_ends(name: str) -> tuple[np.ndarray, np.ndarray]:
+        until_low, past_low, until_high, past_high = np.append(0, block[name].to_numpy().cumsum())[np.stack(places)]
+        return until_high - past_low, (past_low - until_low) + (past_high - until_high)
 
-    # The needs-th smallest of as many uniform numbers as there are allies, built from the gaps between them.
+    (kin, allies), (strangers, rivals) = inside_and_at_ends(own_class), inside_and_at_ends(other_class)
+    own_rows = np.where((value >= values[0]) & (value <= values[-1]), copies, 0)
+    searching, settled = copies <= neighbors, (low >= values[0]) & (high <= values[-1]) & (rivals == 0)
+    unsettled = pd.DataFrame({"value": value, "n": own_rows, **dict(zip(TALLIES, (kin, strangers, allies, rivals)))})
+    m, n = np.unique(np.repeat(neighbors + strangers, own_rows * (searching & settled)), return_counts=True)
+    return pd.concat([unsettled[searching & ~settled], pd.DataFrame({"m": m, "n": n})]).assign(**{"class": own_class})
+
+
+def _rivals_ahead(neighbors: int, seed: int) -> Column:
+    """How many rivals the noise puts before the ally that is the k-th neighbour."""
+
+    def uniform(draw: str) -> str:
+        return f"((shiftrightunsigned(xxhash64({seed}, feature_name, class, value, {draw}), 12) + 0.5D) / {2**52})"
+
+    # That ally's place in (0, 1) is an order statistic of as many uniform numbers as there are allies.
     gaps = [
-        F.when(F.col("needs") > step, F.log(uniform(F.lit(-step))) / (F.col("allies") - step)).otherwise(0.0)
+        f"if(kin + {step} <= {neighbors}, try_divide(ln({uniform(str(-step))}), allies - {step}), 0)"
         for step in range(neighbors)
     ]
-    place, rivals = 1 - F.exp(sum(gaps)), F.col("rivals")
-    earlier_rivals = (
-        F.when(rivals == 0, 0)
-        .when(rivals > SEPARATE_DRAWS, F.floor(rivals * place + uniform(F.lit(1))))
-        .otherwise(F.size(F.filter(F.sequence(F.lit(1), rivals.cast("int")), lambda draw: uniform(draw) < place)))
-    )
-    return F.greatest(F.col("inside"), F.lit(1)) + F.col("needs") - 1 + earlier_rivals
+    place = f"(1 - exp({' + '.join(gaps)}))"
+    return F.expr(f"""
+        CASE WHEN rivals = 0 THEN 0
+             WHEN rivals > {SEPARATE_DRAWS} THEN floor(rivals * {place} + {uniform("1")})
+             ELSE size(filter(sequence(1, int(rivals)), rival -> {uniform("rival")} < {place})) END""")

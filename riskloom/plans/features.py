@@ -14,7 +14,7 @@ from riskloom.config import PLAIN, FeatureConfig
 from riskloom.functions import amounts, devices, interactions, temporal
 from riskloom.operators import card_activity, card_amounts
 from riskloom.operators.alignment import align, require_same_columns
-from riskloom.operators.cleaning import coerce_inputs
+from riskloom.operators.cleaning import coerce_inputs, require_unique_ids
 from riskloom.operators.encoding import CategoryEncoder, RiskTable, fit_email_risk, fit_family_risk
 from riskloom.operators.isolation import IsolationForest
 from riskloom.operators.per_card import add_card_features
@@ -56,6 +56,7 @@ class FeatureBuilder:
         """The rows with all features. ``training`` tells that they are the ones the builder was fitted on.
 
         Features that depend on other rows are worked out on a dozen columns, so the wide rows are shuffled just once.
+        Raises ``ValueError`` if id, time, amount or card is absent, or if an id is repeated.
         """
         require(rows, *MANDATORY)
         rows = coerce_inputs(rows)
@@ -90,10 +91,11 @@ class FeatureBuilder:
         config = self.config
         activity = card_activity.Activity(config.velocity_hours, gaps=True)
         spending = card_amounts.SpendingProfile(config.amount_percentiles)
-        rows, zscores = concurrently(
+        rows, zscores, _ = concurrently(
             core.sparkSession,
             lambda: add_card_features(core, activity, card_amounts.HabitSpreads(), spending),
             lambda: card_amounts.zscore_features(core, config.zscore_threshold),
+            lambda: require_unique_ids(core),
         )
         rows = rows.withColumns({**zscores, interactions.FAMILY: interactions.card_family()})
         rows = self.forest.transform(rows).drop("anomaly_score")

@@ -34,9 +34,10 @@ SELECT column_name, count_if(NOT present) AS missing_count, 100 * missing_count
 FROM {cells(table)} GROUP BY column_name HAVING missing_count > 0""")
 
 DESCRIBE_NUMERIC = stacked("table_name", TRAIN_TABLES, lambda table: f"""
-SELECT column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
-       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-FROM {numbers(table)} GROUP BY column_name""")
+SELECT column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(centred) AS std_value,
+       min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       max(x) AS max_value
+FROM {_centred(numbers(table))} GROUP BY column_name""")
 
 NUMERIC_HISTOGRAMS = stacked("table_name", TRAIN_TABLES, lambda table: f"""
 WITH seen AS MATERIALIZED (SELECT column_name, x FROM {numbers(table)} WHERE present),
@@ -134,7 +135,7 @@ RAW_EXPLORATION_JOB = stacked("table_name", TRAIN_TABLES, lambda table: f"""
 SELECT *
 FROM (SELECT column_name, data_type != 'string' AS is_numeric, 100 * avg((NOT present)::int) AS missing_pct,
              avg(x) AS mean_value,
-             stddev_samp(x) AS std_value, min(x) AS min_value, median(x) AS median_value, max(x) AS max_value,
+             stddev_samp(centred) AS std_value, min(x) AS min_value, median(x) AS median_value, max(x) AS max_value,
              if(is_numeric, count(DISTINCT x) <= 1, NULL) AS is_constant,
              if(is_numeric, coalesce(abs({_SKEWNESS}) > 3, false), NULL) AS is_skewed
       FROM {_centred(cells(table))} GROUP BY column_name, is_numeric)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.sources import files
+from riskloom.sources.scratch import materialize_measured
 from riskloom.sources.tables import union_all
 
 INCREMENT = "increment"
@@ -52,8 +53,9 @@ class IncrementalTable:
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """``read`` for the keys that occur in ``wanted``. Their range lets Parquet skip the rest of the files."""
         leading = self.keys[0]
-        in_range = F.col(leading).between(*map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first()))
-        keys = wanted.select(*self.keys).distinct()
+        distinct = wanted.select(*self.keys).distinct()
+        keys, bounds = materialize_measured(distinct, low=F.min(leading), high=F.max(leading))
+        in_range = F.col(leading).between(F.lit(bounds.low), F.lit(bounds.high))
         return self.read(before, lambda rows: rows.where(in_range).join(keys, list(self.keys), "left_semi"))
 
     def compact(self) -> None:

@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """``materialize``, with the named numeric aggregates over all the rows, which are taken as those are written."""
+    """``materialize``, with the named aggregates, numbers or text, which are taken as the rows are written."""
     observed = rows.observe("measures", *(value.alias(name) for name, value in aggregates.items()))
     stored = materialize(observed)
     # In Spark 4.1 an Observation object leaves the session unserializable, after which MLlib models cannot predict.

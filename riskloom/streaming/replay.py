@@ -12,6 +12,7 @@ from riskloom.config import DEFAULTS
 from riskloom.session import for_each
 from riskloom.sources import files
 from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.tables import spread
 
 DELIVERIES = 3
 
@@ -29,7 +30,7 @@ def replay(
 
     def deal(index: int) -> DataFrame:
         table = tables[index]
-        dealt = table.withColumn("delivery", F.floor(F.rand(seed + index * 2**32) * deliveries))
+        dealt = spread(table).withColumn("delivery", F.floor(F.rand(seed + index * 2**32) * deliveries))
         dealt.write.partitionBy("delivery").parquet(f"{folder}/pending/{index}")
         return spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/{index}/*")
 

@@ -11,14 +11,16 @@ from riskloom.operators.lookups import BROADCAST_SETTING
 from riskloom.session import build_session
 from riskloom.sources.tables import small_table
 
+# The test tables are too small for the optimizing compiler or a large heap to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
-        # The test tables are too small for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     return build_session("local[*]", settings, memory="4g")
 

@@ -52,6 +52,15 @@ def test_without_ties_the_neighbor_estimate_is_exact_across_blocks(rows, planted
     assert scores == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_rare_class_reaches_across_many_blocks(table, as_if_large):
+    values = np.random.default_rng(6).normal(size=600)
+    labels = ((values > 0) & (np.arange(600) % 25 == 0) | (values == values.min())).astype(int)
+    rows = table(zip(labels, values), "isfraud int, x double")
+    expected = plain_neighbor_estimate(values, labels)
+    assert expected > 0
+    assert neighbor_information(rows, block_points=4).first().importance_score == pytest.approx(expected, abs=1e-9)
+
+
 def test_with_ties_the_neighbor_estimate_is_that_of_typical_noise(rows, planted):
     scores = dict(neighbor_information(rows, ["stepped", "mostly_missing", "constant"]).collect())
     assert scores.pop("constant") == 0
@@ -64,6 +73,7 @@ def test_neighbor_estimates_do_not_depend_on_layout(rows, setting):
     first = dict(neighbor_information(rows).collect())
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert dict(neighbor_information(rows.repartition(5)).collect()) == first
+    assert dict(neighbor_information(rows, block_points=11).collect()) == first
 
 
 def test_a_tiny_class_scores_nothing(table):

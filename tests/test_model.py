@@ -81,6 +81,11 @@ def test_mandatory_columns_are_never_made_up(fitted, later):
         fitted.model.engineer(later.drop("card1"))
 
 
+def test_repeated_ids_are_refused_rather_than_multiplied(fitted, later):
+    with pytest.raises(ValueError, match="transactionid 3 has 2 rows"):
+        fitted.model.engineer(later.union(later.where("transactionid = 3")))
+
+
 def test_an_incomplete_model_is_refused(spark, fitted, tmp_path, monkeypatch):
     with pytest.raises(FileNotFoundError, match="no complete feature model"):
         FeatureModel.load(spark, str(tmp_path))
