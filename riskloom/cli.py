@@ -12,7 +12,7 @@ from riskloom.columns import standardize_names
 from riskloom.config import DEFAULTS, FeatureConfig
 from riskloom.functions.temporal import DAY_SECONDS
 from riskloom.operators.cleaning import clean
-from riskloom.operators.merging import merge_identity
+from riskloom.operators.merging import merge_unique
 from riskloom.operators.sampling import sample_exactly
 from riskloom.plans import analysis, batch, classifier, exploration
 from riskloom.plans.model import FeatureModel
@@ -33,7 +33,7 @@ def transform(spark: SparkSession, arguments: Namespace) -> None:
     """Build the selected features of a table of new transactions with a saved model."""
     model = FeatureModel.load(spark, arguments.model)
     identity = clean(_read(spark, arguments.identity)) if arguments.identity else None
-    merged = materialize_columns(merge_identity(clean(_read(spark, arguments.input)), identity))
+    merged = materialize_columns(merge_unique(clean(_read(spark, arguments.input)), identity))
     write_parquet(model.transform(merged), arguments.output)
 
 

@@ -15,6 +15,8 @@ from riskloom.functions.values import finite
 # Spellings of a missing value, in exactly this case.
 MISSING_MARKERS = ("", "NA", "NaN", "NULL")
 
+FIELD_KINDS = ("missing", "integer", "decimal", "text")
+
 # Quantifiers are possessive, so matching neither backtracks nor recurses, however long the line.
 FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^",]*+'
 RECORD_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
@@ -57,6 +59,29 @@ def as_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), finite(text))
 
 
+def field_kind(text: Column) -> Column:
+    """Which of the ``FIELD_KINDS`` a ``field_value`` is."""
+    return (
+        F.when(text.isNull(), "missing")
+        .when(as_integer(text).isNotNull(), "integer")
+        .when(as_decimal(text).isNotNull(), "decimal")
+        .otherwise("text")
+    )
+
+
+def kind_counts(kind: str) -> list[Column]:
+    """Aggregates: ``<kind>_count`` for each of the ``FIELD_KINDS``."""
+    return [F.count_if(F.col(kind) == name).alias(f"{name}_count") for name in FIELD_KINDS]
+
+
+def inferred_type() -> Column:
+    """A column's type by its ``kind_counts``. One text value makes it ``string``; ``bigint`` allows no gaps."""
+    return F.expr("""
+        CASE WHEN text_count > 0 THEN 'string'
+             WHEN integer_count > 0 AND decimal_count + missing_count = 0 THEN 'bigint'
+             ELSE 'double' END""")
+
+
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

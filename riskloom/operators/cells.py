@@ -11,9 +11,9 @@ from pyspark.sql.types import NumericType
 from riskloom.functions import sql_text
 from riskloom.sources.tables import small_table, union_all
 
-# Spark stops generating code for rows of more than 100 fields. Slices of a table stay below that and run side by
-# side; from a columnar source each reads only its own columns, so nothing is read twice.
-COLUMNS_PER_SLICE = 64
+# Spark stops generating code for rows of over 100 fields, and the JVM does not compile methods of over 8,000 bytes.
+# Slices of a table stay below both and run side by side; from a columnar source each reads only its own columns.
+COLUMNS_PER_SLICE = 48
 
 
 def aggregate_cells(

@@ -138,12 +138,15 @@ def _cleaned(field: StructField) -> str:
     return sql_text.present(field)
 
 
-def _changes(raw: DataFrame) -> DataFrame:
-    """Per column, the ``values_changed`` by cleaning, with copies counted once. Only their ids are shuffled."""
+def _needs_cleaning(field: StructField) -> str:
+    """The condition that ``_cleaned`` changes a text or a floating-point value. Spark orders NaN above infinity."""
+    name = quoted(field.name)
+    return f"abs({name}) >= double('inf')" if sql_text.is_floating(field) else f"{name} = '' OR {name} != trim({name})"
 
-    def id_if_changed(field: StructField) -> str:
-        return f"if({_cleaned(field)} <=> {quoted(field.name)}, NULL, {ID}) AS {quoted(field.name)}"
 
-    ids = raw.selectExpr(*map(id_if_changed, raw.schema))
+def _changes(raw: DataFrame) -> DataFrame:
+    """Per column, the ``values_changed`` by cleaning, with copies counted once. Only their ids are shuffled."""
+    cleanable = [field for field in raw.schema if _cleaned(field) != quoted(field.name)]
+    ids = raw.selectExpr(*(f"if({_needs_cleaning(field)}, {ID}, NULL) AS {quoted(field.name)}" for field in cleanable))
     distinct_ids = F.count_distinct("value").alias("values_changed")
-    return cells.aggregate_cells(ids, raw.columns, [distinct_ids], as_type="bigint")
+    return cells.aggregate_cells(ids, ids.columns, [distinct_ids], as_type="bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import LABEL
 from riskloom.functions.names import feature_category, feature_groups, feature_kinds
 from riskloom.operators import cells
-from riskloom.operators.merging import merge_identity, weigh_by_merge
+from riskloom.operators.merging import merge_unique, weigh_by_merge
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import stack, union_all
 
@@ -45,7 +45,7 @@ class Completeness:
         counts = union_all(cells.count_present(side, weight="_weight") for side in sides)
         # The transaction side also has the rows without a record, so its count is that of the merge.
         counts = counts.withColumn("row_count", F.expr("max(row_count) OVER ()"))
-        return cls(cells.catalog(merge_identity(transactions, identity)).join(counts, "column_name"))
+        return cls(cells.catalog(merge_unique(transactions, identity)).join(counts, "column_name"))
 
     def stored(self) -> Completeness:
         """Count now, so that several reports share one pass over the table."""

@@ -1,7 +1,7 @@
 """How much each numeric column tells about the label, as mutual information in nats. Missing values count as 0.
 
-Both estimators use every row. They start from the number of rows and frauds per distinct value, so a value that
-fills most of a column costs no more than any other.
+The binned estimator here and the one in ``neighbor_information`` use every row. They start from the number of rows and
+frauds per distinct value, so a value that fills most of a column costs no more than any other.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.columns import LABEL, numeric_columns, require
@@ -17,16 +17,22 @@ from riskloom.functions.names import feature_groups
 from riskloom.functions.values import comparable
 from riskloom.operators import cells
 from riskloom.operators.distributions import running_totals
+from riskloom.sources.tables import small_table, union_all
 
 BINS = 10
 
 
-def count_by_value(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows ``n`` and ``frauds`` per ``feature_name`` and ``value``; by default for all numeric features."""
+def features_to_score(rows: DataFrame, columns: Sequence[str] | None) -> list[str]:
+    """The given columns, or else all numeric ones but the label. Raises ``ValueError`` if the rows have no label."""
     require(rows, LABEL)
+    return numeric_columns(rows, [LABEL]) if columns is None else list(columns)
+
+
+def count_by_value(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rows ``n`` and ``frauds`` per ``feature_name`` and ``value``."""
     counts = cells.aggregate_cells(
         rows,
-        numeric_columns(rows, [LABEL]) if columns is None else columns,
+        features,
         [F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("frauds")],
         by=[F.coalesce("value", F.lit(0.0)).alias("value")],
         carry=[LABEL],
@@ -35,14 +41,21 @@ def count_by_value(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return counts.withColumnRenamed("column_name", "feature_name")
 
 
+def per_feature(terms: DataFrame, features: Sequence[str]) -> GroupedData:
+    """The terms of the scores by ``feature_name``, with a group for every feature even if the table has no rows."""
+    names = small_table(terms.sparkSession, zip(features), "feature_name string")
+    return union_all([terms, names]).groupBy("feature_name")
+
+
 def binned_information(rows: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS) -> DataFrame:
     """The ``importance_score`` per ``feature_name``, from bins of about equally many rows. Equal values share a bin."""
-    ranked = running_totals(count_by_value(rows, columns), "feature_name", ["value"], ["n"])
-    per_bin = ranked.groupBy("feature_name", F.expr(f"{bins} * n_before div n_total")).agg(
+    features = features_to_score(rows, columns)
+    ranked = running_totals(count_by_value(rows, features), "feature_name", ["value"], ["n"])
+    per_bin = ranked.groupBy("feature_name", F.expr(f"{bins} * n_before div n_total AS bin")).agg(
         F.sum("n").alias("n"), F.sum("frauds").alias("frauds")
     )
     explained = _label_entropy(F.sum("n"), F.sum("frauds")) - F.sum(_label_entropy(F.col("n"), F.col("frauds")))
-    return per_bin.groupBy("feature_name").agg(F.greatest(explained / F.sum("n"), F.lit(0.0)).alias("importance_score"))
+    return per_feature(per_bin, features).agg(F.greatest(explained / F.sum("n"), F.lit(0.0)).alias("importance_score"))
 
 
 def rank_features(scores: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ SALTED_SHARE = 0.001
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, and its measured size."""
+    """A stored table of values per key, and its measured size."""
 
     table: DataFrame
     keys: Sequence[str]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,24 +13,22 @@ from riskloom.operators.lookups import Lookup, attach
 
 
 def merge_identity(transactions: DataFrame, identity: DataFrame | None, marker: str | None = None) -> DataFrame:
-    """Left-join transactions to identity by id, transaction columns first; without identity they pass through.
+    """Left-join raw transactions to identity by id, transaction columns first; without identity they pass through.
 
-    Repeated ids multiply. Other names that both sides have end in ``_x`` and ``_y``. ``marker`` names an extra column
-    that tells whether a record matched. A heavily repeated id is split by Spark's adaptive skew join.
+    Repeated ids multiply, and the rows of a heavily repeated one are spread over many tasks. Other names that both
+    sides have end in ``_x`` and ``_y``. ``marker`` names an extra column that tells whether a record matched.
     """
-    require(transactions, ID)
-    if identity is None:
-        return transactions.withColumn(marker, F.lit(False)) if marker else transactions
-    left, right = _with_own_names(transactions, identity)
-    if marker is None:
-        return left.join(right, ID, "left")
-    merged = left.join(right.withColumn(marker, F.lit(True)), ID, "left")
-    return merged.withColumn(marker, F.col(marker).isNotNull())
+    return _merge(transactions, identity, marker, lambda left, right: attach(left, Lookup.of(right, ID)))
+
+
+def merge_unique(transactions: DataFrame, identity: DataFrame | None, marker: str | None = None) -> DataFrame:
+    """``merge_identity`` for tables with one row per id. The result is partitioned by id, which later joins reuse."""
+    return _merge(transactions, identity, marker, lambda left, right: left.join(right.hint("merge"), ID, "left"))
 
 
 def merge_once(transactions: DataFrame, identity: DataFrame | None, marker: str | None = None) -> DataFrame:
     """``merge_identity`` with repeated rows counted once. Dropping copies and joining share one shuffle per side."""
-    return merge_identity(one_per_id(transactions), None if identity is None else one_per_id(identity), marker)
+    return merge_unique(one_per_id(transactions), None if identity is None else one_per_id(identity), marker)
 
 
 def weigh_by_merge(transactions: DataFrame, identity: DataFrame, weight: str) -> tuple[DataFrame, DataFrame]:
@@ -58,6 +58,21 @@ def audit_merge(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     ).withColumn("coverage", F.try_divide("matched_rows", "transaction_rows"))
 
 
+def _merge(
+    transactions: DataFrame,
+    identity: DataFrame | None,
+    marker: str | None,
+    left_join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    require(transactions, ID)
+    if identity is None:
+        return transactions.withColumn(marker, F.lit(False)) if marker else transactions
+    left, right = _with_own_names(transactions, identity)
+    if marker is None:
+        return left_join(left, right)
+    return left_join(left, right.withColumn(marker, F.lit(True))).withColumn(marker, F.col(marker).isNotNull())
+
+
 def _with_own_names(transactions: DataFrame, identity: DataFrame) -> tuple[DataFrame, DataFrame]:
     require(identity, ID)
     shared = sorted(set(transactions.columns) & set(identity.columns) - {ID})

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULTS
 from riskloom.functions.values import digamma
-from riskloom.operators.importance import count_by_value
+from riskloom.operators.importance import count_by_value, features_to_score, per_feature
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import union_all
 
@@ -64,7 +64,8 @@ def neighbor_information(
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """The ``importance_score`` per ``feature_name``; by default for all numeric columns but the label."""
-    counts = count_by_value(rows, columns).selectExpr("feature_name", "value", "frauds", "n - frauds AS normals")
+    features = features_to_score(rows, columns)
+    counts = count_by_value(rows, features).selectExpr("feature_name", "value", "frauds", "n - frauds AS normals")
     in_order = counts.repartitionByRange("feature_name", "value").sortWithinPartitions("feature_name", "value")
     values = materialize(in_order.selectExpr("*", f"monotonically_increasing_id() div {block_points} AS block"))
 
@@ -80,7 +81,7 @@ def neighbor_information(
     ])
     # Decimal sums do not depend on their order, so reruns agree to the last digit.
     estimate = "double(sum(n * CAST(psi AS decimal(15, 12)))) / sum(class_rows)"
-    return terms.groupBy("feature_name").agg(
+    return per_feature(terms, features).agg(
         F.expr(f"if(min(class_rows) > {neighbors}, greatest({estimate}, 0), 0) AS importance_score")
     )
 

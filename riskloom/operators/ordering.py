@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CARD, ID, TIME
+from riskloom.functions import sql_text
 from riskloom.sources.scratch import materialize
 
-# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-PLACE_BITS = 33
+# monotonically_increasing_id is a row's partition times this, plus its place within that partition.
+PLACES_PER_PARTITION = 2**33
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str] = (CARD, TIME, ID), name: str = "row_no") -> DataFrame:
     """Sort ascending with nulls last and number the rows from 0.
 
-    The result's partitions follow one another, so the part files written from it do too. The rows are shuffled once.
+    The result's partitions follow one another, so the part files written from it do too. The rows are shuffled once,
+    and only one count per partition is collected.
     """
     keys = [F.asc_nulls_last(key) for key in (*order, "_source")]
     # Breaking ties by source partition lets a range end in the middle of a long run of copies.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = materialize(ranged.drop("_source").withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, whatever the number of rows.
-    sizes = placed.groupBy("_range").count()
-    starts = sizes.select("_range", F.zeroifnull(F.sum("count").over(earlier)).alias("_start"))
-    number = F.col("_start") + F.col("_place").bitwiseAND(2**PLACE_BITS - 1)
-    return placed.join(F.broadcast(starts), "_range").select(number.alias(name), "*").drop("_range", "_place", "_start")
+    placed = materialize(ranged.selectExpr("* EXCEPT (_source)", "monotonically_increasing_id() AS _place"))
+
+    partition = f"int(_place div {PLACES_PER_PARTITION})"
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=0)
+    number = f"{sql_text.array(map(str, starts), 'bigint')}[{partition}] + _place % {PLACES_PER_PARTITION}"
+    return placed.selectExpr(f"{number} AS {sql_text.quoted(name)}", "* EXCEPT (_place)")

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.methodSplitThreshold": "4096",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A generated method that is too long for the JVM to compile gives way to several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line behind every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every sort and hash table of every task takes a whole page at once, which by default is up to 64 MB.

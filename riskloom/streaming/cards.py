@@ -16,9 +16,9 @@ from riskloom.functions.values import floor_div
 from riskloom.operators.card_activity import add_velocity, velocity_name
 from riskloom.operators.cleaning import coerce_inputs, one_per_id
 from riskloom.operators.lookups import Lookup, attach
-from riskloom.sources.increments import IncrementalTable
 from riskloom.sources.scratch import materialize
 from riskloom.streaming import runner
+from riskloom.streaming.increments import IncrementalTable
 
 
 class CardVelocities:
@@ -62,7 +62,7 @@ class CardVelocities:
             in_span = rows.where(F.col(TIME).between(earliest, latest))
             return attach(in_span.withColumn("_block", block), blocks).where("_near")
 
-        return self.velocities.read(before=number, only=only_near)
+        return self.velocities.read_part(only_near, before=number)
 
 
 class CardProfiles:
@@ -101,7 +101,7 @@ class CardProfiles:
         new = materialize(_summarize(batch, streamed=True))
         if self.profiles.last_number(before=number) is not None:
             stored = self.profiles.read_matching(new, before=number).select(CARD, F.struct("*").alias("stored"))
-            new = new.join(stored, CARD, "left").select(
+            new = new.join(stored.hint("merge"), CARD, "left").select(
                 CARD,
                 moments.merged(F.col("stored.amounts"), F.col("amounts")).alias("amounts"),
                 (F.zeroifnull("stored.streamed_count") + F.col("streamed_count")).alias("streamed_count"),

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.columns import ID
 from riskloom.operators.cleaning import one_per_id
-from riskloom.operators.merging import merge_identity
-from riskloom.sources.increments import IncrementalTable
+from riskloom.operators.merging import merge_unique
 from riskloom.sources.scratch import materialize
 from riskloom.streaming import runner
+from riskloom.streaming.increments import IncrementalTable
 
 
 class IdentityMerge:
@@ -42,4 +42,4 @@ class IdentityMerge:
             waiting = self.merged.read_matching(records, before=number).where("NOT has_identity")
             payments = payments.union(waiting.to(payments.schema))
         touched = materialize(one_per_id(payments))
-        self.merged.write(number, merge_identity(touched, self.records.read_matching(touched), marker="has_identity"))
+        self.merged.write(number, merge_unique(touched, self.records.read_matching(touched), marker="has_identity"))

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from riskloom.columns import AMOUNT, LABEL
 from riskloom.operators import ingestion
 from riskloom.session import concurrently
-from riskloom.sources.increments import IncrementalTable
 from riskloom.sources.scratch import materialize
 from riskloom.streaming import runner
+from riskloom.streaming.increments import IncrementalTable
 
 
 class PaymentIntake:

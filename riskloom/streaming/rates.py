@@ -16,8 +16,8 @@ from riskloom.config import DEFAULTS
 from riskloom.functions.temporal import HOUR_SECONDS, seconds_into
 from riskloom.operators import encoding
 from riskloom.operators.cleaning import coerce_inputs
-from riskloom.sources.increments import IncrementalTable
 from riskloom.streaming import runner
+from riskloom.streaming.increments import IncrementalTable
 
 
 class CategoryEncodings:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.columns import ID
-from riskloom.sources.increments import IncrementalTable
+from riskloom.streaming.increments import IncrementalTable
 
 
 def start(

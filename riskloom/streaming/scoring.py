@@ -16,10 +16,10 @@ from riskloom.operators.cleaning import coerce_inputs, one_per_id
 from riskloom.operators.encoding import RiskTable, fit_email_risk, fit_family_risk
 from riskloom.operators.lookups import Lookup, attach
 from riskloom.session import concurrently
-from riskloom.sources.increments import IncrementalTable
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_complete, write_parquet
 from riskloom.streaming import runner
+from riskloom.streaming.increments import IncrementalTable
 
 
 @dataclass(frozen=True)

@@ -81,6 +81,19 @@ def test_merge_multiplies_repeats_as_the_audit_foresees(table):
     assert merging.merge_identity(payments, None) is payments
 
 
+def test_a_heavily_repeated_id_is_merged_by_many_tasks(spark, as_if_large):
+    payments = spark.range(30_000, numPartitions=24).selectExpr("if(id % 3 = 0, 7, id) AS transactionid")
+    merged = merging.merge_identity(payments, spark.range(10_000).selectExpr("id AS transactionid", "1 AS score"))
+    sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 0.25 * sum(sizes)
+
+
+def test_dropping_copies_and_merging_share_their_shuffles(spark):
+    payments, records = (spark.range(10).selectExpr("id % 5 AS transactionid", f"id AS {name}") for name in "ab")
+    plan = physical_plan(merging.merge_once(payments, records))
+    assert plan.count("Exchange") == 2 and "Broadcast" not in plan
+
+
 def test_a_merge_is_counted_without_forming_it(spark, table):
     payments = table([(1, "p"), (1, "p"), (2, None), (3, "q"), (4, "r"), (4, "r")], "transactionid bigint, note string")
     records = table(

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -100,7 +102,8 @@ def test_each_slice_reads_only_its_own_columns(spark, setting):
     setting("spark.sql.debug.maxToStringFields", 1_000)
     names = [f"v{number}" for number in range(1, 202)]
     plan = physical_plan(cells.value_counts(read_table(spark, data_dir("sf0.001"), "train_transaction"), names))
-    assert plan.count("FileScan") == 4 and plan.count(":double") == len(names)
+    assert plan.count("FileScan") == math.ceil(len(names) / cells.COLUMNS_PER_SLICE)
+    assert plan.count(":double") == len(names)
 
 
 def test_estimates_stay_within_their_bounds(spark):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING
 from riskloom.sources import csv_tables, files, scratch
-from riskloom.sources.increments import IncrementalTable
 from riskloom.sources.reports import write_report
 from riskloom.sources.tables import load_or_build
+from riskloom.streaming.increments import IncrementalTable
 from tests.support import INF, NAN, assert_same_rows, column
 
 # Made up for the test: text that CSV writers and readers tend to damage.
@@ -36,7 +38,9 @@ def test_numbers_survive_csv_to_the_last_bit(table, tmp_path):
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, 2e23, INF, -INF]
     rows = table(enumerate([*numbers, NAN]), "transactionid bigint, x double")
     saved = csv_tables.write_csv(rows, f"{tmp_path}/t.csv")
-    assert repr(column(saved, "x")) == repr([*numbers, None])
+    assert repr(column(saved, "x")) == repr([*numbers, NAN])
+    exported = csv_tables.export_table(rows, f"{tmp_path}/export")
+    assert repr(column(exported, "x")) == repr([*numbers, None])
 
 
 def test_an_export_replaces_the_earlier_one(six_payments, tmp_path):
@@ -49,12 +53,19 @@ def test_an_export_replaces_the_earlier_one(six_payments, tmp_path):
 def test_foreign_csv_files_get_inferred_types(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes(b'TransactionID,Amount,Note\r\n1,2.5,"a,\r\nb"\r\n2,,\r\n')
     rows = csv_tables.read_csv(spark, f"{tmp_path}/t.csv")
-    assert rows.dtypes == [("TransactionID", "int"), ("Amount", "double"), ("Note", "string")]
+    assert rows.dtypes == [("TransactionID", "bigint"), ("Amount", "double"), ("Note", "string")]
     assert rows.count() == 2
     with pytest.raises(FileNotFoundError):
         csv_tables.read_csv(spark, f"{tmp_path}/absent.csv")
 
 
+def test_gaps_and_infinities_do_not_turn_numbers_into_text(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,id-01,empty,ratio,day\n1,NA,,-inf,2024-01-01\n2, 7 ,,1e3,NULL\n")
+    rows = csv_tables.read_csv(spark, f"{tmp_path}/t.csv")
+    assert [data_type for _, data_type in rows.dtypes] == ["bigint", "double", "double", "double", "string"]
+    assert sorted(rows.collect()) == [(1, None, None, -INF, "2024-01-01"), (2, 7, None, 1000, None)]
+
+
 def test_a_header_in_another_order_than_the_schema_is_refused(spark, tmp_path):
     (tmp_path / "t.csv").write_text("Amount,TransactionID\n2,1\n")
     path = f"{tmp_path}/t.csv"
@@ -103,6 +114,16 @@ def test_the_latest_complete_increment_wins(spark, table, tmp_path):
     assert not any("increment=0" in path for path in stored.read().inputFiles())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, -1])
+def test_a_null_in_a_key_is_a_value_like_any_other(spark, table, setting, tmp_path, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    stored, schema = IncrementalTable(spark, str(tmp_path), ["name", "category"]), "name string, category string, n int"
+    stored.write(0, table([("a", None, 1), ("a", "x", 1), ("b", None, 1)], schema))
+    stored.write(1, table([("a", None, 2)], schema))
+    assert Counter(stored.read().collect()) == Counter([("a", None, 2), ("a", "x", 1), ("b", None, 1)])
+    assert stored.read_matching(table([("a", None, 0)], schema)).collect() == [("a", None, 2)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = scratch.shared_folder(spark)
     assert scratch.fresh_folder(spark, "x").startswith(folder)
