@@ -97,8 +97,8 @@ def _search(blocks: GroupedData, neighbors: int) -> DataFrame:
     """Groups of ``n`` searching rows, with their ``m`` if one block could settle it and else with their tallies."""
 
     def search_block(block: pd.DataFrame, borrowed: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("value")
-        found = [_tally(block, name, points, neighbors) for name, points in zip(borrowed["class"], borrowed.points)]
+        counts = _in_order(block)
+        found = [_tally(counts, name, points, neighbors) for name, points in zip(borrowed["class"], borrowed.points)]
         return pd.concat(found).assign(feature_name=block.feature_name.iloc[0])
 
     found = blocks.cogroup(_borrow(blocks, neighbors).groupBy(*_BLOCK)).applyInPandas(search_block, _FOUND_SCHEMA)
@@ -111,8 +111,8 @@ def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
     count = 2 * neighbors
 
     def ends_of_block(block: pd.DataFrame) -> pd.DataFrame:
-        block, key = block.sort_values("value"), [block[name].iloc[0] for name in _BLOCK]
-        points = {name: _points(block, name, neighbors) for name in CLASSES}
+        counts, key = _in_order(block), [block[name].iloc[0] for name in _BLOCK]
+        points = {name: _points(counts, name, neighbors) for name in CLASSES}
         return pd.DataFrame([(*key, name, own[:count], own[-count:]) for name, own in points.items()])
 
     along = "IGNORE NULLS OVER (PARTITION BY feature_name, class ORDER BY block)"
@@ -127,6 +127,10 @@ def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
     return ends.selectExpr(*_BLOCK, "class", f"slice(before, 1, {count}) || slice(after, 1, {count}) AS points")
 
 
+def _in_order(block: pd.DataFrame) -> pd.DataFrame:
+    return block[["value", *CLASSES]].sort_values("value", kind="stable")
+
+
 def _points(block: pd.DataFrame, own_class: str, neighbors: int) -> np.ndarray:
     """The values of a class's rows. More than k + 1 rows with one value make no difference to any reach."""
     return np.repeat(block.value.to_numpy(), np.minimum(block[own_class].to_numpy(), neighbors + 1))
@@ -148,18 +152,22 @@ def _tally(block: pd.DataFrame, own_class: str, borrowed: np.ndarray, neighbors:
     points = np.sort(np.concatenate([_points(block, own_class, neighbors), borrowed]))
     value, first_copy, copies = np.unique(points, return_index=True, return_counts=True)
     low, high = (end[first_copy] for end in _reaches(points, neighbors))
-    places = [values.searchsorted(end, side) for end in (low, high) for side in ("left", "right")]
+    places = np.stack([values.searchsorted(end, side) for end in (low, high) for side in ("left", "right")])
 
     def inside_and_at_ends(name: str) -> tuple[np.ndarray, np.ndarray]:
-        until_low, past_low, until_high, past_high = np.append(0, block[name].to_numpy().cumsum())[np.stack(places)]
+        until_low, past_low, until_high, past_high = np.append(0, block[name].to_numpy().cumsum())[places]
         return until_high - past_low, (past_low - until_low) + (past_high - until_high)
 
-    (kin, allies), (strangers, rivals) = inside_and_at_ends(own_class), inside_and_at_ends(other_class)
+    kin, allies = inside_and_at_ends(own_class)
+    strangers, rivals = inside_and_at_ends(other_class)
     own_rows = np.where((value >= values[0]) & (value <= values[-1]), copies, 0)
-    searching, settled = copies <= neighbors, (low >= values[0]) & (high <= values[-1]) & (rivals == 0)
-    unsettled = pd.DataFrame({"value": value, "n": own_rows, **dict(zip(TALLIES, (kin, strangers, allies, rivals)))})
+    tallies = pd.DataFrame({"value": value, "n": own_rows, **dict(zip(TALLIES, (kin, strangers, allies, rivals)))})
+
+    # Nearly every reach lies within one block and ends in no tie. Those rows are only counted per m.
+    searching = copies <= neighbors
+    settled = (low >= values[0]) & (high <= values[-1]) & (rivals == 0)
     m, n = np.unique(np.repeat(neighbors + strangers, own_rows * (searching & settled)), return_counts=True)
-    return pd.concat([unsettled[searching & ~settled], pd.DataFrame({"m": m, "n": n})]).assign(**{"class": own_class})
+    return pd.concat([tallies[searching & ~settled], pd.DataFrame({"m": m, "n": n})]).assign(**{"class": own_class})
 
 
 def _rivals_ahead(neighbors: int, seed: int) -> Column:

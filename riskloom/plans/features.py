@@ -1,9 +1,14 @@
-"""The full feature table: time, amount, device, card, encoding, interaction, risk and anomaly features."""
+"""The full feature table: time, amount, device, card, encoding, interaction, risk and anomaly features.
+
+Fitting, and every feature that depends on other rows, needs only a dozen *core* columns. Those are stored apart and
+worked on alone, and the results are joined back by id, so the wide rows are shuffled just once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,29 +47,17 @@ class FeatureBuilder:
     def fit(cls, train: DataFrame, config: FeatureConfig = PLAIN) -> FeatureBuilder:
         """Raises ``ValueError`` if id, time, amount, card or label is absent."""
         require(train, *MANDATORY, LABEL)
-        core = _core_columns(coerce_inputs(train), config, LABEL)
-        fitted = concurrently(
-            train.sparkSession,
-            lambda: CategoryEncoder.fit(core, config.encoded_columns, config.smoothing, config.min_category_frequency),
-            lambda: fit_email_risk(core) if EMAIL in core.columns else None,
-            lambda: fit_family_risk(core),
-            lambda: IsolationForest.fit(core, contamination=config.contamination, seed=config.seed),
-        )
-        return cls(config, *fitted)
+        return _fit(_store_core(train, config), config)
 
     def transform(self, rows: DataFrame, training: bool = False) -> DataFrame:
         """The rows with all features. ``training`` tells that they are the ones the builder was fitted on.
 
-        Features that depend on other rows are worked out on a dozen columns, so the wide rows are shuffled just once.
         Raises ``ValueError`` if id, time, amount or card is absent, or if an id is repeated.
         """
-        require(rows, *MANDATORY)
-        rows = coerce_inputs(rows)
-        from_others = materialize(self._features_from_other_rows(_core_columns(rows, self.config), training))
-        return rows.join(from_others.hint("merge"), ID, "left").withColumns(self._derived_features(rows.schema))
+        core = _store_core(rows, self.config)
+        return _complete(self, rows, _add_behavior(core, self.config), training)
 
-    def save(self, folder: str) -> None:
-        spark = self.family_risk.lookup.table.sparkSession
+    def save(self, spark: SparkSession, folder: str) -> None:
         concurrently(
             spark,
             lambda: self.encoder.save(f"{folder}/encodings"),
@@ -86,42 +79,6 @@ class FeatureBuilder:
             IsolationForest.load(spark, f"{folder}/forest.json"),
         )
 
-    def _features_from_other_rows(self, core: DataFrame, training: bool) -> DataFrame:
-        """Per id: what the row's card, its table and the fitted state say about it."""
-        config = self.config
-        activity = card_activity.Activity(config.velocity_hours, gaps=True)
-        spending = card_amounts.SpendingProfile(config.amount_percentiles)
-        rows, zscores, _ = concurrently(
-            core.sparkSession,
-            lambda: add_card_features(core, activity, card_amounts.HabitSpreads(), spending),
-            lambda: card_amounts.zscore_features(core, config.zscore_threshold),
-            lambda: require_unique_ids(core),
-        )
-        rows = rows.withColumns({**zscores, interactions.FAMILY: interactions.card_family()})
-        rows = self.forest.transform(rows).drop("anomaly_score")
-        for fitted in filter(None, (self.encoder, self.email_risk, self.family_risk)):
-            rows = fitted.transform(rows, training)
-        return rows.drop(*(name for name in core.columns if name != ID))
-
-    def _derived_features(self, inputs: StructType) -> dict[str, Column]:
-        """The features that follow from a row's inputs and from its features of other rows."""
-        config = self.config
-        times = temporal.time_features(whole_units=config.whole_time_units, cyclical_parts=config.cyclical_features)
-        shortest_velocity = card_activity.velocity_name(min(config.velocity_hours))
-        return {
-            **times,
-            **(temporal.calendar_features(config.calendar_origin) if config.calendar_origin else {}),
-            **amounts.amount_features(endings=config.price_endings),
-            **amounts.outlier_features(config.outlier_threshold),
-            **card_amounts.consistency_features(),
-            **devices.device_features(inputs, config.parse_device_text),
-            **interactions.amount_time_interactions(times),
-            **interactions.categorical_combos(inputs),
-            **interactions.match_and_distance_features(inputs),
-            **interactions.behavior_interactions(times[temporal.HOUR], shortest_velocity),
-            **({"is_free_email": interactions.is_free_email()} if EMAIL in inputs.names else {}),
-        }
-
 
 class EngineeredSplits(NamedTuple):
     """The saved feature tables of both splits, and the builder that made them."""
@@ -131,19 +88,39 @@ class EngineeredSplits(NamedTuple):
     builder: FeatureBuilder
 
 
+def fit_and_transform(
+    train: DataFrame, others: Sequence[DataFrame] = (), config: FeatureConfig = PLAIN
+) -> tuple[FeatureBuilder, list[DataFrame]]:
+    """The builder fitted on train, and the features of train and of the other tables.
+
+    Quicker than ``fit`` and then ``transform``: train's core is stored once, and card features do not wait for the fit.
+    """
+    require(train, *MANDATORY, LABEL)
+    spark, tables = train.sparkSession, [train, *others]
+    cores = concurrently(spark, *(partial(_store_core, table, config) for table in tables))
+    builder, *behaviors = concurrently(
+        spark, partial(_fit, cores[0], config), *(partial(_add_behavior, core, config) for core in cores)
+    )
+    completions = [
+        partial(_complete, builder, table, behavior, training=place == 0)
+        for place, (table, behavior) in enumerate(zip(tables, behaviors))
+    ]
+    return builder, concurrently(spark, *completions)
+
+
 def engineer_splits(train: DataFrame, test: DataFrame, folder: str, config: FeatureConfig = PLAIN) -> EngineeredSplits:
     """Align the cleaned, merged splits, fit on train, and save each one's features as Parquet in ``<folder>/<split>``.
 
-    Raises ``ColumnMismatchError`` if the two then differ in any column but the label.
+    Raises ``ColumnMismatchError`` if the two would differ in any column but the label.
     """
     train, test = align(train, test)
-    builder = FeatureBuilder.fit(train, config)
+    builder, (full_train, full_test) = fit_and_transform(train, [test], config)
+    require_same_columns(full_train, full_test)
     saved = concurrently(
         train.sparkSession,
-        lambda: write_parquet(builder.transform(train, training=True), f"{folder}/train"),
-        lambda: write_parquet(builder.transform(test), f"{folder}/test"),
+        lambda: write_parquet(full_train, f"{folder}/train"),
+        lambda: write_parquet(full_test, f"{folder}/test"),
     )
-    require_same_columns(*saved)
     return EngineeredSplits(*saved, builder)
 
 
@@ -159,9 +136,73 @@ def load_or_engineer(
     return read_complete(spark, f"{folder}/train"), read_complete(spark, f"{folder}/test")
 
 
-def _core_columns(rows: DataFrame, config: FeatureConfig, *extra: str) -> DataFrame:
-    """The few columns that fitting and the card features read, stored once for their several passes."""
-    stored = materialize(rows.select(*available(rows, [*MANDATORY, EMAIL, *config.encoded_columns, *extra])))
+def _core_inputs(config: FeatureConfig) -> list[str]:
+    return [*MANDATORY, LABEL, EMAIL, *config.encoded_columns]
+
+
+def _core_times(config: FeatureConfig) -> dict[str, Column]:
     hour = temporal.hour_of_day(whole_units=config.whole_time_units)
     day = temporal.day_of_week(whole_units=config.whole_time_units)
-    return stored.withColumns({temporal.HOUR: hour, temporal.DAY: day, "is_weekend": temporal.is_weekend(day)})
+    return {temporal.HOUR: hour, temporal.DAY: day, "is_weekend": temporal.is_weekend(day)}
+
+
+def _store_core(rows: DataFrame, config: FeatureConfig) -> DataFrame:
+    require(rows, *MANDATORY)
+    inputs = coerce_inputs(rows.select(*available(rows, _core_inputs(config))))
+    return materialize(inputs).withColumns(_core_times(config))
+
+
+def _fit(core: DataFrame, config: FeatureConfig) -> FeatureBuilder:
+    fitted = concurrently(
+        core.sparkSession,
+        lambda: CategoryEncoder.fit(core, config.encoded_columns, config.smoothing, config.min_category_frequency),
+        lambda: fit_email_risk(core) if EMAIL in core.columns else None,
+        lambda: fit_family_risk(core),
+        lambda: IsolationForest.fit(core, contamination=config.contamination, seed=config.seed),
+    )
+    return FeatureBuilder(config, *fitted)
+
+
+def _add_behavior(core: DataFrame, config: FeatureConfig) -> DataFrame:
+    """Add what a row's card and its table say about it. None of that needs fitted state."""
+    activity = card_activity.Activity(config.velocity_hours, gaps=True)
+    spending = card_amounts.SpendingProfile(config.amount_percentiles)
+    rows, zscores, _ = concurrently(
+        core.sparkSession,
+        lambda: add_card_features(core, activity, card_amounts.HabitSpreads(), spending),
+        lambda: card_amounts.zscore_features(core, config.zscore_threshold),
+        lambda: require_unique_ids(core),
+    )
+    return rows.withColumns({**zscores, interactions.FAMILY: interactions.card_family()})
+
+
+def _complete(builder: FeatureBuilder, rows: DataFrame, behavior: DataFrame, training: bool) -> DataFrame:
+    """Add the fitted features to the result of ``_add_behavior``, join that to the rows, and derive the rest."""
+    config = builder.config
+    narrow = builder.forest.transform(behavior).drop("anomaly_score")
+    for fitted in filter(None, (builder.encoder, builder.email_risk, builder.family_risk)):
+        narrow = fitted.transform(narrow, training)
+    core_columns = {*_core_inputs(config), *_core_times(config)}
+    per_id = materialize(narrow.drop(*core_columns - {ID}))
+
+    rows = coerce_inputs(rows)
+    return rows.join(per_id.hint("merge"), ID, "left").withColumns(_derived_features(rows.schema, config))
+
+
+def _derived_features(inputs: StructType, config: FeatureConfig) -> dict[str, Column]:
+    """The features that follow from a row's own inputs and from those that were joined to it."""
+    times = temporal.time_features(whole_units=config.whole_time_units, cyclical_parts=config.cyclical_features)
+    shortest_velocity = card_activity.velocity_name(min(config.velocity_hours))
+    return {
+        **times,
+        **(temporal.calendar_features(config.calendar_origin) if config.calendar_origin else {}),
+        **amounts.amount_features(endings=config.price_endings),
+        **amounts.outlier_features(config.outlier_threshold),
+        **card_amounts.consistency_features(),
+        **devices.device_features(inputs, config.parse_device_text),
+        **interactions.amount_time_interactions(times),
+        **interactions.categorical_combos(inputs),
+        **interactions.match_and_distance_features(inputs),
+        **interactions.behavior_interactions(times[temporal.HOUR], shortest_velocity),
+        **({"is_free_email": interactions.is_free_email()} if EMAIL in inputs.names else {}),
+    }

@@ -8,14 +8,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import FeatureConfig
+from riskloom.operators.cleaning import clean
 from riskloom.plans import analysis, classifier
 from riskloom.plans.features import FeatureBuilder, load_or_engineer
 from riskloom.plans.model import FeatureModel, fit_splits
-from riskloom.queries import jobs, jobs_sql
+from riskloom.queries import cards, encodings, jobs, jobs_sql, row_features
+from riskloom.sources.tables import RAW_TABLES, SPLITS, read_table
 from tests.support import assert_same_rows, column, data_dir, run_sql
 
 CONFIG = FeatureConfig(velocity_hours=(2, 48), amount_percentiles=(0.1,), smoothing=2.0, whole_time_units=True)
 
+TRAIN_FEATURE_QUERIES = (
+    row_features.time_features,
+    row_features.amount_features,
+    row_features.amount_time_interactions,
+    row_features.device_features,
+    row_features.categorical_combos,
+    row_features.match_and_distance_features,
+    cards.card_velocity,
+    cards.card_time_gaps,
+    cards.card_amount_outliers,
+    cards.amount_rank_within_card,
+    cards.behavior_consistency,
+    cards.behavior_interactions,
+)
+
 
 @pytest.fixture(scope="module")
 def train(table):
@@ -117,6 +134,21 @@ def test_saved_state_scores_as_sql_does(spark):
     assert set(column(scored, "isolation_anomaly")) == {0, 1}
 
 
+def test_the_saved_table_holds_the_features_of_the_single_queries(spark, tmp_path):
+    for name in RAW_TABLES:
+        clean(read_table(spark, data_dir("sf0.001"), name)).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs.feature_engineering_job(spark, str(tmp_path), f"{tmp_path}/out")
+    saved = {split: spark.read.parquet(f"{tmp_path}/out/{split}").toArrow() for split in SPLITS}
+    for query in TRAIN_FEATURE_QUERIES:
+        expected = query(spark, str(tmp_path))
+        assert_same_rows(saved["train"].select(expected.columns), expected)
+    for query in (encodings.apply_category_encodings, encodings.email_domain_risk, encodings.card_family_risk):
+        both = query(spark, str(tmp_path))
+        for split in SPLITS:
+            expected = both.where(F.col("split_name") == split).drop("split_name")
+            assert_same_rows(saved[split].select(expected.columns), expected)
+
+
 def test_the_analysis_reports_its_findings_and_reuses_its_tables(spark, tmp_path):
     folder = data_dir("sf0.001")
     findings = jobs.feature_analysis_job(spark, folder, str(tmp_path))
