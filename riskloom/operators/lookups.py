@@ -75,7 +75,9 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     if not lookups:
         return []
     fingerprints = rows.select(*(_fingerprint(lookup).alias(f"key{i}") for i, lookup in enumerate(lookups)))
-    return list(fingerprints.freqItems(fingerprints.columns, SALTED_SHARE).first())
+    # One task merges the counters of all others, so there are only as many of those as there are cores.
+    per_core = fingerprints.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return list(per_core.freqItems(fingerprints.columns, SALTED_SHARE).first())
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[int]) -> DataFrame:

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -49,6 +49,9 @@ SEPARATE_DRAWS = 64
 # Rows of a point's own class and of the other: strictly within its reach, and exactly at the two ends of it.
 TALLIES = ("kin", "strangers", "allies", "rivals")
 
+# A block's ascending ``value`` and, under each of the ``CLASSES``, its rows of that class.
+Block = dict[str, np.ndarray]
+
 _BLOCK = ("block", "feature_name")
 _ENDS_SCHEMA = "block bigint, feature_name string, class string, head array<double>, tail array<double>"
 _FOUND_SCHEMA = "feature_name string, class string, value double, m bigint, n bigint, " + ", ".join(
@@ -96,12 +99,12 @@ def _as_crowded(counts: DataFrame, neighbors: int) -> DataFrame:
 def _search(blocks: GroupedData, neighbors: int) -> DataFrame:
     """Groups of ``n`` searching rows, with their ``m`` if one block could settle it and else with their tallies."""
 
-    def search_block(block: pd.DataFrame, borrowed: pd.DataFrame) -> pd.DataFrame:
-        counts = _in_order(block)
-        found = [_tally(counts, name, points, neighbors) for name, points in zip(borrowed["class"], borrowed.points)]
-        return pd.concat(found).assign(feature_name=block.feature_name.iloc[0])
+    def search_block(rows: pa.Table, borrowed: pa.Table) -> pa.Table:
+        block = _in_order(rows)
+        found = [_tally(block, loan["class"], loan["points"], neighbors) for loan in borrowed.to_pylist()]
+        return _with_constant(pa.concat_tables(found), "feature_name", rows["feature_name"][0])
 
-    found = blocks.cogroup(_borrow(blocks, neighbors).groupBy(*_BLOCK)).applyInPandas(search_block, _FOUND_SCHEMA)
+    found = blocks.cogroup(_borrow(blocks, neighbors).groupBy(*_BLOCK)).applyInArrow(search_block, _FOUND_SCHEMA)
     sums = [F.sum(name).alias(name) for name in ("n", *TALLIES)]
     return found.groupBy("feature_name", "class", "value", "m").agg(*sums).where("n > 0")
 
@@ -110,15 +113,20 @@ def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
     """Per block and class, the nearest ``points`` outside: k on a side may reach in, and k more fix their reach."""
     count = 2 * neighbors
 
-    def ends_of_block(block: pd.DataFrame) -> pd.DataFrame:
-        counts, key = _in_order(block), [block[name].iloc[0] for name in _BLOCK]
-        points = {name: _points(counts, name, neighbors) for name in CLASSES}
-        return pd.DataFrame([(*key, name, own[:count], own[-count:]) for name, own in points.items()])
+    def ends_of_block(rows: pa.Table) -> pa.Table:
+        block = _in_order(rows)
+        points = [_points(block, name, neighbors) for name in CLASSES]
+        return pa.table({
+            **{name: pa.repeat(rows[name][0], len(CLASSES)) for name in _BLOCK},
+            "class": CLASSES,
+            "head": [own[:count] for own in points],
+            "tail": [own[-count:] for own in points],
+        })
 
     along = "IGNORE NULLS OVER (PARTITION BY feature_name, class ORDER BY block)"
     before = [f"lag(nullif(tail, array()), {step}) {along}" for step in range(1, count + 1)]
     after = [f"lead(nullif(head, array()), {step}) {along}" for step in range(1, count + 1)]
-    ends = blocks.applyInPandas(ends_of_block, _ENDS_SCHEMA).selectExpr(
+    ends = blocks.applyInArrow(ends_of_block, _ENDS_SCHEMA).selectExpr(
         *_BLOCK,
         "class",
         f"sort_array(flatten(array_compact(array({', '.join(before)}))), false) AS before",
@@ -127,13 +135,18 @@ def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
     return ends.selectExpr(*_BLOCK, "class", f"slice(before, 1, {count}) || slice(after, 1, {count}) AS points")
 
 
-def _in_order(block: pd.DataFrame) -> pd.DataFrame:
-    return block[["value", *CLASSES]].sort_values("value", kind="stable")
+def _in_order(rows: pa.Table) -> Block:
+    order = rows["value"].to_numpy().argsort(kind="stable")
+    return {name: rows[name].to_numpy()[order] for name in ("value", *CLASSES)}
+
+
+def _with_constant(table: pa.Table, name: str, value: str | pa.Scalar) -> pa.Table:
+    return table.append_column(name, pa.repeat(value, table.num_rows))
 
 
-def _points(block: pd.DataFrame, own_class: str, neighbors: int) -> np.ndarray:
+def _points(block: Block, own_class: str, neighbors: int) -> np.ndarray:
     """The values of a class's rows. More than k + 1 rows with one value make no difference to any reach."""
-    return np.repeat(block.value.to_numpy(), np.minimum(block[own_class].to_numpy(), neighbors + 1))
+    return np.repeat(block["value"], np.minimum(block[own_class], neighbors + 1))
 
 
 def _reaches(points: np.ndarray, neighbors: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,28 +159,29 @@ def _reaches(points: np.ndarray, neighbors: int) -> tuple[np.ndarray, np.ndarray
     return np.where(below >= above, first, points - above), np.where(above >= below, last, points + below)
 
 
-def _tally(block: pd.DataFrame, own_class: str, borrowed: np.ndarray, neighbors: int) -> pd.DataFrame:
-    """Count a sorted block's rows within the reach of every searching value of one class, own or borrowed."""
-    values, (other_class,) = block.value.to_numpy(), set(CLASSES) - {own_class}
+def _tally(block: Block, own_class: str, borrowed: Sequence[float], neighbors: int) -> pa.Table:
+    """Count a block's rows within the reach of every searching value of one class, own or borrowed."""
+    values, (other_class,) = block["value"], set(CLASSES) - {own_class}
     points = np.sort(np.concatenate([_points(block, own_class, neighbors), borrowed]))
     value, first_copy, copies = np.unique(points, return_index=True, return_counts=True)
     low, high = (end[first_copy] for end in _reaches(points, neighbors))
     places = np.stack([values.searchsorted(end, side) for end in (low, high) for side in ("left", "right")])
 
     def inside_and_at_ends(name: str) -> tuple[np.ndarray, np.ndarray]:
-        until_low, past_low, until_high, past_high = np.append(0, block[name].to_numpy().cumsum())[places]
+        until_low, past_low, until_high, past_high = np.append(0, block[name].cumsum())[places]
         return until_high - past_low, (past_low - until_low) + (past_high - until_high)
 
     kin, allies = inside_and_at_ends(own_class)
     strangers, rivals = inside_and_at_ends(other_class)
     own_rows = np.where((value >= values[0]) & (value <= values[-1]), copies, 0)
-    tallies = pd.DataFrame({"value": value, "n": own_rows, **dict(zip(TALLIES, (kin, strangers, allies, rivals)))})
+    tallies = pa.table({"value": value, "n": own_rows, **dict(zip(TALLIES, (kin, strangers, allies, rivals)))})
 
     # Nearly every reach lies within one block and ends in no tie. Those rows are only counted per m.
     searching = copies <= neighbors
     settled = (low >= values[0]) & (high <= values[-1]) & (rivals == 0)
     m, n = np.unique(np.repeat(neighbors + strangers, own_rows * (searching & settled)), return_counts=True)
-    return pd.concat([tallies[searching & ~settled], pd.DataFrame({"m": m, "n": n})]).assign(**{"class": own_class})
+    parts = [tallies.filter(searching & ~settled), pa.table({"m": m, "n": n})]
+    return _with_constant(pa.concat_tables(parts, promote_options="default"), "class", own_class)
 
 
 def _rivals_ahead(neighbors: int, seed: int) -> Column:

@@ -26,8 +26,9 @@ def data_dir(scale: str) -> str:
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in TABLES:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

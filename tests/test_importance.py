@@ -9,22 +9,10 @@ import pytest
 from riskloom.operators import importance, selection
 from riskloom.operators.neighbor_information import neighbor_information
 from riskloom.queries import relevance
+from tests.brute_force import plain_neighbor_estimate
 from tests.support import NAN, by_key, data_dir
 
 
-def plain_neighbor_estimate(values: np.ndarray, labels: np.ndarray, noise_seed: int | None = None) -> float:
-    """The estimator row by row from all distances, with real noise if a seed is given."""
-    values = np.where(np.isfinite(values), values, 0)
-    if noise_seed is not None:
-        noise = 1e-10 * np.random.default_rng(noise_seed).normal(size=len(values))
-        values = (values - values.min()) / (values.std() or 1) + noise
-    psi = np.concatenate([[NAN, 0], np.cumsum(1 / np.arange(1, len(values)))]) - np.euler_gamma
-    distances, same_class = np.abs(values[:, None] - values), labels[:, None] == labels
-    reach = np.partition(np.where(same_class, distances, np.inf), 3, axis=1)[:, 3]
-    within = (distances < reach[:, None]).sum(axis=1)
-    return max(psi[len(values)] + psi[3] - psi[same_class.sum(axis=1)].mean() - psi[within].mean(), 0)
-
-
 @pytest.fixture(scope="module")
 def planted() -> dict[str, np.ndarray]:
     random, size = np.random.default_rng(11), 1000

@@ -1,48 +1,17 @@
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from riskloom.operators.isolation import IsolationForest
 from riskloom.queries import encodings
-from tests.support import INF, NAN, assert_same_rows, column, data_dir, run_sql
+from tests.brute_force import forest_inputs, plain_forest_scores
+from tests.support import INF, NAN, assert_same_rows, column, data_dir
 
 SCHEMA = "transactionid bigint, x double, y double"
 
 
-def plain_forest_scores(train: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The published algorithm, written recursively."""
-    random, lengths = np.random.default_rng(0), np.zeros(len(points))
-
-    def usual(size: int) -> float:
-        return max(size - 1, 0) if size <= 2 else 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
-
-    def descend(sample: np.ndarray, members: np.ndarray, depth: int) -> None:
-        varying = np.flatnonzero(np.ptp(sample, axis=0))
-        if depth == 8 or not len(varying):
-            lengths[members] += depth + usual(len(sample))
-            return
-        axis = random.choice(varying)
-        cut = random.uniform(sample[:, axis].min(), sample[:, axis].max())
-        descend(sample[sample[:, axis] <= cut], members[points[members, axis] <= cut], depth + 1)
-        descend(sample[sample[:, axis] > cut], members[points[members, axis] > cut], depth + 1)
-
-    for _ in range(100):
-        descend(random.choice(train, 256, replace=False), np.arange(len(points)), 0)
-    return 2 ** (-lengths / 100 / usual(256))
-
-
-def forest_inputs(split: str, folder: str) -> np.ndarray:
-    statement = f"""
-        SELECT if(isfinite(transactionamt), transactionamt, 0), coalesce(transactiondt, 0)
-        FROM {split}_transaction ORDER BY transactionid"""
-    amounts, times = (values.to_numpy() for values in run_sql(statement, folder).columns)
-    return np.column_stack([amounts, times / 3600 % 24, times / 86400 % 7])
-
-
 @pytest.fixture(scope="module")
 def cluster(table):
     points = [*np.random.default_rng(5).normal(size=(997, 2)).tolist(), (40, 0), (0, -40), (30, 30)]
