@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import CARD, LABEL
 from riskloom.functions.values import finite
+from riskloom.operators.components import connected_components
 from riskloom.operators.lookups import Lookup, attach
 from riskloom.sources.scratch import materialize
 
@@ -18,9 +15,6 @@ from riskloom.sources.scratch import materialize
 DEVICE_MODEL = "deviceinfo"
 NETWORK_CODES = ("id_19", "id_20")
 
-# A task shortens the chains among at most about this many edges at a time.
-EDGES_IN_MEMORY = 2_000_000
-
 
 def linked_groups(rows: DataFrame) -> DataFrame:
     """Per card of the merged transactions: its group, named by its smallest card, with cards, rows and fraud rate."""
@@ -36,21 +30,6 @@ def linked_groups(rows: DataFrame) -> DataFrame:
     return attach(cards.select(CARD, "group_id"), Lookup.of(groups, "group_id"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For a graph given as two integer columns: each ``node`` with the ``smallest`` of its component, that one aside.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (SoCC 2014), so the number of passes grows with the logarithm of a chain's length. Neighbourhoods are reduced by
-    aggregates and never gathered, and each task also shortens the chains among its own edges.
-    """
-    edges = edges.toDF("node", "other").selectExpr("bigint(node)", "bigint(other)")
-    while True:
-        edges = materialize(edges.distinct().mapInArrow(_shorten_chains, "node bigint, other bigint").distinct())
-        if _only_stars(edges):
-            return edges.toDF("node", "smallest")
-        edges = _small_star(materialize(_large_star(edges)))
-
-
 def _device_links(rows: DataFrame) -> DataFrame:
     """Each card of a device is linked to the device's smallest card, which connects them all without forming pairs."""
     device = [DEVICE_MODEL, *NETWORK_CODES]
@@ -58,46 +37,3 @@ def _device_links(rows: DataFrame) -> DataFrame:
     uses = materialize(uses.select(CARD, *device).dropna().distinct())
     first_cards = Lookup.of(uses.groupBy(*device).agg(F.min(CARD).alias("first_card")), *device)
     return attach(uses, first_cards).select(CARD, "first_card").where(F.col(CARD) != F.col("first_card"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to the smallest node around it. An edge leads to its smaller end."""
-    smallest = Lookup.of(edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("smallest")), "other")
-    return attach(edges, smallest).select("node", F.coalesce("smallest", "other").alias("other"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = Lookup.of(edges.groupBy("node").agg(F.min("other").alias("smallest")), "node")
-    return attach(edges, smallest).selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that leads to a smaller one has no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, leads)")
-    return ends.groupBy("node").agg(F.expr("any(leads) AND count(*) > 1 AS open")).where("open").isEmpty()
-
-
-def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
-        count += batch.num_rows
-        if count >= EDGES_IN_MEMORY:
-            yield _stars(np.concatenate(held))
-            held, count = [], 0
-    if count:
-        yield _stars(np.concatenate(held))
-
-
-def _stars(edges: np.ndarray) -> pa.RecordBatch:
-    """Replace some edges by ones that lead each of their nodes straight to the smallest that they connect it with."""
-    nodes, ends = np.unique(edges, return_inverse=True)
-    ends, roots = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(roots, jumped := roots[roots]):
-            roots = jumped
-        ends = roots[ends]
-    linked = roots != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})

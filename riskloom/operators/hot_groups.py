@@ -7,11 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookups import Lookup, attach
-
-# Session setting for the most rows of one group that a single task may be given.
-GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
-GROUP_ROWS = 100_000
+from riskloom.operators.lookups import Lookup, attach, max_group_rows
 
 
 class SplitRows(NamedTuple):
@@ -27,8 +23,7 @@ def split_hot(rows: DataFrame, key: str, also: Column | None = None) -> SplitRow
     A group with a row that meets the condition ``also`` is hot whatever its size. Rows without a key count as one
     group, and go with the hot rows whenever there are any. The rows are read several times, so they should be stored.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
-    is_hot = F.count("*") > limit
+    is_hot = F.count("*") > max_group_rows(rows.sparkSession)
     if also is not None:
         is_hot |= F.bool_or(also)
     hot_keys = Lookup.of(rows.groupBy(key).agg(is_hot.alias("_hot")).where("_hot"), key)

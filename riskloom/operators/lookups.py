@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import ID, available, numeric_columns
@@ -16,7 +16,11 @@ from riskloom.sources.scratch import materialize_measured
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
-# A join salts the keys that hold at least this share of the rows, so never more than 1 / SALTED_SHARE of them.
+# Session setting for the most rows of one group that a single task may be given.
+GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
+GROUP_ROWS = 100_000
+
+# A join salts the keys above that limit that hold at least this share of the rows, so at most 1 / SALTED_SHARE keys.
 SALTED_SHARE = 0.001
 
 
@@ -38,6 +42,24 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table with the join strategy that its size allows. Enough for rows that have no hot keys."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
+
 
 def total_bytes(table: DataFrame) -> Column:
     """Aggregate: about the memory that the rows take in a hash table. Anything but a number is measured by its text."""
@@ -53,15 +75,14 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A lookup within the broadcast limit is joined without moving the rows. A larger one is joined by a shuffle in
     which the rows of hot keys, the null key included, are spread over all partitions.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    small = [lookup for lookup in lookups if lookup.size_bytes <= limit]
-    large = [lookup for lookup in lookups if lookup.size_bytes > limit]
+    small = [lookup for lookup in lookups if lookup.is_small]
+    large = [lookup for lookup in lookups if not lookup.is_small]
     added = [name for lookup in lookups for name in lookup.table.columns if name not in lookup.keys]
     joined = own = rows.drop(*added)
     for lookup, hot_keys in zip(large, _hot_keys(rows, large)):
         joined = _salted_join(joined, lookup, hot_keys)
     for lookup in small:
-        joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
+        joined = joined.join(lookup.hinted, list(lookup.keys), "left")
     return joined.selectExpr(*map(quoted, own.columns + added))
 
 
@@ -71,18 +92,27 @@ def _fingerprint(lookup: Lookup) -> Column:
 
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """Per lookup, fingerprints that include those of all its hot keys, found in one pass without a shuffle of rows."""
+    """Per lookup, the fingerprints of its hot keys. Rows are not shuffled: one pass proposes keys, one counts them."""
     if not lookups:
         return []
+    spark = rows.sparkSession
     fingerprints = rows.select(*(_fingerprint(lookup).alias(f"key{i}") for i, lookup in enumerate(lookups)))
     # One task merges the counters of all others, so there are only as many of those as there are cores.
-    per_core = fingerprints.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return list(per_core.freqItems(fingerprints.columns, SALTED_SHARE).first())
+    per_core = fingerprints.coalesce(spark.sparkContext.defaultParallelism)
+    proposed = per_core.freqItems(fingerprints.columns, SALTED_SHARE).first()
+    candidates = (F.when(_is_among(name, keys), F.col(name)) for name, keys in zip(fingerprints.columns, proposed))
+    counts = fingerprints.select(F.posexplode(F.array(*candidates))).dropna().groupBy("pos", "col").count()
+    hot = counts.where(F.col("count") > max_group_rows(spark)).collect()
+    return [[row.col for row in hot if row.pos == position] for position in range(len(lookups))]
+
+
+def _is_among(name: str, fingerprints: Sequence[int]) -> Column:
+    return F.expr(f"{name} IN ({', '.join(f'{value}L' for value in fingerprints) or 'NULL'})")
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[int]) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"_key IN ({', '.join(f'{key}L' for key in hot_keys) or 'NULL'})")
+    is_hot = _is_among("_key", hot_keys)
     # The source partition separates even identical rows and, unlike a random number, stays when a task is retried.
     spread = F.pmod(F.hash(F.spark_partition_id(), *available(rows, [ID])), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

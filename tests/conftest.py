@@ -6,8 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.hot_groups import GROUP_ROWS_SETTING
-from riskloom.operators.lookups import BROADCAST_SETTING
+from riskloom.operators.lookups import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from riskloom.session import build_session
 from riskloom.sources.tables import small_table
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import temporal
 from riskloom.operators import card_activity, card_amounts
-from riskloom.operators.hot_groups import GROUP_ROWS_SETTING
+from riskloom.operators.lookups import GROUP_ROWS_SETTING
 from riskloom.operators.per_card import add_card_features
 from riskloom.queries import cards
 from tests.support import assert_same_rows, by_key, column, data_dir, physical_plan, run_sql, within_rank_error

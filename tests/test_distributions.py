@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import distributions
-from riskloom.operators.hot_groups import GROUP_ROWS_SETTING, split_hot
+from riskloom.operators.hot_groups import split_hot
+from riskloom.operators.lookups import GROUP_ROWS_SETTING
 from tests.support import column
 
 

@@ -3,15 +3,18 @@ from __future__ import annotations
 import numpy as np
 
 from riskloom.operators import card_links
+from riskloom.operators.components import connected_components
+from riskloom.operators.lookups import GROUP_ROWS_SETTING
 from tests.support import NAN
 
 
 def test_long_chains_and_hubs_are_connected_across_partitions(table, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting(GROUP_ROWS_SETTING, 100)
     nodes = (np.random.default_rng(4).permutation(3_000) - 500).tolist()
     chain, star, pair = nodes[:2_000], nodes[2_000:-2], nodes[-2:]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), pair, pair[::-1]]
-    found = card_links.connected_components(table(edges, "a bigint, b bigint")).collect()
+    found = connected_components(table(edges, "a bigint, b bigint")).collect()
     expected = [(node, min(group)) for group in (chain, star, pair) for node in group if node != min(group)]
     assert sorted(found) == sorted(expected)
 

@@ -38,3 +38,10 @@ def test_hot_keys_are_found_whatever_their_integer_type(skewed, as_if_large):
     lookup = Lookup.of(skewed.dropna().groupBy("card1").count(), "card1")
     narrow = skewed.withColumn("card1", F.col("card1").cast("int"))
     assert attach(narrow, lookup).where("count IS NOT NULL").count() == 20_000
+
+
+def test_only_keys_that_are_counted_as_hot_are_salted(skewed, as_if_large):
+    rows = skewed.dropna()
+    plan = physical_plan(attach(rows, Lookup.of(rows.groupBy("card1").count(), "card1")))
+    fingerprints = dict(rows.select("card1", F.xxhash64("card1")).collect())
+    assert [card for card, fingerprint in fingerprints.items() if str(fingerprint) in plan] == [7]
