@@ -47,11 +47,11 @@ def _messages(potentials: np.ndarray, firsts: np.ndarray, steps: np.ndarray) ->
     restarts = [np.flatnonzero(step) for step in np.pad(firsts, (0, padding)).reshape(lanes, LANE_WORDS).T]
     messages = np.ones((LANE_WORDS + 1, labels, lanes))
     for _ in range(lanes):
+        messages[0][:, 1:] = handed_on = messages[-1][:, :-1].copy()
         for step in range(LANE_WORDS):
             messages[step][:, restarts[step]] = 1
             belief = messages[step] * potentials[step]
             np.matmul(steps, belief / belief.sum(axis=0), out=messages[step + 1])
-        if np.allclose(messages[0][:, 1:], messages[-1][:, :-1], rtol=1e-10, atol=0):
+        if np.allclose(handed_on, messages[-1][:, :-1], rtol=1e-10, atol=0):
             break
-        messages[0][:, 1:] = messages[-1][:, :-1]
     return messages[:-1].transpose(1, 2, 0).reshape(labels, -1)[:, :words]
