@@ -18,7 +18,7 @@ from riskloom.functions.sql_text import quoted
 from riskloom.operators.lookups import Lookup
 from riskloom.sources.scratch import fresh_folder
 
-DOC_ID, TEXT, LANGUAGE, SOURCE = "doc_id", "text", "lang", "source"
+DOC_ID, TEXT, LANGUAGE, SOURCE, LENGTH = "doc_id", "text", "lang", "source", "n_chars"
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

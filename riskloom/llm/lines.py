@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.functions.sql_text import quoted
-from riskloom.llm.documents import DOC_ID, SOURCE, TEXT, text_or_empty
+from riskloom.llm.documents import DOC_ID, LENGTH, SOURCE, TEXT, text_or_empty
 from riskloom.operators.lookups import Lookup
 
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -43,7 +44,7 @@ def hashed_lines(docs: DataFrame, normalize: Callable[[Column], Column] = normal
 def remove_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """Apply ``(doc_id, positions, rejected)`` to documents with unique ids, which keep all their columns.
 
-    A rejected document goes, and any other loses the lines at those positions.
+    A rejected document goes, and any other loses the lines at those positions. An ``n_chars`` column is kept true.
     """
     removals = Lookup.of(removals.select(DOC_ID, "positions", "rejected"), DOC_ID).hinted.alias("removal")
     joined = docs.alias("doc").join(removals, F.col(f"doc.{DOC_ID}") == F.col(f"removal.{DOC_ID}"), "left")
@@ -53,6 +54,13 @@ def remove_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    rewritten = F.when(positions.isNull(), text).otherwise(let(split_lines(text), others)).alias(TEXT)
-    columns = (rewritten if name.lower() == TEXT else F.col(f"doc.{quoted(name)}") for name in docs.columns)
-    return joined.where(~F.col("removal.rejected").eqNullSafe(True)).select(*columns)
+    shortened = let(split_lines(text), others)
+    changes = {TEXT: shortened, LENGTH: F.length(shortened)}
+
+    def updated(field: StructField) -> Column:
+        value = F.col(f"doc.{quoted(field.name)}")
+        if field.name.lower() in changes:
+            value = F.when(positions.isNull(), value).otherwise(changes[field.name.lower()].cast(field.dataType))
+        return value.alias(field.name)
+
+    return joined.where(~F.col("removal.rejected").eqNullSafe(True)).select(*map(updated, docs.schema))
