@@ -21,13 +21,15 @@ NAN, INF = math.nan, math.inf
 
 
 def data_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in statement:
                 connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
