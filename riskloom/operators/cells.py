@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from riskloom.columns import LABEL, available
 from riskloom.functions import sql_text
 from riskloom.sources.tables import small_table, union_all
 
 # Spark stops generating code for rows of over 100 fields, and the JVM does not compile methods of over 8,000 bytes.
 # Slices of a table stay below both and run side by side; from a columnar source each reads only its own columns.
+# Each would also repeat any join or shuffle behind the table, so such a table should be stored first.
 COLUMNS_PER_SLICE = 48
 
+FROM_ORIGIN = "(value - origin + rest)"
+
 
 def aggregate_cells(
     table: DataFrame,
@@ -30,11 +34,17 @@ def aggregate_cells(
 
     The expressions see each cell as ``value``, cast to ``as_type``. They also see the ``carry`` columns of its row,
     and under each name of ``per_column`` the number given there for its column. Null, NaN and infinite cells are left
-    out, or with ``keep_missing`` come as null.
+    out, or with ``keep_missing`` come as null. ``rest`` is what an integer beyond 2 ** 53 loses as a double, else 0,
+    so that ``(value, rest)`` tells all numbers apart and orders them.
     """
+    wide = big_integers(table, columns) if as_type == "double" else []
 
     def aggregate_slice(names: Sequence[str]) -> DataFrame:
-        if as_type == "double":
+        cell_type, rest = as_type, "0"
+        if set(names) & set(wide):
+            values, value = map(sql_text.quoted, names), "double(value)"
+            cell_type, rest = "bigint", f"int(value - coalesce(try_cast({value} AS bigint), {2**63 - 1}))"
+        elif as_type == "double":
             values, value = map(sql_text.quoted, names), sql_text.finite("value")
         else:
             values, value = (sql_text.present(table.schema[name]) for name in names), "value"
@@ -42,13 +52,45 @@ def aggregate_cells(
             f"{_at_position(map(numbers.get, names), 'double')} AS {label}"
             for label, numbers in (per_column or {}).items()
         ]
-        cells = table.selectExpr(*carry, f"posexplode({sql_text.array(values, as_type)}) AS (position, value)")
-        cells = cells.selectExpr(*carry, *constants, "position", f"{value} AS value")
+        cells = table.selectExpr(*carry, f"posexplode({sql_text.array(values, cell_type)}) AS (position, value)")
+        cells = cells.selectExpr(*carry, *constants, "position", f"zeroifnull({rest}) AS rest", f"{value} AS value")
         if not keep_missing:
             cells = cells.where("value IS NOT NULL")
         return _named(cells.groupBy("position", *by).agg(*aggregates), names)
 
-    return union_all(map(aggregate_slice, _slices(table, columns)))
+    parts = [part for part in ([name for name in columns if name not in wide], wide) if part] or [[]]
+    return union_all(aggregate_slice(names) for part in parts for names in _slices(table, part))
+
+
+def big_integers(table: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns whose values a double may not hold."""
+    types = dict(table.dtypes)
+    return [name for name in columns if types[name] == "bigint"]
+
+
+def origins(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Per column, an ``origin`` from which ``FROM_ORIGIN`` is precise: 0, or the middle of very large integers."""
+    wide = big_integers(table, columns)
+    middles = [f"approx_percentile(double({sql_text.quoted(name)}), 0.5, 100)" for name in wide]
+    found = zip(wide, table.selectExpr(*middles).first()) if wide else ()
+    return dict.fromkeys(columns, 0.0) | {name: middle for name, middle in found if abs(middle or 0) > 2**52}
+
+
+def count_numbers(table: DataFrame, columns: Sequence[str], missing: float | None = None) -> DataFrame:
+    """Rows ``n`` and ``frauds`` per ``column_name``, ``value`` and ``rest``, with ``missing`` as the value of gaps.
+
+    Medians, distinct values and importance all follow from these counts, so a job that needs several stores them.
+    """
+    label = available(table, [LABEL])
+    frauds = F.count_if(F.col(LABEL) == 1 if label else F.lit(False))
+    by = [F.coalesce("value", F.lit(missing)).alias("value"), "rest"]
+    totals = [F.count("*").alias("n"), frauds.alias("frauds")]
+    return aggregate_cells(table, columns, totals, by, carry=label, keep_missing=True)
+
+
+def counts_of(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The part of ``count_numbers`` that concerns some columns."""
+    return counts.where(f"column_name IN ({', '.join(map(sql_text.literal, columns)) or 'NULL'})")
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], as_type: str = "double") -> DataFrame:

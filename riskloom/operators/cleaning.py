@@ -38,7 +38,7 @@ def coerce_inputs(rows: DataFrame) -> DataFrame:
     """Give amount, time and card, where present, the types that the features expect.
 
     Unreadable values become null, and a missing amount then becomes 0, which counts in every amount statistic.
-    Times are whole seconds; fractions are rounded down.
+    Times are whole seconds; fractions are rounded down. ``card_activity.add_exact_activity`` keeps them.
     """
     coerced = {name: finite_or_zero(name) for name in available(rows, [AMOUNT])}
     for name in available(rows, [TIME, CARD]):
@@ -69,9 +69,13 @@ def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     return counts.select("column_name", "rows_before", "rows_after", "nulls_before", "nulls_after", "values_changed")
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact ``median`` and the ``value_count`` per ``column_name`` that has a value."""
-    ranked = distributions.rank_values(cells.value_counts(rows, columns), "column_name")
+def medians(rows: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """The exact ``median`` and the ``value_count`` per ``column_name`` that has a value.
+
+    Stored ``counts`` of ``cells.count_numbers`` save the pass over the rows.
+    """
+    counts = cells.value_counts(rows, columns) if counts is None else cells.counts_of(counts, columns).dropna()
+    ranked = distributions.rank_values(counts, "column_name")
     return ranked.groupBy("column_name").agg(
         distributions.percentile(0.5).alias("median"), F.sum("n").alias("value_count")
     )

@@ -20,6 +20,7 @@ from riskloom.columns import numeric_columns
 from riskloom.config import DEFAULTS
 from riskloom.functions.sql_text import array, literal, quoted
 from riskloom.functions.values import comparable
+from riskloom.operators.cells import big_integers
 
 PARTIAL_SCHEMA = (
     "position1 bigint, position2 bigint, n double, anchor1 double, offset1 double, squares1 double, "
@@ -29,6 +30,9 @@ PARTIAL_SCHEMA = (
 # A spread below this share of the raw sum of squares has lost too many digits, and is computed again from its own rows.
 CANCELLATION_LIMIT = 1e-5
 
+# A double holds any 64-bit integer without these bits, which therefore travel apart.
+LOW_BITS = 2**11 - 1
+
 
 class PairMoments(NamedTuple):
     """Square matrices whose entry (i, j) describes column i on the rows where i and j are both present.
@@ -51,8 +55,13 @@ def correlations(table: DataFrame, columns: Sequence[str] | None = None) -> Data
     which is null if either column is constant on the pair's rows. NaN and the infinities count as missing.
     """
     columns = numeric_columns(table) if columns is None else list(columns)
-    vectors = table.selectExpr(f"{array(map(quoted, columns), 'double')} AS vector")
-    merged = _merge_partitions(vectors.mapInArrow(_summarize_partition, PARTIAL_SCHEMA))
+    wide = big_integers(table, columns)
+    coarse = (f"{quoted(name)} & ~{LOW_BITS}L" if name in wide else quoted(name) for name in columns)
+    fine = (f"{quoted(name)} & {LOW_BITS}" for name in wide)
+    vectors = table.selectExpr(f"{array(coarse, 'double')} AS coarse", f"{array(fine, 'double')} AS fine")
+    places = list(map(columns.index, wide))
+    partials = vectors.mapInArrow(lambda batches: _summarize_partition(batches, places), PARTIAL_SCHEMA)
+    merged = _merge_partitions(partials)
     names = array(map(literal, columns), "string")
     pairs = table.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "id AS position1", f"explode(sequence(id, {len(columns) - 1})) AS position2"
@@ -123,12 +132,8 @@ def _merge_partitions(partials: DataFrame) -> DataFrame:
     )
 
 
-def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (
-        _block_moments(batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1))
-        for batch in batches
-        if batch.num_rows
-    )
+def _summarize_partition(batches: Iterator[pa.RecordBatch], wide: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    blocks = (_batch_moments(batch, wide) for batch in batches if batch.num_rows)
     first = next(blocks, None)
     if first is None:
         return
@@ -139,6 +144,19 @@ def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch([i, j, total.n[i, j], *sides, total.products[i, j]], names=names)
 
 
+def _batch_moments(batch: pa.RecordBatch, wide: Sequence[int]) -> PairMoments:
+    """The integers at the places ``wide`` are put together only once they have been moved close to 0."""
+    values, fine = (
+        column.flatten().to_numpy(zero_copy_only=False, writable=True).reshape(len(batch), -1) for column in batch
+    )
+    shifts = np.zeros((values.shape[1], 1))
+    shifts[wide, 0] = np.nan_to_num(np.fmin.reduce(values[:, wide], axis=0))
+    values[:, wide] = values[:, wide] - shifts[wide, 0] + fine
+    moments = _block_moments(values)
+    anchor = moments.anchor + shifts
+    return moments._replace(anchor=anchor, offset=moments.offset + (moments.anchor - (anchor - shifts)))
+
+
 def _block_moments(values: np.ndarray) -> PairMoments:
     """The moments of one block of rows, with NaN for gaps."""
     present = np.isfinite(values)

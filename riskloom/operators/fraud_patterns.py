@@ -84,22 +84,26 @@ def night_lift(rows: DataFrame, notable: float = NOTABLE_LIFT) -> DataFrame:
 
 def class_contrast(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, ranked as given: its mean among frauds and among the rest, and its correlation with the label."""
-    both_vary = f"min(value) < max(value) AND min({LABEL}) < max({LABEL})"
-    pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
+    shifted = cells.FROM_ORIGIN
+    both_vary = f"min({shifted}) < max({shifted}) AND min({LABEL}) < max({LABEL})"
+    pearson = f"try_divide(covar_pop({shifted}, {LABEL}), stddev_pop({shifted}) * stddev_pop({LABEL}))"
+    fraud_mean, normal_mean = (f"avg({shifted}) FILTER (WHERE {LABEL} = {label})" for label in (1, 0))
     found = cells.aggregate_cells(
         rows,
         features,
         [
-            F.expr(f"avg(value) FILTER (WHERE {LABEL} = 1) AS fraud_mean"),
-            F.expr(f"avg(value) FILTER (WHERE {LABEL} = 0) AS normal_mean"),
+            F.expr(f"max(origin) + {fraud_mean} AS fraud_mean"),
+            F.expr(f"max(origin) + {normal_mean} AS normal_mean"),
+            F.expr(f"abs({fraud_mean} - {normal_mean}) AS mean_difference"),
             F.expr(f"if({both_vary}, {pearson}, NULL) AS label_correlation"),
         ],
         carry=[LABEL],
+        per_column={"origin": cells.origins(rows, features)},
     )
     ranks = small_table(rows.sparkSession, enumerate(features, start=1), "importance_rank int, column_name string")
     return ranks.join(found, "column_name", "left").selectExpr(
         "column_name AS feature_name", "importance_rank", "fraud_mean", "normal_mean",
-        "abs(fraud_mean - normal_mean) AS mean_difference", "label_correlation",
+        "mean_difference", "label_correlation",
     )
 
 

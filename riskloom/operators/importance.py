@@ -28,17 +28,14 @@ def features_to_score(rows: DataFrame, columns: Sequence[str] | None) -> list[st
     return numeric_columns(rows, [LABEL]) if columns is None else list(columns)
 
 
-def count_by_value(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rows ``n`` and ``frauds`` per ``feature_name`` and ``value``."""
-    counts = cells.aggregate_cells(
-        rows,
-        features,
-        [F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("frauds")],
-        by=[F.coalesce("value", F.lit(0.0)).alias("value")],
-        carry=[LABEL],
-        keep_missing=True,
-    )
-    return counts.withColumnRenamed("column_name", "feature_name")
+def count_by_value(rows: DataFrame, features: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Rows ``n`` and ``frauds`` per ``feature_name``, ``value`` and ``rest``, from stored ``counts`` if given."""
+    if counts is None:
+        filled = cells.count_numbers(rows, features, missing=0.0)
+    else:
+        values = cells.counts_of(counts, features).fillna(0.0, "value").groupBy("column_name", "value", "rest")
+        filled = values.agg(F.sum("n").alias("n"), F.sum("frauds").alias("frauds"))
+    return filled.withColumnRenamed("column_name", "feature_name")
 
 
 def per_feature(terms: DataFrame, features: Sequence[str]) -> GroupedData:
@@ -47,10 +44,12 @@ def per_feature(terms: DataFrame, features: Sequence[str]) -> GroupedData:
     return union_all([terms, names]).groupBy("feature_name")
 
 
-def binned_information(rows: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS) -> DataFrame:
+def binned_information(
+    rows: DataFrame, columns: Sequence[str] | None = None, bins: int = BINS, counts: DataFrame | None = None
+) -> DataFrame:
     """The ``importance_score`` per ``feature_name``, from bins of about equally many rows. Equal values share a bin."""
     features = features_to_score(rows, columns)
-    ranked = running_totals(count_by_value(rows, features), "feature_name", ["value"], ["n"])
+    ranked = running_totals(count_by_value(rows, features, counts), "feature_name", ["value", "rest"], ["n"])
     per_bin = ranked.groupBy("feature_name", F.expr(f"{bins} * n_before div n_total AS bin")).agg(
         F.sum("n").alias("n"), F.sum("frauds").alias("frauds")
     )

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULTS
 from riskloom.functions.values import digamma
+from riskloom.operators import cells
 from riskloom.operators.importance import count_by_value, features_to_score, per_feature
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import union_all
@@ -43,9 +44,6 @@ CLASSES = ("frauds", "normals")
 # The most distinct values that are searched in one piece.
 BLOCK_POINTS = 200_000
 
-# Up to this many tied rows of the other class each draw their own place. Of more, the expected share is taken.
-SEPARATE_DRAWS = 64
-
 # Rows of a point's own class and of the other: strictly within its reach, and exactly at the two ends of it.
 TALLIES = ("kin", "strangers", "allies", "rivals")
 
@@ -68,7 +66,7 @@ def neighbor_information(
 ) -> DataFrame:
     """The ``importance_score`` per ``feature_name``; by default for all numeric columns but the label."""
     features = features_to_score(rows, columns)
-    counts = count_by_value(rows, features).selectExpr("feature_name", "value", "frauds", "n - frauds AS normals")
+    counts = _count_by_distance(rows, features).selectExpr("feature_name", "value", "frauds", "n - frauds AS normals")
     in_order = counts.repartitionByRange("feature_name", "value").sortWithinPartitions("feature_name", "value")
     values = materialize(in_order.selectExpr("*", f"monotonically_increasing_id() div {block_points} AS block"))
 
@@ -89,6 +87,16 @@ def neighbor_information(
     )
 
 
+def _count_by_distance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``count_by_value`` with each integer as its distance from the feature's origin, which a double can hold."""
+    origins = cells.origins(rows, cells.big_integers(rows, features))
+    origin = F.coalesce(*(F.when(F.col("feature_name") == name, at) for name, at in origins.items()), F.lit(0.0))
+    integers = count_by_value(rows, list(origins)).withColumn("origin", origin)
+    distances = integers.groupBy("feature_name", F.expr(f"{cells.FROM_ORIGIN} AS value"))
+    others = count_by_value(rows, [name for name in features if name not in origins]).drop("rest")
+    return others.unionByName(distances.agg(F.sum("n").alias("n"), F.sum("frauds").alias("frauds")))
+
+
 def _as_crowded(counts: DataFrame, neighbors: int) -> DataFrame:
     """Per class of some rows with one value: their number ``n``, and their mean ``psi`` if they outnumber k."""
     classes = counts.selectExpr("feature_name", "frauds + normals AS tied", "explode(array(frauds, normals)) AS n")
@@ -187,16 +195,23 @@ def _tally(block: Block, own_class: str, borrowed: Sequence[float], neighbors: i
 def _rivals_ahead(neighbors: int, seed: int) -> Column:
     """How many rivals the noise puts before the ally that is the k-th neighbour."""
 
-    def uniform(draw: str) -> str:
-        return f"((shiftrightunsigned(xxhash64({seed}, feature_name, class, value, {draw}), 12) + 0.5D) / {2**52})"
-
-    # That ally's place in (0, 1) is an order statistic of as many uniform numbers as there are allies.
-    gaps = [
-        f"if(kin + {step} <= {neighbors}, try_divide(ln({uniform(str(-step))}), allies - {step}), 0)"
-        for step in range(neighbors)
-    ]
-    place = f"(1 - exp({' + '.join(gaps)}))"
-    return F.expr(f"""
-        CASE WHEN rivals = 0 THEN 0
-             WHEN rivals > {SEPARATE_DRAWS} THEN floor(rivals * {place} + {uniform("1")})
-             ELSE size(filter(sequence(1, int(rivals)), rival -> {uniform("rival")} < {place})) END""")
+    @F.arrow_udf("bigint")
+    def draw(*columns: pa.Array) -> pa.Array:
+        return pa.array(draw_rivals_ahead(*(column.fill_null(0).to_numpy() for column in columns)))
+
+    key = F.xxhash64(F.lit(seed), "feature_name", "class", "value")
+    return draw(key, neighbors + 1 - F.col("kin"), "allies", "rivals")
+
+
+def draw_rivals_ahead(keys: np.ndarray, ranks: np.ndarray, allies: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """The rivals before the ally of some rank, in a random order of both that depends only on the key.
+
+    That ally's place in (0, 1) has a beta distribution, and the rivals before the place a binomial one.
+    """
+    random, ahead = np.random.Generator(np.random.PCG64(0)), np.zeros(len(keys), np.int64)
+    start = random.bit_generator.state
+    for row in np.flatnonzero(rivals):
+        random.bit_generator.state = start
+        random.bit_generator.advance(int(keys[row]) % 2**64)
+        ahead[row] = random.binomial(rivals[row], random.beta(ranks[row], allies[row] + 1 - ranks[row]))
+    return ahead

@@ -37,10 +37,13 @@ class NumericSummary:
             F.expr("count(*) AS n"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
-            F.expr("skewness(value) AS plain_skewness"),
+            F.expr("min(value) < max(value) OR min(rest) < max(rest) AS varies"),
+            F.expr(f"skewness({cells.FROM_ORIGIN}) AS plain_skewness"),
             F.expr("max(abs(double(float(value)) - value)) AS float_error"),
         ]
-        return cls(cells.for_numeric_columns(table, cells.aggregate_cells(table, numeric_columns(table), aggregates)))
+        numeric = numeric_columns(table)
+        facts = cells.aggregate_cells(table, numeric, aggregates, per_column={"origin": cells.origins(table, numeric)})
+        return cls(cells.for_numeric_columns(table, facts))
 
     def stored(self) -> NumericSummary:
         """Compute all facts now, so that several reports share one pass. On its own each computes only what it uses."""
@@ -60,8 +63,8 @@ class NumericSummary:
         return self.facts.selectExpr(
             "column_name",
             "zeroifnull(n) AS value_count",
-            "min_value <=> max_value AS is_constant",
-            f"CASE WHEN n > 2 THEN if(min_value = max_value, 0, {adjusted}) END AS skewness",
+            "varies IS NOT TRUE AS is_constant",
+            f"CASE WHEN n > 2 THEN if(varies, {adjusted}, 0) END AS skewness",
         ).withColumn("is_skewed", F.abs(F.zeroifnull("skewness")) > skew_limit)
 
     def narrowest_types(self) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.operators import importance, selection
-from riskloom.operators.neighbor_information import neighbor_information
+from riskloom.operators.neighbor_information import draw_rivals_ahead, neighbor_information
 from riskloom.queries import relevance
 from tests.brute_force import plain_neighbor_estimate
 from tests.support import NAN, by_key, data_dir
@@ -57,6 +57,15 @@ def test_with_ties_the_neighbor_estimate_is_that_of_typical_noise(rows, planted)
         assert score == pytest.approx(np.mean(draws), abs=0.01)
 
 
+@pytest.mark.parametrize("rivals", [1, 10, 64, 65, 50_000])
+def test_ties_of_any_size_are_put_in_a_random_order(rivals):
+    """In a random order, the rivals before the second of nine allies follow a beta-binomial distribution."""
+    keys = np.random.default_rng(rivals).integers(-(2**63), 2**63, 20_000)
+    ahead = draw_rivals_ahead(keys, *(np.full(len(keys), number) for number in (2, 9, rivals)))
+    assert ahead.mean() == pytest.approx(rivals * 0.2, rel=0.04)
+    assert ahead.var() == pytest.approx(rivals * 0.2 * 0.8 * (10 + rivals) / 11, rel=0.04)
+
+
 def test_neighbor_estimates_do_not_depend_on_layout(rows, setting):
     first = dict(neighbor_information(rows).collect())
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -99,7 +108,10 @@ def test_selection_keeps_the_earlier_of_two_correlated_columns(rows):
 
 
 def test_selection_can_keep_only_the_most_informative(rows):
-    assert selection.select_features(rows.drop("mostly_missing"), max_features=1).selected == ["weak_copy"]
+    chosen = selection.select_features(rows.drop("mostly_missing"), max_features=1)
+    assert chosen.selected == ["weak_copy"]
+    competed = [(entry.decision, entry.importance_rank) for entry in chosen.decisions if entry.importance_rank]
+    assert competed == [("outside_top_k", 2), ("kept", 1)]
 
 
 def test_greedy_pruning_keeps_the_better_of_two_correlated_columns(rows):
