@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import ID, available, numeric_columns
 from riskloom.functions.sql_text import quoted
+from riskloom.session import concurrently
 from riskloom.sources.scratch import materialize_measured
 
 # Session setting for the largest lookup, in bytes of memory, that is sent to every executor.
@@ -22,6 +23,8 @@ GROUP_ROWS = 100_000
 
 # A join salts the keys above that limit that hold at least this share of the rows, so at most 1 / SALTED_SHARE keys.
 SALTED_SHARE = 0.001
+# Salts are hashed to partitions, so with only one for each, a third of the partitions would get none.
+SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -79,46 +82,58 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     large = [lookup for lookup in lookups if not lookup.is_small]
     added = [name for lookup in lookups for name in lookup.table.columns if name not in lookup.keys]
     joined = own = rows.drop(*added)
-    for lookup, hot_keys in zip(large, _hot_keys(rows, large)):
-        joined = _salted_join(joined, lookup, hot_keys)
+    for lookup, is_hot in zip(large, _find_hot(rows, [_fingerprint(lookup.table, lookup.keys) for lookup in large])):
+        joined = _salted_join(joined, lookup.table.hint("merge"), lookup.keys, is_hot, "left")
     for lookup in small:
         joined = joined.join(lookup.hinted, list(lookup.keys), "left")
     return joined.selectExpr(*map(quoted, own.columns + added))
 
 
-def _fingerprint(lookup: Lookup) -> Column:
+def left_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Join two stored tables of any size that share only their keys, of which either may repeat some very often.
+
+    The many rows of such a key are spread over all partitions, and their partners on the other side copied there.
+    """
+    fingerprint = _fingerprint(right, keys)
+    (hot_left,), (hot_right,) = concurrently(
+        left.sparkSession, lambda: _find_hot(left, [fingerprint]), lambda: _find_hot(right, [fingerprint])
+    )
+    if hot_right is None:
+        return _salted_join(left, right, keys, hot_left, "left")
+    usual = _salted_join(left.where(~hot_right), right.where(~hot_right), keys, hot_left, "left")
+    return usual.unionByName(_salted_join(right.where(hot_right), left.where(hot_right), keys, hot_right, "inner"))
+
+
+def _fingerprint(table: DataFrame, keys: Sequence[str]) -> str:
     """A hash of the key that does not depend on which side's column types it is read from."""
-    return F.xxhash64(*(F.col(key).try_cast(lookup.table.schema[key].dataType) for key in lookup.keys))
+    converted = (f"try_cast({quoted(key)} AS {table.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(converted)})"
 
 
-def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """Per lookup, the fingerprints of its hot keys. Rows are not shuffled: one pass proposes keys, one counts them."""
-    if not lookups:
+def _find_hot(rows: DataFrame, fingerprints: Sequence[str]) -> list[Column | None]:
+    """Per fingerprint, the condition that a key is hot, if any is. One pass proposes keys and another counts those."""
+    if not fingerprints:
         return []
     spark = rows.sparkSession
-    fingerprints = rows.select(*(_fingerprint(lookup).alias(f"key{i}") for i, lookup in enumerate(lookups)))
+    hashes = rows.selectExpr(*(f"{fingerprint} AS key{place}" for place, fingerprint in enumerate(fingerprints)))
     # One task merges the counters of all others, so there are only as many of those as there are cores.
-    per_core = fingerprints.coalesce(spark.sparkContext.defaultParallelism)
-    proposed = per_core.freqItems(fingerprints.columns, SALTED_SHARE).first()
-    candidates = (F.when(_is_among(name, keys), F.col(name)) for name, keys in zip(fingerprints.columns, proposed))
-    counts = fingerprints.select(F.posexplode(F.array(*candidates))).dropna().groupBy("pos", "col").count()
-    hot = counts.where(F.col("count") > max_group_rows(spark)).collect()
-    return [[row.col for row in hot if row.pos == position] for position in range(len(lookups))]
+    proposed = hashes.coalesce(spark.sparkContext.defaultParallelism).freqItems(hashes.columns, SALTED_SHARE).first()
+    candidates = (F.when(_is_among(name, keys), F.col(name)) for name, keys in zip(hashes.columns, proposed))
+    counts = hashes.select(F.posexplode(F.array(*candidates))).dropna().groupBy("pos", "col").count()
+    hot = dict(counts.where(F.col("count") > max_group_rows(spark)).groupBy("pos").agg(F.array_agg("col")).collect())
+    return [_is_among(key, hot[place]) if place in hot else None for place, key in enumerate(fingerprints)]
 
 
-def _is_among(name: str, fingerprints: Sequence[int]) -> Column:
-    return F.expr(f"{name} IN ({', '.join(f'{value}L' for value in fingerprints) or 'NULL'})")
+def _is_among(fingerprint: str, values: Sequence[int]) -> Column:
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in values) or 'NULL'})")
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[int]) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _is_among("_key", hot_keys)
+def _salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str) -> DataFrame:
+    if is_hot is None:
+        return many.join(few, list(keys), how)
+    salts = SALTS_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The source partition separates even identical rows and, unlike a random number, stays when a task is retried.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *available(rows, [ID])), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-
-    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
-        return table.withColumn("_key", _fingerprint(lookup)).withColumn("_salt", salt).drop("_key")
-
-    salted, copies = with_salt(rows, F.when(is_hot, spread).otherwise(0)), with_salt(lookup.table, every_salt)
-    return salted.join(copies.hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")
+    spread = F.pmod(F.hash(F.spark_partition_id(), *available(many, [ID])), F.lit(salts))
+    salted = many.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+    copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

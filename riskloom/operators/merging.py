@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import ID, require
 from riskloom.operators.cleaning import one_per_id
-from riskloom.operators.lookups import Lookup, attach
+from riskloom.operators.lookups import Lookup, attach, left_join
 
 
 def merge_identity(transactions: DataFrame, identity: DataFrame | None, marker: str | None = None) -> DataFrame:
     """Left-join raw transactions to identity by id, transaction columns first; without identity they pass through.
 
-    Repeated ids multiply, and the rows of a heavily repeated one are spread over many tasks. Other names that both
+    Repeated ids multiply, and one that either side repeats heavily is spread over many tasks. Other names that both
     sides have end in ``_x`` and ``_y``. ``marker`` names an extra column that tells whether a record matched.
     """
-    return _merge(transactions, identity, marker, lambda left, right: attach(left, Lookup.of(right, ID)))
+    return _merge(transactions, identity, marker, lambda left, right: left_join(left, right, ID))
 
 
 def merge_unique(transactions: DataFrame, identity: DataFrame | None, marker: str | None = None) -> DataFrame:
@@ -62,15 +62,15 @@ def _merge(
     transactions: DataFrame,
     identity: DataFrame | None,
     marker: str | None,
-    left_join: Callable[[DataFrame, DataFrame], DataFrame],
+    join: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     require(transactions, ID)
     if identity is None:
         return transactions.withColumn(marker, F.lit(False)) if marker else transactions
     left, right = _with_own_names(transactions, identity)
     if marker is None:
-        return left_join(left, right)
-    return left_join(left, right.withColumn(marker, F.lit(True))).withColumn(marker, F.col(marker).isNotNull())
+        return join(left, right)
+    return join(left, right.withColumn(marker, F.lit(True))).withColumn(marker, F.col(marker).isNotNull())
 
 
 def _with_own_names(transactions: DataFrame, identity: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookups import BROADCAST_SETTING, Lookup, attach
+from riskloom.operators.merging import merge_identity
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -45,3 +46,14 @@ def test_only_keys_that_are_counted_as_hot_are_salted(skewed, as_if_large):
     plan = physical_plan(attach(rows, Lookup.of(rows.groupBy("card1").count(), "card1")))
     fingerprints = dict(rows.select("card1", F.xxhash64("card1")).collect())
     assert [card for card, fingerprint in fingerprints.items() if str(fingerprint) in plan] == [7]
+
+
+@pytest.mark.parametrize("repeated_payments", [1, 8])
+def test_an_id_that_the_identity_side_repeats_is_spread_over_many_tasks(spark, as_if_large, repeated_payments):
+    ids = f"CASE WHEN id < {repeated_payments} THEN 0 WHEN id < 300 THEN 1 ELSE id END AS transactionid"
+    payments = spark.range(1_000, numPartitions=4).selectExpr(ids, "id AS payment")
+    records = spark.range(9_000, numPartitions=24).selectExpr("if(id % 20 = 1, id, 0) AS transactionid", "'x' AS note")
+    merged = merge_identity(payments, records)
+    assert_same_rows(merged, payments.join(records, "transactionid", "left"))
+    sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
