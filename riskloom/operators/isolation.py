@@ -54,16 +54,23 @@ class IsolationForest:
         seed: int = DEFAULTS.seed,
         trees: int = TREES,
     ) -> IsolationForest:
-        """Fit so that the most isolated ``contamination`` of the train rows lies above the threshold.
+        """``grow`` and ``calibrate``, for callers that do not need the train rows' scores."""
+        return cls.grow(train, inputs, seed, trees).calibrate(train.select(*inputs), contamination)[0]
+
+    @classmethod
+    def grow(
+        cls, train: DataFrame, inputs: Sequence[str] = INPUTS, seed: int = DEFAULTS.seed, trees: int = TREES
+    ) -> IsolationForest:
+        """A forest that can score but has no threshold yet.
 
         Missing inputs count as 0. The forest depends on the rows and the seed, not on their order or layout.
         """
         require(train, *inputs)
-        counted = train.groupBy(*(finite_or_zero(name).alias(name) for name in inputs)).agg(F.count("*").alias("n"))
-        points, measured = materialize_measured(counted, rows=F.sum("n"))
-        if not measured.rows:
+        row_count = train.count()
+        if not row_count:
             return cls(inputs, np.zeros((1, 0), int), np.zeros((1, 0)), np.zeros((1, 1)), rows_per_tree=0)
-        rows_per_tree = min(ROWS_PER_TREE, measured.rows)
+        points = train.groupBy(*(finite_or_zero(name).alias(name) for name in inputs)).agg(F.count("*").alias("n"))
+        rows_per_tree = min(ROWS_PER_TREE, row_count)
 
         def grow(candidates: pa.Table) -> pa.Table:
             tree, sample = candidates["tree"][0].as_py(), candidates.sort_by("ticket").slice(0, rows_per_tree)
@@ -71,11 +78,26 @@ class IsolationForest:
             return pa.Table.from_pylist([{"tree": tree, **_grow_tree(values, np.random.default_rng([seed, tree, 1]))}])
 
         tasks = min(trees, train.sparkSession.sparkContext.defaultParallelism)
-        candidates = _deal_candidates(points, inputs, measured.rows, trees, seed).repartition(tasks, "tree")
+        candidates = _deal_candidates(points, inputs, row_count, trees, seed).repartition(tasks, "tree")
         grown = sorted(candidates.groupBy("tree").applyInArrow(grow, TREE_SCHEMA).collect())
         _, features, cuts, path_lengths = map(np.array, zip(*grown))
-        forest = cls(inputs, features, cuts, path_lengths, rows_per_tree)
-        return replace(forest, threshold=forest._score_percentile(points, measured.rows, 1 - contamination))
+        return cls(inputs, features, cuts, path_lengths, rows_per_tree)
+
+    def calibrate(
+        self, train: DataFrame, contamination: float = DEFAULTS.contamination
+    ) -> tuple[IsolationForest, DataFrame]:
+        """The forest that flags the most isolated ``contamination`` of the rows, and its ``transform`` of them.
+
+        The rows are scored once and stored; the threshold is the exact, linearly interpolated percentile of the scores.
+        """
+        scored, measured = materialize_measured(train.withColumn("anomaly_score", self.score()), rows=F.count("*"))
+        forest = self
+        if measured.rows:
+            position = (1 - contamination) * (measured.rows - 1)
+            scores = scored.selectExpr("anomaly_score AS value", "1 AS n")
+            low, high = values_at_ranks(scores, [math.floor(position), math.ceil(position)], 0.0, 1.0)
+            forest = replace(self, threshold=low + (high - low) * (position % 1))
+        return forest, forest.flagged(scored)
 
     def score(self) -> Column:
         """The isolation score in (0, 1]: the fewer cuts it takes to set a row apart, the higher."""
@@ -92,8 +114,7 @@ class IsolationForest:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and the flag ``isolation_anomaly``."""
-        scored = rows.withColumn("anomaly_score", self.score())
-        return scored.withColumn("isolation_anomaly", flag(F.col("anomaly_score") > F.lit(self.threshold)))
+        return self.flagged(rows.withColumn("anomaly_score", self.score()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         state = {name: value.tolist() if isinstance(value, np.ndarray) else value for name, value in vars(self).items()}
@@ -104,12 +125,9 @@ class IsolationForest:
         state = files.read_json(spark, path)
         return cls(**state | {name: np.array(state[name]) for name in ("features", "cuts", "path_lengths")})
 
-    def _score_percentile(self, points: DataFrame, row_count: int, share: float) -> float:
-        """The exact, linearly interpolated percentile of the scores of the rows behind the counted points."""
-        scores = materialize(points.select(self.score().alias("value"), "n"))
-        position = share * (row_count - 1)
-        low, high = values_at_ranks(scores, [math.floor(position), math.ceil(position)], 0.0, 1.0)
-        return low + (high - low) * (position % 1)
+    def flagged(self, scored: DataFrame) -> DataFrame:
+        """Add ``isolation_anomaly`` to rows that have their ``anomaly_score``."""
+        return scored.withColumn("isolation_anomaly", flag(F.col("anomaly_score") > F.lit(self.threshold)))
 
 
 def _deal_candidates(points: DataFrame, inputs: Sequence[str], row_count: int, trees: int, seed: int) -> DataFrame:

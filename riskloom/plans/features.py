@@ -7,7 +7,7 @@ worked on alone, and the results are joined back by id, so the wide rows are shu
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -47,7 +47,10 @@ class FeatureBuilder:
     def fit(cls, train: DataFrame, config: FeatureConfig = PLAIN) -> FeatureBuilder:
         """Raises ``ValueError`` if id, time, amount, card or label is absent."""
         require(train, *MANDATORY, LABEL)
-        return _fit(_store_core(train, config), config)
+        core = _store_core(train, config)
+        builder = _fit(core, config)
+        forest, _ = builder.forest.calibrate(core.select(*builder.forest.inputs), config.contamination)
+        return replace(builder, forest=forest)
 
     def transform(self, rows: DataFrame, training: bool = False) -> DataFrame:
         """The rows with all features. ``training`` tells that they are the ones the builder was fitted on.
@@ -55,7 +58,7 @@ class FeatureBuilder:
         Raises ``ValueError`` if id, time, amount or card is absent, or if an id is repeated.
         """
         core = _store_core(rows, self.config)
-        return _complete(self, rows, _add_behavior(core, self.config), training)
+        return _complete(self, rows, _scored(self, _add_behavior(core, self.config), training))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         concurrently(
@@ -93,7 +96,7 @@ def fit_and_transform(
 ) -> tuple[FeatureBuilder, list[DataFrame]]:
     """The builder fitted on train, and the features of train and of the other tables.
 
-    Quicker than ``fit`` and then ``transform``: train's core is stored once, and card features do not wait for the fit.
+    Quicker than ``fit`` and then ``transform``: train is stored and scored once, and card features do not wait.
     """
     require(train, *MANDATORY, LABEL)
     spark, tables = train.sparkSession, [train, *others]
@@ -101,10 +104,13 @@ def fit_and_transform(
     builder, *behaviors = concurrently(
         spark, partial(_fit, cores[0], config), *(partial(_add_behavior, core, config) for core in cores)
     )
-    completions = [
-        partial(_complete, builder, table, behavior, training=place == 0)
-        for place, (table, behavior) in enumerate(zip(tables, behaviors))
-    ]
+    (forest, of_train), *of_others = concurrently(
+        spark,
+        lambda: builder.forest.calibrate(_add_rates(builder, behaviors[0], training=True), config.contamination),
+        *(partial(_scored, builder, behavior, training=False) for behavior in behaviors[1:]),
+    )
+    builder = replace(builder, forest=forest)
+    completions = (partial(_complete, builder, *parts) for parts in zip(tables, [of_train, *of_others]))
     return builder, concurrently(spark, *completions)
 
 
@@ -153,12 +159,13 @@ def _store_core(rows: DataFrame, config: FeatureConfig) -> DataFrame:
 
 
 def _fit(core: DataFrame, config: FeatureConfig) -> FeatureBuilder:
+    """The forest still has to be calibrated."""
     fitted = concurrently(
         core.sparkSession,
         lambda: CategoryEncoder.fit(core, config.encoded_columns, config.smoothing, config.min_category_frequency),
         lambda: fit_email_risk(core) if EMAIL in core.columns else None,
         lambda: fit_family_risk(core),
-        lambda: IsolationForest.fit(core, contamination=config.contamination, seed=config.seed),
+        lambda: IsolationForest.grow(core, seed=config.seed),
     )
     return FeatureBuilder(config, *fitted)
 
@@ -176,15 +183,22 @@ def _add_behavior(core: DataFrame, config: FeatureConfig) -> DataFrame:
     return rows.withColumns({**zscores, interactions.FAMILY: interactions.card_family()})
 
 
-def _complete(builder: FeatureBuilder, rows: DataFrame, behavior: DataFrame, training: bool) -> DataFrame:
-    """Add the fitted features to the result of ``_add_behavior``, join that to the rows, and derive the rest."""
-    config = builder.config
-    narrow = builder.forest.transform(behavior).drop("anomaly_score")
+def _add_rates(builder: FeatureBuilder, core: DataFrame, training: bool) -> DataFrame:
     for fitted in filter(None, (builder.encoder, builder.email_risk, builder.family_risk)):
-        narrow = fitted.transform(narrow, training)
-    core_columns = {*_core_inputs(config), *_core_times(config)}
-    per_id = materialize(narrow.drop(*core_columns - {ID}))
+        core = fitted.transform(core, training)
+    return core
+
 
+def _scored(builder: FeatureBuilder, behavior: DataFrame, training: bool) -> DataFrame:
+    """Store the result of ``_add_behavior`` with the fitted rates and the anomaly score."""
+    return materialize(_add_rates(builder, behavior, training).withColumn("anomaly_score", builder.forest.score()))
+
+
+def _complete(builder: FeatureBuilder, rows: DataFrame, scored: DataFrame) -> DataFrame:
+    """Join what was worked out on the core to the rows, and derive the rest."""
+    config = builder.config
+    core_columns = {*_core_inputs(config), *_core_times(config)}
+    per_id = builder.forest.flagged(scored).drop("anomaly_score", *core_columns - {ID})
     rows = coerce_inputs(rows)
     return rows.join(per_id.hint("merge"), ID, "left").withColumns(_derived_features(rows.schema, config))
 

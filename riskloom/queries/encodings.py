@@ -91,9 +91,9 @@ def combo_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save an isolation forest on amount, hour and day; returns every train row's score and flag."""
     train = _forest_inputs(spark, data_dir, "train")
-    forest = IsolationForest.fit(train)
+    forest, scored = IsolationForest.grow(train).calibrate(train)
     forest.save(spark, f"{inputs.output_folder(spark, output_dir, 'forest')}/forest.json")
-    return forest.transform(train).select(ID, "anomaly_score", "isolation_anomaly")
+    return scored.select(ID, "anomaly_score", "isolation_anomaly")
 
 
 def isolation_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
