@@ -1,4 +1,4 @@
-"""Features of the event time, which counts whole seconds from an arbitrary origin."""
+"""Features of the event time, which counts seconds from an arbitrary origin."""
 
 from __future__ import annotations
 
@@ -36,12 +36,12 @@ def seconds_into(period: int, time: str = TIME) -> Column:
 
 
 def hour_of_day(time: str = TIME, whole_units: bool = False) -> Column:
-    hour = seconds_into(DAY_SECONDS, time) / HOUR_SECONDS
+    hour = seconds_into(DAY_SECONDS, time).cast("double") / HOUR_SECONDS
     return hour.cast("int") if whole_units else hour
 
 
 def day_of_week(time: str = TIME, whole_units: bool = False) -> Column:
-    day = seconds_into(WEEK_SECONDS, time) / DAY_SECONDS
+    day = seconds_into(WEEK_SECONDS, time).cast("double") / DAY_SECONDS
     return day.cast("int") if whole_units else day
 
 

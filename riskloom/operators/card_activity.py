@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from riskloom.config import DEFAULTS
 from riskloom.functions.temporal import HOUR_SECONDS, WEEK_SECONDS
 from riskloom.functions.values import floor_div
 from riskloom.operators.cleaning import one_per_id
+from riskloom.operators.distributions import running_totals
 from riskloom.operators.lookups import Lookup
 from riskloom.operators.per_card import ROW_TAG, CardFeatures, add_card_features
 from riskloom.sources.scratch import materialize
@@ -20,6 +22,9 @@ from riskloom.sources.scratch import materialize
 GAP_BEFORE = "time_since_last_txn"
 GAP_AFTER = "time_to_next_txn"
 
+# Holds any 64-bit number of seconds to the nanosecond.
+EXACT_TIME = "decimal(30, 9)"
+
 
 def velocity_name(hours: int) -> str:
     return f"velocity_{hours}h"
@@ -41,6 +46,17 @@ def add_time_gaps(rows: DataFrame) -> DataFrame:
     return add_card_features(rows, Activity(gaps=True))
 
 
+def add_exact_activity(rows: DataFrame, hours: Sequence[int] = DEFAULTS.velocity_hours) -> DataFrame:
+    """Velocities and time gaps for times with fractions of a second, given as numbers or as text.
+
+    The time comes back as an exact decimal, null if unreadable, and the gaps as doubles. A window ends at the row's
+    very moment, so later rows of the same second do not count.
+    """
+    exact = materialize(rows.withColumn(TIME, F.col(TIME).try_cast(EXACT_TIME)))
+    active = add_card_features(exact, ExactActivity(hours, gaps=True))
+    return active.withColumns({gap: F.col(gap).cast("double") for gap in (GAP_BEFORE, GAP_AFTER)})
+
+
 def activity_with_history(
     new: DataFrame, history: DataFrame, hours: Sequence[int] = DEFAULTS.velocity_hours
 ) -> DataFrame:
@@ -61,15 +77,17 @@ class Activity(CardFeatures):
     hours: Sequence[int] = ()
     gaps: bool = False
 
+    wide_time: ClassVar[str] = f"bigint({TIME})"
+
     def by_window(self, rows: DataFrame) -> DataFrame:
         if self.gaps:
             in_turn = f"OVER (PARTITION BY {CARD} ORDER BY {TIME}, {ID})"
             rows = rows.selectExpr(
                 "*",
-                f"bigint({TIME}) - lag({TIME}) {in_turn} AS {GAP_BEFORE}",
-                f"lead({TIME}) {in_turn} - bigint({TIME}) AS {GAP_AFTER}",
+                f"{self.wide_time} - lag({TIME}) {in_turn} AS {GAP_BEFORE}",
+                f"lead({TIME}) {in_turn} - {self.wide_time} AS {GAP_AFTER}",
             )
-        return rows.withColumns(self._velocities(f"count({TIME})", partition=CARD, time=f"bigint({TIME})"))
+        return rows.withColumns(self._velocities(f"count({TIME})", partition=CARD, time=self.wide_time))
 
     def lookups(self, rows: DataFrame) -> list[Lookup]:
         """Rows are counted per card and second. Each window then covers one block of time, whose seconds bound it."""
@@ -123,6 +141,41 @@ class Activity(CardFeatures):
         return {velocity_name(hours): F.expr(f"if({time} IS NULL, NULL, {count})") for hours, count in counts.items()}
 
 
+@dataclass(frozen=True)
+class ExactActivity(Activity):
+    """``Activity`` for times of the type ``EXACT_TIME``, of which even a short period can hold any number."""
+
+    wide_time: ClassVar[str] = TIME
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        """A card's rows are totalled, in sorted ranges, up to each of its moments and to the start of each window."""
+        moment = [CARD, TIME, "_first", "_last"]
+        moments = rows.dropna(subset=TIME).groupBy(CARD, TIME).agg(
+            F.min(_turn()).alias("_first"), F.max(_turn()).alias("_last"), F.count("*").alias("_rows")
+        )
+        marks = moments.withColumn("_hours", F.explode(F.lit([0, *self.hours]))).selectExpr(
+            *moment, "_hours", f"{TIME} - _hours * {HOUR_SECONDS} AS _at", "if(_hours = 0, _rows, 0) AS _rows"
+        )
+
+        def until(hours: int) -> str:
+            return f"max(if(_hours = {hours}, _rows_before + _rows, NULL))"
+
+        counted = materialize(running_totals(marks, CARD, ["_at", "_hours"], ["_rows"]).groupBy(moment).agg(
+            F.expr(f"{until(0)} - sum(_rows) AS _from"),
+            F.expr(f"{until(0)} AS _to"),
+            *(F.expr(f"{until(0)} - {until(hours)} AS {velocity_name(hours)}") for hours in self.hours),
+        ))
+        # Of two neighbouring moments, the later one's count starts where the earlier one's ends.
+        before = counted.selectExpr(CARD, "_to AS _from", f"{TIME} AS _before").hint("merge")
+        after = counted.selectExpr(CARD, "_from AS _to", f"{TIME} AS _after").hint("merge")
+        gaps = counted.join(before, [CARD, "_from"], "left").join(after, [CARD, "_to"], "left").selectExpr(
+            "* EXCEPT (_from, _to, _before, _after)",
+            f"{TIME} - _before AS {GAP_BEFORE}",
+            f"_after - {TIME} AS {GAP_AFTER}",
+        )
+        return [Lookup.of(gaps if self.gaps else counted.drop("_first", "_last", "_from", "_to"), CARD, TIME)]
+
+
 def _turn() -> Column:
     """Orders the rows of one second."""
     return F.struct(ID, ROW_TAG)

@@ -55,6 +55,18 @@ def either_size(request, setting):
         setting(GROUP_ROWS_SETTING, 0)
 
 
+def test_fractions_of_a_second_decide_windows_and_gaps(table, either_size):
+    times = ["0.25", "0.5", "0.5", "3600.25", "3.6004999E3", "-0.000000001", "unknown", "NaN"]
+    rows = [*((number, 7, time) for number, time in enumerate(times)), (8, None, "0.5"), (9, 8, str(2**63 - 1))]
+    found = card_activity.add_exact_activity(table(rows, "transactionid int, card1 int, transactiondt string"), [1])
+    features = found.orderBy("transactionid").select("time_since_last_txn", "time_to_next_txn", "velocity_1h")
+    assert list(zip(*features.collect())) == [
+        (0.250000001, 0.25, 0, 3599.75, 0.2499, 0, 0, 0, 0, 0),
+        (0.25, 0, 3599.75, 0.2499, 0, 0.250000001, 0, 0, 0, 0),
+        (2, 4, 4, 3, 4, 1, 1, 1, 1, 1),
+    ]
+
+
 def test_velocity_window_is_open_on_the_left_and_takes_the_whole_second(six_payments):
     rows = card_activity.add_velocity(six_payments)
     assert column(rows, "velocity_1h") == [1, 2, 3, 3, 1, 1]
