@@ -26,7 +26,7 @@ from riskloom.sources.tables import write_parquet
 def run_batch(spark: SparkSession, arguments: Namespace) -> None:
     """Turn a folder of four raw CSV tables into feature tables, a fitted model and reports."""
     config = _settings(spark, arguments)
-    batch.run_batch(spark, arguments.input, arguments.output, config, line_breaks=not arguments.no_line_breaks)
+    batch.run_batch(spark, arguments.input, arguments.output, config, fall_back=arguments.fall_back)
 
 
 def transform(spark: SparkSession, arguments: Namespace) -> None:
@@ -82,7 +82,7 @@ def _parser() -> ArgumentParser:
 
     command = add("batch", run_batch)
     command.add_argument("--settings", help="JSON file with fields of FeatureConfig")
-    command.add_argument("--no-line-breaks", action="store_true", help="no value has one, so files can be split")
+    command.add_argument("--fall-back", action="store_true", help="if fitting fails, save the aligned inputs instead")
 
     command = add("transform", transform)
     command.add_argument("--model", required=True, help="folder of the saved model")

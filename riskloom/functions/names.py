@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +51,15 @@ def feature_groups(name: Column) -> Column:
     return F.array_compact(F.array(*_matches(F.lower(name), GROUP_WORDS)))
 
 
+def group_members(names: Sequence[str]) -> dict[str, list[str]]:
+    """The names in each group, and under ``other`` those that are in none."""
+    groups = {
+        group: [name for name in names if any(word in name.lower() for word in words.split())]
+        for group, words in GROUP_WORDS.items()
+    }
+    return groups | {"other": [name for name in names if not any(name in members for members in groups.values())]}
+
+
 def feature_kinds(name: Column) -> Column:
     """The array of kinds that a feature is of."""
     original = F.when(~_contains_any(name, DERIVED_WORDS), "Original")

@@ -5,8 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import ID
@@ -14,7 +12,7 @@ from riskloom.operators.cleaning import clean, cleaning_report
 from riskloom.session import for_each
 from riskloom.sources import csv_tables, files
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import spread, stack
+from riskloom.sources.tables import UnreadableError, reading, spread, stack
 
 log = logging.getLogger(__name__)
 
@@ -22,16 +20,18 @@ log = logging.getLogger(__name__)
 def clean_tables(spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]], output_dir: str) -> DataFrame:
     """Save each table cleaned as ``<output_dir>/<name>.csv`` and report what changed per ``table_name`` and column.
 
-    An absent or unreadable input is logged, listed in ``skipped_inputs.json`` and does not stop the others.
+    An absent or unreadable input is logged, listed in ``skipped_inputs.json`` and does not stop the others. Any other
+    failure is raised.
     """
     reports, skipped = {}, {}
 
     def clean_one(name: str) -> None:
         try:
-            raw = readers[name]()
-            cleaned = materialize(clean(spread(raw, ID)))
-        except (OSError, PySparkException, Py4JJavaError) as error:
-            log.warning("skipping %s, which cannot be read: %s", name, error)
+            with reading(name):
+                raw = readers[name]()
+                cleaned = materialize(clean(spread(raw, ID)))
+        except (FileNotFoundError, UnreadableError) as error:
+            log.warning("skipping %s: %s", name, error)
             skipped[name] = str(error)
             return
         csv_tables.write_csv(cleaned, f"{output_dir}/{name}.csv")

@@ -32,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each file in a folder that Spark's readers take for data."""
+    file_system, location = _locate(spark, folder)
+    sizes = ((entry.getPath().getName(), entry.getLen()) for entry in file_system.listStatus(location))
+    return {name: size for name, size in sorted(sizes) if not name.startswith(("_", "."))}
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a place where nothing exists yet."""
     file_system, destination = _locate(spark, target)
@@ -41,10 +48,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import logging
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,15 +19,40 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources import files
 
+log = logging.getLogger(__name__)
+
 SPLITS = ("train", "test")
 RAW_TABLES = ("train_transaction", "train_identity", "test_transaction", "test_identity")
 
+# The conditions under which Spark reports a file that it cannot find, open or decode.
+READ_FAILURE = re.compile(r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER).*")
+
+
+class UnreadableError(OSError):
+    """A table's files are damaged, or do not hold what they should."""
+
 
 class Stage(NamedTuple):
-    """A saved table, and whether an earlier run had already completed it."""
+    """A saved table, which this run has ``built``, ``rebuilt`` over a damaged one, or ``reused``."""
 
     table: DataFrame
-    reused: bool
+    outcome: str
+
+    @property
+    def reused(self) -> bool:
+        return self.outcome == "reused"
+
+
+@contextmanager
+def reading(name: str) -> Iterator[None]:
+    """Turn Spark's failures to read a file into ``UnreadableError``. A job that fails in any other way still does."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        failure, causes = READ_FAILURE.search(str(error)), re.findall("Caused by: (.*)", str(error))
+        if failure is None:
+            raise
+        raise UnreadableError(" ".join([f"{name} cannot be read: {failure[0]}", *causes[-1:]])) from error
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,11 +82,27 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_verified(spark: SparkSession, path: str) -> DataFrame:
+    """``read_complete`` after decoding every value once; raises ``UnreadableError`` if a file is damaged."""
+    with reading(path):
+        table = read_complete(spark, path)
+        # Spark passes over an empty file without a word, but even a table without rows has a footer.
+        if 0 in files.data_sizes(spark, path).values():
+            raise UnreadableError(f"{path} has an empty file")
+        table.write.format("noop").mode("overwrite").save()
+    return table
+
+
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Stage:
-    """The table at ``path`` if it is complete; otherwise ``build()``, saved over whatever a stopped run left."""
-    if files.is_complete(spark, path):
-        return Stage(spark.read.parquet(path), reused=True)
-    return Stage(write_parquet(build(), path), reused=False)
+    """The table at ``path`` if it is complete and sound; otherwise ``build()``, saved over whatever is there."""
+    try:
+        return Stage(read_verified(spark, path), "reused")
+    except FileNotFoundError:
+        outcome = "built"
+    except UnreadableError as error:
+        log.warning("rebuilding a damaged table: %s", error)
+        outcome = "rebuilt"
+    return Stage(write_parquet(build(), path), outcome)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:

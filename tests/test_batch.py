@@ -9,14 +9,18 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
-from riskloom import cli
+from riskloom import FeatureConfig, cli
 from riskloom.plans import batch
 from riskloom.plans.table_cleaning import clean_tables
 from riskloom.sources.csv_tables import read_csv
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import UnreadableError, read_table
 from tests.support import assert_same_rows, column
 
+# Made up for the tests: what is left of a file that was overwritten.
+JUNK = bytes(range(256)) * 4
+
 
 def write_inputs(folder: Path) -> None:
     folder.mkdir()
@@ -99,6 +103,50 @@ def test_an_absent_transaction_table_stops_the_run(spark, folder, tmp_path):
         batch.run_batch(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
 
+def test_features_are_reused_only_for_the_same_tables_and_settings(spark, result, folder, tmp_path, monkeypatch):
+    shutil.copytree(folder / "out", tmp_path / "out", ignore=shutil.ignore_patterns("selected", "reports"))
+    monkeypatch.setattr(batch, "fit_splits", lambda *_: 1 / 0)
+    again = batch.run_batch(spark, f"{folder}/in", f"{tmp_path}/out")
+    assert_same_rows(again.selected["test"], result.selected["test"])
+    for name in ("feature_metadata.csv", "feature_importance.csv"):
+        assert_same_rows(*(read_csv(spark, f"{root}/out/reports/{name}") for root in (tmp_path, folder)))
+    with pytest.raises(ZeroDivisionError):
+        batch.run_batch(spark, f"{folder}/in", f"{tmp_path}/out", FeatureConfig(smoothing=3.0))
+
+    shutil.copytree(folder / "out", tmp_path / "other", ignore=shutil.ignore_patterns("test_identity"))
+    with pytest.raises(ZeroDivisionError):
+        batch.run_batch(spark, f"{folder}/in", f"{tmp_path}/other")
+
+
+def test_an_unreadable_transaction_table_stops_the_run(spark, folder, tmp_path):
+    shutil.copytree(folder / "in", tmp_path / "in")
+    (tmp_path / "in/test_transaction.csv").write_bytes(JUNK)
+    with pytest.raises(UnreadableError, match="test_transaction"):
+        batch.run_batch(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+
+def test_a_run_can_do_without_an_unreadable_identity_table_and_fall_back(spark, folder, tmp_path):
+    shutil.copytree(folder / "in", tmp_path / "in")
+    (tmp_path / "in/test_identity.csv").write_bytes(JUNK)
+    (tmp_path / "in/test_transaction.csv").write_text("TransactionID,TransactionAmt\n50,\n")
+    with pytest.raises(ValueError, match="transactiondt"):
+        cli.main(["batch", f"{tmp_path}/in", f"{tmp_path}/out"])
+    cli.main(["batch", f"{tmp_path}/in", f"{tmp_path}/out", "--fall-back"])
+
+    run = json.loads((tmp_path / "out/run.json").read_text())
+    assert list(run["skipped_inputs"]) == ["test_identity"] and "transactiondt" in run["fallback_after"]
+    train, test, model = batch.load_engineered(spark, f"{tmp_path}/out")
+    assert train.count() == 40 and test.collect() == [(50, None)]
+    assert (tmp_path / "out/reports/feature_list.txt").read_text().split() == model.feature_names == test.columns
+    assert model.transform(spark.sql("SELECT '7' AS TransactionID, 1 AS extra")).collect() == [(7, None)]
+
+
+def test_cleaning_raises_a_failure_that_is_not_one_of_reading(spark, six_payments, tmp_path):
+    readers = {"good": lambda: six_payments, "doomed": lambda: six_payments.selectExpr("*", "int(raise_error('lost'))")}
+    with pytest.raises(PySparkException, match="lost"):
+        clean_tables(spark, readers, str(tmp_path))
+
+
 def test_cleaning_skips_what_it_cannot_read(spark, six_payments, tmp_path):
     (tmp_path / "damaged.parquet").write_text("not Parquet")
     readers = {name: partial(read_table, spark, str(tmp_path), name) for name in ("absent", "damaged")}
