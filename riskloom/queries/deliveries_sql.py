@@ -1,6 +1,7 @@
 """The queries on delivered CSV lines in DuckDB SQL."""
 
-from riskloom.queries.inputs_sql import finite, once, schema
+from riskloom.queries.encodings_sql import encoded
+from riskloom.queries.inputs_sql import GAP_BEFORE, ZSCORE, finite, once, over_card, payments, schema, velocity
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
@@ -88,3 +89,24 @@ FROM winners
 UNION ALL
 SELECT transactionid, isfraud, transactiondt, {finite('transactionamt')}, card1, 'kept', NULL
 FROM {once('train_transaction')} ANTI JOIN winners USING (transactionid)"""
+
+_LATEST = "row_number() OVER (PARTITION BY transactionid ORDER BY delivered_at DESC NULLS LAST, line_id DESC) = 1"
+
+REFRESH_FEATURES_FROM_DELIVERIES = f"""
+WITH paid AS (
+    FROM (FROM train_transaction
+          UNION ALL BY NAME SELECT *, fields[16] AS p_emaildomain FROM {PAYMENT_LINES} WHERE status = 'ok')
+    QUALIFY {_LATEST}),
+devices AS (
+    FROM (FROM train_identity
+          UNION ALL BY NAME SELECT transactionid, devicetype, line_id, delivered_at
+          FROM ({INGEST_IDENTITY_CSV}) JOIN identity_csv USING (line_id) WHERE status = 'ok')
+    QUALIFY {_LATEST}),
+corrected AS MATERIALIZED (
+    SELECT transactionid, isfraud, transactiondt, transactionamt, card1, trim(devicetype, ' ') AS devicetype,
+           nullif(trim(p_emaildomain, ' '), '') AS mail
+    FROM paid LEFT JOIN devices USING (transactionid))
+SELECT transactionid, isfraud, amt AS transactionamt, {velocity(1)} AS velocity_1h, {GAP_BEFORE} AS time_since_last_txn,
+       {over_card('avg(amt)')} AS card_amt_mean, if(devicetype = 'mobile', 1, 0) AS is_mobile, {ZSCORE} AS amt_zscore,
+       {encoded('corrected', 'mail', 'train')[0]} AS p_emaildomain_fraud_rate_smooth
+FROM {payments('corrected')} r"""

@@ -26,7 +26,7 @@ class CardVelocities:
 
     def __init__(self, spark: SparkSession, folder: str, hours: Sequence[int] = DEFAULTS.velocity_hours) -> None:
         self.folder, self.hours = folder, hours
-        self.velocities = IncrementalTable(spark, f"{folder}/velocities", [ID])
+        self.velocities = IncrementalTable(spark, f"{folder}/velocities", [ID], order=TIME)
 
     def start(self, payments: DataFrame, interval: str | None = None) -> StreamingQuery:
         arrivals = runner.first_arrivals(coerce_inputs(payments.select(ID, CARD, TIME)))
@@ -56,13 +56,11 @@ class CardVelocities:
         timed = new.dropna(subset=[CARD, TIME])
         near = timed.select(CARD, F.explode(F.sequence(block - 1, block + 1)).alias("_block")).distinct()
         blocks = Lookup.of(near.withColumn("_near", F.lit(True)), CARD, "_block")
-        earliest, latest = map(F.lit, timed.agg(F.min(TIME) - reach, F.max(TIME) + reach).first())
 
         def only_near(rows: DataFrame) -> DataFrame:
-            in_span = rows.where(F.col(TIME).between(earliest, latest))
-            return attach(in_span.withColumn("_block", block), blocks).where("_near")
+            return attach(rows.withColumn("_block", block), blocks).where("_near")
 
-        return self.velocities.read_part(only_near, before=number)
+        return self.velocities.read_near(timed, only_near, reach, before=number)
 
 
 class CardProfiles:
@@ -70,7 +68,7 @@ class CardProfiles:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.profiles = IncrementalTable(spark, f"{folder}/profiles", [CARD])
+        self.profiles = IncrementalTable(spark, f"{folder}/profiles", [CARD], order=CARD)
 
     def create(self, history: DataFrame) -> None:
         """Store the profiles to start from, before the stream first runs. The history is not read again."""

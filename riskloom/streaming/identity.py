@@ -23,8 +23,8 @@ class IdentityMerge:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.merged = IncrementalTable(spark, f"{folder}/merged", [ID])
-        self.records = IncrementalTable(spark, f"{folder}/records", [ID])
+        self.merged = IncrementalTable(spark, f"{folder}/merged", [ID], order=ID)
+        self.records = IncrementalTable(spark, f"{folder}/records", [ID], order=ID)
 
     def start(self, payments: DataFrame, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """The two streams may share no column but the id."""

@@ -5,14 +5,14 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING
 from riskloom.sources import csv_tables, files, scratch
 from riskloom.sources.reports import write_report
-from riskloom.sources.tables import load_or_build
+from riskloom.sources.tables import UnreadableError, load_or_build
+from riskloom.streaming import increments
 from riskloom.streaming.increments import IncrementalTable
 from tests.support import INF, NAN, assert_same_rows, column
 
@@ -70,16 +70,37 @@ def test_a_header_in_another_order_than_the_schema_is_refused(spark, tmp_path):
     (tmp_path / "t.csv").write_text("Amount,TransactionID\n2,1\n")
     path = f"{tmp_path}/t.csv"
     assert csv_tables.read_csv(spark, path, StructType.fromDDL("amount int, transactionid int")).collect() == [(2, 1)]
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(UnreadableError, match="header does not conform"):
         csv_tables.read_csv(spark, path, StructType.fromDDL("transactionid int, amount int")).collect()
 
 
 def test_a_file_without_line_breaks_in_values_is_shared_by_tasks(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 1_000)
     (tmp_path / "t.csv").write_text("id,note\n" + "".join(f'{number},"a, b"\n' for number in range(500)))
-    split = csv_tables.read_csv(spark, f"{tmp_path}/t.csv", line_breaks=False)
-    assert split.selectExpr("spark_partition_id()").distinct().count() > 3
-    assert_same_rows(split, csv_tables.read_csv(spark, f"{tmp_path}/t.csv"))
+    (tmp_path / "u.csv").write_text("id,note\n" + "".join(f'{number},"a\nb"\n' for number in range(500, 700)))
+    rows = csv_tables.read_csv(spark, str(tmp_path))
+    assert len(rows.inputFiles()) > 5, "each task that parses leaves a file of its own"
+    assert column(rows, "note", "id") == ["a, b"] * 500 + ["a\nb"] * 200
+
+
+def test_a_folder_whose_files_order_their_columns_differently_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id_01,id_02\n1,2\n")
+    (tmp_path / "b.csv").write_text("id_02,id_01\n2,1\n")
+    with pytest.raises(UnreadableError, match="header does not conform"):
+        csv_tables.read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("schema", [None, "id int, n int, note string"])
+@pytest.mark.parametrize("note", ["a, b", "a,\nb"])
+def test_ragged_records_are_counted_and_set_aside(spark, tmp_path, caplog, schema, note):
+    # Made up for the test: a word in a numeric field, a cut record and one with a surplus field.
+    (tmp_path / "my t.csv").write_text(f'id,n,note\n1,x,"{note}"\n2,5\n3,5,c,surplus\n4,,\n')
+    schema = schema and StructType.fromDDL(schema)
+    rows = csv_tables.read_csv(spark, f"{tmp_path}/my t.csv", schema, f"{tmp_path}/aside")
+    assert sorted(rows.select("id", "note").collect()) == [(1, note), (4, None)]
+    aside = spark.read.parquet(f"{tmp_path}/aside")
+    assert [record.strip() for record in column(aside, "record", "record")] == ["2,5", "3,5,c,surplus"]
+    assert "2 records" in caplog.text
 
 
 def test_a_report_is_one_ordered_file(spark, as_if_large, tmp_path):
@@ -98,8 +119,19 @@ def test_only_complete_stages_are_reused(spark, tmp_path):
     assert (built.reused, again.reused, again.table.count()) == (False, True, 5)
 
 
+@pytest.mark.parametrize("damage", [lambda data: b"", lambda data: b"junk" * 99, lambda data: bytes(60) + data[60:]])
+def test_a_stage_with_one_damaged_file_is_rebuilt(spark, tmp_path, damage):
+    rows = spark.range(1_000, numPartitions=3)
+    load_or_build(spark, str(tmp_path), lambda: rows)
+    last = max(tmp_path.glob("part-*"))
+    files.write_bytes(spark, str(last), damage(last.read_bytes()))
+    stage = load_or_build(spark, str(tmp_path), lambda: rows)
+    assert stage.outcome == "rebuilt"
+    assert_same_rows(stage.table, rows)
+
+
 def test_the_latest_complete_increment_wins(spark, table, tmp_path):
-    stored = IncrementalTable(spark, str(tmp_path), ["key"])
+    stored = IncrementalTable(spark, str(tmp_path), ["key"], order="key")
     with pytest.raises(FileNotFoundError):
         stored.read()
     for number, rows in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [], [(2, "lost"), (4, "lost")]]):
@@ -110,18 +142,30 @@ def test_the_latest_complete_increment_wins(spark, table, tmp_path):
         assert sorted(stored.read().collect()) == [(1, "a"), (2, "b"), (3, "c")]
         assert sorted(stored.read(before=1).collect()) == [(1, "a"), (2, "a")]
         assert stored.read_matching(table([(2,), (9,)], "key int")).collect() == [(2, "b")]
-        stored.compact()
-    assert not any("increment=0" in path for path in stored.read().inputFiles())
+        assert stored.read_matching(table([(9,)], "key int")).isEmpty()
+        files.write_text(spark, f"{tmp_path}/increment=1/{increments.RANGES_FILE}", '{"cut off')
+
+
+def test_the_parts_to_read_stay_few_over_many_increments(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "PARTS_PER_MERGE", 3)
+    stored = IncrementalTable(spark, str(tmp_path), ["key"], order="key")
+    for number in [*range(10), *range(9, 14)]:
+        stored.write(number, table([(number % 5, number), (100 + number, number)], "key int, value int"))
+    parts = {path.split("/")[-2] for path in stored.read().inputFiles()}
+    assert parts == {"increment=0-8", "increment=9-11", "increment=12", "increment=13"}
+    assert dict(stored.read().collect()) == {key: number for number in range(14) for key in (number % 5, 100 + number)}
+    assert sorted(stored.read_matching(table([(4,), (101,)], "key int")).collect()) == [(4, 9), (101, 1)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, -1])
 def test_a_null_in_a_key_is_a_value_like_any_other(spark, table, setting, tmp_path, broadcast_bytes):
     setting(BROADCAST_SETTING, broadcast_bytes)
-    stored, schema = IncrementalTable(spark, str(tmp_path), ["name", "category"]), "name string, category string, n int"
-    stored.write(0, table([("a", None, 1), ("a", "x", 1), ("b", None, 1)], schema))
-    stored.write(1, table([("a", None, 2)], schema))
-    assert Counter(stored.read().collect()) == Counter([("a", None, 2), ("a", "x", 1), ("b", None, 1)])
-    assert stored.read_matching(table([("a", None, 0)], schema)).collect() == [("a", None, 2)]
+    stored = IncrementalTable(spark, str(tmp_path), ["card", "category"], order="card")
+    schema = "card int, category string, n int"
+    stored.write(0, table([(7, None, 1), (7, "x", 1), (8, None, 1)], schema))
+    stored.write(1, table([(7, None, 2)], schema))
+    assert Counter(stored.read().collect()) == Counter([(7, None, 2), (7, "x", 1), (8, None, 1)])
+    assert stored.read_matching(table([(7, None, 0)], schema)).collect() == [(7, None, 2)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

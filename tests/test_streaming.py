@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from riskloom.streaming import runner
 from riskloom.streaming.cards import CardProfiles, CardVelocities
 from riskloom.streaming.identity import IdentityMerge
+from riskloom.streaming.increments import IncrementalTable
 from riskloom.streaming.ingest import PaymentIntake
 from riskloom.streaming.rates import CategoryEncodings, HourlyFraudRates
 from riskloom.streaming.replay import replay
@@ -75,6 +76,26 @@ def test_late_payments_raise_stored_velocities(spark, feed, tmp_path):
     assert column(spark.read.parquet(f"{velocities.path}/increment=2"), "transactionid") == [1, 2, 3, 4]
 
 
+def test_a_small_batch_with_one_very_late_row_reads_few_of_the_stored_files(spark, setting, tmp_path, monkeypatch):
+    setting("spark.sql.files.maxRecordsPerFile", 100)
+    history = spark.range(4_000).selectExpr("id AS transactionid", "id % 9 AS card1", "id * 20000 AS transactiondt")
+    inbox, job = Inbox(spark, tmp_path / "inbox", history.schema), CardVelocities(spark, f"{tmp_path}/job")
+    inbox.deliver(history)
+    job.start(inbox.stream).awaitTermination()
+    stored, opened, read_near = job.velocities.read().inputFiles(), [], IncrementalTable.read_near
+
+    def recording(*arguments, **options):
+        rows = read_near(*arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(IncrementalTable, "read_near", recording)
+    inbox.deliver(history.where("transactionid IN (1, 3999)").withColumn("transactionid", -history.transactionid))
+    job.start(inbox.stream).awaitTermination()
+    assert len(stored) >= 40 and 2 <= len(opened) <= 4
+    assert column(job.velocities.read().where("velocity_1h = 2"), "transactionid") == [-3999, -1, 1, 3999]
+
+
 def test_profiles_continue_from_the_stored_ones(spark, six_payments, feed, tmp_path):
     job = CardProfiles(spark, f"{tmp_path}/job")
     job.create(six_payments.where("transactionid = 5"))
