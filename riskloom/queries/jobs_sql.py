@@ -64,6 +64,17 @@ SELECT count(*) AS train_rows, (SELECT count(*) FROM {merged('test')}) AS test_r
        avg(isfraud) FILTER (hour > 6 AND hour < 22) AS day_fraud_rate
 FROM {_cleaned('train')}"""
 
+_FOLDS = f"""(
+    SELECT transactionid, isfraud, p_emaildomain,
+           if(t IS NULL, 0, 4 * (rank() OVER (ORDER BY t NULLS LAST) - 1) // count(t) OVER ()) AS fold_no
+    FROM {_cleaned('train')})"""
+
+# What cross-validation returns for each model, apart from the model's scores.
+FOLD_RATES = f"WITH folds AS MATERIALIZED {_FOLDS}" + " UNION ALL ".join(f"""
+SELECT transactionid, fold_no, isfraud,
+       {encoded(f'(FROM folds WHERE fold_no < {fold})', 'p_emaildomain', 'test')[0]} AS p_emaildomain_fraud_rate_smooth
+FROM folds r WHERE fold_no = {fold}""" for fold in (1, 2, 3))
+
 BATCH_FEATURE_JOB = stacked("split_name", SPLITS, lambda split: f"""
 SELECT transactionid, label AS isfraud, deviceinfo, amt AS transactionamt, {over_card('count(*)')} AS card_amt_count,
        {over_card('quantile_cont(amt, 0.95)')} AS card_amt_p95, {AMOUNT_RANK} AS amt_rank_within_card,

@@ -124,7 +124,8 @@ def test_the_fallback_is_only_taken_on_request(train, later):
     with pytest.raises(ValueError, match="card1"):
         fit_splits(train, later.drop("card1"))
     fallback = fit_splits(train, later.drop("card1"), fall_back=True)
-    assert fallback.model is None and fallback.train.columns == train.drop("card1").columns
+    assert fallback.model.builder is None and fallback.train.columns == train.drop("card1").columns
+    assert_same_rows(fallback.model.transform(later), fallback.test)
 
 
 def test_saved_state_scores_as_sql_does(spark):
@@ -134,6 +135,21 @@ def test_saved_state_scores_as_sql_does(spark):
     assert set(column(scored, "isolation_anomaly")) == {0, 1}
 
 
+def test_a_saved_model_lists_its_features_by_group(spark, fitted, tmp_path):
+    assert fitted.model.feature_names == fitted.model.select(fitted.test).columns
+    rows = jobs.model_feature_lists(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    transformed = pd.read_parquet(tmp_path / "train").drop(columns="isfraud")
+    assert (tmp_path / "feature_list.txt").read_text().split() == list(transformed)
+    assert {row.feature_name: row.null_count for row in rows} == transformed.isna().sum().to_dict()
+    assert sorted(row[:3] for row in rows if row.feature_name in ("amt_hour_interaction", "transactionid", "v1")) == [
+        ("amount", "amt_hour_interaction", True), ("amount", "transactionid", False),
+        ("interaction", "amt_hour_interaction", True), ("other", "v1", False),
+        ("temporal", "amt_hour_interaction", True),
+    ]
+    groups = json.loads((tmp_path / "feature_groups.json").read_text())
+    assert sum(group["size"] for group in groups.values()) == len(rows)
+
+
 def test_the_saved_table_holds_the_features_of_the_single_queries(spark, tmp_path):
     for name in RAW_TABLES:
         clean(read_table(spark, data_dir("sf0.001"), name)).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -170,6 +186,11 @@ def test_holdout_labels_never_reach_the_classifier(spark, train, later, tmp_path
     assert_same_rows(classifier.FraudClassifier.load(spark, f"{tmp_path}/honest/model").predict(later), honest.test)
 
 
+def test_a_regression_that_has_not_converged_is_refused(train):
+    with pytest.raises(classifier.NotConvergedError, match="2 iterations"):
+        classifier.FraudClassifier.fit(train, max_iterations=2)
+
+
 def test_one_class_gives_its_label_as_probability(train, later):
     only_frauds = classifier.FraudClassifier.fit(train.where("isfraud = 1"))
     assert set(column(only_frauds.predict(later), "fraud_probability")) == {1.0}
@@ -181,4 +202,5 @@ def test_the_classifier_finds_fraud_in_the_latest_weeks(spark, tmp_path):
     frauds, normals = (scored.fraud_probability[scored.isfraud == label].to_numpy() for label in (1, 0))
     auc = (np.sign(frauds[:, None] - normals).mean() + 1) / 2
     assert auc > 0.75
-    assert json.loads((tmp_path / "evaluation.json").read_text())["holdout_auc"] == pytest.approx(auc)
+    evaluation = json.loads((tmp_path / "evaluation.json").read_text())
+    assert evaluation["holdout_auc"] == pytest.approx(auc) and 0 < evaluation["iterations"] < classifier.MAX_ITERATIONS
