@@ -10,7 +10,7 @@ from riskloom.columns import LABEL, MANDATORY, available
 from riskloom.operators.cleaning import clean_values, coerce_inputs
 from riskloom.operators.merging import merge_once
 from riskloom.session import for_each
-from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.scratch import fresh_folder, materialize_columns
 from riskloom.sources.tables import SPLITS, has_table, read_table, stack
 
 TRAIN_TABLES = ("train_transaction", "train_identity")
@@ -43,6 +43,11 @@ def merged(spark: SparkSession, data_dir: str, split: str = "train", marker: str
     return merge_once(*raw_pair(spark, data_dir, split), marker)
 
 
+def stored_merge(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
+    """``merged``, computed once, for profiles that read it a few columns at a time."""
+    return materialize_columns(merged(spark, data_dir, split))
+
+
 def merged_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``merged`` for train and test."""
     return tuple(for_each(spark, SPLITS, lambda split: merged(spark, data_dir, split)).values())

@@ -7,19 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import CARD, ID, LABEL, TIME, available
+from riskloom.columns import BROWSER, CARD, DEVICE_TYPE, ID, LABEL, TIME
 from riskloom.operators import alignment, cells, cleaning, merging, ordering, sampling
 from riskloom.operators.numeric_summary import NumericSummary
 from riskloom.plans.table_cleaning import clean_tables
 from riskloom.queries import inputs
 from riskloom.session import for_each
 from riskloom.sources import files
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, materialize_columns
 from riskloom.sources.tables import RAW_TABLES, SPLITS, read_table, spread, stack, write_parquet
 
 # Rows drawn from each table for a look by hand.
 SAMPLE_SIZES = {"train_transaction": 10_000, "train_identity": 5_000}
 
+DEVICE_COLUMNS = (BROWSER, DEVICE_TYPE, "deviceinfo")
+
 
 def clean_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the four raw tables cleaned, as CSV; returns what changed in each column."""
@@ -29,7 +31,7 @@ def clean_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the cleaned train transactions without nearly empty columns and without gaps; returns each column's fate."""
-    cleaned = cleaning.clean_values(cleaning.one_per_id(inputs.transactions(spark, data_dir)))
+    cleaned = cleaning.clean_values(materialize_columns(cleaning.one_per_id(inputs.transactions(spark, data_dir))))
     plan = materialize(cleaning.plan_imputation(cleaned))
     saved = write_parquet(cleaning.impute(cleaned, plan), f"{inputs.output_folder(spark, output_dir, 'imputed')}/train")
     counts = cells.count_present(saved, nulls_only=True)
@@ -58,8 +60,8 @@ def merge_identity(spark: SparkSession, data_dir: str, output_dir: str | None =
         transactions, identity = inputs.raw_pair(spark, data_dir, split)
         merged = merging.merge_identity(spread(transactions), identity, marker="has_identity")
         saved = write_parquet(merged, f"{folder}/{split}")
-        device_columns = available(saved, ["id_31", "devicetype", "deviceinfo"])
-        return saved.select(ID, CARD, "productcd", "has_identity", *device_columns)
+        absent = {name: F.lit(None).cast("string") for name in DEVICE_COLUMNS if name not in saved.columns}
+        return saved.withColumns(absent).select(ID, CARD, "productcd", "has_identity", *DEVICE_COLUMNS)
 
     return inputs.per_split(spark, merge)
 
@@ -85,8 +87,8 @@ def align_splits(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def conform_to_train_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the merged test split in train's schema, with a report of its drift; returns the columns prone to drift."""
     folder = inputs.output_folder(spark, output_dir, "conformed")
-    train, test = inputs.merged_splits(spark, data_dir)
-    expected = alignment.ExpectedSchema.fit(train)
+    expected = alignment.ExpectedSchema.fit(inputs.stored_merge(spark, data_dir))
+    test = inputs.merged(spark, data_dir, "test")
     drift = expected.check(test)
     files.write_json(spark, f"{folder}/drift.json", vars(drift))
     return write_parquet(expected.conform(test), f"{folder}/test").select(

@@ -62,7 +62,8 @@ def column_family_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_metadata_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return type, category, gaps, distinct values and range per merged train column. Copies count once."""
     folder = inputs.output_folder(spark, output_dir, "reports")
-    metadata = profiling.feature_metadata(*inputs.merged_splits(spark, data_dir))
+    splits = for_each(spark, SPLITS, lambda split: inputs.stored_merge(spark, data_dir, split))
+    metadata = profiling.feature_metadata(splits["train"], splits["test"])
     return write_report(metadata, f"{folder}/feature_metadata.csv")
 
 

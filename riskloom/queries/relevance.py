@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import AMOUNT, DEVICE_TYPE, LABEL, MANDATORY
 from riskloom.functions import devices, interactions, temporal
+from riskloom.functions.names import feature_category
 from riskloom.operators import card_activity, card_amounts, fraud_patterns, importance, selection
 from riskloom.operators.alignment import align
 from riskloom.operators.cleaning import coerce_inputs
@@ -18,6 +19,7 @@ from riskloom.plans import feature_reports
 from riskloom.queries import inputs
 from riskloom.session import concurrently, for_each
 from riskloom.sources import files
+from riskloom.sources.reports import write_report
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import SPLITS, write_parquet
 
@@ -33,7 +35,7 @@ TYPICAL_FEATURES = (
 def feature_importance_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the merged train table's numeric columns, ranked by binned mutual information with the label."""
     folder = inputs.output_folder(spark, output_dir, "reports")
-    ranking = feature_reports.write_importance(inputs.merged(spark, data_dir), folder)
+    ranking = feature_reports.write_importance(inputs.stored_merge(spark, data_dir), folder)
     return ranking.drop("category").withColumn(f"in_top_{SHORTLIST}", F.col("importance_rank") <= SHORTLIST)
 
 
@@ -74,11 +76,23 @@ def feature_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both merged splits without constant and repetitive columns; returns the decision on each train column."""
     folder = inputs.output_folder(spark, output_dir, "selected")
-    splits = dict(zip(SPLITS, inputs.merged_splits(spark, data_dir)))
-    chosen = selection.select_features(splits["train"], splits["test"].columns)
-    for_each(spark, SPLITS, lambda split: write_parquet(chosen.apply(splits[split]), f"{folder}/{split}"))
-    files.write_json(spark, f"{folder}/feature_selection_report.json", chosen.to_dict())
-    return chosen.to_table(spark)
+    decisions = _select_and_save(*inputs.merged_splits(spark, data_dir), folder)
+    return decisions.drop("importance_score", "importance_rank")
+
+
+def top_k_feature_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = SHORTLIST
+) -> DataFrame:
+    """Like ``feature_selection``, but of the numeric columns that are left only the ``k`` most informative stay.
+
+    Also writes the scores of the columns that competed, best first.
+    """
+    folder = inputs.output_folder(spark, output_dir, "selected")
+    train, test = inputs.stored_merge(spark, data_dir), inputs.merged(spark, data_dir, "test")
+    decisions = _select_and_save(train, test, folder, k).drop("partner", "correlation")
+    ranked = decisions.dropna().withColumn("category", feature_category(F.col("column_name")))
+    write_report(ranked.orderBy("importance_rank"), f"{folder}/feature_importance.csv")
+    return decisions
 
 
 def greedy_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +110,13 @@ def selection_summary_report(
     return feature_reports.write_selection_reports(train, test, chosen, folder, timestamp or datetime.now(timezone.utc))
 
 
+def _select_and_save(train: DataFrame, test: DataFrame, folder: str, k: int | None = None) -> DataFrame:
+    spark, splits = train.sparkSession, {"train": train, "test": test}
+    chosen = selection.select_features(train, test.columns, max_features=k)
+    for_each(spark, SPLITS, lambda split: write_parquet(chosen.apply(splits[split]), f"{folder}/{split}"))
+    files.write_json(spark, f"{folder}/feature_selection_report.json", chosen.to_dict())
+    return chosen.to_table(spark)
+
+
 def _most_informative(train: DataFrame) -> list[str]:
     return importance.best_features(importance.rank_features(importance.binned_information(train)), CLOSER_LOOK)

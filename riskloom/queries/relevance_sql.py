@@ -57,6 +57,13 @@ GROUP BY feature_group"""
 
 FEATURE_SELECTION = f"SELECT * EXCLUDE (place) FROM {_decisions(merged('train'), merged('test'))}"
 
+_COMPETING = f"{_NOT_ID_OR_LABEL} AND column_name IN (SELECT column_name FROM decided WHERE decision = 'kept')"
+
+TOP_K_FEATURE_SELECTION = f"""
+WITH decided AS MATERIALIZED {_decisions(merged('train'), merged('test'))}
+SELECT column_name, if(importance_rank > 15, 'outside_top_k', decision) AS decision, importance_score, importance_rank
+FROM decided LEFT JOIN {importance(merged('train'), _COMPETING)} ON feature_name = column_name"""
+
 GREEDY_FEATURE_PRUNING = f"""
 WITH RECURSIVE ranked AS MATERIALIZED (
     SELECT feature_name, importance_rank, seen <= 1 AS is_constant, coalesce(related, []) AS related

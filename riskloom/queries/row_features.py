@@ -1,4 +1,4 @@
-"""Features that need nothing but the row itself."""
+"""Features that need nothing but the row itself. One whose optional input is absent is skipped."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskloom.columns import ID
+from riskloom.columns import ID, available
 from riskloom.config import DEFAULTS
 from riskloom.functions import amounts, devices, interactions, temporal
 from riskloom.queries import inputs
@@ -40,17 +40,19 @@ def amount_time_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device, browser, screen and operating system features of every train transaction, from the text as stored."""
     merged = inputs.merged(spark, data_dir)
-    return _by_id(merged, devices.device_features(merged.schema)).select(
+    built = _by_id(merged, devices.device_features(merged.schema))
+    return built.select(available(built, [
         ID, "browser_type", "screen_width", "os_type", "is_mobile", "is_desktop", "is_common_browser",
         "is_common_resolution", "is_windows", "is_ios", "is_android",
-    )
+    ]))
 
 
 def device_features_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Browser name and screen width read out of their text, so that versions and heights do not hide them."""
     merged = inputs.merged(spark, data_dir)
     parsed = _by_id(merged, devices.device_features(merged.schema, parse=True))
-    return parsed.select(ID, "browser_name", "is_common_browser", "screen_width", "is_common_resolution")
+    wanted = (ID, "browser_name", "is_common_browser", "screen_width", "is_common_resolution")
+    return parsed.select(available(parsed, wanted))
 
 
 def categorical_combos(spark: SparkSession, data_dir: str) -> DataFrame:
