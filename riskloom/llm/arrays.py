@@ -102,6 +102,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ranges of bytes as a binary column."""
+    return pa.array([data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+
 def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal ranges that the given ones cover, in order. Ranges that touch merge."""
     starts, ends = np.sort(starts), np.sort(ends)

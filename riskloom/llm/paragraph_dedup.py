@@ -4,7 +4,8 @@ Paragraphs get MinHash signatures over their word shingles, cut into bands. Thos
 exact Jaccard similarity, links are closed into components, and only the first paragraph of a component stays.
 
 A passage pasted into the middle of another paragraph leaves the two paragraphs dissimilar. So a window of words also
-slides over each document and is banded likewise. It has to match word for word, for which one band is enough.
+slides over each document and is banded likewise. It has to match word for word, for which one band is enough. Runs of
+colliding windows meet as excerpts; those of a very frequent band are thinned out in each block and go one by one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
 from riskloom.llm.arrays import Ragged
-from riskloom.llm.blocks import Tally, TextBlocks
+from riskloom.llm.blocks import COUNT_CEILING, Tally, TextBlocks
 from riskloom.llm.documents import DOC_ID, TEXT, store, texts
 from riskloom.llm.overlaps import SET_COLUMNS, Memberships, SetJoin, exact_share, set_table
 from riskloom.llm.shingles import SHINGLE_WORDS, find_words, shingle
@@ -31,8 +32,13 @@ from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import union_all
 
 SPAN = (DOC_ID, "start", "end")
-# A row is a colliding paragraph (with an item), a colliding window (with a passage hash) or a span known to repeat.
-COLLISION_SCHEMA = f"{DOC_ID} bigint, start bigint, end bigint, passage bigint, {SET_COLUMNS}"
+SPAN_SCHEMA = f"{DOC_ID} bigint, start bigint, end bigint"
+# A row is a paragraph with its item, an excerpt with its group, a window with its passage hash, or a repeated span.
+COLLISION_SCHEMA = f"{SPAN_SCHEMA}, {SET_COLUMNS}, {TEXT} binary, group bigint, passage bigint"
+
+# A group gathers the windows whose bands were first seen within so many words.
+REGION_WORDS = 256
+STACK_BYTES = 2**20
 
 
 class Banding(NamedTuple):
@@ -76,13 +82,14 @@ def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = Paragrap
     ``documents`` describes.
     """
     share, banding = exact_share(rules.threshold), Banding.tuned(rules.threshold, rules.recall, rules.max_hashes)
-    blocks = TextBlocks.of(texts(docs))
+    blocks = TextBlocks.of(texts(docs), weight=2)
     collisions = store(blocks.census(partial(_BandedBlock, rules=rules, banding=banding), COLLISION_SCHEMA))
     paragraphs = collisions.where("item IS NOT NULL")
     spans = [
         _later_paragraphs(paragraphs, SetJoin.of(paragraphs, share).components()),
-        _later_passages(collisions.where("passage IS NOT NULL")),
-        collisions.where("item IS NULL AND passage IS NULL"),
+        _later_in_excerpts(collisions.where("group IS NOT NULL"), rules.passage_words),
+        _later_windows(collisions.where("passage IS NOT NULL")),
+        collisions.where("coalesce(item, group, passage) IS NULL"),
     ]
     cut = blocks.cut(store(union_all(found.select(*SPAN) for found in spans)))
     return cut.select(DOC_ID, "n_bytes", "spans", F.col("kept").cast("string").alias(TEXT))
@@ -94,25 +101,64 @@ def _later_paragraphs(paragraphs: DataFrame, components: DataFrame) -> DataFrame
     return attach(placed, Lookup.of(firsts, "component")).where("item != first")
 
 
-def _later_passages(windows: DataFrame) -> DataFrame:
+def _later_in_excerpts(excerpts: DataFrame, length: int) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stack in arrays.stacks(batches, "group", lambda rows: arrays.byte_lengths(rows[TEXT]), STACK_BYTES):
+            stack = stack.sort_by(DOC_ID)
+            passages = _Passages(stack, stack["start"].to_numpy(), length)
+            _, is_later = passages.compare(passages.windows)
+            yield from passages.spans(*passages.runs(passages.windows[is_later])[:2]).to_batches()
+
+    grouped = excerpts.select("group", DOC_ID, "start", TEXT).repartition("group").sortWithinPartitions("group")
+    return grouped.mapInArrow(verify, SPAN_SCHEMA)
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
     """Each block names only its first document with a passage, so even the most common one has few rows here."""
     first = F.min(DOC_ID).over(Window.partitionBy("passage"))
     return windows.select(*SPAN, first.alias("first")).where(F.col(DOC_ID) > F.col("first"))
 
 
+class _Passages:
+    """Texts sorted by document, each beginning at some byte of it. A window is named by its first word."""
+
+    def __init__(self, rows: pa.Table, beginnings: np.ndarray | int, length: int) -> None:
+        self.ids, self.text, self.length = rows[DOC_ID].to_numpy(), Ragged.from_arrow(rows[TEXT]), length
+        self.words, self.shifts = find_words(self.text), beginnings - self.text.offsets[:-1]
+        self.windows = np.flatnonzero(self.words.hashes.remaining >= length)
+
+    def compare(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of all the words of each window, and whether one in an earlier document has the same."""
+        hashes = arrays.sliding(self.words.hashes.values, self.length, arrays.chain)[windows]
+        (firsts, codes), ids = arrays.distinct(hashes), self.ids[self.words.hashes.owner_of(windows)]
+        return hashes.view(np.int64), ids > ids[firsts][codes]
+
+    def runs(self, windows: np.ndarray, labels: np.ndarray | int = 0) -> tuple[np.ndarray, ...]:
+        """The first byte, the end and the label of each run of overlapping windows with one label."""
+        labels, gaps = np.broadcast_to(labels, len(windows)), np.cumsum(np.diff(windows, prepend=0) >= self.length)
+        runs = arrays.run_offsets(labels, gaps)
+        firsts, lasts = runs[:-1], runs[1:] - 1
+        return self.words.starts[windows[firsts]], self.words.ends[windows[lasts] + self.length - 1], labels[firsts]
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
+        """Ranges of bytes as ranges of their documents."""
+        rows = self.text.owner_of(starts)
+        shifts = self.shifts[rows]
+        return pa.table({DOC_ID: self.ids[rows], "start": starts + shifts, "end": ends + shifts, **columns})
+
+
 class _BandedBlock:
     """The band keys of a block's paragraphs, followed by one key for each run of windows with the same band."""
 
     def __init__(self, block: pa.Table, rules: ParagraphRules, banding: Banding) -> None:
-        self.rules, self.bands, self.number = rules, banding.bands, block["block"][0].as_py()
-        self.ids, self.text = block[DOC_ID].to_numpy(), Ragged.from_arrow(block[TEXT])
-        self.words = find_words(self.text)
-        hashes = self.words.hashes
-        self.shingles = shingle(Ragged(hashes.values, hashes.offsets[[0, -1]]), rules.shingle_words).values
+        self.threshold, self.bands, self.number = exact_share(rules.threshold), banding.bands, block["block"][0].as_py()
+        self.block = _Passages(block, 0, rules.passage_words)
+        text, words, windows = self.block.text, self.block.words, self.block.windows
+        self.shingles = shingle(Ragged(words.hashes.values, words.hashes.offsets[[0, -1]]), rules.shingle_words).values
         short, factors = self.shingles.astype(np.uint32), arrays.multipliers(math.prod(banding)).astype(np.uint32)
 
-        lines = np.union1d(self.text.offsets, np.flatnonzero(self.text.values == ord("\n")) + 1)
-        first_words = np.searchsorted(self.words.starts, lines)
+        lines = np.union1d(text.offsets, np.flatnonzero(text.values == ord("\n")) + 1)
+        first_words = np.searchsorted(words.starts, lines)
         wanted = np.flatnonzero(np.diff(first_words) >= rules.min_words)
         self.starts, self.ends, self.first_shingles = lines[wanted], lines[wanted + 1], first_words[wanted]
         self.shingle_counts = np.diff(first_words)[wanted] - rules.shingle_words + 1
@@ -122,47 +168,38 @@ class _BandedBlock:
             for band in factors.reshape(banding)
         ]
 
-        self.windows = np.flatnonzero(hashes.remaining >= rules.passage_words)
         width = rules.passage_words - rules.shingle_words + 1
-        minima = [arrays.sliding(short * factor, width, np.minimum)[self.windows] for factor in factors[:banding.rows]]
-        self.window_runs = arrays.run_offsets(hashes.owners[self.windows], *minima)
-        keys.append(~_band_keys(values[self.window_runs[:-1]] for values in minima))
-
-        self.keys = np.concatenate(keys)
-        self.holders = np.arange(len(self.keys)) % max(len(wanted), 1)
+        minima = [arrays.sliding(short * factor, width, np.minimum)[windows] for factor in factors[:banding.rows]]
+        runs = arrays.run_offsets(words.hashes.owners[windows], *minima)
+        self.run_lengths = np.diff(runs)
+        self.keys = np.concatenate([*keys, ~_band_keys(values[runs[:-1]] for values in minima)])
+        self.holders = np.append(np.tile(np.arange(len(wanted)), self.bands), windows[runs[:-1]] // REGION_WORDS)
 
     def resolve(self, tally: Tally) -> Iterator[pa.Table]:
-        banded = self.bands * len(self.starts)
+        banded, block = self.bands * len(self.starts), self.block
         yield self._paragraphs(*(values[:banded].reshape(self.bands, -1) for values in tally))
-        yield from self._passages(self.windows[np.repeat(tally.counts[banded:] > 1, np.diff(self.window_runs))])
+
+        counts, anchors = (np.repeat(values[banded:], self.run_lengths) for values in tally)
+        collides = (counts > 1) & (counts < COUNT_CEILING)
+        starts, ends, groups = block.runs(block.windows[collides], anchors[collides])
+        yield block.spans(starts, ends, text=arrays.excerpts(block.text.values, starts, ends), group=groups)
+
+        crowded = block.windows[counts >= COUNT_CEILING]
+        hashes, is_later = block.compare(crowded)
+        yield block.spans(*block.runs(crowded[is_later])[:2])
+        by_hash = np.flatnonzero(~is_later)[np.argsort(hashes[~is_later], kind="stable")]
+        starts, ends, hashes = block.runs(crowded[by_hash], hashes[by_hash])
+        yield block.spans(starts, ends, passage=hashes)
 
     def _paragraphs(self, counts: np.ndarray, anchors: np.ndarray) -> pa.Table:
         colliding = np.flatnonzero((counts > 1).any(axis=0))
         sets = Ragged.cut_from(self.shingles, self.first_shingles[colliding], self.shingle_counts[colliding]).as_sets()
         bands, rows = np.nonzero(counts[:, colliding] > 1)
-        above, below = exact_share(self.rules.threshold).as_integer_ratio()
+        above, below = self.threshold.as_integer_ratio()
         memberships = Memberships(rows, anchors[bands, colliding[rows]], sets.lengths[rows] * below // above)
         table = set_table(self.number << 32 | colliding, sets, True, memberships)
-        spans = self._spans(self.starts[colliding], self.ends[colliding])
-        return pa.table([*spans.columns, *table.columns], [*spans.column_names, *table.column_names])
-
-    def _passages(self, windows: np.ndarray) -> Iterator[pa.Table]:
-        """Colliding windows are told apart by a hash of all their words. Repeats within the block are settled here."""
-        length, hashes = self.rules.passage_words, self.words.hashes
-        passages, rows = arrays.sliding(hashes.values, length, arrays.chain)[windows], hashes.owner_of(windows)
-        firsts, codes = arrays.distinct(passages)
-        is_first = rows == rows[firsts][codes]
-        unsettled = self._spans(self.words.starts[windows[is_first]], self.words.ends[windows[is_first] + length - 1])
-        yield unsettled.append_column("passage", pa.array(passages[is_first].view(np.int64)))
-
-        later = windows[~is_first]
-        runs = arrays.run_offsets(later - np.arange(len(later)), rows[~is_first])
-        yield self._spans(self.words.starts[later[runs[:-1]]], self.words.ends[later[runs[1:] - 1] + length - 1])
-
-    def _spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-        rows = self.text.owner_of(starts)
-        origins = self.text.offsets[rows]
-        return pa.table([self.ids[rows], starts - origins, ends - origins], list(SPAN))
+        columns = dict(zip(table.column_names, table.columns))
+        return self.block.spans(self.starts[colliding], self.ends[colliding], **columns)
 
 
 def _band_keys(minima: Iterator[np.ndarray]) -> np.ndarray:

@@ -121,8 +121,8 @@ class _Excerpts:
 
     def excerpts(self, firsts: np.ndarray, stops: np.ndarray, groups: np.ndarray | int) -> pa.Table:
         """``spans`` with their bytes and their groups."""
-        cut = [self.text.values[first:stop + self.length - 1].tobytes() for first, stop in zip(firsts, stops)]
-        with_text = self.spans(firsts, stops).append_column(TEXT, pa.array(cut, pa.binary()))
+        cut = arrays.excerpts(self.text.values, firsts, stops + self.length - 1)
+        with_text = self.spans(firsts, stops).append_column(TEXT, cut)
         return with_text.append_column("group", pa.array(np.full(len(cut), groups, np.int64)))
 
 
