@@ -92,9 +92,7 @@ def calendar_features(origin: str, time: str = TIME) -> dict[str, Column]:
 
     The calendar is UTC's whatever the session's time zone. Everything is null outside the years 1 to 9999.
     """
-    start = datetime.fromisoformat(origin)
-    offset = math.floor((start if start.tzinfo else start.replace(tzinfo=timezone.utc)).timestamp())
-    first, last = CALENDAR_SECONDS
+    offset, (first, last) = _since_1970(origin), CALENDAR_SECONDS
     moment = F.when(F.col(time).between(first - offset, last - offset), F.col(time).cast("bigint") + offset)
     date = F.date_from_unix_date(F.floor(moment / DAY_SECONDS).cast("int"))
     hour = (F.pmod(moment, F.lit(DAY_SECONDS)) / HOUR_SECONDS).cast("int")
@@ -107,3 +105,14 @@ def calendar_features(origin: str, time: str = TIME) -> dict[str, Column]:
         **cyclical(f"{time}_dow", weekday, 7),
         f"{time}_month_sin": F.sin(F.month(date) * (2 * math.pi) / 12),
     }
+
+
+def calendar_weekday(origin: str, time: str = TIME) -> Column:
+    """The weekday of ``calendar_features`` for times however far away. 1970 began on a Thursday."""
+    into_week = F.pmod(time, F.lit(WEEK_SECONDS)) + (_since_1970(origin) + 3 * DAY_SECONDS) % WEEK_SECONDS
+    return (into_week / DAY_SECONDS).cast("int") % 7
+
+
+def _since_1970(moment: str) -> int:
+    start = datetime.fromisoformat(moment)
+    return math.floor((start if start.tzinfo else start.replace(tzinfo=timezone.utc)).timestamp())

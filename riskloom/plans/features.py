@@ -209,7 +209,7 @@ def _derived_features(inputs: StructType, config: FeatureConfig) -> dict[str, Co
     shortest_velocity = card_activity.velocity_name(min(config.velocity_hours))
     return {
         **times,
-        **(temporal.calendar_features(config.calendar_origin) if config.calendar_origin else {}),
+        **(_calendar_features(config.calendar_origin) if config.calendar_origin else {}),
         **amounts.amount_features(endings=config.price_endings),
         **amounts.outlier_features(config.outlier_threshold),
         **card_amounts.consistency_features(),
@@ -220,3 +220,7 @@ def _derived_features(inputs: StructType, config: FeatureConfig) -> dict[str, Co
         **interactions.behavior_interactions(times[temporal.HOUR], shortest_velocity),
         **({"is_free_email": interactions.is_free_email()} if EMAIL in inputs.names else {}),
     }
+
+
+def _calendar_features(origin: str) -> dict[str, Column]:
+    return temporal.calendar_features(origin) | {f"{TIME}_dayofweek": temporal.calendar_weekday(origin)}
