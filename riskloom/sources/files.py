@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def data_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The size in bytes of each file in a folder that Spark's readers take for data."""
     file_system, location = _locate(spark, folder)
