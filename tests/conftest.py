@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -9,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.lookups import BROADCAST_SETTING, GROUP_ROWS_SETTING
 from riskloom.session import build_session
 from riskloom.sources.tables import small_table
+from tests import parallel
 
 # The test tables are too small for the optimizing compiler or a large heap to pay off.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
 
+CASES_AT_ONCE = 4
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(parallel)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -57,6 +66,21 @@ def as_if_large(setting: Callable[[str, object], None]) -> None:
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
 
 
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[..., None]], None]:
+    """Small tables leave most cores idle, so a test's first case runs ``check(**parameters)`` for all its cases."""
+
+    def run(check: Callable[..., None]) -> None:
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def six_payments(table: Callable[..., DataFrame]) -> DataFrame:
     """Few enough rows to work out every feature by hand."""

@@ -6,14 +6,18 @@ import importlib
 import inspect
 import pkgutil
 import shutil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 import riskloom.queries
-from tests.support import INF, NAN, TABLES, assert_same_rows, data_dir, run_sql
+from riskloom.operators import cells
+from riskloom.queries import preparation, profiles, relevance
+from tests.support import INF, NAN, TABLES, assert_same_rows, data_dir, physical_plan, run_sql
 
 # Made up for the test: values that are legal but awkward, per column.
 AWKWARD_VALUES = {
@@ -27,9 +31,9 @@ AWKWARD_VALUES = {
 }
 
 
-def cases(*areas: str) -> list:
+def cases() -> list:
     modules = [module.name for module in pkgutil.iter_modules(riskloom.queries.__path__)]
-    areas = areas or [name for name in modules if not name.endswith("_sql")]
+    areas = [name for name in modules if not name.endswith("_sql")]
     found = []
     for area in areas:
         queries, statements = (importlib.import_module(f"riskloom.queries.{name}") for name in (area, f"{area}_sql"))
@@ -61,12 +65,33 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "statement"), cases())
-def test_query_agrees_with_sql(spark, query, statement):
-    folder = data_dir("sf0.001")
+def agreement(spark, folder, query, statement) -> None:
     assert_same_rows(query(spark, folder), run_sql(statement, folder))
 
 
-@pytest.mark.parametrize(("query", "statement"), cases("row_features", "cards", "encodings", "fraud"))
-def test_query_agrees_with_sql_on_awkward_skewed_data(spark, as_if_large, awkward_dir, query, statement):
-    assert_same_rows(query(spark, awkward_dir), run_sql(statement, awkward_dir))
+@pytest.mark.parametrize(("query", "statement"), cases())
+def test_query_agrees_with_sql(spark, side_by_side, query, statement):
+    side_by_side(partial(agreement, spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize(("query", "statement"), cases())
+def test_query_agrees_with_sql_on_awkward_skewed_data(spark, side_by_side, as_if_large, awkward_dir, query, statement):
+    side_by_side(partial(agreement, spark, awkward_dir))
+
+
+@pytest.mark.parametrize("query", [
+    profiles.feature_metadata_report,
+    relevance.feature_importance_ranking,
+    preparation.impute_missing_values,
+    preparation.conform_to_train_schema,
+])
+def test_no_join_or_removal_of_copies_is_repeated_for_each_slice_of_columns(spark, monkeypatch, query):
+    sliced, aggregate_cells = [], cells.aggregate_cells
+
+    def recording(table: DataFrame, *arguments, **options) -> DataFrame:
+        sliced.append(physical_plan(table))
+        return aggregate_cells(table, *arguments, **options)
+
+    monkeypatch.setattr(cells, "aggregate_cells", recording)
+    query(spark, data_dir("sf0.001"))
+    assert sliced and not any(step in plan for plan in sliced for step in ("Join", "Window", "Exchange"))
