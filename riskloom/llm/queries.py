@@ -13,10 +13,13 @@ from riskloom.llm.line_dedup import Boilerplate
 from riskloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from riskloom.llm.quality import QualityCheck
 from riskloom.llm.suffix_dedup import remove_repeats
-from riskloom.sources.tables import read_table, spread
+from riskloom.sources import files
+from riskloom.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the documents is ``held_out`` from training, to measure accuracy on."""
@@ -90,7 +93,10 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), DOC_ID)
+    """A table that is too small to give every core a split of its own is dealt out first."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = files.total_size(spark, f"{data_dir}/documents.parquet") < cores * SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores, DOC_ID) if is_small else docs
 
 
 def _is_held_out() -> Column:

@@ -30,7 +30,8 @@ def test_equals_brute_force_for_items_of_all_sizes(corpus, table, index_bytes):
 def test_case_and_punctuation_do_not_hide_a_leak_and_odd_items_match_little(corpus, table):
     item = "What is the capital of Österreich in 1920?"
     benchmark = table([(1, item), (1, item), (None, item), (2, None), (3, "?!"), (4, "the capital")], ITEMS)
-    docs = corpus(["Quiz: WHAT is “the capital”\nof österreich, in 1920 — Wien", "The capital.", "the capital of", None])
+    quiz = "Quiz: WHAT is “the capital”\nof österreich, in 1920 — Wien"
+    docs = corpus([quiz, "The capital.", "the capital of", None])
     assert contamination_report(docs, benchmark).orderBy("doc_id").collect() == [
         (0, True, 2, 1.0, [1]), (1, True, 1, 1.0, [4]), (2, False, 0, 0.0, []), (3, False, 0, 0.0, []),
     ]

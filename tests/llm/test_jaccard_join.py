@@ -24,7 +24,8 @@ def texts() -> list[str | None]:
         *(" ".join(chain[start:start + 60]) for start in range(0, 240, 7)),
         *(f"{passage} {prose(tail, tail)}" for tail in range(2, 40)),
         *(" ".join(random.Random(seed).choices("ab", k=seed % 40)) for seed in range(60)),
-        None, "", " \t\n", "Two words", "two\x0bWORDS ", "two words too", "É", "é", "a\0", "a", "x" * 5_000, "x" * 5_001,
+        None, "", " \t\n", "Two words", "two\x0bWORDS ", "two words too", "É", "é", "a\0", "a",
+        "x" * 5_000, "x" * 5_001,
     ]
     random.Random(1).shuffle(found)
     return found
