@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.columns import EMAIL, ID, LABEL, MANDATORY, available, require
+from riskloom.columns import EMAIL, ID, LABEL, MANDATORY, TIME, available, require
 from riskloom.config import PLAIN, FeatureConfig
 from riskloom.functions import amounts, devices, interactions, temporal
 from riskloom.operators import card_activity, card_amounts
