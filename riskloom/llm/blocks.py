@@ -26,9 +26,9 @@ from pyspark.sql.types import StructType
 from riskloom.llm.arrays import Ragged, lists_of, merge_ranges, offsets_of, run_offsets
 from riskloom.llm.documents import DOC_ID, TEXT
 
-# Session setting for the bytes of text that a task works on at a time. It needs about twenty times that in memory.
+# Session setting for the bytes of text that a task works on at a time. It needs about thirty times that in memory.
 BLOCK_SETTING = "spark.riskloom.textBlockBytes"
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 # A small corpus gets smaller blocks, down to this size, so that all partitions have work.
 SMALLEST_BLOCK_BYTES = 2**17
 ROW_BYTES = 32

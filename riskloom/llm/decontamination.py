@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
 from riskloom.llm.arrays import Ragged
-from riskloom.llm.documents import DOC_ID, TEXT, decodable_text, texts, without
+from riskloom.llm.documents import DOC_ID, TEXT, decodable_text, store, texts, without
 from riskloom.llm.overlaps import exact_share
 from riskloom.llm.shared import Shared
 from riskloom.llm.shingles import LETTERS_AND_DIGITS, SHINGLE_WORDS, find_words, folded, shingle
-from riskloom.sources.scratch import materialize, materialize_measured
+from riskloom.sources.scratch import materialize_measured
 from riskloom.sources.tables import union_all
 
 ITEM_ID = "item_id"
@@ -84,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
                 for portion in arrays.portions(arrays.byte_lengths(batch[TEXT]), PORTION_BYTES):
                     yield index.value.search(batch[portion])
 
-        found = materialize(corpus.mapInArrow(search, f"{DOC_ID} bigint, {ITEM_ID} {id_type}, containment double"))
+        found = store(corpus.mapInArrow(search, f"{DOC_ID} bigint, {ITEM_ID} {id_type}, containment double"))
         index.release()
         return found
 

@@ -11,7 +11,9 @@ Operators that compare documents with one another follow the same rules for awkw
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
@@ -20,7 +22,12 @@ from riskloom.sources.scratch import fresh_folder
 
 DOC_ID, TEXT, LANGUAGE, SOURCE, LENGTH = "doc_id", "text", "lang", "source", "n_chars"
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # The shuffle files behind a saved result are freed at once, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
@@ -55,12 +62,17 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Save a large intermediate result, compressed, in the shared folder, and free the shuffle files that led to it."""
+    """Compute a large intermediate result under ``FRUGAL_SETTINGS`` and save it, compressed, in the shared folder."""
     spark = rows.sparkSession
-    path, earlier = fresh_folder(spark, "corpus"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    path, earlier = fresh_folder(spark, "corpus"), {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
+        _configure(spark, FRUGAL_SETTINGS)
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+        _configure(spark, earlier)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

@@ -21,11 +21,11 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-PORTION_BYTES = 2**22
+PORTION_BYTES = 2**21
 # New words go to the tokenizer in strings of about this many characters, as each call has a high fixed cost.
 CALL_CHARS = 2**12
 # A worker remembers the ids of the first words that it meets, which include the common ones, up to this size.
-MEMORY_BYTES = 2**26
+MEMORY_BYTES = 2**25
 
 PIECE_SCHEMA = f"{DOC_ID} bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -64,6 +64,8 @@ def cut_into_pieces(
                     "length": lengths,
                     "ids": Ragged(ids, arrays.offsets_of(lengths)).to_binary(),
                 })
+            # Arrow's allocator would otherwise hold on to freed memory, which NumPy and the tokenizer cannot use.
+            pa.default_memory_pool().release_unused()
 
     return texts(docs).withColumn(TEXT, decodable_text()).mapInArrow(cut, PIECE_SCHEMA)
 
