@@ -22,6 +22,7 @@ from riskloom.llm.crf import Lattice
 from riskloom.llm.documents import DOC_ID, LANGUAGE, TEXT, decodable_text
 from riskloom.llm.shared import Shared
 from riskloom.llm.shingles import LETTERS, find_words, folded
+from riskloom.operators.lookups import Lookup, attach
 
 UNDETERMINED = "und"
 MIN_SHARE = 0.5
@@ -30,6 +31,8 @@ AFFIX_BYTES, NGRAM_BYTES = (1, 2, 3, 4, 5), (1, 2, 3)
 FEATURE_BITS = 17
 # A language's lexicon lists the words that occur in at least this many of its training excerpts.
 LEXICON_EXCERPTS = 3
+# So many times the wanted documents are drawn, as some have no letters.
+SPARE_DRAWS = 2
 
 # Texts are labelled in portions of about this size, divided by the number of languages.
 PORTION_BYTES = 2**23
@@ -217,7 +220,11 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
         F.col(LANGUAGE).cast("string"),
         decodable_text().alias(TEXT),
         F.xxhash64(DOC_ID, TEXT, F.lit(training.seed)).alias("draw"),
-    ).dropna()
+    ).dropna(subset=LANGUAGE)
+    # Only the lowest draws of a language go on to be ranked, however many documents it has.
+    sizes = Lookup.of(labelled.groupBy(LANGUAGE).agg(F.count("*").alias("documents")), LANGUAGE)
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("documents")
+    labelled = attach(labelled, sizes).where(expected_rank <= SPARE_DRAWS * training.documents_per_language)
     start = F.pmod("draw", F.greatest(F.length(TEXT) - training.excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     excerpts = labelled.withColumn(TEXT, F.substring(TEXT, start, training.excerpt_chars))
     rank = F.row_number().over(Window.partitionBy(LANGUAGE).orderBy("draw"))

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from riskloom.llm import crf
+from riskloom.llm import crf, language_id
 from riskloom.llm.language_id import LanguageModel, Training
 from riskloom.llm.queries import fit_language_model
 from riskloom.sources.tables import read_table
@@ -79,6 +79,12 @@ def test_held_out_labels_and_the_layout_do_not_reach_the_model(docs, model):
     assert again.languages == model.languages and np.array_equal(again.weights, model.weights)
 
 
+def test_the_sample_is_bounded_and_holds_rare_languages(spark):
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "repeat('ab ', 99) AS text", "if(id < 3, 'xx', 'en') AS lang")
+    sample = language_id._sample(docs, Training(documents_per_language=50, excerpt_chars=40)).to_pandas()
+    assert sample.lang.value_counts().to_dict() == {"en": 50, "xx": 3} and set(sample.text.str.len()) == {40}
+
+
 def test_with_one_language_or_none(table):
     docs = table([(1, "some words", "en"), (2, "more", None), (3, "7", "fr")], "doc_id int, text string, lang string")
     one, none = (LanguageModel.fit(rows, Training(epochs=2)) for rows in (docs, docs.where("doc_id > 1")))
