@@ -7,6 +7,7 @@ of their words are shuffled into sequences that switch language.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +24,7 @@ from riskloom.llm.documents import DOC_ID, LANGUAGE, TEXT, decodable_text
 from riskloom.llm.shared import Shared
 from riskloom.llm.shingles import LETTERS, find_words, folded
 from riskloom.operators.lookups import Lookup, attach
+from riskloom.sources import files
 
 UNDETERMINED = "und"
 MIN_SHARE = 0.5
@@ -95,6 +97,16 @@ class LanguageModel:
             model._train(text.features(lexicons), text.codes[order], labels[excerpts[order]], firsts, training)
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        content = io.BytesIO()
+        np.savez_compressed(content, np.array(self.languages, str), *self.lexicons, self.weights, self.transitions)
+        files.write_bytes(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        languages, words, labels, weights, transitions = np.load(io.BytesIO(files.read_bytes(spark, path))).values()
+        return cls(languages.tolist(), Lexicons(words, labels), weights, transitions)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """For each row, repeated or not: its ``doc_id`` as it is, and from its whole text alone
 

@@ -23,14 +23,14 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the documents is ``held_out`` from training, to measure accuracy on."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     found = fit_language_model(docs).identify(docs)
     return found.select(DOC_ID, _is_held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of shingles, and the smallest id that it is linked with through similar documents."""
-    return JaccardJoin.of(_documents(spark, data_dir)).components()
+    return JaccardJoin.of(read_documents(spark, data_dir)).components()
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return pii.find_personal_data(_documents(spark, data_dir)).select(
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
         DOC_ID,
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
         F.sha2(listed(of_kind(*pii.BASE_KINDS)), 256).alias("base_sha256"),
@@ -52,33 +52,34 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its token ids."""
-    return packing_plan(_documents(spark, data_dir))
+    return packing_plan(read_documents(spark, data_dir))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, what it loses to its host's template, and whether it is kept."""
-    return QualityCheck.of(_documents(spark, data_dir)).report()
+    return QualityCheck.of(read_documents(spark, data_dir)).report()
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document contains, if any."""
-    return decontamination.contamination_report(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(read_documents(spark, data_dir), benchmark)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier strings of 100 bytes, and a digest of the rest."""
-    cut = remove_repeats(_documents(spark, data_dir))
+    cut = remove_repeats(read_documents(spark, data_dir))
     return cut.select(*_removal_counts(), F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that many sites share, and how many those were."""
-    return Boilerplate.of(_documents(spark, data_dir)).report()
+    return Boilerplate.of(read_documents(spark, data_dir)).report()
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that came before, and how many bytes those were."""
-    return remove_repeated_paragraphs(_documents(spark, data_dir)).select(*_removal_counts(), TEXT)
+    return remove_repeated_paragraphs(read_documents(spark, data_dir)).select(*_removal_counts(), TEXT)
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
@@ -92,7 +93,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that is too small to give every core a split of its own is dealt out first."""
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     is_small = files.total_size(spark, f"{data_dir}/documents.parquet") < cores * SMALLEST_SPLIT_BYTES

@@ -79,6 +79,12 @@ def test_held_out_labels_and_the_layout_do_not_reach_the_model(docs, model):
     assert again.languages == model.languages and np.array_equal(again.weights, model.weights)
 
 
+def test_a_reloaded_model_gives_the_same_labels(spark, docs, model, tmp_path):
+    model.save(spark, f"{tmp_path}/languages.npz")
+    reloaded = LanguageModel.load(spark, f"{tmp_path}/languages.npz")
+    assert reloaded.identify(docs).collect() == model.identify(docs).collect()
+
+
 def test_the_sample_is_bounded_and_holds_rare_languages(spark):
     docs = spark.range(9_000).selectExpr("id AS doc_id", "repeat('ab ', 99) AS text", "if(id < 3, 'xx', 'en') AS lang")
     sample = language_id._sample(docs, Training(documents_per_language=50, excerpt_chars=40)).to_pandas()
