@@ -58,7 +58,7 @@ class FeatureBuilder:
         Raises ``ValueError`` if id, time, amount or card is absent, or if an id is repeated.
         """
         core = _store_core(rows, self.config)
-        return _complete(self, rows, _scored(self, _add_behavior(core, self.config), training))
+        return _complete(self, rows, _scored(self, _add_behavior(core, self.config)), training)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         concurrently(
@@ -106,11 +106,14 @@ def fit_and_transform(
     )
     (forest, of_train), *of_others = concurrently(
         spark,
-        lambda: builder.forest.calibrate(_add_rates(builder, behaviors[0], training=True), config.contamination),
-        *(partial(_scored, builder, behavior, training=False) for behavior in behaviors[1:]),
+        lambda: builder.forest.calibrate(behaviors[0], config.contamination),
+        *(partial(_scored, builder, behavior) for behavior in behaviors[1:]),
     )
     builder = replace(builder, forest=forest)
-    completions = (partial(_complete, builder, *parts) for parts in zip(tables, [of_train, *of_others]))
+    completions = [
+        partial(_complete, builder, table, scored, training=place == 0)
+        for place, (table, scored) in enumerate(zip(tables, [of_train, *of_others]))
+    ]
     return builder, concurrently(spark, *completions)
 
 
@@ -183,22 +186,20 @@ def _add_behavior(core: DataFrame, config: FeatureConfig) -> DataFrame:
     return rows.withColumns({**zscores, interactions.FAMILY: interactions.card_family()})
 
 
-def _add_rates(builder: FeatureBuilder, core: DataFrame, training: bool) -> DataFrame:
-    for fitted in filter(None, (builder.encoder, builder.email_risk, builder.family_risk)):
-        core = fitted.transform(core, training)
-    return core
-
-
-def _scored(builder: FeatureBuilder, behavior: DataFrame, training: bool) -> DataFrame:
-    """Store the result of ``_add_behavior`` with the fitted rates and the anomaly score."""
-    return materialize(_add_rates(builder, behavior, training).withColumn("anomaly_score", builder.forest.score()))
+def _scored(builder: FeatureBuilder, behavior: DataFrame) -> DataFrame:
+    """Store the result of ``_add_behavior`` with its anomaly scores."""
+    return materialize(behavior.withColumn("anomaly_score", builder.forest.score()))
 
 
-def _complete(builder: FeatureBuilder, rows: DataFrame, scored: DataFrame) -> DataFrame:
-    """Join what was worked out on the core to the rows, and derive the rest."""
+def _complete(builder: FeatureBuilder, rows: DataFrame, scored: DataFrame, training: bool) -> DataFrame:
+    """Add the fitted features to the scored core, join that to the rows, and derive the rest."""
     config = builder.config
+    narrow = builder.forest.flagged(scored).drop("anomaly_score")
+    for fitted in filter(None, (builder.encoder, builder.email_risk, builder.family_risk)):
+        narrow = fitted.transform(narrow, training)
     core_columns = {*_core_inputs(config), *_core_times(config)}
-    per_id = builder.forest.flagged(scored).drop("anomaly_score", *core_columns - {ID})
+    per_id = narrow.drop(*core_columns - {ID})
+
     rows = coerce_inputs(rows)
     return rows.join(per_id.hint("merge"), ID, "left").withColumns(_derived_features(rows.schema, config))
 
