@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +37,12 @@ class Ragged:
     def cut_from(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         return cls(values[ranges(starts, lengths)], offsets_of(lengths))
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The rows of one or more parts, in order."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -165,6 +173,17 @@ def stacks(
         yield pa.Table.from_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, where the other cannot use it. A Python worker outlives its task,
+    so it would go on holding the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit integers under which every bit depends on all others."""
     values = (values ^ (values >> 30)) * MIX_FIRST

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.llm.arrays import Ragged, lists_of, merge_ranges, offsets_of, run_offsets
+from riskloom.llm.arrays import Ragged, lists_of, merge_ranges, offsets_of, release_memory, run_offsets
 from riskloom.llm.documents import DOC_ID, TEXT
 
 # Session setting for the bytes of text that a task works on at a time. It needs about thirty times that in memory.
@@ -89,11 +89,13 @@ class TextBlocks:
         columns = to_arrow_schema(StructType.fromDDL(schema))
 
         def ask(block: pa.Table) -> pa.Table:
-            return _requests(block["block"][0].as_py(), scan(block.sort_by(order)), ranges)
+            requests = _requests(block["block"][0].as_py(), scan(block.sort_by(order)), ranges)
+            release_memory()
+            return requests
 
         def resolve(block: pa.Table, replies: pa.Table) -> pa.Table:
-            scanned = scan(block.sort_by(order))
-            found = scanned.resolve(_tally(_shortened(scanned.keys, ranges), replies))
+            found = _resolved(scan(block.sort_by(order)), replies, ranges)
+            release_memory()
             return pa.concat_tables([columns.empty_table(), *found], promote_options="default")
 
         blocks = self._dealt(self.rows)
@@ -157,6 +159,10 @@ def _replies(requests: pa.Table) -> pa.Table:
     }).filter(answered.lengths > 0)
 
 
+def _resolved(scanned: Scan, replies: pa.Table, ranges: int) -> list[pa.Table]:
+    return list(scanned.resolve(_tally(_shortened(scanned.keys, ranges), replies)))
+
+
 def _tally(keys: np.ndarray, replies: pa.Table) -> Tally:
     answered = Ragged.from_arrow(replies["keys"], np.uint32)
     known = np.repeat(replies["key_range"].to_numpy().astype(np.uint64) << 32, answered.lengths) | answered.values

@@ -26,6 +26,10 @@ PORTION_BYTES = 2**21
 CALL_CHARS = 2**12
 # A worker remembers the ids of the first words that it meets, which include the common ones, up to this size.
 MEMORY_BYTES = 2**25
+# They stay in the parts in which they came, up to so many, since joining them would need twice the memory.
+MEMORY_PARTS = 256
+
+NO_IDS = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
 
 PIECE_SCHEMA = f"{DOC_ID} bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -64,8 +68,7 @@ def cut_into_pieces(
                     "length": lengths,
                     "ids": Ragged(ids, arrays.offsets_of(lengths)).to_binary(),
                 })
-            # Arrow's allocator would otherwise hold on to freed memory, which NumPy and the tokenizer cannot use.
-            pa.default_memory_pool().release_unused()
+                arrays.release_memory()
 
     return texts(docs).withColumn(TEXT, decodable_text()).mapInArrow(cut, PIECE_SCHEMA)
 
@@ -77,7 +80,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.ids = pa.array([], pa.string()), Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        self.words: list[pa.Array] = []
+        self.ids: list[Ragged] = []
+        self.room = MEMORY_BYTES
         probe = "It's one  test, of\ttwo.\n\n Três... 3.5, (or) so. "
         self.by_word = self._encode_words(pa.array([probe])).values.tolist() == self._encode(probe).ids
 
@@ -104,21 +109,27 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> Ragged:
         """The ids of some distinct words."""
-        asked = pc.index_in(self.words, words).fill_null(len(words)).to_numpy()
-        rows = np.full(len(words) + 1, -1)
-        rows[asked] = np.arange(len(asked))
-        is_new = rows[:-1] < 0
-        rows[:-1][is_new] = len(asked) + np.arange(is_new.sum())
-        new = words.filter(is_new)
-
-        values, counts = [self.ids.values], [self.ids.lengths]
-        widths = pc.utf8_length(new).to_numpy() + 1
+        asked = pc.index_in(pa.chunked_array(self.words, pa.string()), words)
+        borders = arrays.offsets_of(np.array([len(part) for part in self.words], np.int64))
+        hits = np.split(asked.is_valid().to_numpy(), borders[1:])
+        known = [ids.take(np.flatnonzero(hit)) for ids, hit in zip(self.ids, hits)]
+        places, rows = asked.drop_null().to_numpy(), np.full(len(words), -1)
+        rows[places] = np.arange(len(places))
+        is_new = rows < 0
+        rows[is_new] = np.arange(len(places), len(words))
+        return Ragged.stacked([*known, self._learn(words.filter(is_new))]).take(rows)
+
+    def _learn(self, words: pa.Array) -> Ragged:
+        """The ids of some new words, which are remembered while there is room."""
+        widths, parts = pc.utf8_length(words).to_numpy() + 1, [NO_IDS]
         for part in arrays.portions(widths, CALL_CHARS):
-            encoding = self._encode(" ".join(new[part].to_pylist()))
-            values.append(np.array(encoding.ids, np.uint32))
-            starts = [start for start, _ in encoding.offsets]
-            counts.append(np.diff(np.searchsorted(starts, arrays.offsets_of(widths[part]))))
-        ids = Ragged(np.concatenate(values), arrays.offsets_of(np.concatenate(counts)))
-        if self.words.nbytes + new.nbytes + ids.values.nbytes + ids.offsets.nbytes <= MEMORY_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
-        return ids.take(rows[:-1])
+            encoding = self._encode(" ".join(words[part].to_pylist()))
+            borders = np.searchsorted([start for start, _ in encoding.offsets], arrays.offsets_of(widths[part]))
+            parts.append(Ragged(np.array(encoding.ids, np.uint32), borders))
+        ids = Ragged.stacked(parts)
+        size = words.nbytes + ids.values.nbytes + ids.offsets.nbytes
+        if len(words) and size <= self.room and len(self.words) < MEMORY_PARTS:
+            self.words.append(words)
+            self.ids.append(ids)
+            self.room -= size
+        return ids
