@@ -19,7 +19,7 @@ from riskloom.plans.model import FeatureModel
 from riskloom.session import build_session
 from riskloom.sources import files
 from riskloom.sources.csv_tables import read_csv
-from riskloom.sources.scratch import materialize_columns
+from riskloom.sources.scratch import ScratchFolder, materialize_columns
 from riskloom.sources.tables import write_parquet
 
 
@@ -65,7 +65,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(memory=arguments.memory), arguments)
+    spark = SparkSession.getActiveSession() or build_session(memory=arguments.memory)
+    with ScratchFolder(spark):
+        arguments.run(spark, arguments)
 
 
 def _parser() -> ArgumentParser:

@@ -11,7 +11,7 @@ from riskloom.plans import exploration
 from riskloom.queries import inputs
 from riskloom.session import for_each
 from riskloom.sources.reports import write_report
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import ScratchFolder, materialize
 from riskloom.sources.tables import RAW_TABLES, SPLITS, read_table, stack
 
 
@@ -62,9 +62,10 @@ def column_family_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_metadata_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return type, category, gaps, distinct values and range per merged train column. Copies count once."""
     folder = inputs.output_folder(spark, output_dir, "reports")
-    splits = for_each(spark, SPLITS, lambda split: inputs.stored_merge(spark, data_dir, split))
-    metadata = profiling.feature_metadata(splits["train"], splits["test"])
-    return write_report(metadata, f"{folder}/feature_metadata.csv")
+    with ScratchFolder(spark):
+        splits = for_each(spark, SPLITS, lambda split: inputs.stored_merge(spark, data_dir, split))
+        metadata = profiling.feature_metadata(splits["train"], splits["test"])
+        return write_report(metadata, f"{folder}/feature_metadata.csv")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from riskloom.queries import inputs
 from riskloom.session import concurrently, for_each
 from riskloom.sources import files
 from riskloom.sources.reports import write_report
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import ScratchFolder, materialize
 from riskloom.sources.tables import SPLITS, write_parquet
 
 SHORTLIST = 15
@@ -35,7 +35,8 @@ TYPICAL_FEATURES = (
 def feature_importance_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the merged train table's numeric columns, ranked by binned mutual information with the label."""
     folder = inputs.output_folder(spark, output_dir, "reports")
-    ranking = feature_reports.write_importance(inputs.stored_merge(spark, data_dir), folder)
+    with ScratchFolder(spark):
+        ranking = feature_reports.write_importance(inputs.stored_merge(spark, data_dir), folder)
     return ranking.drop("category").withColumn(f"in_top_{SHORTLIST}", F.col("importance_rank") <= SHORTLIST)
 
 

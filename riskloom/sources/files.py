@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
@@ -26,7 +26,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -34,22 +34,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all the files below a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def data_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The size in bytes of each file in a folder that Spark's readers take for data."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     sizes = ((entry.getPath().getName(), entry.getLen()) for entry in file_system.listStatus(location))
     return {name: size for name, size in sorted(sizes) if not name.startswith(("_", "."))}
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a place where nothing exists yet."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
+    if file_system.exists(destination) or not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"cannot move {source} to {target}")
 
 
@@ -58,7 +58,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -71,7 +71,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
@@ -93,6 +93,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as that takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

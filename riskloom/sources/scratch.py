@@ -8,10 +8,44 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from riskloom.sources import files
 from riskloom.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The thread's property that names the ScratchFolder in whose block it is. Jobs started ``concurrently`` inherit it.
+OPEN_FOLDER = "riskloom.scratchFolder"
+
+
+class ScratchFolder:
+    """A new folder within the shared one, for tables that are needed only for a while.
+
+    As a context manager it takes in the intermediate tables that its block writes, and is removed when the block ends.
+    Whatever is to be read afterwards must be saved elsewhere or ``materialize``d.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str = "work") -> None:
+        self._spark, self._path = spark, fresh_folder(spark, purpose)
+        self._outer: str | None = None
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, location = files.locate(self._spark, self._path)
+        file_system.delete(location, True)
+
+    def __enter__(self) -> ScratchFolder:
+        context = self._spark.sparkContext
+        self._outer = context.getLocalProperty(OPEN_FOLDER)
+        context.setLocalProperty(OPEN_FOLDER, self._path)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._spark.sparkContext.setLocalProperty(OPEN_FOLDER, self._outer)
+        self.remove()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may go without naming one."""
@@ -31,6 +65,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``fresh_folder``, but within the block of a ``ScratchFolder`` it lasts only as long as that."""
+    within = spark.sparkContext.getLocalProperty(OPEN_FOLDER)
+    return f"{within}/{purpose}-{uuid.uuid4().hex}" if within else fresh_folder(spark, purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and cut their lineage. Suits results that are read back whole."""
     shared_folder(rows.sparkSession)
@@ -48,4 +88,4 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for wide results whose readers each want only some of the columns."""
-    return write_parquet(rows, fresh_folder(rows.sparkSession, "table"))
+    return write_parquet(rows, intermediate_folder(rows.sparkSession, "table"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.config import DEFAULTS
 from riskloom.session import for_each
 from riskloom.sources import files
-from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.scratch import ScratchFolder
 from riskloom.sources.tables import spread
 
 DELIVERIES = 3
@@ -23,10 +23,12 @@ def replay(
     """Call ``job`` with one stream per table until it has seen every row.
 
     Rows are dealt at random to the deliveries, so they arrive late, out of order and apart from their copies. The job
-    is started anew for each delivery and resumes from its checkpoint, as it would under a scheduler.
+    is started anew for each delivery and resumes from its checkpoint, as it would under a scheduler. The deliveries are
+    removed once the job has seen them all; after a failure they stay, since its checkpoint may still name them.
     """
     spark = tables[0].sparkSession
-    folder = fresh_folder(spark, "replay")
+    scratch = ScratchFolder(spark, "replay")
+    folder = scratch.path
 
     def deal(index: int) -> DataFrame:
         table = tables[index]
@@ -43,3 +45,4 @@ def replay(
             else:
                 table.where(F.lit(False)).write.parquet(inbox)
         job(*streams.values()).awaitTermination()
+    scratch.remove()

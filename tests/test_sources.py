@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING
+from riskloom.session import concurrently
 from riskloom.sources import csv_tables, files, scratch
 from riskloom.sources.reports import write_report
-from riskloom.sources.tables import UnreadableError, load_or_build
+from riskloom.sources.tables import UnreadableError, load_or_build, write_parquet
 from riskloom.streaming import increments
 from riskloom.streaming.increments import IncrementalTable
 from tests.support import INF, NAN, assert_same_rows, column
@@ -174,6 +175,24 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_folder_removes_only_the_intermediate_tables_of_its_block(spark, six_payments):
+    def stored() -> str:
+        return scratch.materialize_columns(six_payments).inputFiles()[0]
+
+    before = stored()
+    with scratch.ScratchFolder(spark) as folder:
+        with pytest.raises(KeyError), scratch.ScratchFolder(spark):
+            inner = stored()
+            raise KeyError
+        own, (beside,) = stored(), concurrently(spark, stored)
+        result = scratch.materialize(spark.read.parquet(own.rpartition("/")[0]))
+        output = write_parquet(six_payments, scratch.fresh_folder(spark, "output"))
+        assert [files.exists(spark, path) for path in (inner, own, beside)] == [False, True, True]
+    assert not any(files.exists(spark, path) for path in (folder.path, own, beside))
+    assert files.exists(spark, before) and folder.path not in stored()
+    assert result.count() == output.count() == 6
+
+
 def test_stored_rows_need_neither_their_source_nor_any_executor(spark, six_payments, tmp_path):
     six_payments.write.parquet(f"{tmp_path}/source")
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
