@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.lookups import Lookup
-from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.scratch import intermediate_folder
 
 DOC_ID, TEXT, LANGUAGE, SOURCE, LENGTH = "doc_id", "text", "lang", "source", "n_chars"
 
@@ -61,10 +61,11 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return unique_documents(docs).join(ids.hinted, DOC_ID, "left_anti").select(*map(quoted, docs.columns))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute a large intermediate result under ``FRUGAL_SETTINGS`` and save it, compressed, in the shared folder."""
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a large result under ``FRUGAL_SETTINGS`` and save it, compressed, by default as an intermediate table."""
     spark = rows.sparkSession
-    path, earlier = fresh_folder(spark, "corpus"), {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
+    path = path or intermediate_folder(spark, "corpus")
+    earlier = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
         _configure(spark, FRUGAL_SETTINGS)
         rows.write.parquet(path, compression="zstd")
