@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from riskloom.llm.documents import DOC_ID, TEXT, decodable_text
+from riskloom.llm.documents import DOC_ID, LENGTH, TEXT, decodable_text
 
 MIN_SCORE = 0.5
 
@@ -172,14 +172,21 @@ def find_personal_data(
 
 
 def redact(docs: DataFrame, min_score: float = MIN_SCORE, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> DataFrame:
-    """The rows with a tag such as ``[EMAIL]`` for each span; overlapping ones share the first tag. Null stays null."""
+    """The rows with a tag such as ``[EMAIL]`` for each span; overlapping ones share the first tag.
+
+    A null text stays null. An ``n_chars`` column is kept true for the texts that change.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         changed = {row: _tagged(text, spans) for row, text, spans in _search(texts, min_score, recognizers)}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return docs.withColumn(TEXT, F.coalesce(redacted(decodable_text()), F.col(TEXT)))
+    text = redacted(decodable_text())
+    changes = {TEXT: F.coalesce(text, F.col(TEXT))}
+    if LENGTH in docs.columns:
+        changes[LENGTH] = F.coalesce(F.length(text).cast(docs.schema[LENGTH].dataType), F.col(LENGTH))
+    return docs.withColumns(changes)
 
 
 def _search(

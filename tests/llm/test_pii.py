@@ -77,3 +77,9 @@ def test_long_runs_take_linear_time_and_the_end_of_a_text_is_searched(corpus):
 def test_redaction_merges_overlaps_and_keeps_nulls(corpus):
     docs = corpus(["é me@10.0.0.1, +49 30 5550 1234.", "clean", None])
     assert column(redact(docs), "text", "doc_id") == ["é [EMAIL], [PHONE].", "clean", None]
+
+
+def test_redaction_keeps_the_length_column_true(table):
+    docs = table([(0, "é me@mail.example", 17), (1, "clean", 5), (2, None, 0)], "doc_id int, text string, n_chars long")
+    redacted = redact(docs)
+    assert redacted.dtypes == docs.dtypes and column(redacted, "n_chars", "doc_id") == [9, 5, 0]
