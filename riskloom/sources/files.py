@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What a Spark write leaves in its folder, whether or not it ran to its end.
+TABLE_TRACES = ("_SUCCESS", "_temporary", "part-")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
@@ -24,6 +27,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is absent, an empty folder, or a table that Spark has written.
+
+    A write that replaces a table deletes everything at its path, so a mistyped one must not get that far.
+    """
+    names = list_names(spark, path)
+    if names and not (is_folder(spark, path) and any(name.startswith(TABLE_TRACES) for name in names)):
+        raise FileExistsError(f"{path} holds something other than a saved table; name another place for the output")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     file_system, location = locate(spark, folder)
