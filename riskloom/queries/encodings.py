@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.columns import CARD, EMAIL, ID, LABEL, available
 from riskloom.config import DEFAULTS
 from riskloom.functions import interactions, temporal
-from riskloom.operators import encoding
+from riskloom.operators import encoding, out_of_fold
 from riskloom.operators.cleaning import one_per_id
 from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.isolation import IsolationForest
 from riskloom.queries import inputs
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import spread, write_parquet
 
 # Crossed keys and their members.
@@ -88,6 +89,14 @@ def combo_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return renamed.select(ID, *(f"{name}_{measure}" for name in CROSSINGS for measure in ("frequency", "rate")))
 
 
+def out_of_fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train transaction with the fraud rates of its card and categories in the other folds. Copies count once."""
+    train = inputs.transactions(spark, data_dir)
+    columns = available(train, [CARD, *DEFAULTS.encoded_columns])
+    rows = materialize(one_per_id(train.select(ID, LABEL, *columns)))
+    return out_of_fold.add_out_of_fold_rates(rows, columns).drop(LABEL, *columns)
+
+
 def isolation_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save an isolation forest on amount, hour and day; returns every train row's score and flag."""
     train = _forest_inputs(spark, data_dir, "train")

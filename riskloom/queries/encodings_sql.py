@@ -47,6 +47,15 @@ def _applied(split: str) -> str:
     return f"SELECT transactionid, {', '.join(columns)} FROM {split}_transaction r"
 
 
+def _out_of_fold_rate(key: str) -> str:
+    def elsewhere(aggregate: str, group: str) -> str:
+        return f"({aggregate} OVER (PARTITION BY {group}) - {aggregate} OVER (PARTITION BY {group}, fold_no))"
+
+    prior = f"{elsewhere('sum(isfraud)', 'NULL')} / nullif({elsewhere('count(*)', 'NULL')}, 0)"
+    rate = f"({elsewhere('sum(isfraud)', key)} + 10 * {prior}) / ({elsewhere('count(*)', key)} + 10)"
+    return f"if({key} IS NULL, {prior}, {rate}) AS {key}_fraud_rate_oof"
+
+
 def _email_risk(split: str) -> str:
     rate, count = risk("train_transaction", "p_emaildomain", split)
     free = "'gmail.com', 'yahoo.com', 'hotmail.com', 'outlook.com', 'postfree.example', 'mailgratis.example'"
@@ -95,3 +104,7 @@ COMBO_TARGET_ENCODING = f"""
 WITH train AS MATERIALIZED ({_crossed('train')})
 SELECT transactionid, {', '.join(map(_crossed_columns, ('card_product', 'addr', 'email_domains')))}
 FROM ({_crossed('test')}) r"""
+
+OUT_OF_FOLD_TARGET_ENCODING = f"""
+    SELECT transactionid, fold_no, {', '.join(map(_out_of_fold_rate, ('card1', *CATEGORICAL)))}
+    FROM (SELECT *, (transactionid % 5 + 5) % 5 AS fold_no FROM {once('train_transaction')})"""
