@@ -1,11 +1,7 @@
 """Texts dealt to blocks of bounded size, and the two things that deduplication does with such blocks.
 
-A census tells every block how often each of its keys (shingles, band hashes) occurs in the whole corpus. Blocks send
-their distinct keys to the tasks in charge of the keys' ranges, packed at seven bytes each, and hear back only about
-those that repeat. So the bulk of a corpus, which repeats nothing, is ruled out cheaply, and even a key that every
-document holds is sent once per block.
-
-Cutting removes ranges of bytes from the texts.
+A census tells every block how often each of its keys occurs in the whole corpus. Cutting removes ranges of bytes from
+the texts.
 """
 
 from __future__ import annotations
@@ -13,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.llm.arrays import Ragged, lists_of, merge_ranges, offsets_of, release_memory, run_offsets
+from riskloom.llm.arrays import Ragged, lists_of, merge_ranges, offsets_of, release_memory
+from riskloom.llm.census import REQUEST_SCHEMA, Census, Tally
 from riskloom.llm.documents import DOC_ID, TEXT
 
 # Session setting for the bytes of text that a task works on at a time. It needs about thirty times that in memory.
@@ -33,25 +30,9 @@ BLOCK_BYTES = 4 * 2**20
 SMALLEST_BLOCK_BYTES = 2**17
 ROW_BYTES = 32
 
-# A block reports at most this many occurrences of a key, so counts are exact below it.
-COUNT_CEILING = 255
-
-REQUEST_SCHEMA = "block bigint, key_range bigint, keys binary, counts binary, holders binary"
-REPLY_SCHEMA = "block bigint, key_range bigint, keys binary, counts binary, anchors binary"
 CUT_SCHEMA = f"{DOC_ID} bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
-class Tally(NamedTuple):
-    """For each key of a block, its occurrences in the corpus and, if it repeats, a number for its first holder.
-
-    Both are the same wherever the key occurs. Keys travel shortened, so about one in 3,000 is counted together with
-    an unrelated one: a count of 1 is certain, and a higher one calls for an exact check.
-    """
-
-    counts: np.ndarray
-    anchors: np.ndarray
-
-
 class Scan(Protocol):
     """An operator's view of one block: 64-bit keys, and for each the number of the thing in the block that holds it."""
 
@@ -85,22 +66,22 @@ class TextBlocks:
         A block is scanned twice rather than stored with its keys. Its rows are sorted by identity, so every attempt
         of a task sees the same block.
         """
-        order, ranges = [(name, "ascending") for name in self.identity], self.count
+        order, census = [(name, "ascending") for name in self.identity], Census.of(self.rows.sparkSession, self.count)
         columns = to_arrow_schema(StructType.fromDDL(schema))
 
         def ask(block: pa.Table) -> pa.Table:
-            requests = _requests(block["block"][0].as_py(), scan(block.sort_by(order)), ranges)
+            requests = _asked(census, block["block"][0].as_py(), scan(block.sort_by(order)))
             release_memory()
             return requests
 
         def resolve(block: pa.Table, replies: pa.Table) -> pa.Table:
-            found = _resolved(scan(block.sort_by(order)), replies, ranges)
+            found = _resolved(census, scan(block.sort_by(order)), replies)
             release_memory()
             return pa.concat_tables([columns.empty_table(), *found], promote_options="default")
 
         blocks = self._dealt(self.rows)
-        replies = blocks.applyInArrow(ask, REQUEST_SCHEMA).groupBy("key_range").applyInArrow(_replies, REPLY_SCHEMA)
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(resolve, schema)
+        replies = census.answer(blocks.applyInArrow(ask, REQUEST_SCHEMA))
+        return blocks.cogroup(replies.groupBy("sender")).applyInArrow(resolve, schema)
 
     def cut(self, spans: DataFrame) -> DataFrame:
         """Remove the byte ranges ``(doc_id, start, end)``, which may overlap, from whole documents.
@@ -114,62 +95,12 @@ class TextBlocks:
         return rows.withColumn("block", F.pmod(F.xxhash64(*self.identity), F.lit(self.count))).groupBy("block")
 
 
-def _shortened(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """The key's range in the upper half and its last 32 bits in the lower. A larger corpus has more ranges."""
-    return (keys >> 32) * np.uint64(ranges) >> 32 << 32 | keys & 0xFFFFFFFF
-
-
-def _requests(block: int, scanned: Scan, ranges: int) -> pa.Table:
-    keys = _shortened(scanned.keys, ranges)
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    holders = np.minimum.reduceat(scanned.holders.astype(np.uint16)[order], runs[:-1])
-    keys = keys[order[runs[:-1]]]
-    tiles = run_offsets(keys >> 32)
-    return pa.table({
-        "block": np.full(len(tiles) - 1, block),
-        "key_range": (keys[tiles[:-1]] >> 32).astype(np.int64),
-        "keys": Ragged(keys.astype(np.uint32), tiles).to_binary(),
-        "counts": Ragged(np.minimum(np.diff(runs), COUNT_CEILING).astype(np.uint8), tiles).to_binary(),
-        "holders": Ragged(holders, tiles).to_binary(),
-    })
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    keys = Ragged.from_arrow(requests["keys"], np.uint32)
-    holders = np.repeat(requests["block"].to_numpy() << 16, keys.lengths)
-    holders |= Ragged.from_arrow(requests["holders"], np.uint16).values
-    order = np.argsort(keys.values)
-    runs = run_offsets(keys.values[order])
-
-    def per_key(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
-        reduced = np.empty(len(order), np.int64)
-        reduced[order] = np.repeat(reduction.reduceat(values[order], runs[:-1], dtype=np.int64), np.diff(runs))
-        return reduced
-
-    counts = per_key(np.add, Ragged.from_arrow(requests["counts"]).values).clip(max=2**32 - 1).astype(np.uint32)
-    repeated = counts > 1
-    answered = keys.keep(repeated)
-    return pa.table({
-        "block": requests["block"],
-        "key_range": requests["key_range"],
-        "keys": answered.to_binary(),
-        "counts": Ragged(counts[repeated], answered.offsets).to_binary(),
-        "anchors": Ragged(per_key(np.minimum, holders)[repeated], answered.offsets).to_binary(),
-    }).filter(answered.lengths > 0)
-
-
-def _resolved(scanned: Scan, replies: pa.Table, ranges: int) -> list[pa.Table]:
-    return list(scanned.resolve(_tally(_shortened(scanned.keys, ranges), replies)))
+def _asked(census: Census, block: int, scanned: Scan) -> pa.Table:
+    return census.ask(block, scanned.keys, scanned.holders)
 
 
-def _tally(keys: np.ndarray, replies: pa.Table) -> Tally:
-    answered = Ragged.from_arrow(replies["keys"], np.uint32)
-    known = np.repeat(replies["key_range"].to_numpy().astype(np.uint64) << 32, answered.lengths) | answered.values
-    places = pc.index_in(keys, pa.array(known)).fill_null(len(known)).to_numpy()
-    counts = np.append(Ragged.from_arrow(replies["counts"], np.uint32).values, np.uint32(1))
-    anchors = np.append(Ragged.from_arrow(replies["anchors"], np.int64).values, -1)
-    return Tally(counts[places], anchors[places])
+def _resolved(census: Census, scanned: Scan, replies: pa.Table) -> list[pa.Table]:
+    return list(scanned.resolve(census.tally(scanned.keys, replies)))
 
 
 def _cut(block: pa.Table, spans: pa.Table) -> pa.Table:

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged
-from riskloom.llm.blocks import Tally, TextBlocks
+from riskloom.llm.blocks import TextBlocks
+from riskloom.llm.census import Tally
 from riskloom.llm.documents import DOC_ID, TEXT, store, texts, without
 from riskloom.llm.overlaps import SET_COLUMNS, Memberships, SetJoin, exact_share, set_table
 from riskloom.llm.shingles import SHINGLE_WORDS, find_words, shingle
