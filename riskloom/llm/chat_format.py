@@ -20,43 +20,55 @@ LEARNED_ROLES = ("assistant",)
 TEXT_CODES = (("\\", r"\b"), ("###", r"\h"), ("</turn>", r"\e"))
 ROLE_CODES = (*TEXT_CODES, ("\n", r"\n"))
 
+PART_TURNS = 1024
+
 BRANCH = [CONV_ID, "branch"]
+PART = [*BRANCH, "part", "n_parts"]
+
 
+def format_conversations(
+    paths: DataFrame, learned_roles: Collection[str] = LEARNED_ROLES, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Each path of ``reply_trees.best_paths`` as one conversation.
 
-def format_conversations(paths: DataFrame, learned_roles: Collection[str] = LEARNED_ROLES) -> DataFrame:
-    """One row per path of ``reply_trees.best_paths``: ``conv_id``, ``branch``, ``branch_score``, ``text``, ``spans``.
+    That is one row, unless it has more than ``part_turns`` turns. Then it comes in parts, written by different tasks,
+    whose texts join up to the whole. Returns ``conv_id``, ``branch``, ``part`` from 0, ``n_parts``, ``branch_score``,
+    the ``first_depth`` in the part, its ``text`` and its ``spans``.
 
-    ``spans`` has an entry per turn: the ``start`` and ``end`` of its escaped text, in code points, and whether it is
-    under the ``loss`` mask. A null role or text is written as an empty one.
+    ``spans`` has an entry per turn: the ``start`` and ``end`` of its escaped text, in code points of the part, and
+    whether it is under the ``loss`` mask. A null role or text is written as an empty one.
     """
     header = F.concat(F.lit(TURN_START), escape(F.coalesce("role", F.lit("")), ROLE_CODES), F.lit("\n"))
     body = escape(F.coalesce("text", F.lit("")))
     loss = F.coalesce(F.col("role").isin(list(learned_roles)), F.lit(False)).alias("loss")
-    turns = paths.select(*BRANCH, "branch_score", "depth", header.alias("header"), body.alias("body"), loss)
+    parts = {"part": F.floor(F.col("depth") / part_turns), "n_parts": F.ceil(F.col("length") / part_turns)}
+    turns = paths.withColumns(parts).select(
+        *PART, "branch_score", "depth", header.alias("header"), body.alias("body"), loss
+    )
 
     width = F.length("header") + F.length("body") + len(TURN_END)
-    end = F.sum(width).over(Window.partitionBy(BRANCH).orderBy("depth")) - len(TURN_END)
+    end = F.sum(width).over(Window.partitionBy(PART).orderBy("depth")) - len(TURN_END)
     span = F.struct((end - F.length("body")).alias("start"), end.alias("end"), "loss")
     turn = F.struct("depth", F.concat("header", "body", F.lit(TURN_END)).alias("text"), span.alias("span"))
-    gathered = turns.select(*BRANCH, "branch_score", turn.alias("turn")).groupBy(*BRANCH, "branch_score")
-    return gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
-        *BRANCH, "branch_score", F.array_join("turns.text", "").alias("text"), F.col("turns.span").alias("spans")
+    gathered = turns.select(*PART, "branch_score", turn.alias("turn")).groupBy(*PART, "branch_score")
+    return gathered.agg(F.sort_array(F.collect_list("turn")).alias("turns")).selectExpr(
+        "* EXCEPT (turns)", "turns[0].depth AS first_depth", "array_join(turns.text, '') AS text", "turns.span AS spans"
     )
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
-    """Undo ``format_conversations``. Per turn: ``conv_id``, ``branch``, ``depth``, ``role``, ``text``, the ``chars``
-    that it takes up, and ``learned``, the unescaped text under the loss mask there, or null.
+    """Undo ``format_conversations``. Per turn: the columns that name its part, its ``depth``, ``role`` and ``text``,
+    the ``chars`` that it takes up, and ``learned``, the unescaped text under the loss mask there, or null.
     """
     blocks = F.array_remove(F.split("text", TURN_END), "").alias("block")
-    turns = formatted.select(*BRANCH, F.posexplode(F.arrays_zip(blocks, "spans")).alias("depth", "turn"))
+    turns = formatted.select(*PART, "first_depth", F.posexplode(F.arrays_zip(blocks, "spans")).alias("place", "turn"))
     block, span = F.col("turn.block"), F.col("turn.spans")
     chars, line_break = F.length(block) + len(TURN_END), F.instr(block, "\n")
-    before = F.sum(chars).over(Window.partitionBy(BRANCH).orderBy("depth")) - chars
+    before = F.sum(chars).over(Window.partitionBy(PART).orderBy("place")) - chars
     masked = F.substr(block, (span["start"] - before + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
     return turns.select(
-        *BRANCH,
-        "depth",
+        *PART,
+        (F.col("first_depth") + F.col("place")).alias("depth"),
         unescape(F.substr(F.left(block, line_break - 1), F.lit(len(TURN_START) + 1)), ROLE_CODES).alias("role"),
         unescape(F.substr(block, line_break + 1)).alias("text"),
         chars.alias("chars"),
@@ -68,21 +80,29 @@ def round_trip_digests(formatted: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of what each formatted conversation reads back as, to compare with its source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn; ``loss_chars`` and ``loss_sha256``
-    cover the text under the loss mask.
+    cover the text under the loss mask. Digests of parts cannot be combined, so this is the one step that brings a
+    conversation of several parts to one task. Any other is digested where it lies.
     """
+    is_whole = F.col("n_parts") == 1
+    texts = {"turns_sha256": F.concat("role", F.lit("\n"), "text", F.lit("\n")), "loss_sha256": F.col("learned")}
 
-    def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("depth", text.alias("text"))))
-        return F.sha2(F.array_join(in_order["text"], ""), 256)
+    def joined(text: Column, order: str, digest_if: Column) -> Column:
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+        return F.when(digest_if, F.sha2(whole, 256)).otherwise(whole)
 
-    digests = read_turns(formatted).groupBy(BRANCH).agg(
+    parts = read_turns(formatted).groupBy(PART).agg(
         F.count("*").alias("n_turns"),
-        digest(F.concat("role", F.lit("\n"), "text", F.lit("\n"))).alias("turns_sha256"),
         F.coalesce(F.sum(F.length("learned")), F.lit(0)).alias("loss_chars"),
-        digest(F.col("learned")).alias("loss_sha256"),
+        F.sum("chars").alias("chars"),
+        *(joined(text, "depth", is_whole).alias(name) for name, text in texts.items()),
+    )
+    digests = parts.groupBy(*BRANCH, "n_parts").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("loss_chars").alias("loss_chars"),
         F.sum("chars").alias("formatted_chars"),
+        *(joined(F.col(name), "part", ~is_whole).alias(name) for name in texts),
     )
-    return digests.select(*digests.drop("branch").columns, "branch")
+    return digests.select(CONV_ID, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "branch")
 
 
 def escape(text: Column, codes: Sequence[tuple[str, str]] = TEXT_CODES) -> Column:

@@ -13,6 +13,10 @@ from riskloom.sources.scratch import materialize, materialize_columns, materiali
 
 CONV_ID = "conv_id"
 NODE = [CONV_ID, "node"]
+PATH = [CONV_ID, "branch", "branch_score", "length"]
+
+# A conversation is numbered in stretches of so many turn numbers, each of which may go to another task.
+STRETCH_TURNS = 1024
 
 
 def turns_as_messages(turns: DataFrame) -> DataFrame:
@@ -20,9 +24,13 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
 
     Every row is a message, also a repeated one. Null turns come last, and ties are ordered by role and then text.
     """
-    order = Window.partitionBy(CONV_ID).orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    turns = turns.where(F.col(CONV_ID).isNotNull())
-    numbered = turns.select(CONV_ID, "role", "text", F.row_number().over(order).cast("bigint").alias("message_id"))
+    stretch, key = F.expr(f"coalesce(bigint(turn) DIV {STRETCH_TURNS}, {2**63 - 1})"), [CONV_ID, "stretch"]
+    turns = turns.where(F.col(CONV_ID).isNotNull()).select(CONV_ID, "turn", "role", "text", stretch.alias("stretch"))
+    before = F.sum("count").over(Window.partitionBy(CONV_ID).orderBy("stretch")) - F.col("count")
+    offsets = turns.groupBy(key).count().select(*key, before.alias("before"))
+    order = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
+    number = F.col("before") + F.row_number().over(order)
+    numbered = turns.join(offsets.hint("merge"), key).select(CONV_ID, "role", "text", number.alias("message_id"))
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
 
 
@@ -30,7 +38,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each conversation's best root-to-leaf paths: that many of them, or all for ``None``.
 
     Reads ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``, and no other column. Returns
-    ``conv_id``, ``branch`` (1 is the best), ``branch_score``, ``depth`` from 0, ``message_id``, ``role`` and ``text``.
+    the path's ``conv_id``, ``branch`` (1 is the best), ``branch_score`` and ``length``, and the message's ``depth``
+    from 0, ``message_id``, ``role`` and ``text``.
 
     A path's score is the mean of its messages' scores, with null and NaN as 0. Ties go to the longer path, then to the
     smaller leaf id. A message whose parent is null or absent is a root. Messages that lack one of their two ids, or
@@ -45,15 +54,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     parents = nodes.select(CONV_ID, F.col("up").alias("node")).distinct()
     leaves = totals.join(parents, NODE, "left_anti").withColumn("branch_score", F.col("total") / F.col("length"))
     best_first = Window.partitionBy(CONV_ID).orderBy(F.desc("branch_score"), F.desc("length"), "node")
-    paths = leaves.select(
-        *NODE, F.row_number().over(best_first).alias("branch"), "branch_score", (F.col("length") - 1).alias("depth")
-    )
+    ranked = leaves.withColumn("branch", F.row_number().over(best_first))
+    paths = ranked.selectExpr(*PATH, "node", "length - 1 AS depth")
     paths = materialize(paths if branches is None else paths.where(F.col("branch") <= branches))
     for level in reversed(range(len(jumps))):
         paths = _with_ancestors(paths, jumps[level], 2**level)
-    return paths.join(nodes.hint("merge"), NODE).select(
-        CONV_ID, "branch", "branch_score", "depth", F.col("node").alias("message_id"), "role", "text"
-    )
+    return paths.join(nodes.hint("merge"), NODE).selectExpr(*PATH, "depth", "node AS message_id", "role", "text")
 
 
 def _climb(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -77,4 +83,4 @@ def _with_ancestors(paths: DataFrame, jumps: DataFrame, distance: int) -> DataFr
     """Add to the messages known on each path those that lie ``distance`` above them."""
     both = f"array(struct(node, depth), struct(up AS node, depth - {distance} AS depth))"
     joined = paths.join(jumps.hint("merge"), NODE, "left")
-    return joined.selectExpr(CONV_ID, "branch", "branch_score", f"inline({both})").where("depth >= 0")
+    return joined.selectExpr(*PATH, f"inline({both})").where("depth >= 0")

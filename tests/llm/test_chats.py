@@ -76,6 +76,7 @@ def test_any_role_and_text_survive_the_round_trip(table):
     rows = [(n % 50, 1, 0.0, n // 50, draw.choice(["assistant", noise()]), noise()) for n in range(1_000)]
     rows += [(50, 1, 0.0, depth, "assistant", "long " * 100) for depth in range(5_000)]
     chosen = table(rows, "conv_id bigint, branch int, branch_score double, depth int, role string, text string")
+    chosen = chosen.selectExpr("*", "count(*) OVER (PARTITION BY conv_id) AS length")
     back = read_turns(format_conversations(chosen)).select("conv_id", "depth", "role", "text", "learned")
     assert sorted(back.collect()) == sorted(
         (conversation, depth, role, text, text if role == "assistant" else None)
@@ -83,5 +84,28 @@ def test_any_role_and_text_survive_the_round_trip(table):
     )
 
 
+def test_a_long_conversation_is_numbered_across_stretches(table):
+    turns = [-(2**63), *range(-1_500, 4_000, 3), 1_023, 1_024, 1_024, 2**63 - 1]
+    rows = [(1, turn, "user", str(turn)) for turn in [None, *turns]] + [(2, 5_000, "user", "other")]
+    messages = turns_as_messages(table(rows, TURNS).selectExpr("*", "0 AS stretch", "0 AS before", "0 AS count"))
+    assert sorted(messages.select("conv_id", "message_id", "parent_id", "text").collect()) == [
+        *((1, n + 1, n or None, str(turn)) for n, turn in enumerate([*sorted(turns), None])), (2, 1, None, "other"),
+    ]
+
+
+def test_parts_join_up_to_the_whole_conversation_and_have_its_digests(table):
+    rows = [
+        (size, 1, 0.0, size, depth, ["user", "assistant"][depth % 2], f"é### {depth}")
+        for size in (1, 4, 5, 11)
+        for depth in range(size)
+    ]
+    columns = "conv_id bigint, branch int, branch_score double, length int, depth int, role string, text string"
+    whole, parted = (format_conversations(table(rows, columns), part_turns=turns) for turns in (11, 4))
+    parts = parted.where("conv_id = 11").orderBy("part").collect()
+    assert [(row.part, row.n_parts, len(row.spans)) for row in parts] == [(0, 3, 4), (1, 3, 4), (2, 3, 3)]
+    assert "".join(row.text for row in parts) == whole.where("conv_id = 11").first().text
+    assert sorted(round_trip_digests(parted).collect()) == sorted(round_trip_digests(whole).collect())
+
+
 def test_an_empty_table_gives_no_conversations(table):
     assert round_trip_digests(format_conversations(best_paths(turns_as_messages(table([], TURNS))))).isEmpty()
