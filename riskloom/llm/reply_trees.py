@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialize, materialize_columns, materialize_measured
+from riskloom.llm.documents import store
+from riskloom.sources.scratch import materialize, materialize_measured
 
 CONV_ID = "conv_id"
 NODE = [CONV_ID, "node"]
@@ -31,7 +32,7 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
     order = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
     number = F.col("before") + F.row_number().over(order)
     numbered = turns.join(offsets.hint("merge"), key).select(CONV_ID, "role", "text", number.alias("message_id"))
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
+    return store(numbered).selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -44,11 +45,15 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     A path's score is the mean of its messages' scores, with null and NaN as 0. Ties go to the longer path, then to the
     smaller leaf id. A message whose parent is null or absent is a root. Messages that lack one of their two ids, or
     whose ancestors run in a circle, are on no path. Rows with the same ids are one message: the greatest stands.
+
+    ``messages`` is read twice: for its links, and once the paths are chosen, for its texts.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(F.col("parent_id").alias("up"), score.alias("total"), "role", "text")
-    named = messages.select(CONV_ID, F.col("message_id").alias("node"), content.alias("content")).dropna(subset=NODE)
-    nodes = materialize_columns(named.groupBy(NODE).agg(F.max("content").alias("content")).select(*NODE, "content.*"))
+    link, content = F.struct(F.col("parent_id").alias("up"), score.alias("total")), F.struct("link", "role", "text")
+    named = messages.select(CONV_ID, F.col("message_id").alias("node"), link.alias("link"), "role", "text")
+    per_node = named.dropna(subset=NODE).groupBy(NODE)
+    nodes = store(per_node.agg(F.max("link").alias("link")).select(*NODE, "link.*"))
+    texts = per_node.agg(F.max(content).alias("content")).select(*NODE, "content.role", "content.text")
 
     jumps, totals = _climb(nodes.select(*NODE, "up", F.lit(1).alias("length"), "total"))
     parents = nodes.select(CONV_ID, F.col("up").alias("node")).distinct()
@@ -59,7 +64,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     paths = materialize(paths if branches is None else paths.where(F.col("branch") <= branches))
     for level in reversed(range(len(jumps))):
         paths = _with_ancestors(paths, jumps[level], 2**level)
-    return paths.join(nodes.hint("merge"), NODE).selectExpr(*PATH, "depth", "node AS message_id", "role", "text")
+    return paths.join(texts.hint("merge"), NODE).selectExpr(*PATH, "depth", "node AS message_id", "role", "text")
 
 
 def _climb(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
