@@ -56,7 +56,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     texts = per_node.agg(F.max(content).alias("content")).select(*NODE, "content.role", "content.text")
 
     jumps, totals = _climb(nodes.select(*NODE, "up", F.lit(1).alias("length"), "total"))
-    parents = nodes.select(CONV_ID, F.col("up").alias("node")).distinct()
+    # Links compress so well that Spark would take even a large table of them for small enough to broadcast.
+    parents = nodes.select(CONV_ID, F.col("up").alias("node")).distinct().hint("merge")
     leaves = totals.join(parents, NODE, "left_anti").withColumn("branch_score", F.col("total") / F.col("length"))
     best_first = Window.partitionBy(CONV_ID).orderBy(F.desc("branch_score"), F.desc("length"), "node")
     ranked = leaves.withColumn("branch", F.row_number().over(best_first))

@@ -107,5 +107,12 @@ def test_parts_join_up_to_the_whole_conversation_and_have_its_digests(table):
     assert sorted(round_trip_digests(parted).collect()) == sorted(round_trip_digests(whole).collect())
 
 
+def test_no_table_of_messages_is_broadcast_however_small_it_looks(table, monkeypatch, capsys):
+    monkeypatch.setattr("riskloom.llm.reply_trees.materialize", lambda rows: rows)
+    best_paths(table([(1, 1, None, "user", "a", 0.0), (1, 2, 1, "assistant", "b", 0.0)], MESSAGES)).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+
+
 def test_an_empty_table_gives_no_conversations(table):
     assert round_trip_digests(format_conversations(best_paths(turns_as_messages(table([], TURNS))))).isEmpty()
