@@ -133,7 +133,7 @@ class _KeyedWindows:
     def __init__(self, block: pa.Table, length: int, key_bytes: int) -> None:
         self.block = _Excerpts(block, length)
         text = self.block.text
-        firsts, places, keys = _smallest_substrings(text.values, length, key_bytes)
+        firsts, places, keys = _smallest_substrings(text, length, key_bytes)
         stops, rows = np.append(firsts, len(text.values))[1:], text.owner_of(places)
         firsts, stops = np.maximum(firsts, text.offsets[rows]), np.minimum(stops, text.offsets[rows + 1] - length + 1)
         inside = firsts < stops
@@ -158,10 +158,10 @@ class _KeyedWindows:
             yield some.excerpts(*some.windows(repeated=False), CROWDED)
 
 
-def _smallest_substrings(data: np.ndarray, length: int, key_bytes: int) -> tuple[np.ndarray, ...]:
+def _smallest_substrings(text: Ragged, length: int, key_bytes: int) -> tuple[np.ndarray, ...]:
     """Per run of windows with the same smallest substring: the first window, that substring's place and its hash."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-    place_bits = (STRETCH_WINDOWS + length).bit_length()
+    data, place_bits = text.values, (STRETCH_WINDOWS + length).bit_length()
     for origin in range(0, len(data) - length + 1, STRETCH_WINDOWS):
         words = arrays.eight_bytes(data[origin:origin + STRETCH_WINDOWS + length - 1])[:-7]
         hashes = arrays.sliding(arrays.mix(words.astype(np.uint64)), key_bytes, arrays.chain, span=8)
@@ -170,7 +170,8 @@ def _smallest_substrings(data: np.ndarray, length: int, key_bytes: int) -> tuple
         firsts = np.flatnonzero(arrays.opens_run(smallest))
         places = (smallest[firsts] & 2**place_bits - 1).astype(np.int64)
         # Periodic text yields one key over and over. Once that makes it crowded, one run stands for the rest.
-        streaks = arrays.run_offsets(hashes[places])
+        # A run cannot reach beyond its document, so each document starts a streak of its own.
+        streaks = arrays.run_offsets(hashes[places], text.owner_of(origin + places))
         counted = arrays.ranges(streaks[:-1], np.minimum(np.diff(streaks), COUNT_CEILING))
         found.append((origin + firsts[counted], origin + places[counted], arrays.mix(hashes[places[counted]])))
     return tuple(map(np.concatenate, zip(*found)))

@@ -61,3 +61,8 @@ def test_common_phrases_and_passages_are_exact_and_spread_over_many_groups(corpu
     blocks = TextBlocks.of(corpus(texts).selectExpr("doc_id", "0L AS start", "binary(text)"))
     groups = suffix_dedup._route(blocks, 100).dropna(subset="group").groupBy("group").agg(F.sum(F.length("text")))
     assert max(size for _, size in groups.collect()) < 0.1 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("text", ["=" * 400, "buy now " * 300], ids=["one_byte", "eight_bytes"])
+def test_periodic_text_that_goes_on_in_the_next_documents(corpus, text):
+    assert_equals_brute_force(corpus, [text, text, text, text[:160], prose(1, 30), text + text, text[:99], text])
