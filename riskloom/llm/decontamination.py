@@ -175,8 +175,8 @@ class _Index:
     def _candidates(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a document's row and an item that collide in a band, sorted by row.
 
-        Windows run over all the documents' shingles, end to end. A collision counts for the document that holds the
-        window's smallest shingle.
+        Windows run over all the documents' shingles, end to end. A collision counts for every document that holds the
+        window's smallest shingle within the window.
         """
         levels = max(self.partitions, default=0) + 1
         stream = np.pad(shingles.values, (0, 2**levels))
@@ -188,9 +188,20 @@ class _Index:
                 # ``halves`` holds the minimum of every 2 ** level shingles, and any two neighbours make a window.
                 if level in self.partitions:
                     windows, items = self.partitions[level].look_up(np.minimum(halves[:-1], halves[1:]))
-                    hit, which = np.unique(windows, return_inverse=True)
-                    places = (hit << level) + hashes[(hit[:, None] << level) + np.arange(2 << level)].argmin(axis=1)
-                    found.append(shingles.owner_of(places)[which] << 32 | items)
+                    hit, rows = _holders_of_smallest(shingles, hashes, np.unique(windows), level)
+                    collisions, holders = arrays.matches(hit, windows)
+                    found.append(rows[holders] << 32 | items[collisions])
                 halves = np.minimum(halves[:-1:2], halves[1::2])
         pairs = np.unique(np.concatenate(found))
         return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _holders_of_smallest(
+    shingles: Ragged, hashes: np.ndarray, windows: np.ndarray, level: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a window and the row of a document that has its smallest hash, in the windows' order."""
+    inside = hashes[(windows[:, None] << level) + np.arange(2 << level)]
+    which, steps = np.nonzero(inside == inside.min(axis=1, keepdims=True))
+    rows = shingles.owner_of((windows[which] << level) + steps)
+    is_new = arrays.opens_run(which, rows)
+    return windows[which[is_new]], rows[is_new]

@@ -37,3 +37,10 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_odd_items_match_little(corp
     ]
     assert column(drop_contaminated(docs, benchmark), "doc_id", "doc_id") == [2, 3]
     assert drop_contaminated(docs, table([], ITEMS)).count() == 4
+
+
+def test_consecutive_documents_with_the_same_item_all_leak_it(corpus, table):
+    items = [prose(("item", n), 37) for n in range(300)]
+    texts = [text for n, item in enumerate(items) for text in (f"{prose(n, n)} {item}", f"{item} {prose(~n, 150)}")]
+    found = find_leaks(corpus(texts).coalesce(1), table(enumerate(items), ITEMS))
+    assert sorted(found.collect()) == [(doc, doc // 2, 1.0) for doc in range(len(texts))]
