@@ -4,6 +4,8 @@ MinHash estimates Jaccard similarity, which for a short item and a long document
 other. So, as in Zhu et al., "LSH Ensemble" (VLDB 2016), items are partitioned by size, and for each partition the
 containment threshold becomes a Jaccard threshold. Documents are searched in overlapping windows twice the size of a
 partition's items, which keeps that threshold high. Candidates are checked against the whole document's shingles.
+
+An item shorter than a shingle is a single run of words. It is looked up among all the documents' runs of that length.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ ITEM_ID = "item_id"
 
 PORTION_BYTES = 2**19
 
-SKETCH_SCHEMA = "shingles binary, signature binary, level int"
+SKETCH_SCHEMA = "shingles binary, signature binary, level int, width int"
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """Each ``doc_id`` and ``item_id`` with a leak, and its exact ``containment``. No text is shuffled.
 
     ``benchmark`` has an ``item_id``, which may be null or repeated, and a ``text``. A text that is null or has no words
-    matches nothing. An item shorter than a shingle matches only a document of just those words. Other awkward rows are
-    treated as ``documents`` describes.
+    matches nothing. An item shorter than a shingle matches every document that has its words in a row. Other awkward
+    rows are treated as ``documents`` describes.
     """
     id_type = benchmark.schema[ITEM_ID].dataType.simpleString()
 
@@ -113,13 +115,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return without(docs, find_leaks(docs, benchmark, rules).select(DOC_ID).distinct())
 
 
-def _shingles(texts: pa.Array, rules: LeakRules) -> Ragged:
-    return shingle(find_words(folded(texts), LETTERS_AND_DIGITS).hashes, rules.shingle_words)
+def _words(texts: pa.Array) -> Ragged:
+    return find_words(folded(texts), LETTERS_AND_DIGITS).hashes
 
 
 def _sketch(items: pa.RecordBatch, rules: LeakRules) -> pa.RecordBatch:
     """An item of more than ``2 ** (level - 1)`` and at most ``2 ** level`` shingles is in that level's partition."""
-    sets = _shingles(items[TEXT], rules).as_sets()
+    words = _words(items[TEXT])
+    sets = shingle(words, rules.shingle_words).as_sets()
     has_words = sets.lengths > 0
     sets = sets.take(has_words)
     factors = arrays.multipliers(rules.hashes)
@@ -129,6 +132,7 @@ def _sketch(items: pa.RecordBatch, rules: LeakRules) -> pa.RecordBatch:
         "shingles": sets.to_binary(),
         "signature": Ragged(np.column_stack(minima).ravel(), rules.hashes * np.arange(len(sets) + 1)).to_binary(),
         "level": np.ceil(np.log2(sets.lengths)).astype(np.int32),
+        "width": np.minimum(words.lengths[has_words], rules.shingle_words).astype(np.int32),
     })
 
 
@@ -156,21 +160,42 @@ class _Index:
         self.rules, self.ids = rules, sketches[ITEM_ID].combine_chunks()
         self.sets = Ragged.from_arrow(sketches["shingles"], np.uint64)
         signatures, levels = Ragged.from_arrow(sketches["signature"], np.uint64), sketches["level"].to_numpy()
+        widths = sketches["width"].to_numpy()
+        is_long = widths == rules.shingle_words
+
+        def partition(members: np.ndarray, values: Ragged) -> _Partition:
+            return _Partition(np.flatnonzero(members), values.take(members))
+
         self.partitions = {
-            int(level): _Partition(np.flatnonzero(levels == level), signatures.take(levels == level))
-            for level in np.unique(levels)
+            int(level): partition(is_long & (levels == level), signatures) for level in np.unique(levels[is_long])
         }
+        # The only shingle of a short item is its minimum under any order, so it serves as the signature.
+        self.short = {int(width): partition(widths == width, self.sets) for width in np.unique(widths[~is_long])}
 
     def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = _shingles(docs[TEXT], self.rules)
+        words = _words(docs[TEXT])
+        leaks = [self._long_leaks(words), *(self._short_leaks(words, width) for width in self.short)]
+        rows, items, shares = map(np.concatenate, zip(*leaks))
+        return pa.record_batch({DOC_ID: docs[DOC_ID].take(rows), ITEM_ID: self.ids.take(items), "containment": shares})
+
+    def _long_leaks(self, words: Ragged) -> tuple[np.ndarray, ...]:
+        """The document's row, the item and the containment of each leak of an item with whole shingles."""
+        shingles = shingle(words, self.rules.shingle_words)
         rows, items = self._candidates(shingles)
         sizes, shared = self.sets.offsets[items + 1] - self.sets.offsets[items], np.zeros(len(rows), np.int64)
         for start, stop in pairwise(arrays.run_offsets(rows)):
             wanted = self.sets.take(items[start:stop])
             shared[start:stop] = wanted.sums(np.isin(wanted.values, shingles[rows[start]]))
         above, below = exact_share(self.rules.threshold).as_integer_ratio()
-        checked = {DOC_ID: docs[DOC_ID].take(rows), ITEM_ID: self.ids.take(items), "containment": shared / sizes}
-        return pa.record_batch(checked).filter(shared * below >= sizes * above)
+        leaks = shared * below >= sizes * above
+        return rows[leaks], items[leaks], (shared / sizes)[leaks]
+
+    def _short_leaks(self, words: Ragged, width: int) -> tuple[np.ndarray, ...]:
+        """The same for the items of just ``width`` words, which a document holds whole or not at all."""
+        runs = shingle(words, width)
+        places, items = self.short[width].look_up(runs.values)
+        pairs = np.unique(runs.owner_of(places) << 32 | items)
+        return pairs >> 32, pairs & 0xFFFFFFFF, np.ones(len(pairs))
 
     def _candidates(self, shingles: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a document's row and an item that collide in a band, sorted by row.

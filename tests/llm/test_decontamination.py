@@ -31,12 +31,13 @@ def test_case_and_punctuation_do_not_hide_a_leak_and_odd_items_match_little(corp
     item = "What is the capital of Österreich in 1920?"
     benchmark = table([(1, item), (1, item), (None, item), (2, None), (3, "?!"), (4, "the capital")], ITEMS)
     quiz = "Quiz: WHAT is “the capital”\nof österreich, in 1920 — Wien"
-    docs = corpus([quiz, "The capital.", "the capital of", None])
+    docs = corpus([quiz, "The capital.", "the capital of", None, "the old capital"])
     assert contamination_report(docs, benchmark).orderBy("doc_id").collect() == [
-        (0, True, 2, 1.0, [1]), (1, True, 1, 1.0, [4]), (2, False, 0, 0.0, []), (3, False, 0, 0.0, []),
+        (0, True, 3, 1.0, [1, 4]), (1, True, 1, 1.0, [4]), (2, True, 1, 1.0, [4]), (3, False, 0, 0.0, []),
+        (4, False, 0, 0.0, []),
     ]
-    assert column(drop_contaminated(docs, benchmark), "doc_id", "doc_id") == [2, 3]
-    assert drop_contaminated(docs, table([], ITEMS)).count() == 4
+    assert column(drop_contaminated(docs, benchmark), "doc_id", "doc_id") == [3, 4]
+    assert drop_contaminated(docs, table([], ITEMS)).count() == 5
 
 
 def test_consecutive_documents_with_the_same_item_all_leak_it(corpus, table):
@@ -44,3 +45,14 @@ def test_consecutive_documents_with_the_same_item_all_leak_it(corpus, table):
     texts = [text for n, item in enumerate(items) for text in (f"{prose(n, n)} {item}", f"{item} {prose(~n, 150)}")]
     found = find_leaks(corpus(texts).coalesce(1), table(enumerate(items), ITEMS))
     assert sorted(found.collect()) == [(doc, doc // 2, 1.0) for doc in range(len(texts))]
+
+
+@pytest.mark.parametrize("longest", [4, 6])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(corpus, table, longest):
+    # The question and the quiz around it are made up for this test.
+    items = [*(" ".join(f"w{size}x{n}" for n in range(size)) for size in range(1, longest + 1)), "天空是什么颜色？"]
+    texts = [f"{prose(n, 40)} {item} {prose(~n, n % 2 * 40)}" for n, item in enumerate(items[:-1])]
+    texts.append(f"{prose('quiz', 10)} 问题：{items[-1]}答案：蓝色。")
+    near_misses = ["w2x1 w2x0", "w3x0 w3x1 and w3x2", f"{prose(1, 9)} w4x0 w4x1", f"w4x2 w4x3 {prose(2, 9)}", "w3x0"]
+    found = find_leaks(corpus(texts + near_misses).coalesce(1), table(enumerate(items), ITEMS))
+    assert sorted(found.collect()) == [(n, n, 1.0) for n in range(len(items))]
