@@ -58,7 +58,11 @@ class Banding(NamedTuple):
 
 @dataclass(frozen=True)
 class ParagraphRules:
-    """What counts as a repeat. A paragraph is a line of at least ``min_words`` words; shorter lines recur by chance."""
+    """What counts as a repeat.
+
+    A paragraph has at least ``min_words`` words, since fewer recur by chance. It is one line, or else all the shorter
+    lines that follow one another in a document, with any blank lines between them.
+    """
 
     threshold: float = 0.75
     shingle_words: int = SHINGLE_WORDS
@@ -158,11 +162,9 @@ class _BandedBlock:
         self.shingles = shingle(Ragged(words.hashes.values, words.hashes.offsets[[0, -1]]), rules.shingle_words).values
         short, factors = self.shingles.astype(np.uint32), arrays.multipliers(math.prod(banding)).astype(np.uint32)
 
-        lines = np.union1d(text.offsets, np.flatnonzero(text.values == ord("\n")) + 1)
-        first_words = np.searchsorted(words.starts, lines)
-        wanted = np.flatnonzero(np.diff(first_words) >= rules.min_words)
-        self.starts, self.ends, self.first_shingles = lines[wanted], lines[wanted + 1], first_words[wanted]
-        self.shingle_counts = np.diff(first_words)[wanted] - rules.shingle_words + 1
+        self.starts, self.ends = _find_paragraphs(text, words.starts, rules.min_words)
+        self.first_shingles = np.searchsorted(words.starts, self.starts)
+        self.shingle_counts = np.searchsorted(words.starts, self.ends) - self.first_shingles - rules.shingle_words + 1
         paragraphs = Ragged.cut_from(short, self.first_shingles, self.shingle_counts)
         keys = [
             _band_keys(np.minimum.reduceat(paragraphs.values * factor, paragraphs.offsets[:-1]) for factor in band)
@@ -174,7 +176,7 @@ class _BandedBlock:
         runs = arrays.run_offsets(words.hashes.owners[windows], *minima)
         self.run_lengths = np.diff(runs)
         self.keys = np.concatenate([*keys, ~_band_keys(values[runs[:-1]] for values in minima)])
-        self.holders = np.append(np.tile(np.arange(len(wanted)), self.bands), windows[runs[:-1]] // REGION_WORDS)
+        self.holders = np.append(np.tile(np.arange(len(paragraphs)), self.bands), windows[runs[:-1]] // REGION_WORDS)
 
     def resolve(self, tally: Tally) -> Iterator[pa.Table]:
         banded, block = self.bands * len(self.starts), self.block
@@ -203,5 +205,20 @@ class _BandedBlock:
         return self.block.spans(self.starts[colliding], self.ends[colliding], **columns)
 
 
+def _find_paragraphs(text: Ragged, word_starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and the end of each paragraph.
+
+    A run of short lines stays in one piece: cut by a count of words, one added line would shift all later pieces.
+    """
+    lines = np.union1d(text.offsets, np.flatnonzero(text.values == ord("\n")) + 1)
+    first_words = np.searchsorted(word_starts, lines)
+    sizes = np.diff(first_words)
+    filled = np.flatnonzero(sizes)
+    runs = arrays.run_offsets(text.owner_of(lines[filled]), np.where(sizes[filled] >= min_words, filled, -1))
+    firsts, stops = filled[runs[:-1]], filled[runs[1:] - 1] + 1
+    wanted = first_words[stops] - first_words[firsts] >= min_words
+    return lines[firsts[wanted]], lines[stops[wanted]]
+
+
 def _band_keys(minima: Iterator[np.ndarray]) -> np.ndarray:
     return reduce(arrays.chain, (arrays.mix(values.astype(np.uint64)) for values in minima))

@@ -6,7 +6,7 @@ import random
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 
 def prose(seed: object, words: int) -> str:
@@ -60,10 +60,9 @@ def without_paragraphs(texts: Sequence[str | None], min_words: int = 20, passage
     data = [(text or "").encode() for text in texts]
     gone, seen = [bytearray(len(text)) for text in data], {}
     paragraphs = {
-        (doc, *line.span()): shingles(line[0].decode())
+        (doc, start, end): shingles(text[start:end].decode())
         for doc, text in enumerate(data)
-        for line in re.finditer(b"[^\n]+\n?", text)
-        if len(line[0].split()) >= min_words
+        for start, end in _paragraph_spans(text, min_words)
     }
     spans = [span for span, first in components(paragraphs).items() if span != first]
     for doc, text in enumerate(data):
@@ -76,5 +75,13 @@ def without_paragraphs(texts: Sequence[str | None], min_words: int = 20, passage
     return [_kept(*pair).decode() for pair in zip(data, gone)]
 
 
+def _paragraph_spans(text: bytes, min_words: int) -> list[tuple[int, int]]:
+    lines, spans = [line for line in re.finditer(b"[^\n]+\n?", text) if line[0].split()], []
+    for is_long, run in groupby(lines, lambda line: len(line[0].split()) >= min_words):
+        own = [line.span() for line in run]
+        spans += own if is_long else [(own[0][0], own[-1][1])]
+    return [(start, end) for start, end in spans if len(text[start:end].split()) >= min_words]
+
+
 def _kept(data: bytes, gone: bytearray) -> bytes:
     return bytes(byte for byte, goes in zip(data, gone) if not goes)
