@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 from datetime import datetime
@@ -62,6 +63,14 @@ def test_the_saved_tables_are_clean_and_aligned(result):
     assert (row.productcd, row.deviceinfo, row.id_01, row.is_mobile) == ("C", 'Slate 10", two\nlines', -5.0, 1)
 
 
+@pytest.mark.parametrize("stage", ["engineered", "selected"])
+def test_the_saved_tables_are_gzipped_headed_csv(result, folder, stage):
+    for split, table in getattr(result, stage).items():
+        parts = (folder / f"out/{stage}/{split}.csv").glob("part-*")
+        headers = {gzip.decompress(part.read_bytes()).decode().partition("\n")[0] for part in parts}
+        assert headers == {",".join(table.columns)}
+
+
 def test_the_reports_describe_the_selection(spark, result, folder):
     reports, selected = folder / "out/reports", result.selected["test"].columns
     summary = json.loads((reports / "selection_summary.json").read_text())
