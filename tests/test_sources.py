@@ -12,7 +12,7 @@ from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING
 from riskloom.session import concurrently
 from riskloom.sources import csv_tables, files, scratch
 from riskloom.sources.reports import write_report
-from riskloom.sources.tables import UnreadableError, load_or_build, write_parquet
+from riskloom.sources.tables import UnreadableError, load_or_build, reading, write_parquet
 from riskloom.streaming import increments
 from riskloom.streaming.increments import IncrementalTable
 from tests.support import INF, NAN, assert_same_rows, column
@@ -35,6 +35,14 @@ def test_text_survives_csv(table, tmp_path):
         assert [record["b"] for record in csv.DictReader(stream, strict=True)] == [*DIFFICULT_TEXTS, "", ""]
 
 
+def test_a_damaged_gzipped_table_is_reported_as_unreadable(spark, six_payments, tmp_path):
+    csv_tables.write_csv(six_payments, str(tmp_path), compressed=True)
+    # Made up for the test: a part file that has been overwritten.
+    files.write_bytes(spark, str(max(tmp_path.glob("part-*.csv.gz"))), b"junk" * 99)
+    with pytest.raises(UnreadableError), reading("payments"):
+        scratch.materialize_columns(csv_tables.read_csv(spark, str(tmp_path)))
+
+
 def test_numbers_survive_csv_to_the_last_bit(table, tmp_path):
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, 2e23, INF, -INF]
     rows = table(enumerate([*numbers, NAN]), "transactionid bigint, x double")
