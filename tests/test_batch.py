@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from riskloom import FeatureConfig, cli
 from riskloom.plans import batch
 from riskloom.plans.table_cleaning import clean_tables
+from riskloom.queries.jobs import as_csv_inputs
 from riskloom.sources.csv_tables import read_csv
 from riskloom.sources.tables import UnreadableError, read_table
 from tests.support import assert_same_rows, column
@@ -95,6 +96,13 @@ def test_saved_results_load_without_the_inputs(spark, result, folder):
         batch.split_label(data.x_test)
 
 
+def test_stored_tables_are_laid_out_as_gzipped_inputs(spark, six_payments, tmp_path):
+    six_payments.write.parquet(f"{tmp_path}/train_transaction.parquet")
+    raw = read_csv(spark, f"{as_csv_inputs(spark, str(tmp_path), ['train_transaction'])}/train_transaction.csv")
+    assert {Path(name).suffix for name in raw.inputFiles()} == {".gz"}
+    assert_same_rows(raw, six_payments)
+
+
 def test_a_restart_needs_only_the_inputs_of_unfinished_stages(spark, result, folder, tmp_path):
     shutil.copytree(folder / "in", tmp_path / "in", ignore=shutil.ignore_patterns("*_transaction.csv"))
     shutil.copytree(folder / "out/cleaned", tmp_path / "out/cleaned", ignore=shutil.ignore_patterns("*_identity"))
