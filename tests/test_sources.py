@@ -35,6 +35,11 @@ def test_text_survives_csv(table, tmp_path):
         assert [record["b"] for record in csv.DictReader(stream, strict=True)] == [*DIFFICULT_TEXTS, "", ""]
 
 
+def test_text_and_gaps_survive_gzipped_csv(table, tmp_path):
+    rows = table(enumerate([*DIFFICULT_TEXTS, None]), "transactionid int, a string")
+    assert_same_rows(csv_tables.write_csv(rows, str(tmp_path), compressed=True), rows)
+
+
 def test_a_damaged_gzipped_table_is_reported_as_unreadable(spark, six_payments, tmp_path):
     csv_tables.write_csv(six_payments, str(tmp_path), compressed=True)
     # Made up for the test: a part file that has been overwritten.
