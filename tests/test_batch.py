@@ -154,6 +154,7 @@ def test_a_run_can_do_without_an_unreadable_identity_table_and_fall_back(spark,
     assert list(run["skipped_inputs"]) == ["test_identity"] and "transactiondt" in run["fallback_after"]
     train, test, model = batch.load_engineered(spark, f"{tmp_path}/out")
     assert train.count() == 40 and test.collect() == [(50, None)]
+    assert {part.suffix for part in tmp_path.glob("out/*/train.csv/part-*")} == {".gz"}
     assert (tmp_path / "out/reports/feature_list.txt").read_text().split() == model.feature_names == test.columns
     assert model.transform(spark.sql("SELECT '7' AS TransactionID, 1 AS extra")).collect() == [(7, None)]
 
