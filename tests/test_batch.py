@@ -16,7 +16,7 @@ from riskloom import FeatureConfig, cli
 from riskloom.plans import batch
 from riskloom.plans.table_cleaning import clean_tables
 from riskloom.queries.jobs import as_csv_inputs
-from riskloom.sources.csv_tables import read_csv
+from riskloom.sources.csv_tables import read_csv, write_csv
 from riskloom.sources.tables import UnreadableError, read_table
 from tests.support import assert_same_rows, column
 
@@ -96,6 +96,14 @@ def test_saved_results_load_without_the_inputs(spark, result, folder):
         batch.split_label(data.x_test)
 
 
+def test_gzipped_and_plain_selected_tables_load_alike(spark, result, folder, tmp_path):
+    shutil.copytree(folder / "out", tmp_path / "out")
+    write_csv(result.selected["test"], f"{tmp_path}/out/selected/test.csv")
+    data = batch.load_for_modeling(spark, f"{folder}/absent", f"{tmp_path}/out")
+    assert data.reused and {Path(name).suffix for name in data.x_train.inputFiles()} == {".gz"}
+    assert_same_rows(data.x_test, result.selected["test"])
+
+
 def test_stored_tables_are_laid_out_as_gzipped_inputs(spark, six_payments, tmp_path):
     six_payments.write.parquet(f"{tmp_path}/train_transaction.parquet")
     raw = read_csv(spark, f"{as_csv_inputs(spark, str(tmp_path), ['train_transaction'])}/train_transaction.csv")
