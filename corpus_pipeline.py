@@ -13,7 +13,7 @@ from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.documents import store
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.line_dedup import Boilerplate, SpreadRules
-from riskloom.llm.queries import fit_language_model, packing_plan, read_documents
+from riskloom.llm.queries import fit_language_model, read_documents, training_sequences
 from riskloom.sources.scratch import ScratchFolder
 from riskloom.sources.tables import read_table
 
@@ -39,8 +39,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each of their pieces its place in a training sequence."""
-    return packing_plan(docs)
+    """Tokenize and pack the documents: one row per training sequence, with its token ids and where its pieces lie."""
+    return training_sequences(docs)
 
 
 STAGES = [

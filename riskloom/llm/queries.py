@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import decontamination, packing, pii, tokens
-from riskloom.llm.documents import DOC_ID, TEXT
+from riskloom.llm.documents import DOC_ID, TEXT, store
 from riskloom.llm.jaccard_join import JaccardJoin
 from riskloom.llm.language_id import LanguageModel
 from riskloom.llm.line_dedup import Boilerplate
@@ -14,6 +14,7 @@ from riskloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from riskloom.llm.quality import QualityCheck
 from riskloom.llm.suffix_dedup import remove_repeats
 from riskloom.sources import files
+from riskloom.sources.scratch import ScratchFolder, intermediate_folder
 from riskloom.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -93,6 +94,18 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents tokenized, packed and put together, as the rows of ``packing.assemble_sequences``.
+
+    The ids are shuffled to their places and then to their sequences. Storing them in between frees the first shuffle.
+    """
+    path = intermediate_folder(docs.sparkSession, "pieces")
+    with ScratchFolder(docs.sparkSession):
+        pieces = tokens.cut_into_pieces(docs, tokens.tokenizer_file(TOKENIZER, tokenizer_dir))
+        placed = store(packing.pack(pieces), path)
+    return packing.assemble_sequences(placed)
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that is too small to give every core a split of its own is dealt out first."""
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism

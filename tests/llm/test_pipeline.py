@@ -1,14 +1,22 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from riskloom.llm import tokens
+from riskloom.llm.queries import TOKENIZER
 from riskloom.sources import files, scratch
 from riskloom.sources.tables import write_parquet
 from tests.llm.brute_force import edited, prose
 from tests.support import column, data_dir
 
 
+def pieces_of(sequences):
+    return sequences.selectExpr("inline(pieces)")
+
+
 def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, table, tmp_path, monkeypatch):
     article, item = prose("article", 200), prose("item", 30)
     texts = [
@@ -31,12 +39,29 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, table, tmp_
     assert docs.where("n_chars != length(text)").isEmpty()
 
     monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{tmp_path}/shared")
-    assert column(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "doc_id") == [*range(12), 15]
+    assert column(pieces_of(corpus_pipeline.run(spark, str(tmp_path))), "doc_id", "doc_id") == [*range(12), 15]
     assert [name.partition("-")[0] for name in files.list_names(spark, f"{tmp_path}/shared/riskloom")] == ["packing"]
     assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == len(texts)
 
 
 @pytest.mark.parametrize("stage", [pytest.param(stage, id=name) for name, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_awkward_rows_and_an_empty_table(spark, awkward_docs, stage):
-    assert {1, 2} <= {row.doc_id for row in stage(spark, awkward_docs, data_dir("sf0.001")).collect()}
+    result = stage(spark, awkward_docs, data_dir("sf0.001"))
+    rows = pieces_of(result) if stage is corpus_pipeline.pack_sequences else result
+    assert {1, 2} <= {row.doc_id for row in rows.collect()}
     assert stage(spark, awkward_docs.limit(0), data_dir("sf0.001")).collect() == []
+
+
+def test_the_last_stage_gives_sequences_that_hold_every_token(spark, table, tmp_path):
+    texts = [prose(n, words) for n, words in enumerate([5_000, 900, 700, 40, 3])] + [None]
+    docs = table(enumerate(texts), "doc_id bigint, text string")
+    sequences, found = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect(), []
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sequence.length == sum(part.length for part in sequence.pieces) <= tokens.SEQUENCE_TOKENS
+        found += [(part.doc_id, part.piece, ids[part.offset:part.offset + part.length]) for part in sequence.pieces]
+    assert len(sequences) < len(found)
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(TOKENIZER))
+    for doc, text in enumerate(texts):
+        own = [token for doc_id, _, ids in sorted(found) if doc_id == doc for token in ids]
+        assert own == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
