@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 def clean_tables(spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]], output_dir: str) -> DataFrame:
     """Save each table cleaned as ``<output_dir>/<name>.csv`` and report what changed per ``table_name`` and column.
 
-    An absent or unreadable input is logged, listed in ``skipped_inputs.json`` and does not stop the others. Any other
-    failure is raised.
+    The part files are gzipped. An absent or unreadable input is logged, listed in ``skipped_inputs.json`` and does not
+    stop the others. Any other failure is raised.
     """
     reports, skipped = {}, {}
 
@@ -34,7 +34,7 @@ def clean_tables(spark: SparkSession, readers: Mapping[str, Callable[[], DataFra
             log.warning("skipping %s: %s", name, error)
             skipped[name] = str(error)
             return
-        csv_tables.write_csv(cleaned, f"{output_dir}/{name}.csv")
+        csv_tables.write_csv(cleaned, f"{output_dir}/{name}.csv", compressed=True)
         reports[name] = materialize(cleaning_report(raw, cleaned))
 
     for_each(spark, readers, clean_one)

@@ -173,6 +173,12 @@ def test_cleaning_raises_a_failure_that_is_not_one_of_reading(spark, six_payment
         clean_tables(spark, readers, str(tmp_path))
 
 
+def test_cleaned_tables_are_saved_gzipped(spark, six_payments, tmp_path):
+    clean_tables(spark, {"payments": lambda: six_payments.union(six_payments)}, str(tmp_path))
+    assert {part.suffix for part in tmp_path.glob("payments.csv/part-*")} == {".gz"}
+    assert_same_rows(read_csv(spark, f"{tmp_path}/payments.csv"), six_payments)
+
+
 def test_cleaning_skips_what_it_cannot_read(spark, six_payments, tmp_path):
     (tmp_path / "damaged.parquet").write_text("not Parquet")
     readers = {name: partial(read_table, spark, str(tmp_path), name) for name in ("absent", "damaged")}
