@@ -116,14 +116,20 @@ def left_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Join two stored tables of any size that share only their keys, of which either may repeat some very often.
 
     The many rows of such a key are spread over all partitions, and their partners on the other side copied there.
+    Unless ``right`` is small enough to broadcast, a large ``left`` is joined in partitions that fit in memory.
     """
     fingerprint = _fingerprint(right, keys)
     (hot_left,), (hot_right,) = concurrently(
         left.sparkSession, lambda: _find_hot(left, [fingerprint]), lambda: _find_hot(right, [fingerprint])
     )
+    partitions = partitions_for(left)
+    if partitions and right.agg(total_bytes(right)).first()[0] <= broadcast_limit(left.sparkSession):
+        partners, partitions = right.hint("broadcast"), None
+    else:
+        partners = right
     if hot_right is None:
-        return _salted_join(left, right, keys, hot_left, "left")
-    usual = _salted_join(left.where(~hot_right), right.where(~hot_right), keys, hot_left, "left")
+        return _salted_join(left, partners, keys, hot_left, "left", partitions)
+    usual = _salted_join(left.where(~hot_right), partners.where(~hot_right), keys, hot_left, "left", partitions)
     return usual.unionByName(_salted_join(right.where(hot_right), left.where(hot_right), keys, hot_right, "inner"))
 
 
@@ -151,12 +157,15 @@ def _is_among(fingerprint: str, values: Sequence[int]) -> Column:
     return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in values) or 'NULL'})")
 
 
-def _salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str) -> DataFrame:
+def _salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str, partitions: int | None = None
+) -> DataFrame:
     if is_hot is None:
-        return many.join(few, list(keys), how)
+        return partitioned(many, partitions, *keys).join(partitioned(few, partitions, *keys), list(keys), how)
     salts = SALTS_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The source partition separates even identical rows and, unlike a random number, stays when a task is retried.
     spread = F.pmod(F.hash(F.spark_partition_id(), *available(many, [ID])), F.lit(salts))
     salted = many.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     copies = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted, copies = (partitioned(side, partitions, *keys, "_salt") for side in (salted, copies))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

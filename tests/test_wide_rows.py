@@ -83,3 +83,16 @@ def test_overlapping_blocks_free_shuffles_until_the_last_one_ends(spark, setting
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
         raise KeyError
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_a_large_raw_merge_is_broadcast_or_sorted_in_small_partitions(payments, records, setting):
+    payments, records = payments.union(payments.where("card1 = 0")), records.union(records.where("id_01 < 30"))
+    expected = payments.join(records, "transactionid", "left").toArrow()
+    setting(PARTITION_SETTING, 800)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "Exchange hashpartitioning" not in physical_plan(merging.merge_identity(payments, records))
+    setting(BROADCAST_SETTING, -1)
+    assert largest_partition(merging.merge_identity(payments, records)) < 50
+    for group_rows in (100, 1):
+        setting(GROUP_ROWS_SETTING, group_rows)
+        assert_same_rows(merging.merge_identity(payments, records), expected)
