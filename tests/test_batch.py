@@ -72,6 +72,11 @@ def test_the_saved_tables_are_gzipped_headed_csv(result, folder, stage):
         assert headers == {",".join(table.columns)}
 
 
+def test_the_stages_are_saved_with_zstandard(result, folder):
+    parts = [part for stage in ("cleaned", "features") for part in folder.glob(f"out/{stage}/*/part-*")]
+    assert {part.suffixes[-2] for part in parts} == {".zstd"}
+
+
 def test_the_reports_describe_the_selection(spark, result, folder):
     reports, selected = folder / "out/reports", result.selected["test"].columns
     summary = json.loads((reports / "selection_summary.json").read_text())
