@@ -148,6 +148,19 @@ def test_features_are_reused_only_for_the_same_tables_and_settings(spark, result
         batch.run_batch(spark, f"{folder}/in", f"{tmp_path}/other")
 
 
+def test_the_reports_are_done_before_the_csv_tables_begin(spark, result, folder, tmp_path, monkeypatch):
+    shutil.copytree(folder / "out", tmp_path / "out", ignore=shutil.ignore_patterns("reports"))
+    reports_done = []
+
+    def recording(*arguments, **options):
+        reports_done.append(len(list(tmp_path.glob("out/reports/*.csv/_SUCCESS"))))
+        return write_csv(*arguments, **options)
+
+    monkeypatch.setattr(batch.csv_tables, "write_csv", recording)
+    batch.run_batch(spark, f"{folder}/in", f"{tmp_path}/out")
+    assert reports_done == [2] * 4
+
+
 def test_an_unreadable_transaction_table_stops_the_run(spark, folder, tmp_path):
     shutil.copytree(folder / "in", tmp_path / "in")
     (tmp_path / "in/test_transaction.csv").write_bytes(JUNK)
