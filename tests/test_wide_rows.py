@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, merging
+from riskloom.operators import cleaning, distributions, merging
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP_ROWS_SETTING, PARTITION_SETTING
 from riskloom.plans.features import engineer_splits, fit_and_transform
 from riskloom.session import SHUFFLE_CLEANUP_SETTING, freeing_shuffles
@@ -74,6 +74,18 @@ def test_saved_features_leave_no_working_tables(spark, payments, tmp_path, monke
     assert_same_rows(saved.builder.transform(payments.drop("isfraud")), saved.test)
 
 
+def test_running_totals_keep_their_working_tables_in_the_open_scratch_folder(spark, payments, as_if_large):
+    expected = payments.selectExpr(
+        "*",
+        "sum(v1) OVER (PARTITION BY card1 ORDER BY transactionid) - v1 AS v1_before",
+        "sum(v1) OVER (PARTITION BY card1) AS v1_total",
+    )
+    with scratch.ScratchFolder(spark) as folder:
+        totals = distributions.running_totals(payments, "card1", ["transactionid"], ["v1"])
+        assert len(files.list_names(spark, folder.path)) == 2
+        assert_same_rows(totals, expected)
+
+
 def test_overlapping_blocks_free_shuffles_until_the_last_one_ends(spark, setting):
     setting(SHUFFLE_CLEANUP_SETTING, "false")
     first = freeing_shuffles(spark)
