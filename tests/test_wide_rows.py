@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, distributions, merging
+from riskloom.operators import cells, cleaning, distributions, merging
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP_ROWS_SETTING, PARTITION_SETTING
 from riskloom.plans.features import engineer_splits, fit_and_transform
+from riskloom.plans.model import fit_splits
 from riskloom.session import SHUFFLE_CLEANUP_SETTING, freeing_shuffles
 from riskloom.sources import files, scratch
-from tests.support import NAN, assert_same_rows, physical_plan
+from tests.support import INF, NAN, assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -108,3 +109,33 @@ def test_a_large_raw_merge_is_broadcast_or_sorted_in_small_partitions(payments,
     for group_rows in (100, 1):
         setting(GROUP_ROWS_SETTING, group_rows)
         assert_same_rows(merging.merge_identity(payments, records), expected)
+
+
+@pytest.mark.parametrize("batch_rows", [2, 10_000])
+def test_unstored_numbers_are_counted_exactly_without_a_row_per_cell(table, setting, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rows = [(1, 0.0, 2**60), (0, -0.0, 2**60 + 1), (None, NAN, None), (1, -INF, 2**60 + 1), (1, None, None)]
+    numbers = table(rows * 3, "isfraud int, `a.b` double, n bigint").withColumn("gap", F.expr("int(NULL)"))
+    counts = cells.count_numbers(numbers.coalesce(2), ["a.b", "n", "gap"], columnar=False)
+    assert "explode" not in physical_plan(counts)
+    assert_same_rows(counts, table(
+        [
+            ("a.b", 0.0, 0, 6, 3), ("a.b", None, 0, 9, 6), ("gap", None, 0, 15, 9),
+            ("n", 2.0**60, 0, 3, 3), ("n", 2.0**60, 1, 6, 3), ("n", None, 0, 6, 3),
+        ],
+        "column_name string, value double, rest int, n bigint, frauds bigint",
+    ))
+    assert cells.count_numbers(numbers, [], columnar=False).isEmpty()
+
+
+def test_fitting_counts_the_values_of_input_columns_only(payments, monkeypatch):
+    counted, count_numbers = [], cells.count_numbers
+
+    def recording(table, columns, **options):
+        counted.extend(columns)
+        return count_numbers(table, columns, **options)
+
+    monkeypatch.setattr(cells, "count_numbers", recording)
+    inputs = payments.drop("isfraud")
+    assert fit_splits(payments, inputs).model.expected.defaults == inputs.toArrow().to_pandas().median().to_dict()
+    assert counted == inputs.columns
