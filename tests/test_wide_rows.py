@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cells, cleaning, distributions, merging
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP_ROWS_SETTING, PARTITION_SETTING
+from riskloom.plans import classifier
 from riskloom.plans.features import engineer_splits, fit_and_transform
 from riskloom.plans.model import fit_splits
 from riskloom.session import SHUFFLE_CLEANUP_SETTING, freeing_shuffles
@@ -139,3 +140,18 @@ def test_fitting_counts_the_values_of_input_columns_only(payments, monkeypatch):
     inputs = payments.drop("isfraud")
     assert fit_splits(payments, inputs).model.expected.defaults == inputs.toArrow().to_pandas().median().to_dict()
     assert counted == inputs.columns
+
+
+def test_a_regression_on_a_large_merge_reuses_its_shuffle(payments, records, setting, monkeypatch):
+    expected = classifier.FraudClassifier.fit(merging.merge_once(payments, records)).regression
+    plans = []
+
+    def recording(rows, **aggregates):
+        plans.append(physical_plan(rows))
+        return scratch.materialize_measured(rows, **aggregates)
+
+    monkeypatch.setattr(classifier, "materialize_measured", recording)
+    setting(PARTITION_SETTING, 20_000 // payments.sparkSession.sparkContext.defaultParallelism)
+    found = classifier.FraudClassifier.fit(merging.merge_once(payments, records)).regression
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [3]
+    assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-7)
