@@ -9,7 +9,7 @@ from riskloom.operators import cells, cleaning, distributions, merging
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP_ROWS_SETTING, PARTITION_SETTING
 from riskloom.plans import classifier
 from riskloom.plans.features import engineer_splits, fit_and_transform
-from riskloom.plans.model import fit_splits
+from riskloom.plans.model import FeatureModel, fit_splits
 from riskloom.session import SHUFFLE_CLEANUP_SETTING, freeing_shuffles
 from riskloom.sources import files, scratch
 from tests.support import INF, NAN, assert_same_rows, physical_plan
@@ -155,3 +155,18 @@ def test_a_regression_on_a_large_merge_reuses_its_shuffle(payments, records, set
     found = classifier.FraudClassifier.fit(merging.merge_once(payments, records)).regression
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [3]
     assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-7)
+
+
+def test_a_model_is_fitted_without_storing_or_slicing_the_wide_rows(payments, records, monkeypatch):
+    stored, write_parquet = set(), scratch.write_parquet
+
+    def recording(rows, path):
+        stored.update(rows.columns)
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(scratch, "write_parquet", recording)
+    monkeypatch.setattr(cells, "COLUMNS_PER_SLICE", 1)
+    merged = merging.merge_once(payments, records)
+    medians = merged.drop("isfraud").toArrow().to_pandas().median().to_dict()
+    assert FeatureModel.fit(merged).expected.defaults == medians and not stored & {"v1", "id_01"}
+    assert physical_plan(cells.count_numbers(merged, ["v1", "id_01"], columnar=False)).count("Join") == 1
