@@ -10,7 +10,7 @@ from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP
 from riskloom.plans import classifier
 from riskloom.plans.features import engineer_splits, fit_and_transform
 from riskloom.plans.model import FeatureModel, fit_splits
-from riskloom.session import SHUFFLE_CLEANUP_SETTING, freeing_shuffles
+from riskloom.session import SHUFFLE_CLEANUP_SETTING, SPLIT_SETTING, WIDE_SPLIT_BYTES, freeing_shuffles, small_splits
 from riskloom.sources import files, scratch
 from tests.support import INF, NAN, assert_same_rows, physical_plan
 
@@ -170,3 +170,21 @@ def test_a_model_is_fitted_without_storing_or_slicing_the_wide_rows(payments, re
     medians = merged.drop("isfraud").toArrow().to_pandas().median().to_dict()
     assert FeatureModel.fit(merged).expected.defaults == medians and not stored & {"v1", "id_01"}
     assert physical_plan(cells.count_numbers(merged, ["v1", "id_01"], columnar=False)).count("Join") == 1
+
+
+def test_features_use_small_splits_and_store_their_inputs_once(spark, payments, setting, tmp_path, monkeypatch):
+    stored, splits, write_parquet = [], set(), scratch.write_parquet
+
+    def recording(rows, path):
+        stored.extend(rows.columns)
+        splits.add(spark.conf.get(SPLIT_SETTING))
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(scratch, "write_parquet", recording)
+    setting(SPLIT_SETTING, "1g")
+    engineer_splits(payments, payments.drop("isfraud"), str(tmp_path))
+    assert [stored.count(name) for name in ("transactionamt", "isfraud", "transactiondt_hour")] == [2, 1, 0]
+    assert splits == {str(WIDE_SPLIT_BYTES)} and spark.conf.get(SPLIT_SETTING) == "1g"
+    setting(SPLIT_SETTING, "1k")
+    with small_splits(spark):
+        assert spark.conf.get(SPLIT_SETTING) == "1024"
