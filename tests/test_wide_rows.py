@@ -10,6 +10,7 @@ from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP
 from riskloom.plans import classifier
 from riskloom.plans.features import engineer_splits, fit_and_transform
 from riskloom.plans.model import FeatureModel, fit_splits
+from riskloom.queries import jobs
 from riskloom.session import SHUFFLE_CLEANUP_SETTING, SPLIT_SETTING, WIDE_SPLIT_BYTES, freeing_shuffles, small_splits
 from riskloom.sources import files, scratch
 from tests.support import INF, NAN, assert_same_rows, physical_plan
@@ -188,3 +189,14 @@ def test_features_use_small_splits_and_store_their_inputs_once(spark, payments,
     setting(SPLIT_SETTING, "1k")
     with small_splits(spark):
         assert spark.conf.get(SPLIT_SETTING) == "1024"
+
+
+def test_scoring_with_saved_state_leaves_no_working_tables(spark, payments, tmp_path, monkeypatch):
+    rows = payments.selectExpr("*", "'a' AS card4", "'b' AS p_emaildomain")
+    rows.write.parquet(f"{tmp_path}/train_transaction.parquet")
+    rows.drop("isfraud").write.parquet(f"{tmp_path}/test_transaction.parquet")
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{tmp_path}/shared")
+    scored = jobs.score_with_saved_state(spark, str(tmp_path), f"{tmp_path}/out")
+    assert files.list_names(spark, f"{tmp_path}/shared/riskloom") == []
+    assert scored.where("card4_frequency = 600").count() == 600
