@@ -72,6 +72,15 @@ def test_the_saved_tables_are_gzipped_headed_csv(result, folder, stage):
         assert headers == {",".join(table.columns)}
 
 
+def test_the_saved_tables_take_less_room_than_quickly_gzipped_ones(spark, result, folder, tmp_path):
+    write_csv(batch.load_engineered(spark, f"{folder}/out")[0], f"{tmp_path}/quick.csv", compressed=True)
+    saved, quick = (
+        sum(part.stat().st_size for part in path.glob("part-*"))
+        for path in (folder / "out/engineered/train.csv", tmp_path / "quick.csv")
+    )
+    assert saved < quick
+
+
 def test_the_stages_are_saved_with_zstandard(result, folder):
     parts = [part for stage in ("cleaned", "features") for part in folder.glob(f"out/{stage}/*/part-*")]
     assert {part.suffixes[-2] for part in parts} == {".zstd"}
