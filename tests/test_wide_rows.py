@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cells, cleaning, distributions, merging
 from riskloom.operators.lookups import BROADCAST_BYTES, BROADCAST_SETTING, GROUP_ROWS_SETTING, PARTITION_SETTING
-from riskloom.plans import classifier
+from riskloom.plans import classifier, model
 from riskloom.plans.features import engineer_splits, fit_and_transform
 from riskloom.plans.model import FeatureModel, fit_splits
 from riskloom.queries import jobs
@@ -200,3 +200,20 @@ def test_scoring_with_saved_state_leaves_no_working_tables(spark, payments, tmp_
     scored = jobs.score_with_saved_state(spark, str(tmp_path), f"{tmp_path}/out")
     assert files.list_names(spark, f"{tmp_path}/shared/riskloom") == []
     assert scored.where("card4_frequency = 600").count() == 600
+
+
+def test_a_fallback_saves_its_splits_in_turn_with_like_rows_together(spark, payments, setting, tmp_path, monkeypatch):
+    writes, write_parquet = [], model.write_parquet
+
+    def recording(rows, path):
+        settings = map(spark.conf.get, (SHUFFLE_CLEANUP_SETTING, SPLIT_SETTING))
+        writes.append((files.is_complete(spark, f"{tmp_path}/train"), *settings))
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(model, "write_parquet", recording)
+    setting(SPLIT_SETTING, "1g")
+    sparse = payments.withColumn("v1", F.expr("nullif(v1 % 2, 0)")).drop("transactiondt").coalesce(1)
+    fitted = fit_splits(sparse, sparse.drop("isfraud"), folder=str(tmp_path), fall_back=True)
+    assert writes == [(train_saved, "true", str(WIDE_SPLIT_BYTES)) for train_saved in (False, True)]
+    assert [row.v1 for row in fitted.test.collect()] == [1] * 300 + [None] * 300
+    assert_same_rows(fitted.train, sparse)
