@@ -50,7 +50,7 @@ def aggregate_cells(
         cell_type, rest = as_type, "0"
         if set(names) & set(wide):
             values, value = map(sql_text.quoted, names), "double(value)"
-            cell_type, rest = "bigint", f"int(value - coalesce(try_cast({value} AS bigint), {2**63 - 1}))"
+            cell_type, rest = "bigint", rest_of("value")
         elif as_type == "double":
             values, value = map(sql_text.quoted, names), sql_text.finite("value")
         else:
@@ -69,8 +69,19 @@ def aggregate_cells(
         return _named(cells.groupBy("position", *by).agg(*aggregates), names)
 
     parts = [part for part in ([name for name in columns if name not in wide], wide) if part] or [[]]
-    slices = parts if tallied else [names for part in parts for names in _slices(table, part)]
-    return union_all(map(aggregate_slice, slices))
+    groups = parts if tallied else [names for part in parts for names in slices(table, part)]
+    return union_all(map(aggregate_slice, groups))
+
+
+def slices(table: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
+    """The columns in slices. Those of one type go together, so that most slices run the same generated code."""
+    by_type = sorted(columns, key=dict(table.dtypes).get)
+    return [by_type[start : start + COLUMNS_PER_SLICE] for start in range(0, len(by_type) or 1, COLUMNS_PER_SLICE)]
+
+
+def rest_of(integer: str) -> str:
+    """SQL for what an integer loses as a double."""
+    return f"int({integer} - coalesce(try_cast(double({integer}) AS bigint), {2**63 - 1}))"
 
 
 def big_integers(table: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -135,7 +146,7 @@ def count_present(
         counted = table.selectExpr(f"{count('1')} AS row_count", f"{counts} AS counts")
         return _named(counted.selectExpr("row_count", "posexplode(counts) AS (position, value_count)"), names)
 
-    return union_all(map(count_slice, _slices(table, columns) if columnar else [columns]))
+    return union_all(map(count_slice, slices(table, columns) if columnar else [columns]))
 
 
 def catalog(table: DataFrame) -> DataFrame:
@@ -181,12 +192,6 @@ def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield from pa.concat_tables(tallies).combine_chunks().to_batches()
 
 
-def _slices(table: DataFrame, columns: Sequence[str]) -> list[Sequence[str]]:
-    """Columns of one type go together, so that most slices run the same generated code."""
-    by_type = sorted(columns, key=dict(table.dtypes).get)
-    return [by_type[start : start + COLUMNS_PER_SLICE] for start in range(0, len(by_type) or 1, COLUMNS_PER_SLICE)]
-
-
 def _at_position(values: Iterable[str | float | None], data_type: str) -> str:
     return f"{sql_text.array(map(sql_text.literal, values), data_type)}[position]"
 

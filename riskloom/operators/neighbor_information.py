@@ -14,16 +14,18 @@ out row by row:
 * The other rows search for their neighbours. Only the order of the rows exactly at the ends of their reach matters,
   and that is drawn with the seed.
 
-For the search, Spark sorts each feature's distinct values and cuts them into blocks of bounded size. A block borrows
+For the search, each feature's range is cut into blocks of bounded size. Tasks count the distinct values of their rows
+and send them to the blocks in packed pieces, so Spark shuffles them once and never as a row per value. A block borrows
 the nearest points of each class on either side, and counts its own rows within the reach of its own and the borrowed
-points. Adding up those counts makes the result exact, however many blocks a reach crosses.
+points. Adding up those counts makes the result exact, wherever the cuts lie and however many blocks a reach crosses.
 
 A class of k rows or fewer has no k-th neighbour; if there is one, every score is 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +33,27 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from riskloom.columns import LABEL
 from riskloom.config import DEFAULTS
+from riskloom.functions.sql_text import literal, quoted
 from riskloom.functions.values import digamma
 from riskloom.operators import cells
-from riskloom.operators.importance import count_by_value, features_to_score, per_feature
-from riskloom.sources.scratch import materialize
+from riskloom.operators.importance import features_to_score, per_feature
+from riskloom.sources.scratch import ScratchFolder, materialize, materialize_columns
 from riskloom.sources.tables import union_all
 
 NEIGHBORS = 3
 CLASSES = ("frauds", "normals")
 
-# The most distinct values that are searched in one piece.
+# About the most rows of a block, not counting those with its highest value.
 BLOCK_POINTS = 200_000
 
+# The cuts are placed by a sample with this many rows for each block.
+SAMPLED_PER_BLOCK = 32
+
+# A task counts the distinct values of about this many cells at once.
+CHUNK_CELLS = 4_000_000
+
 # Rows of a point's own class and of the other: strictly within its reach, and exactly at the two ends of it.
 TALLIES = ("kin", "strangers", "allies", "rivals")
 
@@ -51,9 +61,11 @@ TALLIES = ("kin", "strangers", "allies", "rivals")
 Block = dict[str, np.ndarray]
 
 _BLOCK = ("block", "feature_name")
+_PACKED_TYPES = {"value": np.float64, **dict.fromkeys(CLASSES, np.int32)}
+_PIECE_SCHEMA = "block bigint, feature_name string, " + ", ".join(f"{name} binary" for name in _PACKED_TYPES)
 _ENDS_SCHEMA = "block bigint, feature_name string, class string, head array<double>, tail array<double>"
-_FOUND_SCHEMA = "feature_name string, class string, value double, m bigint, n bigint, " + ", ".join(
-    f"{name} bigint" for name in TALLIES
+_FOUND_SCHEMA = "feature_name string, class string, value double, m bigint, tied bigint, alike bigint, " + ", ".join(
+    f"{name} bigint" for name in ("n", *TALLIES)
 )
 
 
@@ -66,19 +78,98 @@ def neighbor_information(
 ) -> DataFrame:
     """The ``importance_score`` per ``feature_name``; by default for all numeric columns but the label."""
     features = features_to_score(rows, columns)
-    counts = _count_by_distance(rows, features).selectExpr("feature_name", "value", "frauds", "n - frauds AS normals")
-    in_order = counts.repartitionByRange("feature_name", "value").sortWithinPartitions("feature_name", "value")
-    values = materialize(in_order.selectExpr("*", f"monotonically_increasing_id() div {block_points} AS block"))
+    points = _as_points(rows, features)
+    pieces = _pieces(points, features, _cuts(points, block_points, seed))
+    with ScratchFolder(rows.sparkSession):
+        found = materialize_columns(_search(pieces.groupBy(*_BLOCK), neighbors))
+        return materialize(_estimate(found, features, neighbors, seed))
+
+
+def _as_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``is_fraud`` and a double per feature, which for very large integers is the distance from their origin."""
+    origins = cells.origins(rows, features)
+
+    def point(name: str) -> str:
+        if not origins[name]:
+            return f"double({quoted(name)})"
+        integer = f"zeroifnull({quoted(name)})"
+        return f"double({integer}) - {literal(origins[name])} + {cells.rest_of(integer)}"
+
+    values = (f"{point(name)} AS value{position}" for position, name in enumerate(features))
+    return rows.selectExpr(f"({LABEL} = 1) IS TRUE AS is_fraud", *values)
+
+
+def _cuts(points: DataFrame, block_points: int, seed: int) -> dict[str, np.ndarray]:
+    """Per column, the highest value of each block but the last. The cuts share out the work and affect no score."""
+    step = min(SAMPLED_PER_BLOCK, block_points)
+    counts = cells.count_numbers(points.sample(step / block_points, seed), points.columns[1:], missing=0.0)
+    running = counts.selectExpr("*", "sum(n) OVER (PARTITION BY column_name ORDER BY value) AS so_far")
+    cuts = running.where(f"so_far div {step} > (so_far - n) div {step}").groupBy("column_name")
+    return {name: np.sort(values) for name, values in cuts.agg(F.array_agg("value")).collect()}
+
+
+def _pieces(points: DataFrame, features: Sequence[str], cuts: Mapping[str, np.ndarray]) -> DataFrame:
+    """Per chunk of rows, ``feature_name`` and ``block``: the chunk's part of that ``Block``, as bytes."""
+    names = dict(zip(points.columns[1:], features))
+
+    def pack_slice(columns: Sequence[str]) -> DataFrame:
+        pack = partial(_pack, [(names[column], cuts.get(column, np.empty(0))) for column in columns])
+        return points.select("is_fraud", *columns).mapInArrow(pack, _PIECE_SCHEMA)
+
+    return union_all(map(pack_slice, cells.slices(points, list(names))))
+
+
+def _pack(features: Sequence[tuple[str, np.ndarray]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        is_fraud = chunk["is_fraud"].to_numpy()
+        for (name, cuts), column in zip(features, chunk.columns[1:]):
+            counted = _count(column.to_numpy(), is_fraud)
+            borders = np.r_[0, counted["value"].searchsorted(cuts, "right"), len(counted["value"])]
+            blocks = np.flatnonzero(np.diff(borders))
+            pieces = {"block": blocks, "feature_name": pa.repeat(name, len(blocks))}
+            for part, packed_type in _PACKED_TYPES.items():
+                numbers = counted[part].astype(packed_type, copy=False)
+                pieces[part] = [numbers[borders[block] : borders[block + 1]].tobytes() for block in blocks]
+            yield pa.record_batch(pieces)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows * batch.num_columns
+        if size >= CHUNK_CELLS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _count(numbers: np.ndarray, is_fraud: np.ndarray) -> Block:
+    """Gaps, infinities and -0.0 count as 0."""
+    numbers = np.where(np.isfinite(numbers) & (numbers != 0), numbers, 0.0)
+    values, rows = np.unique(numbers, return_counts=True)
+    frauds = np.bincount(values.searchsorted(numbers[is_fraud]), minlength=len(values))
+    return {"value": values, "frauds": frauds, "normals": rows - frauds}
+
+
+def _estimate(found: DataFrame, features: Sequence[str], neighbors: int, seed: int) -> DataFrame:
+    """The scores that follow from ``_search``."""
+    when_tied = digamma(F.lit(neighbors)) + digamma(F.col("tied")) - digamma(F.col("alike"))
 
     # The first three terms of the estimate are what mean(psi(m)) would be if all rows had one value.
-    totals = values.groupBy("feature_name").agg(*(F.sum(name).alias(name) for name in CLASSES))
-    crowded = _as_crowded(values, neighbors).where(F.col("n") > neighbors)
+    per_class = (F.expr(f"sum(if(class = '{name}', n, 0)) AS {name}") for name in CLASSES)
+    totals = found.groupBy("feature_name").agg(*per_class)
+    classes = totals.selectExpr("feature_name", "frauds + normals AS tied", "explode(array(frauds, normals)) AS alike")
+    size = F.col("alike")
+
+    sums = [F.sum(name).alias(name) for name in ("n", *TALLIES)]
+    searched = found.where("tied IS NULL").groupBy("feature_name", "class", "value", "m").agg(*sums).where("n > 0")
     from_tallies = neighbors + F.col("strangers") + _rivals_ahead(neighbors, seed)
-    searched = _search(values.groupBy(*_BLOCK), neighbors).withColumn("m", F.coalesce("m", from_tallies))
     terms = union_all([
-        _as_crowded(totals, neighbors).withColumn("class_rows", F.col("n")),
-        crowded.withColumn("psi", -F.col("psi")),
-        searched.select("feature_name", "n", (-digamma(F.col("m"))).alias("psi")),
+        classes.withColumns({"n": size, "class_rows": size, "psi": F.when(size > neighbors, when_tied)}),
+        found.where("tied IS NOT NULL").withColumn("psi", -when_tied),
+        searched.withColumn("m", F.coalesce("m", from_tallies)).withColumn("psi", -digamma(F.col("m"))),
     ])
     # Decimal sums do not depend on their order, so reruns agree to the last digit.
     estimate = "double(sum(n * CAST(psi AS decimal(15, 12)))) / sum(class_rows)"
@@ -87,34 +178,26 @@ def neighbor_information(
     )
 
 
-def _count_by_distance(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``count_by_value`` with each integer as its distance from the feature's origin, which a double can hold."""
-    origins = cells.origins(rows, cells.big_integers(rows, features))
-    origin = F.coalesce(*(F.when(F.col("feature_name") == name, at) for name, at in origins.items()), F.lit(0.0))
-    integers = count_by_value(rows, list(origins)).withColumn("origin", origin)
-    distances = integers.groupBy("feature_name", F.expr(f"{cells.FROM_ORIGIN} AS value"))
-    others = count_by_value(rows, [name for name in features if name not in origins]).drop("rest")
-    return others.unionByName(distances.agg(F.sum("n").alias("n"), F.sum("frauds").alias("frauds")))
-
-
-def _as_crowded(counts: DataFrame, neighbors: int) -> DataFrame:
-    """Per class of some rows with one value: their number ``n``, and their mean ``psi`` if they outnumber k."""
-    classes = counts.selectExpr("feature_name", "frauds + normals AS tied", "explode(array(frauds, normals)) AS n")
-    psi = digamma(F.lit(neighbors)) + digamma(F.col("tied")) - digamma(F.col("n"))
-    return classes.select("feature_name", "n", F.when(F.col("n") > neighbors, psi).alias("psi"))
-
-
 def _search(blocks: GroupedData, neighbors: int) -> DataFrame:
-    """Groups of ``n`` searching rows, with their ``m`` if one block could settle it and else with their tallies."""
+    """All rows in groups of ``n``: ``_crowded``, with their ``m`` if one block could settle it, or with tallies."""
 
     def search_block(rows: pa.Table, borrowed: pa.Table) -> pa.Table:
         block = _in_order(rows)
         found = [_tally(block, loan["class"], loan["points"], neighbors) for loan in borrowed.to_pylist()]
-        return _with_constant(pa.concat_tables(found), "feature_name", rows["feature_name"][0])
+        crowded = [_crowded(block, name, neighbors) for name in CLASSES]
+        groups = pa.concat_tables(found + crowded, promote_options="default")
+        return _with_constant(groups, "feature_name", rows["feature_name"][0])
 
-    found = blocks.cogroup(_borrow(blocks, neighbors).groupBy(*_BLOCK)).applyInArrow(search_block, _FOUND_SCHEMA)
-    sums = [F.sum(name).alias(name) for name in ("n", *TALLIES)]
-    return found.groupBy("feature_name", "class", "value", "m").agg(*sums).where("n > 0")
+    return blocks.cogroup(_borrow(blocks, neighbors).groupBy(*_BLOCK)).applyInArrow(search_block, _FOUND_SCHEMA)
+
+
+def _crowded(block: Block, own_class: str, neighbors: int) -> pa.Table:
+    """The ``n`` rows of a class whose value has ``tied`` rows in all and ``alike`` of that class, more than k."""
+    crowded = block[own_class] > neighbors
+    alike = block[own_class][crowded]
+    values = pa.table({"tied": sum(block[name][crowded] for name in CLASSES), "alike": alike})
+    groups = values.group_by(["tied", "alike"], use_threads=False).aggregate([("alike", "sum")])
+    return _with_constant(groups.rename_columns({"alike_sum": "n"}), "class", own_class)
 
 
 def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
@@ -143,9 +226,13 @@ def _borrow(blocks: GroupedData, neighbors: int) -> DataFrame:
     return ends.selectExpr(*_BLOCK, "class", f"slice(before, 1, {count}) || slice(after, 1, {count}) AS points")
 
 
-def _in_order(rows: pa.Table) -> Block:
-    order = rows["value"].to_numpy().argsort(kind="stable")
-    return {name: rows[name].to_numpy()[order] for name in ("value", *CLASSES)}
+def _in_order(pieces: pa.Table) -> Block:
+    parts = {name: np.frombuffer(b"".join(pieces[name].to_pylist()), kind) for name, kind in _PACKED_TYPES.items()}
+    order = parts["value"].argsort(kind="stable")
+    values = parts["value"][order]
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    counts = {name: np.add.reduceat(parts[name][order], starts, dtype=np.int64) for name in CLASSES}
+    return {"value": values[starts], **counts}
 
 
 def _with_constant(table: pa.Table, name: str, value: str | pa.Scalar) -> pa.Table:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.operators import importance, selection
+from riskloom.operators import neighbor_information as estimator
 from riskloom.operators.neighbor_information import draw_rivals_ahead, neighbor_information
 from riskloom.queries import relevance
 from tests.brute_force import plain_neighbor_estimate
@@ -73,6 +74,23 @@ def test_neighbor_estimates_do_not_depend_on_layout(rows, setting):
     assert dict(neighbor_information(rows, block_points=11).collect()) == first
 
 
+def test_neighbor_estimates_shuffle_far_fewer_rows_than_there_are_values(table, monkeypatch):
+    random, size = np.random.default_rng(3), 2000
+    labels = (random.random(size) < 0.3).astype(int)
+    values = random.normal(size=size) + labels
+    shuffled, search = [], estimator._search
+
+    def recording(blocks, neighbors):
+        shuffled.extend(block["count"] for block in blocks.count().collect())
+        return search(blocks, neighbors)
+
+    monkeypatch.setattr(estimator, "_search", recording)
+    rows = table(zip(labels, values), "isfraud int, x double").repartition(3)
+    score = neighbor_information(rows, block_points=100).first().importance_score
+    assert score == pytest.approx(plain_neighbor_estimate(values, labels), abs=1e-9)
+    assert 15 <= len(shuffled) <= 25 and max(shuffled) == 3
+
+
 def test_a_tiny_class_scores_nothing(table):
     rows = table([(int(number < 2), float(number)) for number in range(20)], "isfraud int, x double")
     assert neighbor_information(rows).collect() == [("x", 0)]
