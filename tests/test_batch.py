@@ -7,6 +7,7 @@ import json
 import shutil
 from datetime import datetime
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -81,6 +82,14 @@ def test_the_saved_tables_take_less_room_than_quickly_gzipped_ones(spark, result
     assert saved < quick
 
 
+def test_the_saved_tables_keep_the_rows_of_each_card_together(spark, result, folder):
+    features = batch.load_engineered(spark, f"{folder}/out")[:2]
+    card_of = dict(row for table in features for row in table.select("transactionid", "card1").collect())
+    for table in (*features, *result.engineered.values(), *result.selected.values()):
+        cards = [card_of[row.transactionid] for row in table.select("transactionid").collect()]
+        assert sorted(card for card, _ in groupby(cards)) == [1000, 1900, 2800, 3700]
+
+
 def test_the_stages_are_saved_with_zstandard(result, folder):
     parts = [part for stage in ("cleaned", "features") for part in folder.glob(f"out/{stage}/*/part-*")]
     assert {part.suffixes[-2] for part in parts} == {".zstd"}

@@ -69,6 +69,46 @@ def test_features_of_a_large_merge_reuse_its_shuffle(payments, records, setting)
     assert_same_rows(features, expected)
 
 
+def test_a_merge_by_card_has_the_rows_and_columns_of_one_by_id(table, as_if_large):
+    rows = [(7, 1, "a"), (7, 1, "b"), (8, 1, "c"), (None, 2, "d"), (7, None, "e"), *((9, n, "f") for n in range(3, 12))]
+    payments = table(rows, "card1 bigint, transactionid bigint, productcd string")
+    records = table([(1, 10), (2, 20), (2, 21), (5, 50), (None, 60), (99, 70)], "transactionid int, _id int")
+    pairs = [
+        (payments, records),
+        (payments, None),
+        (payments.drop("card1"), records),
+        (payments, records.withColumnRenamed("_id", "card1")),
+    ]
+    for pair in pairs:
+        found, expected = merging.merge_by_card(*pair), merging.merge_unique(*pair)
+        assert found.dtypes == expected.dtypes
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+@pytest.mark.parametrize("group_rows", [100, 1000])
+def test_features_by_card_take_one_wide_shuffle(payments, records, setting, tmp_path, monkeypatch, group_rows):
+    cards = "CASE transactionid % 3 WHEN 0 THEN 1000 WHEN 1 THEN transactionid % 50 END"
+    train = scratch.materialize_columns(payments.withColumn("card1", F.expr(cards)))
+    _, (expected,) = fit_and_transform(merging.merge_unique(train, records))
+    wide_shuffles, write_parquet = [], scratch.write_parquet
+
+    def recording(rows, path):
+        steps = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted").split("\n\n")
+        wide_shuffles.append(sum(") Exchange\n" in step and "v1#" in step for step in steps))
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr("riskloom.plans.features.write_parquet", recording)
+    setting(PARTITION_SETTING, 2400)
+    setting(GROUP_ROWS_SETTING, group_rows)
+    splits = (merging.merge_by_card(rows, records) for rows in (train, train.drop("isfraud")))
+    saved = engineer_splits(*splits, str(tmp_path), by_card=True).train
+    assert wide_shuffles == [1, 1] and saved.dtypes == expected.dtypes
+    assert_same_rows(saved, expected)
+    files_per_card = saved.select("card1", F.input_file_name()).distinct().groupBy("card1").count()
+    spread_cards = {row.card1 for row in files_per_card.where("count > 1").collect()}
+    assert spread_cards == ({1000, None} if group_rows < 200 else set())
+
+
 def test_saved_features_leave_no_working_tables(spark, payments, tmp_path, monkeypatch):
     scratch.shared_folder(spark)
     monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{tmp_path}/shared")
